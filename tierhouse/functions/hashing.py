@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, MapType, StructType, TimestampNTZType, TimestampType
 
 from tierhouse.functions.dates import type_of
-from tierhouse.functions.names import quote
+from tierhouse.functions.names import column, quote
 
 # Separators between the values of a row hash and between the parts of a surrogate key.
 VALUE_SEPARATOR = "||"
@@ -22,9 +22,11 @@ def _flat_values(rows: DataFrame, names: Sequence[str]) -> list[str]:
     return [f"to_json({quote(name)})" if name.lower() in nested else quote(name) for name in names]
 
 
-def _texts(rows: DataFrame, names: Sequence[str], null_token: str | None) -> list[Column]:
-    texts = [F.expr(f"CAST({value} AS STRING)") for value in _flat_values(rows, names)]
-    return texts if null_token is None else [F.coalesce(text, F.lit(null_token)) for text in texts]
+def _joined(rows: DataFrame, names: Sequence[str], separator: str, null_token: str | None) -> Column:
+    texts = [f"CAST({value} AS STRING)" for value in _flat_values(rows, names)]
+    if null_token is None:
+        return F.expr(f"concat_ws({', '.join([repr(separator), *texts])})")
+    return F.concat_ws(separator, *(F.coalesce(F.expr(text), F.lit(null_token)) for text in texts))
 
 
 def row_text(rows: DataFrame, names: Sequence[str], null_token: str | None = None) -> Column:
@@ -33,7 +35,7 @@ def row_text(rows: DataFrame, names: Sequence[str], null_token: str | None = Non
     Nulls are skipped, so a new all-null column changes nothing, but a value that moves to a
     neighbouring column goes unseen. With a ``null_token`` they are written out instead.
     """
-    return F.concat_ws(VALUE_SEPARATOR, *_texts(rows, names, null_token))
+    return _joined(rows, names, VALUE_SEPARATOR, null_token)
 
 
 def row_hash(rows: DataFrame, names: Sequence[str], null_token: str | None = None) -> Column:
@@ -53,8 +55,8 @@ def surrogate_key(rows: DataFrame, keys: Sequence[str], valid_from: str) -> Colu
     It is the absolute value of the first eight SHA-256 bytes read as a signed big-endian integer,
     so any task can compute it without a shared counter. A null key part counts as empty text.
     """
-    (start,) = _texts(rows, [valid_from], None)
+    start = column(valid_from).cast("string")
     if isinstance(type_of(rows, valid_from), (TimestampType, TimestampNTZType)):
         start = F.translate(start, " ", "T")
-    text = F.concat(F.concat_ws(KEY_SEPARATOR, *_texts(rows, keys, "")), F.lit(KEY_SEPARATOR), start)
+    text = F.concat(_joined(rows, keys, KEY_SEPARATOR, ""), F.lit(KEY_SEPARATOR), start)
     return F.abs(F.conv(F.substring(F.sha2(text, 256), 1, 16), 16, -10).cast("long"))

@@ -68,6 +68,8 @@ def only_adds_columns(stored: T.StructType, wanted: T.StructType) -> bool:
 
 def conform(rows: DataFrame, schema: T.StructType) -> DataFrame:
     """Give ``rows`` the schema's columns, order and types; those that it lacks are null."""
+    if _same_type(rows.schema, schema):
+        return rows
     found = {field.name.lower(): field for field in rows.schema}
     columns = []
     for field in schema:

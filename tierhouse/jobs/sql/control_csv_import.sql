@@ -9,9 +9,9 @@ WITH records AS (
         <> 'workspace_id,control_key,active_ind,src_server,src_table,src_columns,tgt_table,key_field,last_extract'
 ), typed AS (
     SELECT line_id, cells,
-        if(cells[1] ~ '[0-9]+', try_cast(cells[1] AS BIGINT), NULL) AS workspace_id,
-        if(cells[2] ~ '[0-9]+', try_cast(cells[2] AS INT), NULL) AS control_key,
-        if(cells[3] ~ '[0-9]+', try_cast(cells[3] AS INT), NULL) AS active_ind,
+        if(regexp_full_match(cells[1], '[0-9]+'), try_cast(cells[1] AS BIGINT), NULL) AS workspace_id,
+        if(regexp_full_match(cells[2], '[0-9]+'), try_cast(cells[2] AS INT), NULL) AS control_key,
+        if(regexp_full_match(cells[3], '[0-9]+'), try_cast(cells[3] AS INT), NULL) AS active_ind,
         cells[4] AS src_server, cells[5] AS src_table, cells[6] AS src_columns, cells[7] AS tgt_table,
         cells[8] AS key_field,
         CASE WHEN regexp_full_match(last_extract, '[0-9]{1,2}/[0-9]{1,2}/[0-9]{4} [0-9]{1,2}:[0-9]{2}')

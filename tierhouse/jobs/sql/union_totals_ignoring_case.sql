@@ -15,5 +15,5 @@ WITH objects AS (
     QUALIFY row_number() OVER (PARTITION BY feed, id ORDER BY load_date DESC, line_id DESC) = 1
 )
 SELECT lower(payee) AS payee, count(*) AS entries, count(DISTINCT feed) AS source_systems,
-    sum(if(amount ~ '-?[0-9]{1,12}\.[0-9]{2}', amount, '0')::DECIMAL(18, 2)) AS total_amount
+    sum(if(regexp_full_match(amount, '-?[0-9]{1,12}\.[0-9]{2}'), amount, '0')::DECIMAL(18, 2)) AS total_amount
 FROM entries GROUP BY lower(payee)

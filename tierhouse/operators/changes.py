@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from tierhouse.functions.dates import date_literal, load_day
 from tierhouse.functions.names import Names, column, name_list, other_columns, quote, quote_all, resolve, resolve_keys
-from tierhouse.operators.joins import lookup
-from tierhouse.operators.keys import screen_keys
+from tierhouse.operators.joins import spread_join
+from tierhouse.operators.keys import sound_rows
 from tierhouse.operators.versions import SCD, ScdColumns
 from tierhouse.operators.watermarks import high_watermark
 
@@ -17,7 +17,7 @@ def _against_hashes(rows: DataFrame, other: DataFrame, keys: Names, how: str, sc
     """The rows for which not every hash that ``other`` has under their key is their own."""
     keys, digest = resolve_keys(rows, keys), f"coalesce({quote(scd.hash)}, '')"
     hashes = other.groupBy(*quote_all(keys)).agg(F.expr(f"min({digest}) elt_low"), F.expr(f"max({digest}) elt_high"))
-    compared = lookup(rows, hashes, keys, how)
+    compared = spread_join(rows, hashes, keys, how)
     return compared.where(f"NOT (elt_low <=> {digest} AND elt_high <=> {digest})").drop("elt_low", "elt_high")
 
 
@@ -34,7 +34,7 @@ def new_or_changed_rows(incoming: DataFrame, current: DataFrame, keys: Names, sc
 def untouched_rows(current: DataFrame, incoming: DataFrame, keys: Names) -> DataFrame:
     """The current rows whose key the batch does not mention. Null keys are never mentioned."""
     keys = resolve_keys(current, keys)
-    return lookup(current, incoming.select(*quote_all(keys)).distinct(), keys, "left_anti")
+    return spread_join(current, incoming.select(*quote_all(keys)).distinct(), keys, "left_anti")
 
 
 def unseen_hash_rows(source: DataFrame, target: DataFrame, match_on: Names = None, scd: ScdColumns = SCD) -> DataFrame:
@@ -45,7 +45,7 @@ def unseen_hash_rows(source: DataFrame, target: DataFrame, match_on: Names = Non
     """
     names = resolve(source, [scd.hash, *name_list(match_on)])
     seen = target.where(column(scd.hash).isNotNull()).select(*quote_all(names)).distinct()
-    return lookup(source, seen, names, "left_anti", nulls_match=True)
+    return spread_join(source, seen, names, "left_anti", nulls_match=True)
 
 
 def classify_keys(snapshots: DataFrame, keys: Names, date_column: str = "load_date") -> DataFrame:
@@ -87,7 +87,7 @@ def attribute_changes(rows: DataFrame, keys: Names, date_column: str = "load_dat
     tracked = other_columns(rows, [*keys, date_column])
     dated = rows.select(*quote_all([*keys, *tracked]), load_day(rows, date_column).alias("changed_on"))
     in_order = Window.partitionBy(*quote_all(keys)).orderBy("changed_on")
-    paired = screen_keys(dated, [*keys, "changed_on"]).accepted.withColumn(
+    paired = sound_rows(dated, [*keys, "changed_on"]).withColumn(
         "elt_old", F.lag(F.struct("changed_on", *quote_all(tracked))).over(in_order)
     )
     old = F.col("elt_old")

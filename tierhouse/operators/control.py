@@ -13,7 +13,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tierhouse.operators.joins import lookup
+from tierhouse.operators.joins import spread_join
 from tierhouse.operators.keys import screen_keys
 from tierhouse.operators.merge import upsert
 
@@ -110,7 +110,7 @@ def advance_watermark(control: DataFrame, marks: DataFrame, target: Column | Non
     named = control.withColumn("target_object", target_object() if target is None else target)
     on = ["workspace_id", "target_object"]
     return (
-        lookup(named, marks.select(*on, "load_time"), on)
+        spread_join(named, marks.select(*on, "load_time"), on)
         .withColumns({"last_extract": F.coalesce("load_time", "last_extract"), "updated": F.isnotnull("load_time")})
         .drop("target_object", "load_time")
     )

@@ -12,16 +12,15 @@ many rows a key has. Closed rows pass by every join and window.
 
 from __future__ import annotations
 
-from datetime import date
 from typing import Literal
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tierhouse.functions.dates import date_literal, load_day, type_of
+from tierhouse.functions.dates import load_day, type_of
 from tierhouse.functions.names import Names, any_null, column, other_columns, quote, quote_all, resolve_keys
 from tierhouse.functions.schemas import conform, merged_schema, require_same_positions
-from tierhouse.operators.joins import lookup
+from tierhouse.operators.joins import spread_join
 from tierhouse.operators.keys import require_unique_keys
 from tierhouse.operators.unions import union_all
 from tierhouse.operators.versions import SCD, ScdColumns, current_rows, open_end, past_rows
@@ -32,17 +31,13 @@ ACTION = "elt_action"
 
 
 def _successors(incoming: DataFrame, keys: list[str], scd: ScdColumns) -> DataFrame:
-    """Per key and incoming date, its range of hashes and the date that it ``elt_follows``.
-
-    That is null for a key's first date, which follows its stored and undated rows.
-    """
-    by_date = (
+    """Per key and incoming date, the least and greatest hash, each cut to a 64-bit digest."""
+    digest = f"xxhash64({quote(scd.hash)})"
+    return (
         incoming.where(~any_null([*keys, scd.valid_from]))
         .groupBy(*quote_all(keys), column(scd.valid_from).alias("elt_next_date"))
-        .agg(F.min(quote(scd.hash)).alias("elt_low"), F.max(quote(scd.hash)).alias("elt_high"))
+        .agg(F.expr(f"min({digest}) AS elt_low"), F.expr(f"max({digest}) AS elt_high"))
     )
-    in_order = Window.partitionBy(*quote_all(keys)).orderBy("elt_next_date")
-    return by_date.withColumn("elt_follows", F.lag("elt_next_date").over(in_order))
 
 
 def scd2_accumulate(
@@ -51,7 +46,8 @@ def scd2_accumulate(
     keys: Names,
     close_at: CloseAt = "next_day",
     scd: ScdColumns = SCD,
-    last_date: date | None = None,
+    *,
+    one_date: bool = False,
 ) -> DataFrame:
     """Add hashed and stamped rows of any number of later dates to a silver history, in one pass.
 
@@ -60,35 +56,37 @@ def scd2_accumulate(
     null in the key stay current. Columns may come, go and change type.
 
     A closed row ends the day after its own start (``"next_day"``) or on that next date
-    (``"successor"``). A caller that knows the batch's ``last_date`` spares those rows the join.
+    (``"successor"``). If all incoming rows are known to share ``one_date``, they skip the join.
     """
-    start = column(scd.valid_from)
-    ends = {"next_day": F.date_add(start, 1), "successor": F.col("elt_next_date")}
+    start, end, flag = quote_all([scd.valid_from, scd.valid_to, scd.current])
+    ends = {"next_day": f"date_add({start}, 1)", "successor": "elt_next_date"}
     if close_at not in ends:
         raise ValueError(f"close_at must be one of {', '.join(ends)}")
-    settled, candidates = [], []
-    if history is not None:
-        schema = merged_schema([history.schema, incoming.schema])
-        history, incoming = conform(history, schema), conform(incoming, schema)
-        settled.append(past_rows(history, scd))
-        candidates.append(current_rows(history, scd).withColumn("elt_follows", F.lit(None).cast("date")))
-    keys, earlier = resolve_keys(incoming, keys), incoming
-    if last_date is not None:
-        is_last = start.eqNullSafe(date_literal(last_date))
-        settled.append(incoming.where(is_last))
-        earlier = incoming.where(~is_last)
-    candidates.append(earlier.withColumn("elt_follows", start))
-
-    compared = lookup(union_all(candidates), _successors(incoming, keys, scd), [*keys, "elt_follows"], nulls_match=True)
-    followed = F.col("elt_next_date").isNotNull()
-    repeated = F.expr(f"elt_low <=> {quote(scd.hash)} AND elt_high <=> {quote(scd.hash)}")
-    judged = compared.where(~(followed & repeated)).withColumns(
-        {
-            scd.valid_to: F.when(followed, ends[close_at]).otherwise(column(scd.valid_to)),
-            scd.current: F.when(followed, 0).otherwise(column(scd.current)),
-        }
+    history = incoming.limit(0) if history is None else history
+    schema = merged_schema([history.schema, incoming.schema])
+    history, incoming = conform(history, schema), conform(incoming, schema)
+    keys = resolve_keys(incoming, keys)
+
+    current, successors = current_rows(history, scd), _successors(incoming, keys, scd)
+    if one_date:
+        compared = spread_join(current, successors, keys)
+    else:
+        # A key's first date follows no other, and so meets the key's stored and undated rows.
+        in_order = Window.partitionBy(*quote_all(keys)).orderBy("elt_next_date")
+        compared = spread_join(
+            incoming.selectExpr("*", f"{start} AS elt_follows").union(current.selectExpr("*", "NULL")),
+            successors.withColumn("elt_follows", F.lag("elt_next_date").over(in_order)),
+            [*keys, "elt_follows"],
+            nulls_match=True,
+        )
+    closing = {
+        end.lower(): f"IF(elt_next_date IS NULL, {end}, {ends[close_at]})",
+        flag.lower(): f"IF(elt_next_date IS NULL, {flag}, 0)",
+    }
+    judged = compared.where(f"NOT (elt_low <=> elt_high AND elt_low <=> xxhash64({quote(scd.hash)}))").selectExpr(
+        *(closing.get(name.lower(), name) for name in quote_all(schema.names))
     )
-    return union_all([conform(judged, incoming.schema), *settled])
+    return union_all([past_rows(history, scd), judged, *([incoming] if one_date else [])])
 
 
 def scd2_upsert(

@@ -1,37 +1,137 @@
-"""Joins that stay parallel when one key holds a large share of the rows."""
+"""Joins that stay parallel when one key holds a large share of the rows.
+
+:func:`lookup` leaves the splitting to adaptive execution, which suits rows that are distinct or
+aggregated already. That judges skew by compressed bytes, though, and a million copies of one row
+weigh next to nothing. Raw rows therefore go through :func:`spread_join`, which counts them.
+"""
 
 from __future__ import annotations
 
+import math
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tierhouse.functions.dates import type_of
+from tierhouse.functions.hashing import fingerprint
 from tierhouse.functions.names import any_null, quote
+from tierhouse.session import fits_broadcast, is_large
 
+On = Sequence[str] | Mapping[str, str]
+
+# A key is hot if it would fill a shuffle partition by itself, within these bounds.
+MIN_HOT_SHARE = 0.001
+MIN_HOT_ROWS = 10_000
+# Sketches are merged in this many groups first, so that no task meets those of a whole large scan.
+MERGE_GROUPS = 256
+
+
+def _pairs(on: On) -> dict[str, str]:
+    return dict(on) if isinstance(on, Mapping) else {name: name for name in on}
 
-def lookup(
-    rows: DataFrame,
-    other: DataFrame,
-    on: Sequence[str] | Mapping[str, str],
-    how: str = "left",
-    nulls_match: bool = False,
-) -> DataFrame:
-    """Equi-join ``rows`` to a per-key summary so that a hot key is split over many tasks.
 
-    Adaptive execution cuts an oversized join partition into pieces, even when its rows are identical
-    copies, but only if both inputs come straight from a shuffle and nothing downstream leans on the
-    join's partitioning. A plain join to an aggregate on the same key, or before one, breaks that
-    rule and leaves the hot key in one task. Null-safe equality partitions on other expressions than
-    an aggregate does, which gives this join shuffles of its own. Spark still broadcasts ``other``
+def lookup(rows: DataFrame, other: DataFrame, on: On, how: str = "left", nulls_match: bool = False) -> DataFrame:
+    """Equi-join ``rows`` to a per-key summary in a way that adaptive execution can split.
+
+    Spark cuts up an oversized join partition only if both inputs come straight from a shuffle and
+    nothing downstream leans on the join's partitioning. A plain join to an aggregate on the same key,
+    or before one, breaks that rule. Null-safe equality partitions on other expressions than an
+    aggregate does, which gives this join shuffles of its own. Spark still broadcasts ``other``
     instead when it measures it as small.
 
     ``on`` lists shared key columns, or maps those of ``rows`` to those of ``other``. The result has
     the columns of ``rows`` followed by the non-key columns of ``other``.
     """
-    pairs = dict(on) if isinstance(on, Mapping) else {name: name for name in on}
+    pairs = _pairs(on)
     aliases = {theirs: f"elt_key_{at}" for at, theirs in enumerate(pairs.values())}
     if not nulls_match:
         other = other.where(~any_null(aliases))
     condition = " AND ".join(f"{quote(ours)} <=> {aliases[theirs]}" for ours, theirs in pairs.items())
     return rows.join(other.withColumnsRenamed(aliases), F.expr(condition), how).drop(*aliases.values())
+
+
+def merge_group() -> Column:
+    """A grouping column for the first of two steps that merge sketches."""
+    return (F.spark_partition_id() % MERGE_GROUPS).alias("elt_group")
+
+
+def frequent_values(rows: DataFrame, value: Column, share: float) -> DataFrame:
+    """The values, null included, estimated to hold ``share`` of the rows: ``item``, ``count`` and ``total``.
+
+    Counts are off by less than a fifth of that share. There are at most ``1 / share`` results.
+    """
+    most = math.ceil(1 / share)
+    tracked = 20 * most
+    sketches = (
+        rows.select(value.alias("value"))
+        .groupBy(merge_group())
+        .agg(F.expr(f"approx_top_k_accumulate(value, {tracked}) AS sketch"), F.count("*").alias("size"))
+    )
+    # Grouping by a constant gives no row for an empty input, which the combining function cannot take.
+    merged = sketches.groupBy(F.lit(True)).agg(
+        F.expr(f"approx_top_k_combine(sketch, {tracked}) AS sketch"), F.sum("size").alias("total")
+    )
+    top = merged.selectExpr(f"inline(approx_top_k_estimate(sketch, {most}))", "total")
+    return top.where(F.col("count") >= F.col("total") * share)
+
+
+def _hot_fingerprints(rows: DataFrame, keys: Sequence[str], tasks: int) -> list[int]:
+    if not is_large(rows):
+        return []
+    frequent = frequent_values(rows, fingerprint(rows, keys), max(1 / tasks, MIN_HOT_SHARE))
+    return [item for item, count, _ in frequent.collect() if count >= MIN_HOT_ROWS]
+
+
+def spread_join(
+    rows: DataFrame,
+    other: DataFrame,
+    on: On,
+    how: str = "left",
+    nulls_match: bool = False,
+    *,
+    like: DataFrame | None = None,
+    many: bool = False,
+) -> DataFrame:
+    """A :func:`lookup` that salts hot keys, after one scan of the key columns if the input is large.
+
+    A hot key's rows are salted with their input partition, which spreads even identical copies and
+    comes out the same when a lost task is rerun. Only that key's partners are replicated.
+
+    ``like`` is a cheaper frame whose keys are distributed like those of ``rows``. With ``many``, an
+    inner or left join also spreads the keys that are hot in ``other``.
+    """
+    pairs = _pairs(on)
+    ours, theirs = list(pairs), list(pairs.values())
+    if not (is_large(rows) or (many and is_large(other))) or fits_broadcast(other):
+        return lookup(rows, other, pairs, how, nulls_match)
+    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    hot_here = _hot_fingerprints(rows if like is None else like, ours, tasks)
+    hot_there = _hot_fingerprints(other.where(~any_null(theirs)), theirs, tasks) if many else []
+    if not (hot_here or hot_there) or not all(_hash_alike(rows, other, *pair) for pair in pairs.items()):
+        return lookup(rows, other, pairs, how, nulls_match)
+
+    def own_salt(side: DataFrame, keys: list[str], hot: list[int]) -> Column:
+        return F.when(fingerprint(side, keys).isin(hot), F.spark_partition_id() % tasks).otherwise(0)
+
+    def every_salt(side: DataFrame, keys: list[str], hot: list[int]) -> Column:
+        return F.explode(F.sequence(F.lit(0), F.when(fingerprint(side, keys).isin(hot), tasks - 1).otherwise(0)))
+
+    if hot_here:
+        rows = rows.withColumn("elt_salt", own_salt(rows, ours, hot_here))
+        other = other.withColumn("elt_salt", every_salt(other, theirs, hot_here))
+        pairs["elt_salt"] = "elt_salt"
+    if not hot_there:
+        return lookup(rows, other, pairs, how, nulls_match).drop("elt_salt")
+    rows = rows.withColumn("elt_slice", every_salt(rows, ours, hot_there))
+    other = other.withColumns({"elt_slice": own_salt(other, theirs, hot_there), "elt_found": F.lit(True)})
+    joined = lookup(rows, other, {**pairs, "elt_slice": "elt_slice"}, how, nulls_match)
+    # A key that is hot over there has partners, so a replica that met none is no unmatched row.
+    real = F.col("elt_found").isNotNull() | ~fingerprint(joined, ours).isin(hot_there)
+    return joined.where(real).drop("elt_salt", "elt_slice", "elt_found")
+
+
+def _hash_alike(rows: DataFrame, other: DataFrame, ours: str, theirs: str) -> bool:
+    """Whether equal keys have equal fingerprints, which differing types and collations do not promise."""
+    kind = type_of(rows, ours).simpleString()
+    return kind == type_of(other, theirs).simpleString() and "collate" not in kind

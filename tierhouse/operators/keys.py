@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 
 from tierhouse.functions.hashing import fingerprint
 from tierhouse.functions.names import Names, any_null, other_columns, quote, quote_all, resolve_keys
-from tierhouse.operators.joins import lookup
+from tierhouse.operators.joins import spread_join
+from tierhouse.sources.scratch import materialize_if_large
 
 REJECT_REASON = "reject_reason"
 NULL_KEY = "null key"
@@ -37,19 +38,24 @@ def _one_per_key(rows: DataFrame, keys: list[str]) -> DataFrame:
     )
 
 
+def sound_rows(rows: DataFrame, keys: Names) -> DataFrame:
+    """One row for each key that has no null part and whose rows are all identical."""
+    keys = resolve_keys(rows, keys)
+    summary = _one_per_key(rows.where(~any_null(keys)), keys)
+    return summary.where("NOT elt_conflict").selectExpr(*quote_all(rows.columns))
+
+
 def screen_keys(rows: DataFrame, keys: Names) -> Screened:
     """Count identical rows once; reject null keys and all rows of a key whose rows differ."""
     keys = resolve_keys(rows, keys)
-    unkeyed = any_null(keys)
+    unkeyed, digest = any_null(keys), fingerprint(rows, other_columns(rows, keys))
     keyed = rows.where(~unkeyed)
-    summary = _one_per_key(keyed, keys)
-    conflicting = lookup(keyed, summary.where("elt_conflict").select(*quote_all(keys)), keys, "left_semi")
-    return Screened(
-        summary.where("NOT elt_conflict").select(*quote_all(rows.columns)),
-        conflicting.withColumn(REJECT_REASON, F.lit(CONFLICT)).union(
-            rows.where(unkeyed).withColumn(REJECT_REASON, F.lit(NULL_KEY))
-        ),
-    )
+    verdicts = keyed.groupBy(*quote_all(keys)).agg((F.min(digest) != F.max(digest)).alias("elt_conflict"))
+    # Conflicts are usually few. Once Spark knows how few, it finds their rows without a shuffle.
+    conflicts = materialize_if_large(verdicts.where("elt_conflict"), "conflicts")
+    conflicting = spread_join(keyed, conflicts, keys, "left_semi").withColumn(REJECT_REASON, F.lit(CONFLICT))
+    rejected = conflicting.union(rows.where(unkeyed).withColumn(REJECT_REASON, F.lit(NULL_KEY)))
+    return Screened(sound_rows(rows, keys), rejected)
 
 
 def require_unique_keys(rows: DataFrame, keys: Names) -> DataFrame:
@@ -58,4 +64,4 @@ def require_unique_keys(rows: DataFrame, keys: Names) -> DataFrame:
     problem = F.when(any_null(keys), NULL_KEY).when(F.col("elt_conflict"), CONFLICT)
     error = F.raise_error(F.concat(problem, F.lit(": "), F.to_json(F.struct(*quote_all(keys)))))
     checked = _one_per_key(rows, keys).where(F.when(problem.isNull(), True).otherwise(error))
-    return checked.select(*quote_all(rows.columns))
+    return checked.selectExpr(*quote_all(rows.columns))

@@ -10,8 +10,7 @@ from pyspark.sql import functions as F
 from tierhouse.functions.dates import date_literal, load_day
 from tierhouse.functions.names import Names, column, other_columns, quote, quote_all, resolve, resolve_keys
 from tierhouse.functions.schemas import conform
-from tierhouse.operators.changes import untouched_rows
-from tierhouse.operators.joins import lookup
+from tierhouse.operators.joins import spread_join
 from tierhouse.operators.keys import require_unique_keys
 
 
@@ -32,7 +31,7 @@ def upsert(
     null target keys stay. Null or conflicting source keys raise, unless ``screened`` out already.
 
     A full join cannot be split on a hot key, so it is used only for a target known to be unique
-    on the key. Any other is matched by a splittable lookup, with the inserts found separately.
+    on the key. Any other is matched by a salted left join, with the inserts found separately.
     """
     keys = resolve_keys(target, keys)
     if not screened:
@@ -43,14 +42,16 @@ def upsert(
     source = conform(source, target.schema)
     offered = source.selectExpr(*quote_all(keys), "struct(*) AS elt_new")
     stored = target.withColumn("elt_stored", F.lit(True))
-    paired = stored.join(offered, keys, "full") if unique_target else lookup(stored, offered, keys)
+    paired = stored.join(offered, keys, "full") if unique_target else spread_join(stored, offered, keys)
 
     def merged_value(name: str) -> str:
         takes_source = "elt_new IS NOT NULL" if name in updated else "elt_stored IS NULL"
         return f"IF({takes_source}, elt_new.{quote(name)}, {quote(name)}) AS {quote(name)}"
 
     merged = paired.selectExpr(*map(merged_value, target.columns))
-    return merged if unique_target else merged.union(untouched_rows(source, target, keys))
+    if unique_target:
+        return merged
+    return merged.unionByName(source.join(target.select(*quote_all(keys)).distinct(), keys, "left_anti"))
 
 
 def keep_latest(

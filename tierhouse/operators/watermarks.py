@@ -10,7 +10,7 @@ from pyspark.sql.types import DateType, TimestampNTZType, TimestampType
 
 from tierhouse.functions.dates import date_literal, load_day, type_of
 from tierhouse.functions.names import Names, any_null, column, quote_all, resolve_keys
-from tierhouse.operators.joins import lookup
+from tierhouse.operators.joins import spread_join
 from tierhouse.session import collect_metadata, local_frame
 
 
@@ -78,4 +78,4 @@ def latest_per_key(rows: DataFrame, keys: Names, date_column: str = "load_date")
     """Every row of its own key's latest load date. Rows with a null in the key all stay."""
     keys, day = resolve_keys(rows, keys), load_day(rows, date_column)
     latest = rows.groupBy(*quote_all(keys)).agg(F.max(day).alias("elt_latest"))
-    return lookup(rows, latest, keys).where(any_null(keys) | day.eqNullSafe(F.col("elt_latest"))).drop("elt_latest")
+    return spread_join(rows, latest, keys).where(any_null(keys) | day.eqNullSafe(F.col("elt_latest"))).drop("elt_latest")

@@ -47,7 +47,7 @@ def staging_rows(source: DataFrame, keys: Names, date_column: str = "load_date",
 def stage_current(
     warehouse: Warehouse, source: str, target: str, keys: Names, date_column: str = "load_date", scd: ScdColumns = SCD
 ) -> LoadRun:
-    """Rebuild a staging table from :func:`staging_rows`. From silver, that needs no shuffle."""
+    """Rebuild a staging table from its source's current rows, with surrogate keys."""
     with warehouse.audit.record(STAGE_CURRENT, source, target) as run:
         rows = staging_rows(warehouse.read(source, skip=[CLOSED]), keys, date_column, scd)
         run.insert_count = warehouse.overwrite_table(target, rows)
@@ -95,9 +95,8 @@ def backfill_dimension(warehouse: Warehouse, source: str, target: str, keys: Nam
             history.unionByName(past_rows(stored, scd)), rejected, {"insert": F.count(ACTION)}, unstored=[ACTION]
         )
         if draft.measures["insert"] or run.first_run:
-            dimension.publish(draft)
-        run.close_count, run.insert_count = draft.measures["closed_rows"], draft.measures["insert"]
-        run.reject_count = draft.reject_count
+            run.close_count = dimension.publish(draft)
+        run.insert_count, run.reject_count = draft.measures["insert"], draft.reject_count
     return run
 
 

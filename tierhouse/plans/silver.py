@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from dataclasses import dataclass
+from datetime import date
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -66,6 +67,16 @@ class SilverRules:
         return open_versions(hashed, date_column, self.scd)
 
 
+def _size_up(pending: DataFrame, refused: Column, date_column: str) -> tuple[int, int, bool]:
+    """How many rows will be taken and refused, and whether the taken ones share one date.
+
+    This reads a column or two, and often shows that the others need not be read at all.
+    """
+    day = "IF(refused, NULL, coalesce(day, DATE '0000-01-01'))"
+    rows = pending.select(refused.alias("refused"), load_day(pending, date_column).alias("day"))
+    return tuple(rows.selectExpr("count_if(NOT refused)", "count_if(refused)", f"min({day}) <=> max({day})").collect()[0])
+
+
 def bronze_to_silver(
     warehouse: Warehouse,
     source: str,
@@ -73,12 +84,14 @@ def bronze_to_silver(
     keys: Names,
     date_column: str = "load_date",
     rules: SilverRules = SilverRules(),
+    until: date | None = None,
 ) -> LoadRun:
     """Load the source rows dated after the target's watermark, applying pending dates in order.
 
     A missing target means a first load, which takes everything. An empty key list makes the load a
     plain append. Rows with malformed dates go to the target's quarantine. When no row is new,
-    silver is not written; after a failure it is as it was.
+    silver is not written; after a failure it is as it was. Rows dated after ``until`` wait for a
+    later run.
     """
     given = {"source": source, "target": target, "keys": keys is not None, "date_column": date_column}
     missing = [name for name, value in given.items() if not value]
@@ -89,28 +102,22 @@ def bronze_to_silver(
         silver = HistoryTable(warehouse.table(target), rules.scd)
         run.first_run, run.load_time = not silver.table.exists, silver.load_time
         bronze = warehouse.read(source)
+        if until:
+            bronze = bronze.where(~after_watermark(bronze, until, date_column).eqNullSafe(True))
         keys = resolve(bronze, keys)
         refused = rules.refuses(bronze, keys, date_column)
-        taken = after_watermark(bronze, silver.watermark, date_column) & ~refused
-
-        # A look at the date column alone says whether the rest of the source needs reading.
-        ((taken_count, refused_count, last_date),) = (
-            bronze.where(taken | refused)
-            .select(refused.alias("refused"), load_day(bronze, date_column).alias("day"))
-            .selectExpr("count_if(NOT refused)", "count_if(refused)", "max(day) FILTER (WHERE NOT refused)")
-            .collect()
-        )
+        is_new = after_watermark(bronze, silver.watermark, date_column)
+        taken_count, refused_count, one_date = _size_up(bronze.where(is_new | refused), refused, date_column)
         rejected = rules.rejected(bronze, keys, date_column) if refused_count else None
         if not taken_count and silver.table.exists:
             run.reject_count = silver.table.set_aside(rejected) if refused_count else 0
             return run
 
-        rows = silver.table.make_room_for(rules.versions(bronze.where(taken), keys, date_column))
+        rows = silver.table.make_room_for(rules.versions(bronze.where(is_new & ~refused), keys, date_column))
         if keys:
-            rows = scd2_accumulate(silver.open_rows(), rows, keys, rules.close_at, rules.scd, last_date)
+            rows = scd2_accumulate(silver.open_rows(), rows, keys, rules.close_at, rules.scd, one_date=one_date)
         draft = silver.write(rows, rejected)
-        silver.publish(draft, append=not keys)
+        run.close_count = silver.publish(draft, append=not keys)
         run.insert_count, run.reject_count = taken_count, draft.reject_count
-        run.close_count = draft.measures["closed_rows"]
         run.records_processed, run.load_time = silver.totals["row_count"], silver.load_time
     return run

@@ -47,7 +47,7 @@ def reload_by_prefix(
             run.insert_count = table.replace(rows).row_count
         return run
 
-    return run_together(warehouse.spark, [partial(reload, name) for name in lake.list_tables(prefix)])
+    return run_together(warehouse.spark, [partial(reload, name) for name in lake.list_sources(prefix)])
 
 
 def merge_into(

@@ -11,7 +11,7 @@ from tierhouse.functions.dates import date_literal, end_of_week
 from tierhouse.operators import calendars
 from tierhouse.operators.calendars import CALENDAR_END, CALENDAR_START
 from tierhouse.operators.graphs import chain_roots, connected_components
-from tierhouse.operators.joins import lookup
+from tierhouse.operators.joins import lookup, spread_join
 from tierhouse.operators.merge import in_date_range
 from tierhouse.rental import feeds as rental
 from tierhouse.rental.feeds import PERIOD, UNIT, Feeds, unit_values, with_location
@@ -190,7 +190,7 @@ def rent_quantiles(history: DataFrame, units: DataFrame) -> DataFrame:
     prices = history.select(UNIT, "load_date", rental.asking_price().cast("double").alias("rent")).dropna()
     spread = F.percentile_approx(F.col("rent") / F.col("sqft"), [0.1, 0.5, 0.9], QUANTILE_ACCURACY)
     return (
-        lookup(prices, sized, [UNIT, "load_date"], "inner")
+        spread_join(prices, sized, [UNIT, "load_date"], "inner")
         .groupBy("load_date", "beds")
         .agg(F.count("*").alias("price_rows"), spread[0].alias("p10"), spread[1].alias("p50"), spread[2].alias("p90"))
     )

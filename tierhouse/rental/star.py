@@ -7,10 +7,9 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tierhouse.functions.dates import date_literal
 from tierhouse.operators.history import scd2_backfill
-from tierhouse.operators.joins import lookup
-from tierhouse.operators.keys import screen_keys
+from tierhouse.operators.joins import lookup, spread_join
+from tierhouse.operators.keys import sound_rows
 from tierhouse.operators.versions import SCD, add_surrogate_key, as_versions
 from tierhouse.operators.watermarks import high_watermark
 from tierhouse.plans.batch import Batch
@@ -20,6 +19,7 @@ from tierhouse.rental import feeds as rental
 from tierhouse.rental.feeds import NATURAL_KEYS, PERIOD, UNIT, Feeds
 from tierhouse.session import run_together
 from tierhouse.sources.audit import LoadRun
+from tierhouse.sources.scratch import materialize_if_large
 from tierhouse.sources.warehouse import Warehouse
 
 PERIOD_AT = [*PERIOD, "load_date"]
@@ -43,16 +43,16 @@ def period_bounds(history: DataFrame) -> DataFrame:
 def enrich_snapshot(feeds: Feeds) -> DataFrame:
     """Left join periods to their prices and bounds, unit, comparison links and property, by snapshot.
 
-    Spark can split only the left side of a skewed left join, and prices are the larger side. So
-    priced periods take an inner join, which splits either side, and the others are added to it.
+    The three dimension feeds are joined first, so that the far more numerous price spans move only twice.
     """
-    periods = lookup(feeds.periods, period_bounds(feeds.history), PERIOD_AT)
-    spans = periods.join(feeds.history, PERIOD_AT).unionByName(
-        periods.where("price_rows IS NULL"), allowMissingColumns=True
-    )
+    periods, history = feeds.periods, feeds.history
+    bounded = spread_join(periods, period_bounds(history), PERIOD_AT)
+    spans = spread_join(bounded, history, PERIOD_AT, like=periods, many=True)
     links = distinct_bridge(feeds.portfolio).withColumnRenamed("comp_id", "property_id")
-    units = lookup(feeds.units, links, PROPERTY_AT).join(feeds.properties, PROPERTY_AT, "left")
-    return lookup(spans, units.withColumnRenamed("unit_id", UNIT), UNIT_AT)
+    linked = spread_join(feeds.units, links, PROPERTY_AT, many=True)
+    units = spread_join(linked, feeds.properties, PROPERTY_AT, like=feeds.units, many=True)
+    units = materialize_if_large(units.withColumnRenamed("unit_id", UNIT), "units")
+    return spread_join(spans, units, UNIT_AT, like=periods.select(UNIT_AT).union(history.select(UNIT_AT)), many=True)
 
 
 def unit_measures(wide: DataFrame) -> DataFrame:
@@ -109,15 +109,13 @@ def refresh_star(warehouse: Warehouse, target: str = "gold.fact_unit_history") -
     rows would no longer be those that the fact joins. Called again after a stop, silver takes only
     what it still lacks. If a feed fails, the fact is cancelled and stays as it was.
     """
-    day = high_watermark(warehouse.read("bronze.availability_periods"))
+    day = high_watermark(warehouse.scan_table("bronze.availability_periods")) or date.min
     batch = Batch(warehouse)
 
     def load_feed(name: str) -> list[LoadRun]:
-        due, silver, staging = (f"{layer}.{name}" for layer in ("due", "silver", "staging"))
-        arrived = F.col("load_date") <= date_literal(day) if day else F.lit(False)
-        warehouse.attach(due, warehouse.read(f"bronze.{name}").where(arrived))
+        bronze, silver, staging = (f"{layer}.{name}" for layer in ("bronze", "silver", "staging"))
         return [
-            batch.step(BRONZE_TO_SILVER, bronze_to_silver, due, silver, NATURAL_KEYS[name]),
+            batch.step(BRONZE_TO_SILVER, partial(bronze_to_silver, until=day), bronze, silver, NATURAL_KEYS[name]),
             batch.step(STAGE_CURRENT, stage_current, silver, staging, NATURAL_KEYS[name]),
         ]
 
@@ -138,10 +136,10 @@ def join_audit(feeds: Feeds) -> DataFrame:
         .agg(F.expr("count_if(is_link) AS links"), F.expr("count_if(NOT is_link) AS properties"))
     )
     units = (
-        lookup(feeds.units, partners, PROPERTY_AT)
+        lookup(feeds.units.groupBy("unit_id", *PROPERTY_AT).agg(F.count("*").alias("copies")), partners, PROPERTY_AT)
         .groupBy(F.col("unit_id").alias(UNIT), "load_date")
         .agg(
-            F.expr("sum(greatest(links, 1) * greatest(properties, 1)) AS unit_rows"),
+            F.expr("sum(copies * greatest(links, 1) * greatest(properties, 1)) AS unit_rows"),
             F.expr("count_if(properties > 0) = 0 AS homeless"),
         )
     )
@@ -161,7 +159,7 @@ def join_audit(feeds: Feeds) -> DataFrame:
 
 def unit_dimension(units: DataFrame) -> DataFrame:
     """The type-2 history of all unit snapshots, with surrogate keys, skipping contradictory dates."""
-    sound = screen_keys(units, ["unit_id", "load_date"]).accepted
+    sound = sound_rows(units, ["unit_id", "load_date"])
     history = scd2_backfill(as_versions(sound, "unit_id", "load_date"), "unit_id", screened=True)
     return add_surrogate_key(history, "unit_id")
 
@@ -177,7 +175,7 @@ def assign_unit_versions(prices: DataFrame, dimension: DataFrame) -> DataFrame:
         F.sort_array(F.collect_list(version)).alias("timeline")
     )
     started = F.expr("IF(from_date IS NULL, NULL, array_size(filter(timeline, v -> v.version_from <= from_date)))")
-    matched = lookup(prices, timelines, [UNIT]).withColumn("started", started)
+    matched = spread_join(prices, timelines, [UNIT]).withColumn("started", started)
     return matched.selectExpr(
         *prices.columns,
         "CASE WHEN started > 0 THEN 'in_force' WHEN started = 0 THEN 'earliest' ELSE 'none' END AS match_kind",

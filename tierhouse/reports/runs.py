@@ -53,18 +53,25 @@ def status_summary(log: DataFrame, by: Sequence[str] = ("workspace_id", "process
     )
 
 
-def hourly_figures(log: DataFrame) -> DataFrame:
-    """Runs, failures and inserted rows per kind of load and clock hour. The log may be a stream."""
-    return (
-        log.select("run_id", "process_name", "status", "insert_count", "end_time")
-        .dropDuplicates(["run_id"])
-        .groupBy("process_name", hour_start(F.col("end_time")).alias("hour_start"))
-        .agg(
-            F.expr("count(*) AS runs"),
-            F.expr("count_if(status = 'Failure') AS failures"),
-            F.expr("count_if(status = 'Failure') / count(*) AS failure_rate"),
-            F.expr("coalesce(sum(IF(status = 'Success', insert_count, 0)), 0) AS rows_inserted"),
-        )
+def hourly_figures(runs: DataFrame, earlier: DataFrame | None = None) -> DataFrame:
+    """Runs, failures and inserted rows per kind of load and clock hour, added to any ``earlier`` figures.
+
+    Every row of ``runs`` counts, so they must be distinct from each other and from those counted before.
+    """
+    counts = runs.select(
+        "process_name",
+        hour_start(F.col("end_time")).alias("hour_start"),
+        F.expr("1L AS runs"),
+        F.expr("IF(status = 'Failure', 1L, 0L) AS failures"),
+        F.expr("IF(status = 'Success', coalesce(insert_count, 0), 0) AS rows_inserted"),
+    )
+    if earlier is not None:
+        counts = counts.unionByName(earlier.drop("failure_rate"))
+    return counts.groupBy("process_name", "hour_start").agg(
+        F.sum("runs").alias("runs"),
+        F.sum("failures").alias("failures"),
+        F.expr("sum(failures) / sum(runs) AS failure_rate"),
+        F.sum("rows_inserted").alias("rows_inserted"),
     )
 
 

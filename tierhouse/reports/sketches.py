@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import math
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, Window
@@ -10,29 +9,26 @@ from pyspark.sql import functions as F
 
 from tierhouse.functions.hashing import fingerprint
 from tierhouse.functions.names import column, other_columns, quote
+from tierhouse.operators.joins import frequent_values, merge_group
 from tierhouse.operators.unions import union_all
 
 # 2^14 buckets give distinct counts a standard error of 0.8 percent.
 SKETCH_BITS = 14
-# Tracking this many values bounds the error of a count at well under 0.1 percent of the table.
-TRACKED_VALUES = 10_000
 
 
 def column_profile(rows: DataFrame) -> DataFrame:
     """Per column, the exact row and null counts and an estimate of the distinct non-null values."""
-    profiles = []
-    for name in rows.columns:
-        value = column(name)
-        sketch = F.hll_sketch_agg(F.when(value.isNotNull(), fingerprint(rows, [name])), SKETCH_BITS)
-        profiles.append(
-            F.struct(
-                F.lit(name).alias("column_name"),
-                F.count("*").alias("row_count"),
-                F.count_if(value.isNull()).alias("null_count"),
-                F.hll_sketch_estimate(sketch).alias("distinct_estimate"),
-            )
-        )
-    return rows.agg(F.array(*profiles).alias("profiles")).select(F.inline("profiles"))
+    parts, profiles = [F.count("*").alias("size")], []
+    for at, name in enumerate(rows.columns):
+        digest = F.when(column(name).isNotNull(), fingerprint(rows, [name]))
+        parts += [F.count(quote(name)).alias(f"filled_{at}"), F.hll_sketch_agg(digest, SKETCH_BITS).alias(f"sketch_{at}")]
+        figures = [
+            "coalesce(sum(size), 0) AS row_count",
+            f"coalesce(sum(size - filled_{at}), 0) AS null_count",
+            f"coalesce(hll_sketch_estimate(hll_union_agg(sketch_{at})), 0) AS distinct_estimate",
+        ]
+        profiles.append(F.struct(F.lit(name).alias("column_name"), *map(F.expr, figures)))
+    return rows.groupBy(merge_group()).agg(*parts).agg(F.array(*profiles).alias("all")).select(F.inline("all"))
 
 
 def hot_keys(tables: Mapping[str, tuple[DataFrame, str]], share: float = 0.01) -> DataFrame:
@@ -42,14 +38,8 @@ def hot_keys(tables: Mapping[str, tuple[DataFrame, str]], share: float = 0.01) -
     """
     if not 0 < share <= 1:
         raise ValueError("share must lie above 0 and not above 1")
-    cutoff = share * 0.75
-    most = math.ceil(1 / cutoff)
-    tracked = max(TRACKED_VALUES, 20 * most)
     reports = [
-        rows.selectExpr("count(*) AS table_rows", f"approx_top_k({quote(key)}, {most}, {tracked}) AS top")
-        .select("table_rows", F.inline("top"))
-        .where(F.col("count") >= F.col("table_rows") * cutoff)
-        .select(F.lit(name), "item", "table_rows", "count")
+        frequent_values(rows, column(key), share * 0.75).select(F.lit(name), "item", "total", "count")
         for name, (rows, key) in tables.items()
     ]
     return union_all(reports).toDF("table_name", "key_value", "table_rows", "row_estimate")
@@ -58,8 +48,11 @@ def hot_keys(tables: Mapping[str, tuple[DataFrame, str]], share: float = 0.01) -
 def fact_growth(snapshots: DataFrame, date_column: str = "load_date") -> DataFrame:
     """Per load date, about how many distinct facts it holds and how many have built up by then."""
     fact = fingerprint(snapshots, other_columns(snapshots, [date_column]))
-    by_date = snapshots.groupBy(quote(date_column)).agg(
-        F.count("*").alias("row_count"), F.hll_sketch_agg(fact, SKETCH_BITS).alias("sketch")
+    by_date = (
+        snapshots.groupBy(quote(date_column), merge_group())
+        .agg(F.count("*").alias("size"), F.hll_sketch_agg(fact, SKETCH_BITS).alias("sketch"))
+        .groupBy(quote(date_column))
+        .agg(F.sum("size").alias("row_count"), F.hll_union_agg("sketch").alias("sketch"))
     )
     # The window sees one sketch per date.
     so_far = F.hll_union_agg("sketch").over(Window.orderBy(quote(date_column)))

@@ -27,13 +27,17 @@ class HistoryTable:
 
     @cached_property
     def totals(self) -> Mapping[str, Any]:
-        """Watermark and row counts, as noted with the last load, or scanned if another writer came since."""
+        """The watermark, and the numbers of all rows, closed rows and rows filed as closed.
+
+        They are noted with each load, and scanned for only if another kind of writer came since.
+        """
         if not self.table.exists:
-            return {"watermark": None, "row_count": 0, "closed_rows": 0}
-        if "closed_rows" in self.table.version.notes:
+            return {"watermark": None, "row_count": 0, "closed_rows": 0, "filed_rows": 0}
+        if "filed_rows" in self.table.version.notes:
             return self.table.version.notes
-        ((watermark, row_count),) = self.table.read().selectExpr(self._latest, "count(*)").collect()
-        return {"watermark": watermark, "row_count": row_count, "closed_rows": self.table.read([CLOSED]).count()}
+        figures = [f"{self._latest} AS watermark", "count(*) AS row_count", f"count_if({self._is_closed}) AS closed_rows"]
+        (scanned,) = self.table.read().selectExpr(*figures).collect()
+        return {**scanned.asDict(), "filed_rows": self.table.read([CLOSED]).count()}
 
     @property
     def load_time(self) -> datetime | None:
@@ -60,15 +64,18 @@ class HistoryTable:
         section = F.expr(f"IF({self._is_closed}, '{CLOSED}', '{CURRENT}')")
         return self.table.write(rows, section, rejected=rejected, measures=own | dict(measures or {}), unstored=unstored)
 
-    def publish(self, draft: Draft, append: bool = False, **notes: Any) -> None:
-        """Let the draft replace the open rows, or join them if ``append`` is set."""
+    def publish(self, draft: Draft, append: bool = False, **notes: Any) -> int:
+        """Let the draft replace the open rows, or join them if ``append`` is set; count the rows it closed."""
         before = self.totals
+        filed = before["filed_rows"] + draft.measures["closed_rows"]
         after = {
             **before,
             **notes,
             "watermark": max(filter(None, [before["watermark"], draft.measures["watermark"]]), default=None),
-            "row_count": before["row_count" if append else "closed_rows"] + draft.row_count,
-            "closed_rows": before["closed_rows"] + draft.measures["closed_rows"],
+            "row_count": before["row_count" if append else "filed_rows"] + draft.row_count,
+            "closed_rows": before["closed_rows"] + draft.measures["closed_rows"] if append else filed,
+            "filed_rows": filed,
         }
         self.table.publish(draft, self.table.version.sections if append else [CLOSED], after)
         self.totals = after
+        return after["closed_rows"] - before["closed_rows"]

@@ -10,7 +10,7 @@ from typing import Any, NamedTuple
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from tierhouse.session import local_frame
+from tierhouse.session import is_large, local_frame
 from tierhouse.sources.storage import Storage
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
@@ -49,6 +49,11 @@ def materialize(rows: DataFrame, label: str) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 
 
+def materialize_if_large(rows: DataFrame, label: str) -> DataFrame:
+    """Materialize rows that come from a large input; those from a small one are cheaper to compute again."""
+    return materialize(rows, label) if is_large(rows) else rows
+
+
 def materialize_measured(rows: DataFrame, label: str, measure: Column) -> tuple[DataFrame, Any]:
     """Materialize rows and take one aggregate over them in the same pass."""
     observation = Observation()

@@ -31,7 +31,7 @@ UNSORTED = "all"
 SECTION = "elt_section"
 POINTERS = "_versions"
 QUARANTINE_SUFFIX = "__quarantine"
-REJECT_DIGEST = "reject_digest"
+REJECT_COPIES, REJECT_DIGEST = "reject_copies", "reject_digest"
 
 # JSON is written with milliseconds by default, which would make distinct times look alike.
 JSON_TIMES = {"timestampFormat": "yyyy-MM-dd HH:mm:ss.SSSSSSXXX", "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS"}
@@ -107,10 +107,14 @@ class Table:
         return Table(self.spark, self.storage, self.name + QUARANTINE_SUFFIX, self.path + QUARANTINE_SUFFIX)
 
     def set_aside(self, rejected: DataFrame) -> int:
-        """Quarantine rows and count them. Rows that an earlier run set aside are not added again."""
+        """Quarantine each distinct row once, with its number of copies, and count the rows added.
+
+        Rows that an earlier run set aside are not added again.
+        """
         quarantine = self.quarantine()
-        content = F.to_json(F.struct(*quote_all(sorted(rejected.columns))), JSON_TIMES)
-        rows = rejected.withColumn(REJECT_DIGEST, F.sha2(content, 256))
+        names = quote_all(rejected.columns)
+        content = F.to_json(F.expr(f"struct({', '.join(sorted(names))})"), JSON_TIMES)
+        rows = rejected.groupBy(*names).agg(F.count("*").alias(REJECT_COPIES), F.sha2(content, 256).alias(REJECT_DIGEST))
         if quarantine.exists:
             rows = rows.join(quarantine.read().select(REJECT_DIGEST), REJECT_DIGEST, "left_anti")
         return quarantine.append(rows).row_count

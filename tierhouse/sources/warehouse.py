@@ -3,14 +3,17 @@
 from __future__ import annotations
 
 import copy
+import re
 from collections.abc import Collection
 from dataclasses import replace
 from urllib import parse
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tierhouse.functions.names import quote_all
+from tierhouse.functions.names import quote, quote_all
+from tierhouse.session import collect_metadata
 from tierhouse.sources.audit import AuditLog
+from tierhouse.sources.inputs import input_names, read_input
 from tierhouse.sources.scratch import scratch_folder
 from tierhouse.sources.storage import Storage
 from tierhouse.sources.table import POINTERS, QUARANTINE_SUFFIX, MissingTable, Table
@@ -66,6 +69,27 @@ class Warehouse:
         """Let loads read outside rows under a name. Nothing is stored."""
         self._attached[name.lower()] = rows
 
+    def attach_folder(self, folder: str, prefix: str = "") -> None:
+        """Attach each ``<name>.parquet`` of a folder as ``<prefix><name>``."""
+        for name in input_names(self.spark, folder):
+            self.attach(prefix + name, read_input(self.spark, folder, name))
+
+    def list_sources(self, prefix: str) -> list[str]:
+        """Every readable name with the literal prefix, including those in the catalog database that it names."""
+        names = {*self._attached, *self.list_tables()}
+        database = prefix.rpartition(".")[0]
+        if database and "." not in database and self.spark.catalog.databaseExists(quote(database)):
+            shown = self.spark.sql(f"SHOW TABLES IN {quote(database)}").where("NOT isTemporary")
+            names.update(f"{database}.{row.tableName}".lower() for row in collect_metadata(shown, "tables"))
+        return sorted(name for name in names if name.startswith(prefix.lower()))
+
+    def register_views(self) -> list[str]:
+        """Offer the stored tables to SQL as they are now, ``gold.dim_unit`` as the view ``gold_dim_unit``."""
+        views = {re.sub(r"\W", "_", name): name for name in self.list_tables(quarantines=True)}
+        for view, name in views.items():
+            self.table(name).read().createOrReplaceTempView(quote(view))
+        return list(views)
+
     def scan_table(self, name: str, skip: Collection[str] = ()) -> DataFrame | None:
         """Find an attached source, a stored table, or a table or view of Spark's catalog, in that order.
 

@@ -28,6 +28,13 @@ def start(writer: DataStreamWriter, warehouse: Warehouse, target: str, every: st
     return writer.option("checkpointLocation", warehouse.folder(target, "_streams")).trigger(**trigger).start()
 
 
+def for_each_batch(
+    stream: DataFrame, warehouse: Warehouse, target: str, every: str | None, apply: Callable[[DataFrame], object]
+) -> StreamingQuery:
+    """Start a stream that hands each micro-batch to ``apply``, after a stop possibly for a second time."""
+    return start(stream.writeStream.foreachBatch(lambda batch, _: apply(batch)), warehouse, target, every)
+
+
 class Replay:
     """A table cut into numbered deliveries that land one at a time, to backfill or rehearse a stream."""
 

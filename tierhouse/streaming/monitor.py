@@ -3,26 +3,28 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tierhouse.operators.merge import upsert
 from tierhouse.reports.runs import hourly_figures
 from tierhouse.sources.warehouse import Warehouse
-from tierhouse.streaming.landing import start
+from tierhouse.streaming.inbox import Inbox
+from tierhouse.streaming.landing import for_each_batch
 
 
 def load_monitor_stream(log: DataFrame, warehouse: Warehouse, target: str, every: str | None = None) -> StreamingQuery:
     """Keep a table of hourly runs, failures and inserted rows per kind of load.
 
-    A run or its copy may arrive at any later time, so there is no watermark: the stream's state holds
-    every run id and hour. It emits the new totals of the hours that changed, and writing totals twice
-    does no harm.
+    Each run counts once, however late it or its copies arrive. The monitor logs no runs of its own,
+    which would feed it for ever.
     """
 
-    def store(changed: DataFrame, _batch_id: int) -> None:
-        table = warehouse.table(target)
-        if table.exists:
-            changed = upsert(table.read(), changed, ["process_name", "hour_start"], screened=True, unique_target=True)
-        table.replace(changed)
+    def apply(batch: DataFrame) -> None:
+        inbox = Inbox(warehouse, target)
+        runs = inbox.receive(batch, F.expr("CAST(trunc(end_time, 'month') AS STRING)"))
+        if runs is not None:
+            earlier = inbox.target.read() if inbox.target.exists else None
+            inbox.deliver(hourly_figures(runs.where("is_new"), earlier), append=False)
 
-    return start(hourly_figures(log).writeStream.outputMode("update").foreachBatch(store), warehouse, target, every)
+    needed = log.select("run_id", "process_name", "status", "insert_count", "end_time")
+    return for_each_batch(needed, warehouse, target, every, apply)

@@ -6,7 +6,6 @@ hand over a micro-batch twice after a stop; each load here recognizes rows that
 
 from __future__ import annotations
 
-from collections.abc import Callable
 from dataclasses import replace
 
 from pyspark.sql import DataFrame
@@ -16,23 +15,15 @@ from pyspark.sql.streaming import StreamingQuery
 from tierhouse.functions.names import Names, other_columns, quote, quote_all, resolve_keys
 from tierhouse.operators.deliveries import by_number
 from tierhouse.operators.history import scd2_accumulate
-from tierhouse.operators.joins import lookup
+from tierhouse.operators.joins import lookup, spread_join
 from tierhouse.operators.merge import keep_latest
 from tierhouse.operators.versions import SCD, ScdColumns, add_surrogate_key, as_versions
 from tierhouse.plans.gold import backfill_dimension
 from tierhouse.plans.silver import BRONZE_TO_SILVER, SilverRules
 from tierhouse.sources.history_table import HistoryTable
+from tierhouse.sources.scratch import materialize_if_large
 from tierhouse.sources.warehouse import Warehouse
-from tierhouse.streaming.landing import start
-
-
-def _for_each_batch(
-    stream: DataFrame, warehouse: Warehouse, target: str, every: str | None, apply: Callable[[DataFrame], object]
-) -> StreamingQuery:
-    def handle(batch: DataFrame, _batch_id: int) -> None:
-        apply(batch)
-
-    return start(stream.writeStream.foreachBatch(handle), warehouse, target, every)
+from tierhouse.streaming.landing import for_each_batch
 
 
 def apply_delivery(
@@ -50,11 +41,12 @@ def apply_delivery(
         if stored is not None:
             progress = stored.groupBy(*quote_all(keys)).agg(F.max(start_date).alias("elt_reached"))
             ahead = f"elt_reached IS NULL OR {start_date} > elt_reached"
-            incoming = lookup(incoming, progress, keys).where(ahead).drop("elt_reached")
+            incoming = spread_join(incoming, progress, keys).where(ahead).drop("elt_reached")
+            incoming = materialize_if_large(incoming, "delivery")
         history = scd2_accumulate(stored, incoming, keys, rules.close_at, rules.scd)
         draft = silver.write(history, rules.rejected(rows, keys, date_column))
-        silver.publish(draft, delivery=number)
-        run.first_run, run.close_count, run.reject_count = stored is None, draft.measures["closed_rows"], draft.reject_count
+        run.close_count = silver.publish(draft, delivery=number)
+        run.first_run, run.reject_count = stored is None, draft.reject_count
         run.records_processed, run.load_time = silver.totals["row_count"], silver.load_time
 
 
@@ -79,7 +71,7 @@ def bronze_to_silver_stream(
         for number, rows in by_number(batch, delivery_column).items():
             apply_delivery(warehouse, rows, number, target, keys, date_column, rules)
 
-    return _for_each_batch(stream, warehouse, target, every, apply)
+    return for_each_batch(stream, warehouse, target, every, apply)
 
 
 def scd2_dimension_stream(
@@ -98,7 +90,7 @@ def scd2_dimension_stream(
         warehouse.attach(f"stream.{target}", batch)
         backfill_dimension(warehouse, f"stream.{target}", target, keys, scd)
 
-    return _for_each_batch(versions, warehouse, target, every, apply)
+    return for_each_batch(versions, warehouse, target, every, apply)
 
 
 def fact_append_stream(
@@ -116,7 +108,7 @@ def fact_append_stream(
             run.first_run = not fact.exists
             run.insert_count = fact.append(rows.select(*quote_all(stream.columns))).row_count
 
-    return _for_each_batch(stream, warehouse, target, every, apply)
+    return for_each_batch(stream, warehouse, target, every, apply)
 
 
 def latest_values_stream(
@@ -136,4 +128,4 @@ def latest_values_stream(
             rows = keep_latest(table.read() if table.exists else None, batch, keys, date_column)
             run.records_processed = table.replace(rows).row_count
 
-    return _for_each_batch(stream, warehouse, target, every, apply)
+    return for_each_batch(stream, warehouse, target, every, apply)

@@ -1,26 +1,19 @@
-"""Unit price facts from two streams that need not keep pace with each other.
-
-A stateful stream join would hold whole snapshots in the state store, could not split a hot period
-over tasks, and would need a watermark that drops late rows. So the rows seen so far are kept in a
-table filed by load date, and each micro-batch joins just the dates that it touches.
-"""
+"""Unit price facts from two streams that need not keep pace with each other."""
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tierhouse.functions.dates import date_literal
 from tierhouse.operators.joins import lookup
-from tierhouse.operators.watermarks import load_dates
 from tierhouse.rental import feeds as rental
 from tierhouse.rental.feeds import PERIOD, UNIT, unit_values
-from tierhouse.sources.table import Table
 from tierhouse.sources.warehouse import Warehouse
-from tierhouse.streaming.landing import start
-
-SEEN_SUFFIX = "__inputs"
+from tierhouse.streaming.inbox import Inbox
+from tierhouse.streaming.landing import for_each_batch
 
 
 def price_facts(pairs: DataFrame, units: DataFrame) -> DataFrame:
@@ -39,45 +32,28 @@ def price_facts(pairs: DataFrame, units: DataFrame) -> DataFrame:
     )
 
 
-def _remember(seen: Table, batch: DataFrame, sections: list[str]) -> None:
-    """Add the batch's distinct new rows, stamped with the table version that brings them as ``arrival``."""
-    rows = batch.distinct()
-    if seen.folders(sections):
-        rows = lookup(rows, seen.read(sections).drop("arrival"), batch.columns, "left_anti", nulls_match=True)
-    draft = seen.write(rows.withColumn("arrival", F.lit(seen.version.number + 1)), F.col("load_date").cast("string"))
-    if draft.row_count or not seen.exists:
-        seen.publish(draft, keep=seen.version.sections)
-
-
 def unit_prices_stream(
     periods: DataFrame, history: DataFrame, warehouse: Warehouse, units: str, target: str, every: str | None = None
 ) -> StreamingQuery:
     """Append one fact per distinct period row and distinct price row of the same period and load date.
 
-    A pair is appended when the later of its two rows arrives. The fact table notes up to which
-    arrival it is complete, in the same step as its rows, so a stop at any point loses or doubles
-    nothing. ``units`` names the stored unit dimension, which is read afresh for each micro-batch.
+    A pair is appended when the later of its two rows arrives, and a micro-batch reads only the load
+    dates that it touches. ``units`` names the stored unit dimension, which is read afresh each time.
     """
 
-    def apply(batch: DataFrame, _batch_id: int) -> None:
+    def apply(batch: DataFrame) -> None:
         with warehouse.audit.record("append_facts", f"stream.{target}", target) as run:
-            seen, fact = warehouse.table(target + SEEN_SUFFIX), warehouse.table(target)
-            days = load_dates(batch)
-            sections = [day.isoformat() for day in days]
-            _remember(seen, batch, sections)
-            complete_to = fact.version.notes.get("complete_to", 0)
-            if complete_to == seen.version.number:
+            inbox = Inbox(warehouse, target)
+            rows = inbox.receive(batch, F.col("load_date").cast("string"))
+            if rows is None:
                 return
-            rows = seen.read(sections)
-            stays = rows.where("is_period").selectExpr(*periods.columns, "arrival AS period_arrival")
-            prices = rows.where("NOT is_period").select(*history.columns, "arrival")
-            pairs = stays.join(prices, [*PERIOD, "load_date"]).where(F.greatest("period_arrival", "arrival") > complete_to)
-            sizes = warehouse.read(units).where(F.col("load_date").isin([date_literal(day) for day in days]))
-            draft = fact.write(price_facts(pairs, sizes))
-            run.first_run, run.insert_count = not fact.exists, draft.row_count
-            fact.publish(draft, keep=fact.version.sections, notes={"complete_to": seen.version.number})
+            stays = rows.where("is_period").selectExpr(*periods.columns, "is_new AS is_new_period")
+            prices = rows.where("NOT is_period").select(*history.columns, "is_new")
+            pairs = stays.join(prices, [*PERIOD, "load_date"]).where("is_new_period OR is_new")
+            sizes = warehouse.read(units).where(F.col("load_date").isin([*map(date.fromisoformat, inbox.sections)]))
+            run.insert_count = inbox.deliver(price_facts(pairs, sizes), append=True)
 
     both = periods.withColumn("is_period", F.lit(True)).unionByName(
         history.withColumn("is_period", F.lit(False)), allowMissingColumns=True
     )
-    return start(both.dropna(subset=[*PERIOD, "load_date"]).writeStream.foreachBatch(apply), warehouse, target, every)
+    return for_each_batch(both.dropna(subset=[*PERIOD, "load_date"]), warehouse, target, every, apply)

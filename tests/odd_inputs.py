@@ -87,7 +87,7 @@ CSV_LINES = [
     "-1,2,3,,,,,,",
     " 1,2,3,,,,,,",
     "1,٢,3,,,,,,",
-    "﻿1,2,3,,,,,,",
+    "\ufeff1,2,3,,,,,,",
     "1,2,3,,,,,,2/30/2025 0:00",
     '1,2,3,"""",,,,,',
     " ",

@@ -14,7 +14,9 @@ EXAMPLES = Path(__file__).parents[1] / "examples"
 @pytest.fixture
 def run(spark, data_root, tmp_path, capsys):
     def call(*arguments):
-        status = main(["--warehouse", str(tmp_path / "w"), "--inputs", str(data_root / "sf0.001"), *map(str, arguments)])
+        status = main(
+            ["--warehouse", str(tmp_path / "w"), "--inputs", str(data_root / "sf0.001"), *map(str, arguments)]
+        )
         return status, capsys.readouterr().out
 
     return call
@@ -22,7 +24,9 @@ def run(spark, data_root, tmp_path, capsys):
 
 def test_every_command_passes_arguments_that_its_function_takes():
     for function, declared in COMMANDS.values():
-        inspect.signature(function).bind(None, **{name.lstrip("-").replace("-", "_"): None for name in declared.split()})
+        inspect.signature(function).bind(
+            None, **{name.lstrip("-").replace("-", "_"): None for name in declared.split()}
+        )
 
 
 def test_a_load_prints_its_run_and_a_failure_sets_the_exit_status(run):
@@ -35,7 +39,9 @@ def test_a_load_prints_its_run_and_a_failure_sets_the_exit_status(run):
 
 
 def test_the_example_night(run):
-    status, printed = run("night", EXAMPLES / "bronze_control.csv", EXAMPLES / "gold_control.csv", "--night", "2025-07-01")
+    status, printed = run(
+        "night", EXAMPLES / "bronze_control.csv", EXAMPLES / "gold_control.csv", "--night", "2025-07-01"
+    )
     targets = {json.loads(line)["target_object"] for line in printed.splitlines()}
     assert status == 0 and {"gold.dim_contact", "gold.dim_unit", "gold.dim_property", "gold.fact_price"} < targets
 

@@ -18,7 +18,9 @@ NIGHT = date(2025, 7, 1)
 MARK = datetime(2025, 6, 1)
 JUST_AFTER = datetime(2025, 6, 1, 0, 0, 0, 1)
 PEOPLE = "id int, tier string, changed timestamp_ntz"
-EXTRACT_HEADER = "control_key,active_ind,src_table,src_columns,tgt_db,tgt_table,incremental_ind,incremental_field,last_extract"
+EXTRACT_HEADER = (
+    "control_key,active_ind,src_table,src_columns,tgt_db,tgt_table,incremental_ind,incremental_field,last_extract"
+)
 LOAD_HEADER = "control_key,active_ind,src_db,src_table,tgt_db,tgt_table,key_field,loader"
 
 
@@ -38,11 +40,13 @@ def statuses(outcomes):
 
 def test_a_sheet_is_read_by_its_header_under_any_known_spelling(spark, sheet):
     path = sheet(
-        "﻿ELT_PIPELINE_DK,NOTES,ELT_PIPELINE_ACTIVE_IND,FIN_TABLE_NAME,NATURAL_KEYS,SRC_LAST_EXTRACT_DTM",
+        "\ufeffELT_PIPELINE_DK,NOTES,ELT_PIPELINE_ACTIVE_IND,FIN_TABLE_NAME,NATURAL_KEYS,SRC_LAST_EXTRACT_DTM",
         '7,"a ""quoted"", note",1,dim_unit,"a, b",1/1/1900 0:00',
     )
     control = scan_control_csv(spark, path, workspace_id=3)
-    shown = rows_of(control, "workspace_id", "control_key", "active_ind", "tgt_table", "key_field", "last_extract", "loader")
+    shown = rows_of(
+        control, "workspace_id", "control_key", "active_ind", "tgt_table", "key_field", "last_extract", "loader"
+    )
     assert shown == [(3, "7", 1, "dim_unit", "a, b", datetime(1900, 1, 1), None)]
     with pytest.raises(SparkRuntimeException, match="cannot read active_ind"):
         scan_control_csv(spark, sheet("control_key,active_ind", "1,yes")).collect()
@@ -74,7 +78,9 @@ def test_prefix_rules_are_literal_text(frame):
     assert_rows(merged.rows.select("tgt_table"), [("$1\\_X",), ("axb_X",)])
 
 
-def test_extraction_stores_its_watermark_after_the_rows_and_never_doubles(warehouse, frame, sheet, stop_before_publishing):
+def test_extraction_stores_its_watermark_after_the_rows_and_never_doubles(
+    warehouse, frame, sheet, stop_before_publishing
+):
     warehouse.attach("people", frame(PEOPLE, (1, "A", MARK), (2, "B", JUST_AFTER), (3, "C", None)))
     path = sheet(EXTRACT_HEADER, "1,1,people,ID,bronze,people,1,changed,6/1/2025 0:00")
     stop_before_publishing("bronze.people")
@@ -113,7 +119,9 @@ def test_silver_watermarks_are_stored_for_successes_only(warehouse, frame, sheet
 
 
 def test_gold_loaders_are_chosen_by_their_own_name(warehouse, frame, sheet):
-    warehouse.attach("silver.t", frame("id int, tier string, load_date string", (1, "A", "20250601"), (1, "B", "20250602")))
+    warehouse.attach(
+        "silver.t", frame("id int, tier string, load_date string", (1, "A", "20250601"), (1, "B", "20250602"))
+    )
     path = sheet(
         LOAD_HEADER,
         "1,1,silver,t,gold,dim_named_like_a_dimension,id,old_append_name",
@@ -144,7 +152,9 @@ def test_a_night_resumes_after_a_failure_and_the_next_night_builds_on_it(
     assert [broken[name].status for name in ("silver.a", "gold.a", "gold.b")] == ["Failure", "Cancelled", "Success"]
     resumed = night(NIGHT, (1, "A", MARK))
     assert all(run.succeeded for run in resumed.values())
-    assert [resumed[name].run_id == broken[name].run_id for name in ("bronze.a", "gold.b", "gold.a")] == [True, True, False]
+    assert [
+        resumed[name].run_id == broken[name].run_id for name in ("bronze.a", "gold.b", "gold.a")
+    ] == [True, True, False]
 
     night(date(2025, 7, 2), (1, "B", JUST_AFTER), (2, "unmodified", MARK))
     assert_rows(warehouse.read("gold.a").select("tier", "elt_valid_to"), [("A", date(2025, 7, 2)), ("B", date.max)])

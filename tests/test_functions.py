@@ -46,7 +46,12 @@ def test_only_eight_ascii_digits_can_be_a_date(frame, texts):
 
 @pytest.mark.parametrize(
     "kind, value",
-    [("string", "20250602"), ("int", 20250602), ("date", date(2025, 6, 2)), ("timestamp_ntz", datetime(2025, 6, 2, 23))],
+    [
+        ("string", "20250602"),
+        ("int", 20250602),
+        ("date", date(2025, 6, 2)),
+        ("timestamp_ntz", datetime(2025, 6, 2, 23)),
+    ],
 )
 def test_load_dates_of_any_type(frame, kind, value):
     rows = frame(f"`Load.Date` {kind}", (value,), (None,))

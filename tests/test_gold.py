@@ -28,7 +28,14 @@ def stage(warehouse, frame):
 
 def test_upserts_log_their_counts_and_quarantine_unsound_keys(stage, warehouse):
     first = gold.load_scd2_dimension(*stage((1, "A", jan(1)), (2, "A", jan(1)), (3, "A", jan(1))))
-    rows = [(1, "B", jan(2)), (1, "B", jan(2)), (2, "B", jan(2)), (2, "C", jan(2)), (None, "A", jan(2)), (4, "A", jan(2))]
+    rows = [
+        (1, "B", jan(2)),
+        (1, "B", jan(2)),
+        (2, "B", jan(2)),
+        (2, "C", jan(2)),
+        (None, "A", jan(2)),
+        (4, "A", jan(2)),
+    ]
     second, repeat = (gold.load_scd2_dimension(*stage(*rows)) for _ in range(2))
     counts = [(run.first_run, run.close_count, run.insert_count, run.reject_count) for run in (first, second, repeat)]
     assert counts == [(True, 0, 0, 0), (False, 1, 2, 3), (False, 0, 0, 0)]

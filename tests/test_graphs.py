@@ -54,7 +54,9 @@ def test_levels_match_peeling(frame):
 def test_reach_matches_breadth_first_search(frame):
     links, origins = tangle(3), [*range(0, 150, 7), 200, 203, 300, 311, 999]
     expected = [(start, node, hops) for start in origins for node, hops in distances(links, start).items() if hops]
-    assert_rows(graphs.reachable_from(frame("source int, target int", *links), frame("origin int", *zip(origins))), expected)
+    assert_rows(
+        graphs.reachable_from(frame("source int, target int", *links), frame("origin int", *zip(origins))), expected
+    )
 
 
 def test_roots_match_walking(frame):
@@ -86,7 +88,9 @@ def test_a_long_chain_takes_few_passes(spark, frame, passes):
 def test_streaks_are_joined_across_hours_and_found_within_them(frame):
     chance, start = random.Random(6), datetime(2025, 6, 1)
     times = [start + timedelta(minutes=10 * chance.randrange(300)) for _ in range(400)]
-    runs = sorted((at, f"run {number}", chance.choice(["Success", "Failure", "Failure"])) for number, at in enumerate(times))
+    runs = sorted(
+        (at, f"run {number}", chance.choice(["Success", "Failure", "Failure"])) for number, at in enumerate(times)
+    )
     expected, streak = [], []
     for at, run_id, status in [*runs, (None, None, "Success")]:
         if status == "Failure":

@@ -76,7 +76,10 @@ def accumulate_by_hand(rows, close_at):
 def test_silver_does_not_depend_on_how_dates_are_split_into_runs(versions, close_at):
     chance = random.Random(7)
     days = [None, jan(1), jan(8), jan(15), jan(22)]
-    rows = [(chance.choice([None, *range(60)]), chance.choice(["A", "A", "B", None]), chance.choice(days)) for _ in range(400)]
+    rows = [
+        (chance.choice([None, *range(60)]), chance.choice(["A", "A", "B", None]), chance.choice(days))
+        for _ in range(400)
+    ]
     expected = accumulate_by_hand(rows, close_at)
     assert_rows(scd2_accumulate(None, versions(*rows), "id", close_at).select(SHOWN), expected)
     early, late = (versions(*(row for row in rows if row[2] in part)) for part in (days[:3], days[3:]))

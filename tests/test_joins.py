@@ -44,7 +44,9 @@ def test_salting_changes_no_result(spark, monkeypatch, how, many):
     monkeypatch.setattr(joins, "MIN_HOT_ROWS", 1)
     # Key 1 is hot on both sides, 2 only here and without partner, 3 only there; null is hot on both.
     rows = spark.range(300).selectExpr("element_at(array(1, 2, NULL, id, id), int(id % 5) + 1) AS key", "id AS a")
-    other = spark.range(200, numPartitions=3).selectExpr("get(array(1, 3, NULL, id + 9), int(id % 4)) AS key", "id AS b")
+    other = spark.range(200, numPartitions=3).selectExpr(
+        "get(array(1, 3, NULL, id + 9), int(id % 4)) AS key", "id AS b"
+    )
     assert_rows(spread_join(rows, other, ["key"], how, many=many), rows.join(other, "key", how))
 
 

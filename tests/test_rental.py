@@ -77,7 +77,9 @@ def test_rent_estimates_beat_the_mean_price(spark, data_root):
 def test_lease_up_ranks_quick_leases_above_slow_ones(spark, data_root):
     scored = rows_of(jobs.lease_up_model(spark, str(data_root / "sf0.01")), "leased", "probability")
     quick, slow = (sorted(chance for leased, chance in scored if leased == outcome) for outcome in (1, 0))
-    area = sum(bisect_left(slow, chance) + bisect_right(slow, chance) for chance in quick) / (2 * len(quick) * len(slow))
+    area = sum(
+        bisect_left(slow, chance) + bisect_right(slow, chance) for chance in quick
+    ) / (2 * len(quick) * len(slow))
     assert len(scored) >= 300 and area >= 0.65
 
 
@@ -111,6 +113,8 @@ def test_models_with_nothing_or_next_to_nothing_to_learn_from(small_feeds, frame
     snapshot = small_feeds.at(TODAY)
     assert rows_of(models.estimate_rents(snapshot, RENT_CUTOFF)) == [(2, 900.0, None)]
     assert_rows(models.predict_lease_up(snapshot, TODAY, LEASE_CUTOFF), [(2, 20, 1, 0.5), (3, 30, 1, 0.5)])
-    one_example = frame(SCHEMAS["availability_history"], (9, 90, ago(200), None, Decimal(1000), None, None, None, TODAY))
+    one_example = frame(
+        SCHEMAS["availability_history"], (9, 90, ago(200), None, Decimal(1000), None, None, None, TODAY)
+    )
     taught = with_feed(snapshot, "availability_history", snapshot.history.union(one_example))
     assert_rows(models.estimate_rents(taught, RENT_CUTOFF), [(2, 900.0, 1000.0)])

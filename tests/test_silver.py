@@ -64,7 +64,9 @@ def test_columns_may_appear_vanish_and_change_type(load, warehouse):
     load((1, 6, None, "20240103"), schema="id int, size int, note string, load_date string")
     load((1, "big", "20240104"), schema="ID bigint, size string, load_date string")
     history = warehouse.read("silver.t").select("id", "size", "note", "load_date", "current_record_flag")
-    assert_rows(history, [(1, "5", None, "20240101", 0), (1, "6", None, "20240103", 0), (1, "big", None, "20240104", 1)])
+    assert_rows(
+        history, [(1, "5", None, "20240101", 0), (1, "6", None, "20240103", 0), (1, "big", None, "20240104", 1)]
+    )
 
 
 def test_a_history_that_was_copied_in_can_be_continued(load, warehouse):
@@ -103,14 +105,18 @@ def test_the_watermark_reaches_the_file_scan(warehouse, frame, kind, values):
     newer = filter_after_watermark(bronze, date(2024, 1, 1))
     assert rows_of(newer) == rows_of(latest_snapshot(bronze)) == [(values[1],)]
     assert "GreaterThanOrEqual(load_date" in physical_plan(newer)
-    assert (high_watermark(bronze), high_watermark(bronze.limit(0)), high_watermark(None)) == (date(2024, 1, 2), None, None)
+    assert (
+        high_watermark(bronze), high_watermark(bronze.limit(0)), high_watermark(None)
+    ) == (date(2024, 1, 2), None, None)
 
 
 def test_late_rows_split_a_version_and_corrections_merge_it_again(warehouse, frame, stop_before_publishing):
     def deliver(*rows):
         warehouse.attach("bronze.t", frame(f"{BRONZE}, delivery int", *rows))
         repair_history(warehouse, "bronze.t", "silver.t", "id", "delivery")
-        return [(tier, start.day) for start, tier in sorted(rows_of(warehouse.read("silver.t"), "elt_valid_from", "tier"))]
+        return [
+            (tier, start.day) for start, tier in sorted(rows_of(warehouse.read("silver.t"), "elt_valid_from", "tier"))
+        ]
 
     assert deliver((1, "A", "20240101", 1), (1, "A", "20240120", 1)) == [("A", 1)]
     stop_before_publishing("silver.t")

@@ -65,7 +65,9 @@ def test_fact_growth(spark, data_dir):
     assert [day for day, *_ in growth] == sorted(by_date)
     for day, size, in_snapshot, so_far in growth:
         seen.update(by_date[day])
-        assert size == len(by_date[day]) and is_close(in_snapshot, len(set(by_date[day]))) and is_close(so_far, len(seen))
+        assert size == len(by_date[day]) and is_close(
+            in_snapshot, len(set(by_date[day]))
+        ) and is_close(so_far, len(seen))
 
 
 def test_rent_quantiles(spark, data_dir):

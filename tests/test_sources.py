@@ -64,6 +64,8 @@ def test_shared_entities_are_unioned_under_a_rule_that_ignores_only_case(warehou
     assert not warehouse.storage.exists(warehouse.root)
     assert build_unions(warehouse, "erp", tables) == plan
     united = warehouse.read("int_erp__payee_all")
-    assert_rows(united.where("name = 'ÉCLAIR'").select("source_system", "terms"), [("erp_east", None), ("erp_west", 30)])
+    assert_rows(
+        united.where("name = 'ÉCLAIR'").select("source_system", "terms"), [("erp_east", None), ("erp_west", 30)]
+    )
     assert united.select("name").distinct().count() == 3
     assert rows_of(warehouse.audit.read().where("status = 'Cancelled'"), "target_object") == [("int_erp__levy_all",)]

@@ -75,7 +75,9 @@ def test_a_dimension_ignores_replayed_dates(warehouse, landing, run_with_a_stop)
     start().awaitTermination()
     deliver(*first, (1, "A", jan(4)), (2, "x", jan(4)), (2, "y", jan(4)))
     run_with_a_stop(start, "gold.t")
-    assert_rows(warehouse.read("gold.t").select("tier", "elt_valid_to"), [("A", jan(2)), ("B", jan(4)), ("A", date.max)])
+    assert_rows(
+        warehouse.read("gold.t").select("tier", "elt_valid_to"), [("A", jan(2)), ("B", jan(4)), ("A", date.max)]
+    )
     assert warehouse.read("gold.t__quarantine").count() == 2
 
 
@@ -129,7 +131,9 @@ def test_pairs_are_made_once_whichever_stream_runs_ahead(warehouse, frame, landi
 
 
 def test_the_monitor_counts_late_runs_and_ignores_copies(warehouse, landing, run_with_a_stop):
-    stream, deliver = landing("run_id string, process_name string, status string, insert_count bigint, end_time timestamp_ntz")
+    stream, deliver = landing(
+        "run_id string, process_name string, status string, insert_count bigint, end_time timestamp_ntz"
+    )
     hour, much_later = datetime(2024, 1, 1, 5), datetime(2025, 1, 1)
     deliver(("a", "extract", "Success", 7, hour), ("b", "extract", "Success", None, much_later))
     load_monitor_stream(stream, warehouse, "hours").awaitTermination()
@@ -141,7 +145,9 @@ def test_the_monitor_counts_late_runs_and_ignores_copies(warehouse, landing, run
 def test_lines_are_filed_by_zone_feed_and_date(warehouse, landing):
     stream, deliver = landing(SCHEMAS["landed_lines"])
     # The cut-off line is made up for this test.
-    for rows in ([(1, "erp_a", jan(1), '{"B":1}'), (2, "erp_a", jan(1), '{"cut')], [(3, "erp_a", jan(1), '{"a":null}')]):
+    for rows in (
+        [(1, "erp_a", jan(1), '{"B":1}'), (2, "erp_a", jan(1), '{"cut')], [(3, "erp_a", jan(1), '{"a":null}')]
+    ):
         deliver(*rows, (9, "erpx", jan(1), "{}"))
         ingest.ingest_lines_stream(stream, warehouse, "landed", "erp_").awaitTermination()
     routed = ingest.routed_lines(warehouse, "landed")

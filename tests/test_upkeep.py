@@ -16,7 +16,9 @@ EDGES = [(10, 1, "OK"), (11, 1, "FRAGMENTED"), (11, 25, "OK"), (1, 2048, "OK"),
 
 def test_health_thresholds(frame):
     listing = [(1, f"{n} x {mb}", str(at), "manifest", mb * files.MB) for n, mb, _ in EDGES for at in range(n)]
-    health = files.file_health(frame("workspace_id int, folder string, path string, listing string, size_bytes long", *listing))
+    health = files.file_health(
+        frame("workspace_id int, folder string, path string, listing string, size_bytes long", *listing)
+    )
     assert_rows(health.select("num_files", "avg_file_mb", "health_flag"), EDGES)
     assert all(files.health_of(n, n * mb * files.MB) == flag for n, mb, flag in EDGES)
 

@@ -72,6 +72,7 @@ def advance_watermarks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write each silver table's latest logged watermark back into the control table."""
     warehouse, sheet = Warehouse.scratch(spark), read_control_sheet(spark, data_dir, "silver")
     warehouse.attach("sheet.silver", sheet.withColumn("last_extract", parse_sheet_time(F.col("last_extract"))))
-    sync_watermarks(warehouse, "sheet.silver", "control.silver", read_input(spark, data_dir, "load_log"), BRONZE_TO_SILVER)
+    log = read_input(spark, data_dir, "load_log")
+    sync_watermarks(warehouse, "sheet.silver", "control.silver", log, BRONZE_TO_SILVER)
     stored = warehouse.read("control.silver")
     return stored.select("workspace_id", "control_key", "tgt_db", "tgt_table", "last_extract", "updated")

@@ -54,7 +54,9 @@ def gold_fact_append(spark: SparkSession, data_dir: str) -> DataFrame:
     warehouse, prices = Warehouse.scratch(spark), read_input(spark, data_dir, "availability_history")
     for day in load_dates(prices) or [date.max]:
         warehouse.attach("silver.prices", prices.where(F.col("load_date") <= date_literal(day)))
-        gold.append_new_facts(warehouse, "silver.prices", "gold.fact_price", [*PERIOD, "load_date"], grows_by="load_date")
+        gold.append_new_facts(
+            warehouse, "silver.prices", "gold.fact_price", [*PERIOD, "load_date"], grows_by="load_date"
+        )
     return warehouse.read("gold.fact_price")
 
 

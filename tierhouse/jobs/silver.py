@@ -70,7 +70,9 @@ def silver_load_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     warehouse.table("silver.ledger").set_aside(unreadable)
     for rows in loads.values():
         warehouse.attach("bronze.ledger", rows)
-        bronze_to_silver(warehouse, "bronze.ledger", "silver.ledger", "feed, id", rules=SilverRules(unhashed=("line_id",)))
+        bronze_to_silver(
+            warehouse, "bronze.ledger", "silver.ledger", "feed, id", rules=SilverRules(unhashed=("line_id",))
+        )
     return conform(warehouse.read("silver.ledger") if loads else lines, StructType.fromDDL(LEDGER_HISTORY))
 
 

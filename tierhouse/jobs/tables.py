@@ -50,7 +50,8 @@ def upsert_large_table(spark: SparkSession, data_dir: str) -> DataFrame:
 def date_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the reporting calendar over every date on which a price span starts or ends."""
     warehouse, prices = Warehouse.scratch(spark), read_input(spark, data_dir, "availability_history")
-    ((first, last),) = prices.selectExpr("min(least(from_date, to_date))", "max(greatest(from_date, to_date))").collect()
+    span = prices.selectExpr("min(least(from_date, to_date))", "max(greatest(from_date, to_date))")
+    ((first, last),) = span.collect()
     calendars.load_calendar(warehouse, "gold.dim_date", first or date.max, last or date.min)
     return warehouse.read("gold.dim_date")
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Collection
 from datetime import date
 
 from pyspark.sql import Column, DataFrame
@@ -37,19 +38,35 @@ def following_dates(rows: DataFrame, date_column: str = "load_date") -> DataFram
     return F.broadcast(pairs.withColumnRenamed("day", date_column))
 
 
-def _not_before(rows: DataFrame, date_column: str, day: date) -> Column:
-    """A lower bound on the column as it is stored. A scan cannot skip files by a parsed value."""
+def _holds_times(rows: DataFrame, date_column: str) -> bool:
+    return isinstance(type_of(rows, date_column), (TimestampType, TimestampNTZType))
+
+
+def _as_stored(rows: DataFrame, date_column: str, day: date) -> Column:
+    """The start of a day as the column would store it. A scan cannot skip files by a parsed value."""
     stored = type_of(rows, date_column)
-    temporal = isinstance(stored, (DateType, TimestampType, TimestampNTZType))
-    text = day.isoformat() if temporal else day.isoformat().replace("-", "")
-    return column(date_column) >= F.lit(text).cast(stored)
+    temporal = isinstance(stored, DateType) or _holds_times(rows, date_column)
+    return F.lit(day.isoformat() if temporal else day.isoformat().replace("-", "")).cast(stored)
+
+
+def on_dates(rows: DataFrame, days: Collection[date | None], date_column: str = "load_date") -> Column:
+    """True for the rows of the listed load dates, where ``None`` stands for undated rows."""
+    value, dated = column(date_column), sorted(filter(None, days))
+    if dated and _holds_times(rows, date_column):
+        match = (
+            value >= _as_stored(rows, date_column, dated[0])
+        ) & value.cast("date").isin([*map(date_literal, dated)])
+    else:
+        match = value.isin([_as_stored(rows, date_column, day) for day in dated])
+    return match | value.isNull() if None in days else match
 
 
 def after_watermark(rows: DataFrame, watermark: date | None, date_column: str = "load_date") -> Column:
     """True for rows dated strictly after the watermark; without one, for all rows."""
     if watermark is None:
         return F.lit(True)
-    return _not_before(rows, date_column, watermark) & (load_day(rows, date_column) > date_literal(watermark))
+    not_before = column(date_column) >= _as_stored(rows, date_column, watermark)
+    return not_before & (load_day(rows, date_column) > date_literal(watermark))
 
 
 def filter_after_watermark(rows: DataFrame, watermark: date | None, date_column: str = "load_date") -> DataFrame:
@@ -59,9 +76,7 @@ def filter_after_watermark(rows: DataFrame, watermark: date | None, date_column:
 
 def snapshot_at(rows: DataFrame, day: date | None, date_column: str = "load_date") -> DataFrame:
     """The rows of one load date; none if there is no date."""
-    if day is None:
-        return rows.where(F.lit(False))
-    return rows.where(_not_before(rows, date_column, day) & (load_day(rows, date_column) == date_literal(day)))
+    return rows.where(on_dates(rows, [day] if day else [], date_column))
 
 
 def latest_snapshot(rows: DataFrame, date_column: str = "load_date") -> DataFrame:
@@ -69,7 +84,7 @@ def latest_snapshot(rows: DataFrame, date_column: str = "load_date") -> DataFram
 
     A column that holds times tells the loads of one day apart.
     """
-    if isinstance(type_of(rows, date_column), (TimestampType, TimestampNTZType)):
+    if _holds_times(rows, date_column):
         return rows.where(column(date_column) == rows.select(F.max(column(date_column))).scalar())
     return snapshot_at(rows, high_watermark(rows, date_column), date_column)
 
@@ -78,4 +93,5 @@ def latest_per_key(rows: DataFrame, keys: Names, date_column: str = "load_date")
     """Every row of its own key's latest load date. Rows with a null in the key all stay."""
     keys, day = resolve_keys(rows, keys), load_day(rows, date_column)
     latest = rows.groupBy(*quote_all(keys)).agg(F.max(day).alias("elt_latest"))
-    return spread_join(rows, latest, keys).where(any_null(keys) | day.eqNullSafe(F.col("elt_latest"))).drop("elt_latest")
+    stays = any_null(keys) | day.eqNullSafe(F.col("elt_latest"))
+    return spread_join(rows, latest, keys).where(stays).drop("elt_latest")

@@ -19,11 +19,16 @@ class Batch:
     def __init__(self, warehouse: Warehouse, label: str | None = None):
         self.warehouse = warehouse.in_batch(label) if label else warehouse
         runs = self.warehouse.audit.batch_runs()
-        self._finished = {(run.process_name, run.source_object, run.target_object): run for run in runs if run.succeeded}
+        self._finished = {
+            (run.process_name, run.source_object, run.target_object): run for run in runs if run.succeeded
+        }
         self._stale: set[str] = set()
 
     def step(
-        self, process: str, load: Callable[..., LoadRun], source: str, target: str, *settings: Any, needs: Iterable[str] = ()
+        self, process: str, load: Callable[
+            ...,
+            LoadRun,
+        ], source: str, target: str, *settings: Any, needs: Iterable[str] = ()
     ) -> LoadRun:
         """Run ``load(warehouse, source, target, *settings)`` unless it is done or an input is stale.
 

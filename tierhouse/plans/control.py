@@ -188,7 +188,9 @@ def load_layer(
     def run(row: ControlRow) -> Outcome:
         if row.source and row.target:
             return Outcome(row, load(batch, row))
-        return Outcome(row, batch.refuse(f"load_{layer}", row.source, row.target, f"control row {row.key} lacks a table"))
+        return Outcome(
+            row, batch.refuse(f"load_{layer}", row.source, row.target, f"control row {row.key} lacks a table")
+        )
 
     by_target = defaultdict(list)
     for row in active_rows(batch.warehouse, CONTROL_TABLES[layer]):

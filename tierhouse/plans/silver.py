@@ -14,7 +14,8 @@ from tierhouse.functions.names import Names, any_null, column, resolve
 from tierhouse.operators.history import CloseAt, scd2_accumulate
 from tierhouse.operators.keys import NULL_KEY, REJECT_REASON
 from tierhouse.operators.versions import SCD, ScdColumns, add_row_hash, open_versions
-from tierhouse.operators.watermarks import after_watermark
+from tierhouse.operators.watermarks import after_watermark, on_dates
+from tierhouse.session import collect_metadata
 from tierhouse.sources.audit import LoadRun
 from tierhouse.sources.history_table import HistoryTable
 from tierhouse.sources.warehouse import Warehouse
@@ -52,9 +53,13 @@ class SilverRules:
             return F.lit(False)
         return column(date_column).isNotNull() & unusable
 
+    def unkeyed(self, keys: list[str]) -> Column:
+        """True for the rows that are refused for a null in their key."""
+        return any_null(keys if self.require_key else [])
+
     def refuses(self, bronze: DataFrame, keys: list[str], date_column: str) -> Column:
         """True for the rows that belong in the quarantine."""
-        return self._bad_date(bronze, date_column) | any_null(keys if self.require_key else [])
+        return self._bad_date(bronze, date_column) | self.unkeyed(keys)
 
     def rejected(self, bronze: DataFrame, keys: list[str], date_column: str) -> DataFrame:
         reason = F.when(self._bad_date(bronze, date_column), BAD_DATE).otherwise(NULL_KEY)
@@ -67,14 +72,14 @@ class SilverRules:
         return open_versions(hashed, date_column, self.scd)
 
 
-def _size_up(pending: DataFrame, refused: Column, date_column: str) -> tuple[int, int, bool]:
-    """How many rows will be taken and refused, and whether the taken ones share one date.
+def _pending(bronze: DataFrame, watermark: date | None, refused: Column, date_column: str) -> tuple[dict, bool]:
+    """How many rows each new load date brings, and whether any row is refused.
 
     This reads a column or two, and often shows that the others need not be read at all.
     """
-    day = "IF(refused, NULL, coalesce(day, DATE '0000-01-01'))"
-    rows = pending.select(refused.alias("refused"), load_day(pending, date_column).alias("day"))
-    return tuple(rows.selectExpr("count_if(NOT refused)", "count_if(refused)", f"min({day}) <=> max({day})").collect()[0])
+    rows = bronze.where(after_watermark(bronze, watermark, date_column) | refused)
+    counts = collect_metadata(rows.groupBy(refused, load_day(bronze, date_column)).count(), "load dates")
+    return {day: size for bad, day, size in counts if not bad}, any(bad for bad, _, _ in counts)
 
 
 def bronze_to_silver(
@@ -105,19 +110,18 @@ def bronze_to_silver(
         if until:
             bronze = bronze.where(~after_watermark(bronze, until, date_column).eqNullSafe(True))
         keys = resolve(bronze, keys)
-        refused = rules.refuses(bronze, keys, date_column)
-        is_new = after_watermark(bronze, silver.watermark, date_column)
-        taken_count, refused_count, one_date = _size_up(bronze.where(is_new | refused), refused, date_column)
-        rejected = rules.rejected(bronze, keys, date_column) if refused_count else None
-        if not taken_count and silver.table.exists:
-            run.reject_count = silver.table.set_aside(rejected) if refused_count else 0
+        taken, any_refused = _pending(bronze, silver.watermark, rules.refuses(bronze, keys, date_column), date_column)
+        rejected = rules.rejected(bronze, keys, date_column) if any_refused else None
+        if not taken and silver.table.exists:
+            run.reject_count = silver.table.set_aside(rejected) if any_refused else 0
             return run
 
-        rows = silver.table.make_room_for(rules.versions(bronze.where(is_new & ~refused), keys, date_column))
+        rows = bronze.where(on_dates(bronze, taken, date_column) & ~rules.unkeyed(keys))
+        rows = silver.table.make_room_for(rules.versions(rows, keys, date_column))
         if keys:
-            rows = scd2_accumulate(silver.open_rows(), rows, keys, rules.close_at, rules.scd, one_date=one_date)
+            rows = scd2_accumulate(silver.open_rows(), rows, keys, rules.close_at, rules.scd, one_date=len(taken) == 1)
         draft = silver.write(rows, rejected)
         run.close_count = silver.publish(draft, append=not keys)
-        run.insert_count, run.reject_count = taken_count, draft.reject_count
+        run.insert_count, run.reject_count = sum(taken.values()), draft.reject_count
         run.records_processed, run.load_time = silver.totals["row_count"], silver.load_time
     return run

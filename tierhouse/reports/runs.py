@@ -87,8 +87,8 @@ def reconcile_row_counts(log: DataFrame, sizes: DataFrame) -> DataFrame:
             "insert_count AS expected_rows",
             "row_count AS actual_rows",
             "row_count - insert_count AS difference",
-            "CASE row_count = insert_count WHEN true THEN 'match' WHEN false THEN 'mismatch' ELSE 'unknown' END verdict",
         )
+        .withColumn("verdict", F.expr("IF(difference IS NULL, 'unknown', IF(difference = 0, 'match', 'mismatch'))"))
     )
 
 

@@ -36,7 +36,9 @@ def table_row_counts(
     # A seed row per name keeps missing and empty tables in the result.
     seeds = [(name, None, None if rows is None else 0) for name, rows in tables.items()]
     counts = [
-        rows.groupBy(F.lit(name), load_day(rows, date_column)).count() for name, rows in tables.items() if rows is not None
+        rows.groupBy(
+            F.lit(name), load_day(rows, date_column)
+        ).count() for name, rows in tables.items() if rows is not None
     ]
     by_day = union_all([local_frame(spark, seeds, "table_name string, day date, size bigint"), *counts])
     return by_day.groupBy("table_name").agg(

@@ -21,7 +21,10 @@ def column_profile(rows: DataFrame) -> DataFrame:
     parts, profiles = [F.count("*").alias("size")], []
     for at, name in enumerate(rows.columns):
         digest = F.when(column(name).isNotNull(), fingerprint(rows, [name]))
-        parts += [F.count(quote(name)).alias(f"filled_{at}"), F.hll_sketch_agg(digest, SKETCH_BITS).alias(f"sketch_{at}")]
+        parts += [
+            F.count(quote(name)).alias(f"filled_{at}"),
+            F.hll_sketch_agg(digest, SKETCH_BITS).alias(f"sketch_{at}"),
+        ]
         figures = [
             "coalesce(sum(size), 0) AS row_count",
             f"coalesce(sum(size - filled_{at}), 0) AS null_count",

@@ -40,7 +40,7 @@ HEADER_ALIASES = {
     "loader": ["fin_sql_proc_name", "sql_procedure_name"],
 }
 
-BYTE_ORDER_MARK = "﻿"
+BYTE_ORDER_MARK = "\ufeff"
 # One CSV field: quoted, with quotes inside it doubled, or free of commas and quotes.
 CSV_FIELD = r'"[^"]*+(?:""[^"]*+)*+"|[^,"]*+'
 

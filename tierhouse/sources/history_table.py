@@ -35,7 +35,11 @@ class HistoryTable:
             return {"watermark": None, "row_count": 0, "closed_rows": 0, "filed_rows": 0}
         if "filed_rows" in self.table.version.notes:
             return self.table.version.notes
-        figures = [f"{self._latest} AS watermark", "count(*) AS row_count", f"count_if({self._is_closed}) AS closed_rows"]
+        figures = [
+            f"{self._latest} AS watermark",
+            "count(*) AS row_count",
+            f"count_if({self._is_closed}) AS closed_rows",
+        ]
         (scanned,) = self.table.read().selectExpr(*figures).collect()
         return {**scanned.asDict(), "filed_rows": self.table.read([CLOSED]).count()}
 
@@ -62,7 +66,9 @@ class HistoryTable:
         """Write what has become of the open rows, without publishing it."""
         own = {"closed_rows": F.expr(f"count_if({self._is_closed})"), "watermark": F.expr(self._latest)}
         section = F.expr(f"IF({self._is_closed}, '{CLOSED}', '{CURRENT}')")
-        return self.table.write(rows, section, rejected=rejected, measures=own | dict(measures or {}), unstored=unstored)
+        return self.table.write(
+            rows, section, rejected=rejected, measures=own | dict(measures or {}), unstored=unstored
+        )
 
     def publish(self, draft: Draft, append: bool = False, **notes: Any) -> int:
         """Let the draft replace the open rows, or join them if ``append`` is set; count the rows it closed."""

@@ -114,7 +114,9 @@ class Table:
         quarantine = self.quarantine()
         names = quote_all(rejected.columns)
         content = F.to_json(F.expr(f"struct({', '.join(sorted(names))})"), JSON_TIMES)
-        rows = rejected.groupBy(*names).agg(F.count("*").alias(REJECT_COPIES), F.sha2(content, 256).alias(REJECT_DIGEST))
+        rows = rejected.groupBy(*names).agg(
+            F.count("*").alias(REJECT_COPIES), F.sha2(content, 256).alias(REJECT_DIGEST)
+        )
         if quarantine.exists:
             rows = rows.join(quarantine.read().select(REJECT_DIGEST), REJECT_DIGEST, "left_anti")
         return quarantine.append(rows).row_count

@@ -30,7 +30,7 @@ class Warehouse:
         self.storage = Storage(spark, root)
         self.root = self.storage.qualified(root)
         self.workspace_id = workspace_id
-        self.audit = AuditLog(spark, self.storage, f"{self.root}/_audit", workspace_id)
+        self.audit = AuditLog(spark, self.storage, f"{self.root}/_audit/runs", workspace_id)
         self._attached: dict[str, DataFrame] = {}
 
     @classmethod

@@ -27,7 +27,13 @@ from tierhouse.streaming.landing import for_each_batch
 
 
 def apply_delivery(
-    warehouse: Warehouse, rows: DataFrame, number: int | None, target: str, keys: Names, date_column: str, rules: SilverRules
+    warehouse: Warehouse,
+    rows: DataFrame,
+    number: int | None,
+    target: str,
+    keys: Names,
+    date_column: str,
+    rules: SilverRules,
 ) -> None:
     """Add one numbered bronze delivery to silver, unless it or a later one is in there already."""
     silver = HistoryTable(warehouse.table(target), rules.scd)

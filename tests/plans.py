@@ -1,5 +1,7 @@
 """Looking at how Spark runs a DataFrame."""
 
+import re
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -8,6 +10,12 @@ def physical_plan(rows: DataFrame) -> str:
     return rows.sparkSession._jvm.PythonSQLUtils.explainString(rows._jdf.queryExecution(), "formatted")
 
 
+def shuffled_rows(rows: DataFrame) -> float:
+    """How many rows the shuffles of an already collected DataFrame moved."""
+    stages = re.findall(r"ShuffleQueryStage \(\d+\), Statistics\([^)]*rowCount=([^)]+)\)", physical_plan(rows))
+    return sum(map(float, stages))
+
+
 def largest_task_share(rows: DataFrame) -> float:
     """The share of the rows that the busiest task of the last stage produces."""
     sizes = [size for _, size in rows.groupBy(F.spark_partition_id()).count().collect()]

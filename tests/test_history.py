@@ -12,6 +12,7 @@ from tierhouse import ScdColumns
 from tierhouse.operators.changes import changed_rows, new_or_changed_rows, unseen_hash_rows, untouched_rows
 from tierhouse.operators.history import scd2_accumulate, scd2_backfill, scd2_from_snapshots, scd2_upsert
 from tierhouse.operators.versions import as_versions, closed_rows, current_rows
+from tierhouse.reports.quality import history_integrity
 from tierhouse.sources.scratch import materialize
 
 OPEN = date(9999, 12, 31)
@@ -121,6 +122,12 @@ def test_bookkeeping_columns_can_have_any_names_and_values_can_be_nested(frame):
         assert_rows(history.select(F.col("tags")["a"], "`Valid.To`", "Is Current"), [(1, end, 0), (5, OPEN, 1)])
 
 
+def test_integrity_counts_gaps_overlaps_and_doubly_current_members(frame):
+    spans = [(1, 1, 5, 0), (1, 5, 31, 1), (2, 1, 2, 0), (2, 4, 9, 0), (3, 1, 31, 1), (3, 2, 3, 0), (3, 6, 31, 1)]
+    rows = [(key, "x", jan(start), jan(end), flag) for key, start, end, flag in [*spans, (None, 1, 31, 1)]]
+    assert_rows(history_integrity(frame(HISTORY, *rows), "id"), [(8, 1, 3, 1, 1, 1, 2)])
+
+
 def test_snapshots_close_members_that_leave_and_reopen_those_that_return(frame):
     rows = [(1, "A", jan(1)), (1, "A", jan(2)), (1, "A", jan(4)), (2, "A", jan(2)), (2, None, jan(3)), (2, "B", jan(3))]
     expected = [(1, "A", jan(1), jan(3), 0, "deleted"), (1, "A", jan(4), OPEN, 1, None)]

@@ -3,12 +3,16 @@
 import pytest
 from pyspark.sql import functions as F
 
-from tests.compare import assert_matches_sql, assert_rows
-from tests.plans import largest_task_share
+from tests.compare import assert_matches_sql, assert_rows, rows_of
+from tests.plans import largest_task_share, shuffled_rows
 from tierhouse.jobs import expected_sql
 from tierhouse.jobs.index import all_jobs
 from tierhouse.operators import joins
+from tierhouse.operators.history import scd2_accumulate, scd2_upsert
 from tierhouse.operators.joins import frequent_values, lookup, spread_join
+from tierhouse.operators.merge import keep_latest, upsert
+from tierhouse.operators.versions import as_versions
+from tierhouse.sources.scratch import materialize
 
 
 @pytest.fixture(autouse=True)
@@ -71,6 +75,32 @@ def test_adaptive_execution_can_split_a_lookup_into_an_aggregate(spark, settings
     assert "skew=true" in joined._jdf.queryExecution().executedPlan().toString()
 
 
+@pytest.mark.parametrize(
+    "merge",
+    [
+        lambda table, batch: scd2_upsert(table, batch, "id"),
+        lambda table, batch: scd2_accumulate(table, batch, "id", one_date=True),
+        lambda table, batch: upsert(table, batch, "id", unique_target=True),
+        lambda table, batch: upsert(table, batch, "id"),
+        lambda table, batch: keep_latest(table.withColumn("first_load_date", F.col("load_date")), batch, "id"),
+    ],
+    ids=["gold", "silver", "unique upsert", "upsert", "latest"],
+)
+def test_a_small_batch_does_not_shuffle_a_large_table(spark, settings, merge):
+    def rows(ids, day):
+        return as_versions(
+            ids.selectExpr("id", f"{day} AS value", f"DATE '2024-01-0{day}' load_date"), "id", "load_date"
+        )
+
+    table, batch = materialize(rows(spark.range(20_000), 1), "test"), rows(spark.range(19_990, 20_010), 2)
+    without_broadcast = merge(table, batch)
+    expected = rows_of(without_broadcast)
+    settings({"spark.sql.autoBroadcastJoinThreshold": 10_000})
+    merged = merge(table, batch)
+    assert_rows(merged, expected)
+    assert shuffled_rows(merged) < 100 and shuffled_rows(without_broadcast) >= 20_000
+
+
 def test_an_empty_input_has_no_frequent_values(spark):
     assert frequent_values(spark.range(10).where("id < 0"), F.col("id"), 0.1).isEmpty()
 

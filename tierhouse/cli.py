@@ -17,6 +17,7 @@ from tierhouse.jobs.index import all_jobs
 from tierhouse.plans import calendars, control, gold, nightly, silver, staging, tables, upkeep
 from tierhouse.rental.star import refresh_star
 from tierhouse.reports.files import RETENTION_HOURS
+from tierhouse.reports.quality import history_integrity
 from tierhouse.reports.runs import status_summary
 from tierhouse.session import build_session
 from tierhouse.sources.audit import FAILURE, LoadFailed, LoadRun
@@ -86,6 +87,11 @@ def _status(warehouse: Warehouse) -> DataFrame:
     return status_summary(warehouse.audit.read())
 
 
+def _check_history(warehouse: Warehouse, name: str, keys: str) -> DataFrame:
+    """Count the gaps, overlaps and doubly current members of a type-2 table."""
+    return history_integrity(warehouse.read(name), keys)
+
+
 def _show(warehouse: Warehouse, name: str) -> DataFrame:
     """Show a table, or export it with --output."""
     return warehouse.read(name)
@@ -110,6 +116,7 @@ COMMANDS: dict[str, tuple[Callable, str]] = {
     "compact": (upkeep.compact_table, "name --dry-run"),
     "upkeep": (upkeep.inspect_warehouse, "--retention-hours"),
     "status": (_status, ""),
+    "check-history": (_check_history, "name --keys"),
     "show": (_show, "name"),
 }
 

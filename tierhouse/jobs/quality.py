@@ -3,9 +3,14 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tierhouse.operators import changes
+from tierhouse.operators.history import scd2_accumulate
+from tierhouse.operators.unions import union_all
+from tierhouse.operators.versions import as_versions
 from tierhouse.rental.feeds import NATURAL_KEYS, PERIOD, UNIT
+from tierhouse.rental.star import unit_dimension
 from tierhouse.reports import quality, sketches
 from tierhouse.sources.inputs import read_input
 
@@ -43,6 +48,19 @@ def key_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.key_quality({name: (read_input(spark, data_dir, name), keys) for name, keys in NATURAL_KEYS.items()})
 
 
+def history_integrity_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Compare the gaps and overlaps that each history rule leaves in the units, before facts rely on one."""
+    units = read_input(spark, data_dir, "rental_units")
+    versions = as_versions(units, "unit_id", "load_date")
+    histories = {
+        "silver, closed next day": scd2_accumulate(None, versions, "unit_id"),
+        "silver, closed at successor": scd2_accumulate(None, versions, "unit_id", "successor"),
+        "gold": unit_dimension(units),
+    }
+    reports = {rule: quality.history_integrity(history, "unit_id") for rule, history in histories.items()}
+    return union_all([report.select(F.lit(rule).alias("rule"), "*") for rule, report in reports.items()])
+
+
 def approx_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Profile the lease columns' nulls and distinct values, to help choose a key."""
     return sketches.column_profile(read_input(spark, data_dir, "bronze_leases"))

@@ -11,6 +11,7 @@ from pyspark.sql.types import StructType
 
 from tierhouse.functions.schemas import conform
 from tierhouse.operators.deliveries import by_number
+from tierhouse.operators.versions import SCD
 from tierhouse.plans.repair import repair_history
 from tierhouse.plans.silver import SilverRules, bronze_to_silver
 from tierhouse.rental.feeds import UNIT
@@ -66,7 +67,7 @@ def silver_load_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep one history of the regional ledgers, whose columns come and go from load to load."""
     warehouse = Warehouse.scratch(spark)
     lines = read_input(spark, data_dir, "landed_lines").where(F.col("feed").isin(LEDGER_FEEDS))
-    loads, unreadable = landed_tables(lines, by="load_date", required=["id"])
+    loads, unreadable = landed_tables(lines, by="load_date", required=["id"], reserved=SCD.names)
     warehouse.table("silver.ledger").set_aside(unreadable)
     for rows in loads.values():
         warehouse.attach("bronze.ledger", rows)

@@ -29,6 +29,8 @@ CONTACT_TYPES = {
     "org_node": "hierarchyid",
     "row_version": "timestamp",
 }
+# A line's own columns make way for fields of the same name.
+LINE_COLUMNS = {"line_id": "elt_line_id", "feed": "elt_feed", "load_date": "elt_load_date"}
 CELLS = "line_id bigint, column_name string, model_name string, value string"
 LEDGER_UNION = """
     line_id bigint, source_system string, load_date date, id string, account string, amount string, payee string,
@@ -39,9 +41,9 @@ LEDGER_UNION = """
 def _erp_tables(warehouse: Warehouse, data_dir: str) -> dict[str, DataFrame]:
     """One table per landed feed of the ``erp`` source. Unreadable lines are quarantined."""
     lines = read_input(warehouse.spark, data_dir, "landed_lines").where(F.col("feed").startswith("erp_"))
-    tables, unreadable = landed_tables(lines, by="feed")
+    tables, unreadable = landed_tables(lines.withColumnsRenamed(LINE_COLUMNS), by="elt_feed")
     warehouse.table("landed.erp").set_aside(unreadable)
-    return {feed: rows.drop("feed") for feed, rows in tables.items()}
+    return {feed: rows.drop("elt_feed") for feed, rows in tables.items()}
 
 
 def extract_normalized_columns(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -67,9 +69,9 @@ def stage_source_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     warehouse, cells = Warehouse.scratch(spark), [local_frame(spark, [], CELLS)]
     for run in stage_tables(warehouse, _erp_tables(warehouse, data_dir)):
         staged = warehouse.read(run.target_object)
-        if fields := other_columns(staged, ["line_id", "load_date"]):
-            melted = staged.unpivot("line_id", quote_all(fields), "column_name", "value").dropna(subset="value")
-            cells.append(melted.select("line_id", "column_name", F.lit(run.target_object), "value"))
+        if fields := other_columns(staged, LINE_COLUMNS.values()):
+            melted = staged.unpivot("elt_line_id", quote_all(fields), "column_name", "value").dropna(subset="value")
+            cells.append(melted.select("elt_line_id", "column_name", F.lit(run.target_object), "value"))
     return union_all(cells)
 
 
@@ -79,7 +81,8 @@ def union_source_variants(spark: SparkSession, data_dir: str) -> DataFrame:
     plan = build_unions(warehouse, "erp", _erp_tables(warehouse, data_dir))
     if "int_erp__ledger_all" not in plan.unions:
         return local_frame(spark, [], LEDGER_UNION)
-    return conform(warehouse.read("int_erp__ledger_all"), StructType.fromDDL(LEDGER_UNION))
+    own = {name: F.col(LINE_COLUMNS[name]) for name in ("line_id", "load_date")}
+    return conform(warehouse.read("int_erp__ledger_all").withColumns(own), StructType.fromDDL(LEDGER_UNION))
 
 
 def union_totals_ignoring_case(spark: SparkSession, data_dir: str) -> DataFrame:

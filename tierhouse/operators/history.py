@@ -20,11 +20,13 @@ from pyspark.sql import functions as F
 from tierhouse.functions.dates import load_day, type_of
 from tierhouse.functions.names import Names, any_null, column, other_columns, quote, quote_all, resolve_keys
 from tierhouse.functions.schemas import conform, merged_schema, require_same_positions
-from tierhouse.operators.joins import spread_join
+from tierhouse.operators.joins import narrow_down, spread_join
 from tierhouse.operators.keys import require_unique_keys
 from tierhouse.operators.unions import union_all
 from tierhouse.operators.versions import SCD, ScdColumns, current_rows, open_end, past_rows
 from tierhouse.operators.watermarks import following_dates
+from tierhouse.session import fits_broadcast, is_large
+from tierhouse.sources.scratch import materialize
 
 CloseAt = Literal["next_day", "successor"]
 ACTION = "elt_action"
@@ -62,13 +64,20 @@ def scd2_accumulate(
     ends = {"next_day": f"date_add({start}, 1)", "successor": "elt_next_date"}
     if close_at not in ends:
         raise ValueError(f"close_at must be one of {', '.join(ends)}")
-    history = incoming.limit(0) if history is None else history
+    if history is None:
+        if one_date:
+            return incoming
+        history = incoming.limit(0)
     schema = merged_schema([history.schema, incoming.schema])
     history, incoming = conform(history, schema), conform(incoming, schema)
     keys = resolve_keys(incoming, keys)
 
     current, successors = current_rows(history, scd), _successors(incoming, keys, scd)
     if one_date:
+        if is_large(current) and not fits_broadcast(successors):
+            # Spark sizes a batch by the whole table that it was filtered from. Stored, a small
+            # summary is known to be small, and history need not be shuffled to meet it.
+            successors = materialize(successors, "successors")
         compared = spread_join(current, successors, keys)
     else:
         # A key's first date follows no other, and so meets the key's stored and undated rows.
@@ -109,10 +118,9 @@ def scd2_upsert(
     keys = resolve_keys(staging, keys)
     staging = conform(staging if screened else require_unique_keys(staging, keys), dimension.schema)
     key_columns = [f"{quote(key)} AS key_{at}" for at, key in enumerate(keys)]
-    paired = (
-        current_rows(dimension, scd)
-        .selectExpr(*key_columns, "struct(*) AS old")
-        .join(staging.selectExpr(*key_columns, "struct(*) AS new"), [f"key_{at}" for at in range(len(keys))], "full")
+    current, spared = narrow_down(current_rows(dimension, scd), staging, keys)
+    paired = current.selectExpr(*key_columns, "struct(*) AS old").join(
+        staging.selectExpr(*key_columns, "struct(*) AS new"), [f"key_{at}" for at in range(len(keys))], "full"
     )
 
     def outcome(row: Column, action: str | None) -> Column:
@@ -128,7 +136,7 @@ def scd2_upsert(
         .otherwise(F.array(outcome(closed, "close"), inserted))
     )
     merged = paired.select(F.inline(outcomes)).select("row.*", ACTION)
-    merged = merged.unionByName(past_rows(dimension, scd), allowMissingColumns=True)
+    merged = merged.unionByName(past_rows(dimension, scd).union(spared), allowMissingColumns=True)
     return merged if with_action else merged.drop(ACTION)
 
 

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from tierhouse.functions.dates import type_of
 from tierhouse.functions.hashing import fingerprint
-from tierhouse.functions.names import any_null, quote
+from tierhouse.functions.names import any_null, quote, quote_all
 from tierhouse.session import fits_broadcast, is_large
 
 On = Sequence[str] | Mapping[str, str]
@@ -51,6 +51,17 @@ def lookup(rows: DataFrame, other: DataFrame, on: On, how: str = "left", nulls_m
     return rows.join(other.withColumnsRenamed(aliases), F.expr(condition), how).drop(*aliases.values())
 
 
+def narrow_down(table: DataFrame, batch: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+    """Split a table into the rows that must meet a batch and the rows that can skip the shuffle.
+
+    That pays only if the table is large and the batch's keys are known to fit a broadcast.
+    Otherwise every row meets the batch.
+    """
+    if is_large(table) and fits_broadcast(mentioned := batch.select(*quote_all(keys))):
+        return tuple(lookup(table, mentioned, keys, how, nulls_match=True) for how in ("left_semi", "left_anti"))
+    return table, table.limit(0)
+
+
 def merge_group() -> Column:
     """A grouping column for the first of two steps that merge sketches."""
     return (F.spark_partition_id() % MERGE_GROUPS).alias("elt_group")

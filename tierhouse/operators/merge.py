@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tierhouse.functions.dates import date_literal, load_day
 from tierhouse.functions.names import Names, column, other_columns, quote, quote_all, resolve, resolve_keys
 from tierhouse.functions.schemas import conform
-from tierhouse.operators.joins import spread_join
+from tierhouse.operators.joins import narrow_down, spread_join
 from tierhouse.operators.keys import require_unique_keys
 
 
@@ -41,6 +41,7 @@ def upsert(
     updated -= {*keys, *resolve(target, insert_only)}
     source = conform(source, target.schema)
     offered = source.selectExpr(*quote_all(keys), "struct(*) AS elt_new")
+    target, spared = narrow_down(target, source, keys)
     stored = target.withColumn("elt_stored", F.lit(True))
     paired = stored.join(offered, keys, "full") if unique_target else spread_join(stored, offered, keys)
 
@@ -48,7 +49,7 @@ def upsert(
         takes_source = "elt_new IS NOT NULL" if name in updated else "elt_stored IS NULL"
         return f"IF({takes_source}, elt_new.{quote(name)}, {quote(name)}) AS {quote(name)}"
 
-    merged = paired.selectExpr(*map(merged_value, target.columns))
+    merged = paired.selectExpr(*map(merged_value, target.columns)).union(spared)
     if unique_target:
         return merged
     return merged.unionByName(source.join(target.select(*quote_all(keys)).distinct(), keys, "left_anti"))
@@ -69,12 +70,13 @@ def keep_latest(
     keys = resolve_keys(incoming, keys)
     ranked = F.struct(*quote_all([date_column, *other_columns(incoming, [*keys, date_column])]))
     rows = incoming.withColumn(first_seen, column(date_column))
-    if table is not None:
-        rows = table.unionByName(rows)
-    latest = rows.groupBy(*quote_all(keys)).agg(
-        F.max(ranked).alias("elt_latest"), F.min(quote(first_seen)).alias(first_seen)
+    stored, spared = narrow_down(rows.limit(0) if table is None else table, rows, keys)
+    latest = (
+        stored.unionByName(rows)
+        .groupBy(*quote_all(keys))
+        .agg(F.max(ranked).alias("elt_latest"), F.min(quote(first_seen)).alias(first_seen))
     )
-    return latest.select("*", "elt_latest.*").select(*quote_all(rows.columns))
+    return latest.select("*", "elt_latest.*").select(*quote_all(spared.columns)).union(spared)
 
 
 def in_date_range(rows: DataFrame, date_column: str, start: date, end: date) -> Column:

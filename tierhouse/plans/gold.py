@@ -12,6 +12,7 @@ from tierhouse.functions.names import Names, has_column, resolve_keys
 from tierhouse.functions.schemas import conform, require_same_names
 from tierhouse.operators.changes import unseen_hash_rows
 from tierhouse.operators.history import ACTION, scd2_backfill, scd2_from_snapshots, scd2_upsert
+from tierhouse.operators.joins import narrow_down
 from tierhouse.operators.keys import screen_keys
 from tierhouse.operators.versions import (
     SCD,
@@ -87,13 +88,14 @@ def backfill_dimension(warehouse: Warehouse, source: str, target: str, keys: Nam
         dimension = HistoryTable(warehouse.table(target), scd)
         run.first_run = not dimension.table.exists
         versions = filter_after_watermark(warehouse.read(source), dimension.watermark, scd.valid_from)
-        accepted, rejected = screen_keys(versions, [*resolve_keys(versions, keys), scd.valid_from])
+        keys = resolve_keys(versions, keys)
+        accepted, rejected = screen_keys(versions, [*keys, scd.valid_from])
         rows = accepted.withColumn(ACTION, F.lit("insert"))
         stored = rows.limit(0) if run.first_run else dimension.open_rows().withColumn(ACTION, F.lit(None))
-        history = scd2_backfill(current_rows(stored, scd).unionByName(rows), keys, scd, screened=True)
-        draft = dimension.write(
-            history.unionByName(past_rows(stored, scd)), rejected, {"insert": F.count(ACTION)}, unstored=[ACTION]
-        )
+        current, spared = narrow_down(current_rows(stored, scd), versions, keys)
+        history = scd2_backfill(current.unionByName(rows), keys, scd, screened=True)
+        history = history.union(spared).union(past_rows(stored, scd))
+        draft = dimension.write(history, rejected, {"insert": F.count(ACTION)}, unstored=[ACTION])
         if draft.measures["insert"] or run.first_run:
             run.close_count = dimension.publish(draft)
         run.insert_count, run.reject_count = draft.measures["insert"], draft.reject_count

@@ -1,4 +1,4 @@
-"""Checks on what a load would miss: late rows, unsound keys, and changes that a hash cannot see."""
+"""Checks on what a load would miss: late rows, unsound keys and histories, and changes that a hash cannot see."""
 
 from __future__ import annotations
 
@@ -13,7 +13,7 @@ from tierhouse.functions.dates import load_day
 from tierhouse.functions.hashing import row_hash, row_text
 from tierhouse.functions.names import Names, any_null, column, name_list, other_columns, quote_all, resolve_keys
 from tierhouse.operators.unions import union_all
-from tierhouse.operators.versions import SCD
+from tierhouse.operators.versions import SCD, ScdColumns
 from tierhouse.session import collect_metadata, local_frame
 
 
@@ -89,6 +89,46 @@ def append_losses(snapshots: DataFrame, keys: Names, date_column: str = "load_da
     )
 
 
+def history_integrity(history: DataFrame, keys: Names, scd: ScdColumns = SCD) -> DataFrame:
+    """One row that says whether a type-2 table is safe to join facts to by date.
+
+    It is if each member has one current version and its versions neither overlap nor leave gaps.
+    Rows with a null in the key or without a start belong to no timeline and are only counted.
+    """
+    keys = resolve_keys(history, keys)
+    starts = history.groupBy(
+        *quote_all(keys), column(scd.valid_from).alias("start"), any_null([*keys, scd.valid_from]).alias("stray")
+    ).agg(
+        F.count("*").alias("size"),
+        F.count_if(column(scd.current) == 1).alias("open"),
+        F.max(column(scd.valid_to)).alias("stop"),
+    )
+    timeline = [*quote_all(keys), "stray"]
+    earlier = Window.partitionBy(*timeline).orderBy("start").rowsBetween(Window.unboundedPreceding, -1)
+    members = (
+        starts.withColumn("reached", F.max("stop").over(earlier))
+        .groupBy(*timeline)
+        .agg(
+            F.expr("sum(size) AS size"),
+            F.expr("sum(open) AS open"),
+            F.expr("count_if(start > reached) AS gaps"),
+            F.expr("sum(IF(start < reached, size, size - 1)) AS overlapping"),
+        )
+    )
+    figures = {
+        "members": "1",
+        "members_without_current": "int(open = 0)",
+        "members_with_several_current": "int(open > 1)",
+        "gaps": "gaps",
+        "overlapping_versions": "overlapping",
+    }
+    return members.selectExpr(
+        "coalesce(sum(size), 0) AS versions",
+        "coalesce(sum(size) FILTER (WHERE stray), 0) AS stray_versions",
+        *(f"coalesce(sum({value}) FILTER (WHERE NOT stray), 0) AS {name}" for name, value in figures.items()),
+    )
+
+
 def _key_quality(rows: DataFrame, keys: Names, date_column: str) -> DataFrame:
     keys = resolve_keys(rows, keys)
     distinct_rows = rows.groupBy(*quote_all(rows.columns)).agg(F.count("*").alias("elt_copies"))

@@ -20,6 +20,8 @@ SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Recording a Python call site for every column expression dominates the planning of short loads.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # One load generates dozens of classes, and the next load of the same table needs them again.
+    "spark.sql.codegen.cache.maxEntries": "1000",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
 }

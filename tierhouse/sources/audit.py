@@ -7,11 +7,11 @@ from collections.abc import Iterator
 from contextlib import contextmanager
 from dataclasses import asdict, dataclass, field
 from datetime import UTC, datetime
+from urllib.parse import quote
 
 import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from tierhouse.session import collect_metadata, local_frame
@@ -121,18 +121,25 @@ class AuditLog:
         """Add one row. No Spark job is involved, so a failure is logged even with all executors gone."""
         content = pa.BufferOutputStream()
         pq.write_table(pa.Table.from_pylist([asdict(run)], LOG_FIELDS), content)
-        folder = f"{self.folder}/{run.start_time:%Y-%m-%d}"
+        folder = self._batch_folder() if self.batch else f"{self.folder}/{run.start_time:%Y-%m-%d}"
         self.storage.create(f"{folder}/_{run.run_id}", content.getvalue().to_pybytes())
         self.storage.rename(f"{folder}/_{run.run_id}", f"{folder}/{run.run_id}.parquet")
 
-    def read(self) -> DataFrame:
-        if not self.storage.exists(self.folder):
+    def _batch_folder(self) -> str:
+        return f"{self.folder}/batch-{quote(self.batch, safe='')}"
+
+    def _read(self, folder: str) -> DataFrame:
+        if not self.storage.exists(folder):
             return local_frame(self.spark, [], LOG_SCHEMA)
-        return self.spark.read.schema(LOG_SCHEMA).parquet(self.folder, recursiveFileLookup=True)
+        return self.spark.read.schema(LOG_SCHEMA).parquet(folder, recursiveFileLookup=True)
+
+    def read(self) -> DataFrame:
+        """Every run that the warehouse has logged."""
+        return self._read(self.folder)
 
     def batch_runs(self) -> list[LoadRun]:
-        """The runs logged so far under this log's batch label, oldest first."""
-        if self.batch is None or not self.storage.exists(self.folder):
+        """The runs logged so far under this log's batch label, oldest first. No other run is read."""
+        if not self.batch:
             return []
-        rows = collect_metadata(self.read().where(F.col("batch") == self.batch), "runs in one batch")
+        rows = collect_metadata(self._read(self._batch_folder()), "runs in one batch")
         return sorted((LoadRun(**row.asDict()) for row in rows), key=lambda run: run.start_time)

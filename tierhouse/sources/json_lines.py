@@ -11,7 +11,6 @@ from pyspark.sql import functions as F
 
 from tierhouse.functions.names import other_columns, quote_all
 from tierhouse.operators.keys import REJECT_REASON
-from tierhouse.operators.versions import SCD
 from tierhouse.session import collect_metadata
 from tierhouse.sources.scratch import split_by
 
@@ -56,11 +55,11 @@ def field_value(name: str) -> Column:
     return F.get(FIELD_VALUES, F.array_position(FIELD_NAMES, name).cast("int") - 1)
 
 
-def spread_fields(parsed: DataFrame, names: Iterable[str]) -> DataFrame:
+def spread_fields(parsed: DataFrame, names: Iterable[str], reserved: Iterable[str] = ()) -> DataFrame:
     """Give each named field a text column after the line's own, adding ``_field`` if its name is taken."""
     names = sorted(names)
     carried = other_columns(parsed, ["line", FIELD_NAMES, FIELD_VALUES])
-    taken = {"", *(name.lower() for name in carried), *SCD.names}
+    taken = {"", *(name.lower() for name in carried), *reserved}
     columns = []
     for name in names:
         alias = name
@@ -71,10 +70,13 @@ def spread_fields(parsed: DataFrame, names: Iterable[str]) -> DataFrame:
     return parsed.select(*quote_all(carried), *columns)
 
 
-def landed_tables(lines: DataFrame, by: str, required: Sequence[str] = ()) -> LandedTables:
+def landed_tables(
+    lines: DataFrame, by: str, required: Sequence[str] = (), reserved: Sequence[str] = ()
+) -> LandedTables:
     """Turn lines into one table per value of ``by``, with the fields found in that group's lines.
 
     Lines are parsed once and filed by group, so reading all tables costs one scan, not one each.
+    Every table gets the ``required`` fields, and none a column with a ``reserved`` name.
     """
     group = F.col(by).cast("string")
     groups = sorted(name for (name,) in collect_metadata(lines.select(group).distinct(), f"values of {by}"))
@@ -85,6 +87,6 @@ def landed_tables(lines: DataFrame, by: str, required: Sequence[str] = ()) -> La
     for name, field in collect_metadata(found, "field names"):
         fields[name].add(field)
     return LandedTables(
-        {name: spread_fields(rows, fields[name]) for name, rows in split.groups.items()},
+        {name: spread_fields(rows, fields[name], reserved) for name, rows in split.groups.items()},
         split.rest.drop(FIELD_NAMES, FIELD_VALUES).withColumn(REJECT_REASON, F.lit(NOT_AN_OBJECT)),
     )

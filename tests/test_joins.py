@@ -21,6 +21,13 @@ def as_if_large(settings):
     settings({"spark.tierhouse.largeInputBytes": 0, "spark.sql.autoBroadcastJoinThreshold": -1})
 
 
+@pytest.fixture
+def few_rows_can_be_hot(monkeypatch):
+    """Count every row, so that tiny inputs have hot keys too."""
+    monkeypatch.setattr(joins, "MIN_HOT_ROWS", 1)
+    monkeypatch.setattr(joins, "PROBE_FRACTION", 1.0)
+
+
 @pytest.fixture
 def fixed_tasks(settings):
     settings({"spark.sql.shuffle.partitions": 32, "spark.sql.adaptive.coalescePartitions.enabled": False})
@@ -44,8 +51,7 @@ def test_a_key_that_is_hot_on_the_right_of_a_left_join_is_spread(spark):
 
 
 @pytest.mark.parametrize("how, many", [("left", True), ("inner", True), ("left_semi", False), ("left_anti", False)])
-def test_salting_changes_no_result(spark, monkeypatch, how, many):
-    monkeypatch.setattr(joins, "MIN_HOT_ROWS", 1)
+def test_salting_changes_no_result(spark, few_rows_can_be_hot, how, many):
     # Key 1 is hot on both sides, 2 only here and without partner, 3 only there; null is hot on both.
     rows = spark.range(300).selectExpr("element_at(array(1, 2, NULL, id, id), int(id % 5) + 1) AS key", "id AS a")
     other = spark.range(200, numPartitions=3).selectExpr(
@@ -54,8 +60,7 @@ def test_salting_changes_no_result(spark, monkeypatch, how, many):
     assert_rows(spread_join(rows, other, ["key"], how, many=many), rows.join(other, "key", how))
 
 
-def test_keys_that_are_equal_but_hash_differently_still_match(spark, monkeypatch):
-    monkeypatch.setattr(joins, "MIN_HOT_ROWS", 1)
+def test_keys_that_are_equal_but_hash_differently_still_match(spark, few_rows_can_be_hot):
     for ours, theirs in (("7", "7L"), ("'a' COLLATE UTF8_LCASE", "'A' COLLATE UTF8_LCASE")):
         rows, other = spark.range(100).selectExpr(f"{ours} AS key"), spark.range(1).selectExpr(f"{theirs} AS key")
         assert spread_join(rows, other, ["key"], "inner").count() == 100
@@ -108,7 +113,6 @@ def test_an_empty_input_has_no_frequent_values(spark):
 @pytest.mark.parametrize(
     "name", ["unit_history_fact", "silver_load_parent_keyed", "scd2_backfill", "gold_stage_current", "unseen_hash_rows"]
 )
-def test_jobs_give_the_same_rows_on_the_path_for_large_inputs(spark, odd_dir, settings, monkeypatch, name):
-    monkeypatch.setattr(joins, "MIN_HOT_ROWS", 1)
+def test_jobs_give_the_same_rows_on_the_path_for_large_inputs(spark, odd_dir, settings, few_rows_can_be_hot, name):
     settings({"spark.sql.shuffle.partitions": 64})
     assert_matches_sql(all_jobs()[name](spark, odd_dir), expected_sql(name), odd_dir)

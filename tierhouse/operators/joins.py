@@ -23,6 +23,8 @@ On = Sequence[str] | Mapping[str, str]
 # A key is hot if it would fill a shuffle partition by itself, within these bounds.
 MIN_HOT_SHARE = 0.001
 MIN_HOT_ROWS = 10_000
+# The share of rows whose keys are counted to find the hot ones. All rows are joined.
+PROBE_FRACTION = 0.05
 # Sketches are merged in this many groups first, so that no task meets those of a whole large scan.
 MERGE_GROUPS = 256
 
@@ -88,10 +90,12 @@ def frequent_values(rows: DataFrame, value: Column, share: float) -> DataFrame:
 
 
 def _hot_fingerprints(rows: DataFrame, keys: Sequence[str], tasks: int) -> list[int]:
+    """The keys worth salting. A wrong guess only changes which task gets a row, never the result."""
     if not is_large(rows):
         return []
-    frequent = frequent_values(rows, fingerprint(rows, keys), max(1 / tasks, MIN_HOT_SHARE))
-    return [item for item, count, _ in frequent.collect() if count >= MIN_HOT_ROWS]
+    probe = rows.sample(PROBE_FRACTION, seed=0)
+    frequent = frequent_values(probe, fingerprint(rows, keys), max(1 / tasks, MIN_HOT_SHARE))
+    return [item for item, count, _ in frequent.collect() if count >= MIN_HOT_ROWS * PROBE_FRACTION]
 
 
 def spread_join(

@@ -74,6 +74,8 @@ JSON_LINES = [
     '{"id":901,"amount":12.34,"payee":"ÉCLAIR"}',
     '{"ID":902,"Amount":"1234567890123.00","payee":"éclair","memo":"\\"amount\\": 5"}',
     '{"id":903,"amount":"-0.50","payee":"ｅclair","memo":"\\u00e9\\n\\\\, \\"amount\\":1"}',
+    '{"id":904,"amount":"7.00","payee":"éclair","detail":{"amount":7}}',
+    '{"id":905,"feed":"its own","Load_Date":"its own","line_id":0}',
     '{"id":"1","new.field":"x","with space":"y","zz":null,"memo":""}',
 ]
 CSV_LINES = [

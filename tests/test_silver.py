@@ -8,6 +8,7 @@ from tests.compare import assert_rows, rows_of
 from tests.plans import physical_plan
 from tierhouse import LoadFailed
 from tierhouse.operators.watermarks import filter_after_watermark, high_watermark, latest_snapshot
+from tierhouse.plans import silver
 from tierhouse.plans.repair import repair_history
 from tierhouse.plans.silver import bronze_to_silver
 from tierhouse.plans.tables import copy_table
@@ -42,6 +43,14 @@ def test_a_run_without_new_rows_writes_only_quarantine_and_log(load, warehouse):
     assert warehouse.audit.read().count() == 2
 
 
+@pytest.mark.parametrize("kinds, listed", [(3, 100), (300, 1000), (300, 100)])
+def test_every_malformed_row_is_quarantined_however_many_kinds_there_are(load, monkeypatch, kinds, listed):
+    monkeypatch.setattr(silver, "MAX_METADATA_ROWS", listed)
+    # The malformed dates are made up for this test.
+    run = load((0, "A", "20240101"), *((kind, "A", f"bad {kind}") for kind in range(kinds)))
+    assert (run.insert_count, run.reject_count) == (1, kinds)
+
+
 def test_a_stopped_run_changes_nothing_and_its_retry_loses_nothing(load, warehouse, stop_before_publishing):
     load((1, "A", "20240101"))
     stop_before_publishing("silver.t")

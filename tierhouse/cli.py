@@ -46,6 +46,7 @@ ARGUMENTS = {
     "--end": {"type": date.fromisoformat, "required": True},
     "--night": {"type": date.fromisoformat, "required": True},
     "--load-date": {"type": date.fromisoformat},
+    "--loader-alias": {"nargs": 2, "action": "append", "default": [], "metavar": ("NAME", "LOADER")},
     "--target-prefix": {"default": ""},
     "--retention-hours": {"type": float, "default": RETENTION_HOURS},
     "--dry-run": {"action": "store_true"},
@@ -64,15 +65,16 @@ def _reload(warehouse: Warehouse, prefix: str, target_prefix: str) -> list[LoadR
 
 def _sources(warehouse: Warehouse, base: str, dry_run: bool) -> staging.UnionPlan:
     """Stage every table of a source and union the entities that its variants share."""
-    found = {name: warehouse.read(name) for name in warehouse.list_sources(f"{base}_")}
+    found = {name.rpartition(".")[2]: warehouse.read(name) for name in warehouse.list_sources(f"{base}_")}
     if not dry_run:
         staging.stage_tables(warehouse, found)
-    return staging.build_unions(warehouse, base.lower(), found, dry_run=dry_run)
+    return staging.build_unions(warehouse, base.rpartition(".")[2].lower(), found, dry_run=dry_run)
 
 
-def _layer(warehouse: Warehouse, layer: str, sheet_path: str, load_date: date | None) -> list[LoadRun]:
+def _layer(warehouse: Warehouse, loader_alias: list[list[str]], **settings: object) -> list[LoadRun]:
     """Run every active row of a control sheet."""
-    return [outcome.run for outcome in control.load_from_control(warehouse, layer, sheet_path, load_date)]
+    outcomes = control.load_from_control(warehouse, loader_aliases=dict(loader_alias), **settings)
+    return [outcome.run for outcome in outcomes]
 
 
 def _night(warehouse: Warehouse, bronze_sheet: str, gold_sheet: str, night: date) -> list[LoadRun]:
@@ -110,7 +112,7 @@ COMMANDS: dict[str, tuple[Callable, str]] = {
     "sources": (_sources, "base --dry-run"),
     "calendar": (calendars.load_calendar, "target --start --end"),
     "fiscal-calendar": (calendars.extend_fiscal_calendar, "target --start --end"),
-    "layer": (_layer, "layer sheet_path --load-date"),
+    "layer": (_layer, "layer sheet_path --load-date --date-column --loader-alias"),
     "night": (_night, "bronze_sheet gold_sheet --night"),
     "star": (refresh_star, "target"),
     "compact": (upkeep.compact_table, "name --dry-run"),

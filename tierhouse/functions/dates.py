@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, DateType, TimestampNTZType, TimestampType
 
-from tierhouse.functions.names import column, quote, resolve
+from tierhouse.functions.names import quote, resolve
 
 SHEET_TIME = r"\A[0-9]{1,2}/[0-9]{1,2}/(?!0000)[0-9]{4} [0-9]{1,2}:[0-9]{2}\z"
 
@@ -41,14 +41,18 @@ def type_of(rows: DataFrame, name: str) -> DataType:
     return rows.schema[resolve(rows, [name])[0]].dataType
 
 
+def holds_times(rows: DataFrame, name: str) -> bool:
+    return isinstance(type_of(rows, name), (TimestampType, TimestampNTZType))
+
+
+def is_temporal(rows: DataFrame, name: str) -> bool:
+    """Whether a column has a date or time type, so that none of its values can be malformed."""
+    return isinstance(type_of(rows, name), DateType) or holds_times(rows, name)
+
+
 def load_day(rows: DataFrame, name: str) -> Column:
     """A load-date column as a date, whether it is stored as a date, a time, or yyyyMMdd text or number."""
-    stored = type_of(rows, name)
-    if isinstance(stored, DateType):
-        return column(name)
-    if isinstance(stored, (TimestampType, TimestampNTZType)):
-        return column(name).cast("date")
-    return parse_compact_date(name)
+    return F.expr(f"CAST({quote(name)} AS DATE)") if is_temporal(rows, name) else parse_compact_date(name)
 
 
 def date_literal(day: date) -> Column:

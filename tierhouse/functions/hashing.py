@@ -6,9 +6,9 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, MapType, StructType, TimestampNTZType, TimestampType
+from pyspark.sql.types import ArrayType, MapType, StructType
 
-from tierhouse.functions.dates import type_of
+from tierhouse.functions.dates import holds_times
 from tierhouse.functions.names import column, quote
 
 # Separators between the values of a row hash and between the parts of a surrogate key.
@@ -56,7 +56,7 @@ def surrogate_key(rows: DataFrame, keys: Sequence[str], valid_from: str) -> Colu
     so any task can compute it without a shared counter. A null key part counts as empty text.
     """
     start = column(valid_from).cast("string")
-    if isinstance(type_of(rows, valid_from), (TimestampType, TimestampNTZType)):
+    if holds_times(rows, valid_from):
         start = F.translate(start, " ", "T")
     text = F.concat(_joined(rows, keys, KEY_SEPARATOR, ""), F.lit(KEY_SEPARATOR), start)
     return F.abs(F.conv(F.substring(F.sha2(text, 256), 1, 16), 16, -10).cast("long"))

@@ -7,9 +7,8 @@ from datetime import date
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DateType, TimestampNTZType, TimestampType
 
-from tierhouse.functions.dates import date_literal, load_day, type_of
+from tierhouse.functions.dates import date_literal, holds_times, is_temporal, load_day, type_of
 from tierhouse.functions.names import Names, any_null, column, quote_all, resolve_keys
 from tierhouse.operators.joins import spread_join
 from tierhouse.session import collect_metadata, local_frame
@@ -38,21 +37,16 @@ def following_dates(rows: DataFrame, date_column: str = "load_date") -> DataFram
     return F.broadcast(pairs.withColumnRenamed("day", date_column))
 
 
-def _holds_times(rows: DataFrame, date_column: str) -> bool:
-    return isinstance(type_of(rows, date_column), (TimestampType, TimestampNTZType))
-
-
 def _as_stored(rows: DataFrame, date_column: str, day: date) -> Column:
     """The start of a day as the column would store it. A scan cannot skip files by a parsed value."""
-    stored = type_of(rows, date_column)
-    temporal = isinstance(stored, DateType) or _holds_times(rows, date_column)
-    return F.lit(day.isoformat() if temporal else day.isoformat().replace("-", "")).cast(stored)
+    text = day.isoformat() if is_temporal(rows, date_column) else day.isoformat().replace("-", "")
+    return F.lit(text).cast(type_of(rows, date_column))
 
 
 def on_dates(rows: DataFrame, days: Collection[date | None], date_column: str = "load_date") -> Column:
     """True for the rows of the listed load dates, where ``None`` stands for undated rows."""
     value, dated = column(date_column), sorted(filter(None, days))
-    if dated and _holds_times(rows, date_column):
+    if dated and holds_times(rows, date_column):
         match = (
             value >= _as_stored(rows, date_column, dated[0])
         ) & value.cast("date").isin([*map(date_literal, dated)])
@@ -84,7 +78,7 @@ def latest_snapshot(rows: DataFrame, date_column: str = "load_date") -> DataFram
 
     A column that holds times tells the loads of one day apart.
     """
-    if _holds_times(rows, date_column):
+    if holds_times(rows, date_column):
         return rows.where(column(date_column) == rows.select(F.max(column(date_column))).scalar())
     return snapshot_at(rows, high_watermark(rows, date_column), date_column)
 

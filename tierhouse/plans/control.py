@@ -207,14 +207,17 @@ def load_from_control(
     sheet_path: str,
     load_date: date | None = None,
     loader_aliases: Mapping[str, str] | None = None,
+    date_column: str = "load_date",
 ) -> list[Outcome]:
     """Merge a control CSV into the ``bronze``, ``silver`` or ``gold`` control table and load that layer.
 
     A gold row's loader is ``snapshot_dimension``, ``append_facts`` or ``scd2_upsert``, or a name that
-    ``loader_aliases`` maps to one of them. A table that fails is logged and does not stop the others.
+    ``loader_aliases`` maps to one of them. ``date_column`` applies to the rows that name none. A table
+    that fails is logged and does not stop the others.
     """
     if layer not in CONTROL_TABLES:
         raise ValueError(f"layer must be one of {', '.join(CONTROL_TABLES)}")
-    warehouse.attach(f"upload.{layer}", scan_control_csv(warehouse.spark, sheet_path, warehouse.workspace_id))
+    sheet = scan_control_csv(warehouse.spark, sheet_path, warehouse.workspace_id)
+    warehouse.attach(f"upload.{layer}", sheet.fillna({"load_date_col": date_column}))
     merge_control(warehouse, f"upload.{layer}", CONTROL_TABLES[layer], upsert_keep_watermark)
     return load_layer(Batch(warehouse), layer, load_date, loader_aliases)

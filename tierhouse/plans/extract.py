@@ -7,9 +7,8 @@ from datetime import date, datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DateType, TimestampNTZType, TimestampType
 
-from tierhouse.functions.dates import time_literal, type_of
+from tierhouse.functions.dates import is_temporal, time_literal, type_of
 from tierhouse.functions.names import Names, column, quote_all, resolve
 from tierhouse.operators.staging import HEX_SUFFIX, normalize_columns
 from tierhouse.sources.audit import LoadRun
@@ -21,7 +20,7 @@ EXTRACT = "extract"
 def modified_after(rows: DataFrame, field: str, last_extract: datetime | None) -> DataFrame:
     """The rows modified strictly after a time. The bare comparison is pushed down to files and databases."""
     stored = type_of(rows, field)
-    if not isinstance(stored, (DateType, TimestampType, TimestampNTZType)):
+    if not is_temporal(rows, field):
         raise ValueError(f"the incremental field {field} holds {stored.simpleString()}, not dates or times")
     return rows if last_extract is None else rows.where(column(field) > time_literal(last_extract).cast(stored))
 

@@ -4,24 +4,26 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 from datetime import date
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DateType
 
-from tierhouse.functions.dates import load_day, type_of
+from tierhouse.functions.dates import is_temporal, load_day
 from tierhouse.functions.names import Names, any_null, column, resolve
 from tierhouse.operators.history import CloseAt, scd2_accumulate
 from tierhouse.operators.keys import NULL_KEY, REJECT_REASON
 from tierhouse.operators.versions import SCD, ScdColumns, add_row_hash, open_versions
 from tierhouse.operators.watermarks import after_watermark, on_dates
-from tierhouse.session import collect_metadata
+from tierhouse.session import MAX_METADATA_ROWS
 from tierhouse.sources.audit import LoadRun
 from tierhouse.sources.history_table import HistoryTable
 from tierhouse.sources.warehouse import Warehouse
 
 BRONZE_TO_SILVER = "bronze_to_silver"
 BAD_DATE = "unusable load date"
+# With more distinct malformed dates than this, they are found by parsing every row instead of by name.
+MAX_NAMED_VALUES = 200
 
 
 @dataclass(frozen=True)
@@ -45,13 +47,13 @@ class SilverRules:
     require_key: bool = False
     scd: ScdColumns = SCD
 
-    def _bad_date(self, bronze: DataFrame, date_column: str) -> Column:
+    def bad_date(self, bronze: DataFrame, date_column: str) -> Column:
+        """True for the rows that are refused for their load date."""
+        undated = column(date_column).isNull()
+        if is_temporal(bronze, date_column):
+            return undated if self.require_date else F.lit(False)
         unusable = load_day(bronze, date_column).isNull()
-        if self.require_date:
-            return unusable
-        if isinstance(type_of(bronze, date_column), DateType):
-            return F.lit(False)
-        return column(date_column).isNotNull() & unusable
+        return unusable if self.require_date else unusable & ~undated
 
     def unkeyed(self, keys: list[str]) -> Column:
         """True for the rows that are refused for a null in their key."""
@@ -59,10 +61,10 @@ class SilverRules:
 
     def refuses(self, bronze: DataFrame, keys: list[str], date_column: str) -> Column:
         """True for the rows that belong in the quarantine."""
-        return self._bad_date(bronze, date_column) | self.unkeyed(keys)
+        return self.bad_date(bronze, date_column) | self.unkeyed(keys)
 
     def rejected(self, bronze: DataFrame, keys: list[str], date_column: str) -> DataFrame:
-        reason = F.when(self._bad_date(bronze, date_column), BAD_DATE).otherwise(NULL_KEY)
+        reason = F.when(self.bad_date(bronze, date_column), BAD_DATE).otherwise(NULL_KEY)
         return bronze.where(self.refuses(bronze, keys, date_column)).withColumn(REJECT_REASON, reason)
 
     def versions(self, taken: DataFrame, keys: list[str], date_column: str) -> DataFrame:
@@ -72,14 +74,40 @@ class SilverRules:
         return open_versions(hashed, date_column, self.scd)
 
 
-def _pending(bronze: DataFrame, watermark: date | None, refused: Column, date_column: str) -> tuple[dict, bool]:
-    """How many rows each new load date brings, and whether any row is refused.
+class _Pending(NamedTuple):
+    """How many rows each new load date brings, and the rows to quarantine if there are any."""
 
-    This reads a column or two, and often shows that the others need not be read at all.
+    taken: dict[date | None, int]
+    rejected: DataFrame | None
+
+
+def _find_pending(
+    bronze: DataFrame, watermark: date | None, keys: list[str], date_column: str, rules: SilverRules
+) -> _Pending:
+    """Judge the distinct values of the date column, so that whole rows are read only where needed.
+
+    A watermark cannot rule out malformed dates, and one from years ago would make every run read all
+    of bronze in search of it. Asking for the malformed values by name lets the scan skip files.
     """
-    rows = bronze.where(after_watermark(bronze, watermark, date_column) | refused)
-    counts = collect_metadata(rows.groupBy(refused, load_day(bronze, date_column)).count(), "load dates")
-    return {day: size for bad, day, size in counts if not bad}, any(bad for bad, _, _ in counts)
+    rows, value = bronze, column(date_column)
+    if is_temporal(bronze, date_column):
+        rows = bronze.where(after_watermark(bronze, watermark, date_column) | rules.refuses(bronze, keys, date_column))
+        value = load_day(bronze, date_column)
+    values = rows.groupBy(value.alias("value"), rules.unkeyed(keys).alias("unkeyed")).agg(F.count("*").alias("size"))
+    judged = values.withColumns({"day": load_day(values, "value"), "bad": rules.bad_date(values, "value")})
+    found = judged.orderBy("bad").limit(MAX_METADATA_ROWS).collect()
+    complete, bad_values = len(found) < MAX_METADATA_ROWS, {row.value for row in found if row.bad}
+    if not complete and not bad_values:
+        raise ValueError(f"{date_column} has too many distinct dates to be a load date")
+
+    usable = [row for row in found if not row.bad and not row.unkeyed]
+    taken = {row.day: row.size for row in usable if watermark is None or (row.day and row.day > watermark)}
+    if len(usable) == len(found):
+        return _Pending(taken, None)
+    if complete and len(bad_values) <= MAX_NAMED_VALUES:
+        named = column(date_column).isin(sorted(bad_values - {None}))
+        bronze = bronze.where(named | column(date_column).isNull() | rules.unkeyed(keys))
+    return _Pending(taken, rules.rejected(bronze, keys, date_column))
 
 
 def bronze_to_silver(
@@ -110,10 +138,9 @@ def bronze_to_silver(
         if until:
             bronze = bronze.where(~after_watermark(bronze, until, date_column).eqNullSafe(True))
         keys = resolve(bronze, keys)
-        taken, any_refused = _pending(bronze, silver.watermark, rules.refuses(bronze, keys, date_column), date_column)
-        rejected = rules.rejected(bronze, keys, date_column) if any_refused else None
+        taken, rejected = _find_pending(bronze, silver.watermark, keys, date_column, rules)
         if not taken and silver.table.exists:
-            run.reject_count = silver.table.set_aside(rejected) if any_refused else 0
+            run.reject_count = 0 if rejected is None else silver.table.set_aside(rejected)
             return run
 
         rows = bronze.where(on_dates(bronze, taken, date_column) & ~rules.unkeyed(keys))

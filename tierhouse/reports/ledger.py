@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tierhouse.sources.json_lines import field_value, parse_objects
+from tierhouse.sources.json_lines import field_value, is_number_field, parse_objects
 
 MONEY = r"\A-?[0-9]{1,12}\.[0-9]{2}\z"
 
@@ -17,7 +17,7 @@ def payee_totals(lines: DataFrame) -> DataFrame:
     through floating point on its way, so it adds nothing.
     """
     amount = field_value("amount")
-    is_money = amount.rlike(MONEY) & ~F.col("line").rlike(r'(?i)[{,]\s*"amount"\s*:\s*[-0-9]')
+    is_money = amount.rlike(MONEY) & ~is_number_field("amount")
     latest = F.struct(
         "load_date",
         "line_id",

@@ -35,7 +35,8 @@ HEADER_ALIASES = {
     "tgt_db": ["tgt_db_name", "fin_db_name"],
     "tgt_schema": ["tgt_schema_name", "fin_schema_name"],
     "tgt_table": ["tgt_table_name", "fin_table_name"],
-    "key_field": ["natural_keys"],
+    "key_field": ["key_field1", "natural_keys"],
+    "incremental_field": ["incremental_field1"],
     "last_extract": ["src_last_extract_dtm"],
     "loader": ["fin_sql_proc_name", "sql_procedure_name"],
 }

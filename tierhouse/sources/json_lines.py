@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from collections import defaultdict
 from collections.abc import Iterable, Sequence
 from typing import NamedTuple
@@ -55,6 +56,15 @@ def field_value(name: str) -> Column:
     return F.get(FIELD_VALUES, F.array_position(FIELD_NAMES, name).cast("int") - 1)
 
 
+def is_number_field(name: str) -> Column:
+    """Whether a parsed ``line`` has the field as a JSON number. Only lines that may are parsed again."""
+    typed = F.map_entries(F.from_json("line", "map<string,variant>"))
+    may_be = F.col("line").rlike(rf'(?i)"{re.escape(name)}"\s*:\s*[-0-9]')
+    return may_be & F.exists(
+        typed, lambda field: (F.lower(field["key"]) == name) & (F.schema_of_variant(field["value"]) != "STRING")
+    )
+
+
 def spread_fields(parsed: DataFrame, names: Iterable[str], reserved: Iterable[str] = ()) -> DataFrame:
     """Give each named field a text column after the line's own, adding ``_field`` if its name is taken."""
     names = sorted(names)

@@ -6,6 +6,8 @@ from pathlib import Path
 
 import pytest
 
+from tests.compare import assert_rows
+from tierhouse import Warehouse
 from tierhouse.cli import COMMANDS, main
 
 EXAMPLES = Path(__file__).parents[1] / "examples"
@@ -46,6 +48,25 @@ def test_the_example_night(run):
     assert status == 0 and {"gold.dim_contact", "gold.dim_unit", "gold.dim_property", "gold.fact_price"} < targets
 
 
+def test_reports_read_the_warehouse_itself(run, spark, frame, tmp_path):
+    warehouse = Warehouse(spark, str(tmp_path / "w"))
+    warehouse.overwrite_table("staging.t", frame("id int, extra string"))
+    warehouse.overwrite_table("gold.t", frame("id int"))
+    assert "extra|added" in run("drift")[1]
+    run("copy", "gold.t", "mart.t")
+    assert run("dimension", "staging.t", "gold.t", "--keys", "id")[0] == 1
+    assert "mart.t" in run("status", "--report", "stale")[1]
+
+
+def test_a_source_is_staged_and_unioned(run, spark, frame, tmp_path):
+    warehouse = Warehouse(spark, str(tmp_path / "w"))
+    for name in ("raw.erp_us__ledger", "raw.erp_ca__ledger", "raw.erp_ca__levy"):
+        warehouse.overwrite_table(name, frame("ID int", (1,)))
+    assert json.loads(run("sources", "raw.erp")[1])["skipped"] == ["levy"]
+    assert len(warehouse.list_tables("stg_erp_")) == 3
+    assert_rows(warehouse.read("int_erp__ledger_all"), [(1, "erp_ca"), (1, "erp_us")])
+
+
 def test_a_job_writes_its_result(run, spark, tmp_path):
     assert run("--output", tmp_path / "out", "job", "largest_change_volume")[0] == 0
     assert spark.read.parquet(str(tmp_path / "out")).count() == 20

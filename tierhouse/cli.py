@@ -16,14 +16,25 @@ from pyspark.sql import DataFrame
 from tierhouse.jobs.index import all_jobs
 from tierhouse.plans import calendars, control, gold, nightly, silver, staging, tables, upkeep
 from tierhouse.rental.star import refresh_star
+from tierhouse.reports.catalog import column_drift
 from tierhouse.reports.files import RETENTION_HOURS
+from tierhouse.reports.lineage import load_order, stale_downstream
 from tierhouse.reports.quality import history_integrity
-from tierhouse.reports.runs import status_summary
+from tierhouse.reports.runs import duration_fit, failure_streaks, status_summary
 from tierhouse.session import build_session
 from tierhouse.sources.audit import FAILURE, LoadFailed, LoadRun
 from tierhouse.sources.control_csv import scan_control_csv
+from tierhouse.sources.listing import list_columns
 from tierhouse.sources.warehouse import Warehouse
 
+LOG_REPORTS = {
+    "summary": status_summary,
+    "outages": failure_streaks,
+    "durations": duration_fit,
+    "stale": stale_downstream,
+    "order": load_order,
+}
+
 ARGUMENTS = {
     "source": {"help": "a stored table, an input, or a table or view of Spark's catalog"},
     "target": {"help": "the table to write"},
@@ -49,6 +60,9 @@ ARGUMENTS = {
     "--loader-alias": {"nargs": 2, "action": "append", "default": [], "metavar": ("NAME", "LOADER")},
     "--target-prefix": {"default": ""},
     "--retention-hours": {"type": float, "default": RETENTION_HOURS},
+    "--report": {"choices": list(LOG_REPORTS), "default": "summary"},
+    "--staging-prefix": {"default": "staging."},
+    "--gold-prefix": {"default": "gold."},
     "--dry-run": {"action": "store_true"},
 }
 
@@ -84,9 +98,14 @@ def _night(warehouse: Warehouse, bronze_sheet: str, gold_sheet: str, night: date
     return nightly.run_night(warehouse, night, "upload.bronze", "upload.gold")
 
 
-def _status(warehouse: Warehouse) -> DataFrame:
-    """Summarize this warehouse's audit log."""
-    return status_summary(warehouse.audit.read())
+def _status(warehouse: Warehouse, report: str) -> DataFrame:
+    """Report on this warehouse's audit log."""
+    return LOG_REPORTS[report](warehouse.audit.read())
+
+
+def _drift(warehouse: Warehouse, staging_prefix: str, gold_prefix: str) -> DataFrame:
+    """Name the columns that differ between staging tables and the gold tables of the same names."""
+    return column_drift(list_columns(warehouse, gold_prefix), list_columns(warehouse, staging_prefix))
 
 
 def _check_history(warehouse: Warehouse, name: str, keys: str) -> DataFrame:
@@ -117,14 +136,15 @@ COMMANDS: dict[str, tuple[Callable, str]] = {
     "star": (refresh_star, "target"),
     "compact": (upkeep.compact_table, "name --dry-run"),
     "upkeep": (upkeep.inspect_warehouse, "--retention-hours"),
-    "status": (_status, ""),
+    "status": (_status, "--report"),
+    "drift": (_drift, "--staging-prefix --gold-prefix"),
     "check-history": (_check_history, "name --keys"),
     "show": (_show, "name"),
 }
 
 
 def _summary(function: Callable) -> str:
-    return function.__doc__.splitlines()[0]
+    return function.__doc__.splitlines()[0].replace("``", "")
 
 
 def build_parser() -> argparse.ArgumentParser:

@@ -1,4 +1,4 @@
-"""File listings of a warehouse, in the shape that the upkeep reports read."""
+"""A warehouse's own files and columns, in the shapes that the reports read."""
 
 from __future__ import annotations
 
@@ -13,6 +13,9 @@ from tierhouse.sources.table import POINTERS, Table
 from tierhouse.sources.warehouse import Warehouse
 
 FILE_SCHEMA = "path string, size_bytes bigint, modified_at timestamp_ntz"
+COLUMN_SCHEMA = (
+    "workspace_id bigint, table_name string, ordinal int, column_name string, data_type string, is_alias boolean"
+)
 
 
 def list_files(spark: SparkSession, folders: Sequence[str]) -> DataFrame:
@@ -31,6 +34,16 @@ def _table_listing(table: Table, folders: Sequence[str], listing: str) -> DataFr
     )
 
 
+def list_columns(warehouse: Warehouse, prefix: str) -> DataFrame:
+    """A column catalog of the tables with a prefix, such as ``gold.``, each named without it."""
+    columns = [
+        (warehouse.workspace_id, name[len(prefix) :], ordinal, column, data_type, False)
+        for name in warehouse.list_sources(prefix)
+        for ordinal, (column, data_type) in enumerate(warehouse.read(name).dtypes, start=1)
+    ]
+    return local_frame(warehouse.spark, columns, COLUMN_SCHEMA)
+
+
 def list_lake(warehouse: Warehouse) -> DataFrame:
     """Two listings per table: what lies in ``storage``, and the ``manifest`` of files now in use."""
     tables = [warehouse.table(name) for name in warehouse.list_tables(quarantines=True)]

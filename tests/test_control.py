@@ -159,3 +159,5 @@ def test_a_night_resumes_after_a_failure_and_the_next_night_builds_on_it(
     night(date(2025, 7, 2), (1, "B", JUST_AFTER), (2, "unmodified", MARK))
     assert_rows(warehouse.read("gold.a").select("tier", "elt_valid_to"), [("A", date(2025, 7, 2)), ("B", date.max)])
     assert_rows(warehouse.read("gold.b").select("tier"), [("B",), ("unmodified",)])
+    night(NIGHT, (1, "A", MARK))
+    assert rows_of(warehouse.read("control.bronze").where("control_key = '1'"), "last_extract") == [(JUST_AFTER,)]

@@ -8,6 +8,7 @@ from tests.plans import largest_task_share, shuffled_rows
 from tierhouse.jobs import expected_sql
 from tierhouse.jobs.index import all_jobs
 from tierhouse.operators import joins
+from tierhouse.operators.changes import unseen_hash_rows
 from tierhouse.operators.history import scd2_accumulate, scd2_upsert
 from tierhouse.operators.joins import frequent_values, lookup, spread_join
 from tierhouse.operators.merge import keep_latest, upsert
@@ -85,16 +86,18 @@ def test_adaptive_execution_can_split_a_lookup_into_an_aggregate(spark, settings
     [
         lambda table, batch: scd2_upsert(table, batch, "id"),
         lambda table, batch: scd2_accumulate(table, batch, "id", one_date=True),
+        lambda table, batch: scd2_accumulate(table, batch, "id"),
+        lambda table, batch: unseen_hash_rows(batch, table, match_on="id"),
         lambda table, batch: upsert(table, batch, "id", unique_target=True),
         lambda table, batch: upsert(table, batch, "id"),
         lambda table, batch: keep_latest(table.withColumn("first_load_date", F.col("load_date")), batch, "id"),
     ],
-    ids=["gold", "silver", "unique upsert", "upsert", "latest"],
+    ids=["gold", "silver", "catch-up", "facts", "unique upsert", "upsert", "latest"],
 )
 def test_a_small_batch_does_not_shuffle_a_large_table(spark, settings, merge):
     def rows(ids, day):
         return as_versions(
-            ids.selectExpr("id", f"{day} AS value", f"DATE '2024-01-0{day}' load_date"), "id", "load_date"
+            ids.selectExpr("id", f"id * {day} AS value", f"DATE '2024-01-0{day}' load_date"), "id", "load_date"
         )
 
     table, batch = materialize(rows(spark.range(20_000), 1), "test"), rows(spark.range(19_990, 20_010), 2)

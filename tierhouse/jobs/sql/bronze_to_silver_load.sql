@@ -1,4 +1,4 @@
--- Rows past each delivery's watermark, judged against their lease's next date.
+-- Rows past each delivery's watermark, compared with their lease's next date.
 WITH leases AS (
     SELECT *,
         sha256(concat_ws('||', unit_id, prior_lease_id, resident, status, rent, lease_start, lease_end,

@@ -1,4 +1,4 @@
--- Price rows judged against all rows of their unit's next load date.
+-- Price rows compared with all rows of their unit's next load date.
 WITH taken AS (
     SELECT *,
         sha256(concat_ws('||', period_id, from_date, to_date, price, max_price, effective_price,

@@ -1,4 +1,4 @@
--- Ledger lines hashed over whichever fields they have, judged against their entry's next date.
+-- Ledger lines hashed over whichever fields they have, compared with their entry's next date.
 WITH objects AS (
     SELECT * FROM landed_lines
     WHERE feed IN ('erp_east__ledger', 'erp_west__ledger', 'erp_north__ledger')

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tierhouse.functions.dates import date_literal, load_day
 from tierhouse.functions.names import Names, column, name_list, other_columns, quote, quote_all, resolve, resolve_keys
-from tierhouse.operators.joins import spread_join
+from tierhouse.operators.joins import narrow_down, spread_join
 from tierhouse.operators.keys import sound_rows
 from tierhouse.operators.versions import SCD, ScdColumns
 from tierhouse.operators.watermarks import high_watermark
@@ -44,8 +44,8 @@ def unseen_hash_rows(source: DataFrame, target: DataFrame, match_on: Names = Non
     ``match_on`` to tell them apart; there, null equals null.
     """
     names = resolve(source, [scd.hash, *name_list(match_on)])
-    seen = target.where(column(scd.hash).isNotNull()).select(*quote_all(names)).distinct()
-    return spread_join(source, seen, names, "left_anti", nulls_match=True)
+    seen, _ = narrow_down(target.where(column(scd.hash).isNotNull()).select(*quote_all(names)), source, names)
+    return spread_join(source, seen.distinct(), names, "left_anti", nulls_match=True)
 
 
 def classify_keys(snapshots: DataFrame, keys: Names, date_column: str = "load_date") -> DataFrame:

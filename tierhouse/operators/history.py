@@ -74,12 +74,14 @@ def scd2_accumulate(
 
     current, successors = current_rows(history, scd), _successors(incoming, keys, scd)
     if one_date:
+        spared = incoming
         if is_large(current) and not fits_broadcast(successors):
             # Spark sizes a batch by the whole table that it was filtered from. Stored, a small
             # summary is known to be small, and history need not be shuffled to meet it.
             successors = materialize(successors, "successors")
         compared = spread_join(current, successors, keys)
     else:
+        current, spared = narrow_down(current, incoming, keys)
         # A key's first date follows no other, and so meets the key's stored and undated rows.
         in_order = Window.partitionBy(*quote_all(keys)).orderBy("elt_next_date")
         compared = spread_join(
@@ -92,10 +94,10 @@ def scd2_accumulate(
         end.lower(): f"IF(elt_next_date IS NULL, {end}, {ends[close_at]})",
         flag.lower(): f"IF(elt_next_date IS NULL, {flag}, 0)",
     }
-    judged = compared.where(f"NOT (elt_low <=> elt_high AND elt_low <=> xxhash64({quote(scd.hash)}))").selectExpr(
+    survivors = compared.where(f"NOT (elt_low <=> elt_high AND elt_low <=> xxhash64({quote(scd.hash)}))").selectExpr(
         *(closing.get(name.lower(), name) for name in quote_all(schema.names))
     )
-    return union_all([past_rows(history, scd), judged, *([incoming] if one_date else [])])
+    return union_all([past_rows(history, scd), survivors, spared])
 
 
 def scd2_upsert(

@@ -1,7 +1,7 @@
 """Joins that stay parallel when one key holds a large share of the rows.
 
 :func:`lookup` leaves the splitting to adaptive execution, which suits rows that are distinct or
-aggregated already. That judges skew by compressed bytes, though, and a million copies of one row
+aggregated already. That measures skew by compressed bytes, though, and a million copies of one row
 weigh next to nothing. Raw rows therefore go through :func:`spread_join`, which counts them.
 """
 

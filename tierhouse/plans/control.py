@@ -145,9 +145,16 @@ def _load_gold(batch: Batch, row: ControlRow, loader_aliases: Mapping[str, str])
     return batch.refuse("load_gold", row.source, row.target, f"control row {row.key} names no known loader: {loader}")
 
 
-def store_watermarks(warehouse: Warehouse, control_table: str, runs: Sequence[LoadRun]) -> None:
-    """Write the watermarks that successful runs reported into the control rows of their targets."""
-    reported = {run.target_object: run.load_time for run in runs if run.succeeded and run.load_time}
+def store_watermarks(warehouse: Warehouse, control_table: str, outcomes: Sequence[Outcome]) -> None:
+    """Write the watermarks of successful runs into the control rows of their targets.
+
+    They only move forward, so resuming an old batch cannot undo the progress of later ones.
+    """
+    reported = {
+        row.target: run.load_time
+        for row, run in outcomes
+        if run.succeeded and run.load_time and (row.last_extract is None or run.load_time > row.last_extract)
+    }
     if reported:
         marks = [(warehouse.workspace_id, *mark) for mark in reported.items()]
         schema = "workspace_id bigint, target_object string, load_time timestamp_ntz"
@@ -178,6 +185,7 @@ def load_layer(
     """Run every active row of a layer's stored control table, then store the new watermarks.
 
     Different targets load side by side, ``at_once`` at a time; rows that share one take turns.
+    So a row should not read a table that another row of the same layer writes.
     """
     load = {
         "bronze": partial(_extract, load_date=load_date or date.today()),
@@ -197,7 +205,7 @@ def load_layer(
         by_target[row.target.lower()].append(row)
     tasks = [partial(list, map(run, rows)) for rows in by_target.values()]
     outcomes = [outcome for done in run_together(batch.warehouse.spark, tasks, at_once) for outcome in done]
-    store_watermarks(batch.warehouse, CONTROL_TABLES[layer], [outcome.run for outcome in outcomes])
+    store_watermarks(batch.warehouse, CONTROL_TABLES[layer], outcomes)
     return outcomes
 
 

@@ -132,7 +132,7 @@ def append_new_facts(
 
     A source without a hash gets one over all but its ``unhashed`` columns. ``match_on`` adds key
     columns to the comparison. If the source only ever gains later dates, name that column in
-    ``grows_by`` and rows that an earlier run has judged are not read again.
+    ``grows_by`` and rows that an earlier run has seen are not read again.
     """
     with warehouse.audit.record(APPEND_FACTS, source, target) as run:
         fact, rows = warehouse.table(target), warehouse.read(source)
@@ -141,10 +141,10 @@ def append_new_facts(
         run.first_run = not fact.exists
         if fact.exists:
             require_same_names(fact.version.schema.names, rows.columns)
-            judged_to = fact.version.notes.get("judged_to") if grows_by else None
-            rows = filter_after_watermark(rows, judged_to and date.fromisoformat(judged_to), grows_by)
+            seen_until = fact.version.notes.get("seen_until") if grows_by else None
+            rows = filter_after_watermark(rows, seen_until and date.fromisoformat(seen_until), grows_by)
             rows = unseen_hash_rows(conform(rows, fact.version.schema), fact.read(), match_on, scd)
-        progress = {"judged_to": F.max(load_day(rows, grows_by)).cast("string")} if grows_by else {}
+        progress = {"seen_until": F.max(load_day(rows, grows_by)).cast("string")} if grows_by else {}
         draft = fact.write(rows, measures=progress)
         if draft.row_count or run.first_run:
             fact.publish(draft, keep=fact.version.sections, notes=draft.measures)

@@ -55,9 +55,9 @@ def repair_history(
         evidence = rules.versions(usable, keys, date_column)
         unseen = _best_per_date(evidence, slot, precedence)
         if observations.exists:
-            known = observations.read()
+            known = observations.read().join(mentioned, keys, "left_semi")
             unseen = unseen.join(known, [*slot, *precedence], "left_anti")
-            evidence = evidence.unionByName(known.join(mentioned, keys, "left_semi"))
+            evidence = evidence.unionByName(known)
         rows = scd2_backfill(_best_per_date(evidence, slot, precedence), keys, scd, screened=True).drop(delivery_column)
         if history.exists:
             rows = rows.unionByName(history.read().join(mentioned, keys, "left_anti"))

@@ -84,7 +84,7 @@ class _Pending(NamedTuple):
 def _find_pending(
     bronze: DataFrame, watermark: date | None, keys: list[str], date_column: str, rules: SilverRules
 ) -> _Pending:
-    """Judge the distinct values of the date column, so that whole rows are read only where needed.
+    """Sort out the distinct values of the date column, so that whole rows are read only where needed.
 
     A watermark cannot rule out malformed dates, and one from years ago would make every run read all
     of bronze in search of it. Asking for the malformed values by name lets the scan skip files.
@@ -94,8 +94,8 @@ def _find_pending(
         rows = bronze.where(after_watermark(bronze, watermark, date_column) | rules.refuses(bronze, keys, date_column))
         value = load_day(bronze, date_column)
     values = rows.groupBy(value.alias("value"), rules.unkeyed(keys).alias("unkeyed")).agg(F.count("*").alias("size"))
-    judged = values.withColumns({"day": load_day(values, "value"), "bad": rules.bad_date(values, "value")})
-    found = judged.orderBy("bad").limit(MAX_METADATA_ROWS).collect()
+    checked = values.withColumns({"day": load_day(values, "value"), "bad": rules.bad_date(values, "value")})
+    found = checked.orderBy("bad").limit(MAX_METADATA_ROWS).collect()
     complete, bad_values = len(found) < MAX_METADATA_ROWS, {row.value for row in found if row.bad}
     if not complete and not bad_values:
         raise ValueError(f"{date_column} has too many distinct dates to be a load date")

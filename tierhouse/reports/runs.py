@@ -134,8 +134,8 @@ def failure_streaks(log: DataFrame) -> DataFrame:
     Streaks are first found within each clock hour. Only an hour's first and last piece can belong to
     a longer streak, so at most two rows per hour meet in one task, however busy a table is.
     """
-    judged = log.where("target_object IS NOT NULL AND status IN ('Success', 'Failure')")
-    runs = distinct_runs(judged, *TARGET, "status", "start_time", "end_time", "error_class")
+    decided = log.where("target_object IS NOT NULL AND status IN ('Success', 'Failure')")
+    runs = distinct_runs(decided, *TARGET, "status", "start_time", "end_time", "error_class")
     pieces = runs.select(
         *TARGET,
         hour_start(F.col("start_time")).alias("hour"),

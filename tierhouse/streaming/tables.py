@@ -15,7 +15,7 @@ from pyspark.sql.streaming import StreamingQuery
 from tierhouse.functions.names import Names, other_columns, quote, quote_all, resolve_keys
 from tierhouse.operators.deliveries import by_number
 from tierhouse.operators.history import scd2_accumulate
-from tierhouse.operators.joins import lookup, spread_join
+from tierhouse.operators.joins import lookup, narrow_down, spread_join
 from tierhouse.operators.merge import keep_latest
 from tierhouse.operators.versions import SCD, ScdColumns, add_surrogate_key, as_versions
 from tierhouse.plans.gold import backfill_dimension
@@ -45,7 +45,8 @@ def apply_delivery(
         incoming = rules.versions(rows.where(~rules.refuses(rows, keys, date_column)), keys, date_column)
         incoming, stored = silver.table.make_room_for(incoming), silver.open_rows()
         if stored is not None:
-            progress = stored.groupBy(*quote_all(keys)).agg(F.max(start_date).alias("elt_reached"))
+            mentioned, _ = narrow_down(stored, rows, keys)
+            progress = mentioned.groupBy(*quote_all(keys)).agg(F.max(start_date).alias("elt_reached"))
             ahead = f"elt_reached IS NULL OR {start_date} > elt_reached"
             incoming = spread_join(incoming, progress, keys).where(ahead).drop("elt_reached")
             incoming = materialize_if_large(incoming, "delivery")
@@ -110,7 +111,8 @@ def fact_append_stream(
             fact = warehouse.table(target)
             rows = batch.groupBy(*quote_all(identity)).agg(F.min(quote(date_column)).alias(date_column))
             if fact.exists:
-                rows = lookup(rows, fact.read().drop(date_column), identity, "left_anti", nulls_match=True)
+                known, _ = narrow_down(fact.read(), batch, identity)
+                rows = lookup(rows, known, identity, "left_anti", nulls_match=True)
             run.first_run = not fact.exists
             run.insert_count = fact.append(rows.select(*quote_all(stream.columns))).row_count
 

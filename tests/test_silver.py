@@ -12,6 +12,7 @@ from tierhouse.plans import silver
 from tierhouse.plans.repair import repair_history
 from tierhouse.plans.silver import bronze_to_silver
 from tierhouse.plans.tables import copy_table
+from tierhouse.sources.table import Table
 
 BRONZE = "id int, tier string, load_date string"
 
@@ -51,6 +52,16 @@ def test_every_malformed_row_is_quarantined_however_many_kinds_there_are(load, m
     assert (run.insert_count, run.reject_count) == (1, kinds)
 
 
+def test_refused_rows_are_asked_for_in_a_way_that_lets_the_scan_skip_files(warehouse, frame, monkeypatch):
+    # The malformed date is made up for this test.
+    warehouse.overwrite_table("bronze.t", frame(BRONZE, (1, "A", "20240101"), (2, "A", "n/a"), (None, "A", None)))
+    refused = []
+    monkeypatch.setattr(Table, "set_aside", lambda _, rows: refused.append(rows) or 0)
+    bronze_to_silver(warehouse, "bronze.t", "silver.t", "id", rules=silver.SilverRules(require_key=True))
+    assert "PushedFilters: [Or(EqualTo(load_date,n/a),IsNull(id))]" in physical_plan(refused[0])
+    assert_rows(refused[0].select("id", "reject_reason"), [(2, "unusable load date"), (None, "null key")])
+
+
 def test_a_stopped_run_changes_nothing_and_its_retry_loses_nothing(load, warehouse, stop_before_publishing):
     load((1, "A", "20240101"))
     stop_before_publishing("silver.t")

@@ -73,12 +73,12 @@ def test_a_dimension_ignores_replayed_dates(warehouse, landing, run_with_a_stop)
     first = [(1, "A", jan(1)), (1, "B", jan(2)), (1, "B", jan(3))]
     deliver(*first)
     start().awaitTermination()
-    deliver(*first, (1, "A", jan(4)), (2, "x", jan(4)), (2, "y", jan(4)))
+    deliver(*first, (1, "A", jan(4)), (2, "x", jan(4)), (2, "y", jan(4)), (3, "undated", None))
     run_with_a_stop(start, "gold.t")
     assert_rows(
         warehouse.read("gold.t").select("tier", "elt_valid_to"), [("A", jan(2)), ("B", jan(4)), ("A", date.max)]
     )
-    assert warehouse.read("gold.t__quarantine").count() == 2
+    assert warehouse.read("gold.t__quarantine").count() == 3
 
 
 def test_facts_are_appended_once_and_never_rewritten(warehouse, landing, run_with_a_stop):

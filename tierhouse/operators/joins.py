@@ -56,10 +56,11 @@ def lookup(rows: DataFrame, other: DataFrame, on: On, how: str = "left", nulls_m
 def narrow_down(table: DataFrame, batch: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame]:
     """Split a table into the rows that must meet a batch and the rows that can skip the shuffle.
 
-    That pays only if the table is large and the batch's keys are known to fit a broadcast.
+    That pays only if the table is large and the whole batch is known to fit a broadcast.
     Otherwise every row meets the batch.
     """
-    if is_large(table) and fits_broadcast(mentioned := batch.select(*quote_all(keys))):
+    if is_large(table) and fits_broadcast(batch):
+        mentioned = batch.select(*quote_all(keys)).distinct()
         return tuple(lookup(table, mentioned, keys, how, nulls_match=True) for how in ("left_semi", "left_anti"))
     return table, table.limit(0)
 

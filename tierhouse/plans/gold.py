@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tierhouse.functions.dates import load_day
-from tierhouse.functions.names import Names, has_column, resolve_keys
+from tierhouse.functions.names import Names, column, has_column, resolve_keys
 from tierhouse.functions.schemas import conform, require_same_names
 from tierhouse.operators.changes import unseen_hash_rows
 from tierhouse.operators.history import ACTION, scd2_backfill, scd2_from_snapshots, scd2_upsert
@@ -23,7 +23,7 @@ from tierhouse.operators.versions import (
     current_rows,
     past_rows,
 )
-from tierhouse.operators.watermarks import filter_after_watermark, latest_per_key, latest_snapshot
+from tierhouse.operators.watermarks import after_watermark, filter_after_watermark, latest_per_key, latest_snapshot
 from tierhouse.sources.audit import LoadRun
 from tierhouse.sources.history_table import CLOSED, HistoryTable
 from tierhouse.sources.warehouse import Warehouse
@@ -83,11 +83,14 @@ def backfill_dimension(warehouse: Warehouse, source: str, target: str, keys: Nam
     """Upsert hashed and stamped rows of many dates at once, as if each date had been its own run.
 
     Only dates after those already applied are taken, and later upserts can continue the table.
+    Undated rows, null keys and dates on which a key's rows disagree are quarantined.
     """
     with warehouse.audit.record("scd2_backfill", source, target) as run:
         dimension = HistoryTable(warehouse.table(target), scd)
         run.first_run = not dimension.table.exists
-        versions = filter_after_watermark(warehouse.read(source), dimension.watermark, scd.valid_from)
+        versions = warehouse.read(source)
+        is_new = after_watermark(versions, dimension.watermark, scd.valid_from)
+        versions = versions.where(is_new | column(scd.valid_from).isNull())
         keys = resolve_keys(versions, keys)
         accepted, rejected = screen_keys(versions, [*keys, scd.valid_from])
         rows = accepted.withColumn(ACTION, F.lit("insert"))

@@ -63,9 +63,13 @@ class SilverRules:
         """True for the rows that belong in the quarantine."""
         return self.bad_date(bronze, date_column) | self.unkeyed(keys)
 
+    def with_reason(self, refused: DataFrame, date_column: str) -> DataFrame:
+        reason = F.when(self.bad_date(refused, date_column), BAD_DATE).otherwise(NULL_KEY)
+        return refused.withColumn(REJECT_REASON, reason)
+
     def rejected(self, bronze: DataFrame, keys: list[str], date_column: str) -> DataFrame:
-        reason = F.when(self.bad_date(bronze, date_column), BAD_DATE).otherwise(NULL_KEY)
-        return bronze.where(self.refuses(bronze, keys, date_column)).withColumn(REJECT_REASON, reason)
+        """The refused rows, each with its ``reject_reason``."""
+        return self.with_reason(bronze.where(self.refuses(bronze, keys, date_column)), date_column)
 
     def versions(self, taken: DataFrame, keys: list[str], date_column: str) -> DataFrame:
         """Taken bronze rows, hashed and stamped as current."""
@@ -104,10 +108,12 @@ def _find_pending(
     taken = {row.day: row.size for row in usable if watermark is None or (row.day and row.day > watermark)}
     if len(usable) == len(found):
         return _Pending(taken, None)
-    if complete and len(bad_values) <= MAX_NAMED_VALUES:
-        named = column(date_column).isin(sorted(bad_values - {None}))
-        bronze = bronze.where(named | column(date_column).isNull() | rules.unkeyed(keys))
-    return _Pending(taken, rules.rejected(bronze, keys, date_column))
+    if not complete or len(bad_values) > MAX_NAMED_VALUES:
+        return _Pending(taken, rules.rejected(bronze, keys, date_column))
+    named = column(date_column).isin(sorted(bad_values - {None})) | rules.unkeyed(keys)
+    if None in bad_values:
+        named |= column(date_column).isNull()
+    return _Pending(taken, rules.with_reason(bronze.where(named), date_column))
 
 
 def bronze_to_silver(

@@ -12,7 +12,8 @@ WITH leases AS (
         AND (SELECT max(e.elt_valid_from) IS NULL OR max(e.elt_valid_from) < l.elt_valid_from
              FROM leases e WHERE e.batch_no < l.batch_no)
 ), days AS (
-    SELECT lease_id, elt_valid_from, list(DISTINCT elt_scd_hash) AS hashes FROM taken GROUP BY ALL
+    SELECT lease_id, elt_valid_from, list_distinct([min(elt_scd_hash), max(elt_scd_hash)]) AS hashes
+    FROM taken GROUP BY ALL
 ), successors AS (
     SELECT lease_id, elt_valid_from,
         lead(elt_valid_from) OVER later AS next_date, lead(hashes) OVER later AS next_hashes

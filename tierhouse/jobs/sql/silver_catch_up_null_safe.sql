@@ -10,7 +10,8 @@ WITH leases AS (
 ), taken AS (
     SELECT * FROM leases WHERE elt_valid_from IS NOT NULL
 ), days AS (
-    SELECT lease_id, elt_valid_from, list(DISTINCT elt_scd_hash) AS hashes FROM taken GROUP BY ALL
+    SELECT lease_id, elt_valid_from, list_distinct([min(elt_scd_hash), max(elt_scd_hash)]) AS hashes
+    FROM taken GROUP BY ALL
 ), successors AS (
     SELECT lease_id, elt_valid_from,
         lead(elt_valid_from) OVER later AS next_date, lead(hashes) OVER later AS next_hashes

@@ -6,7 +6,8 @@ WITH taken AS (
         load_date AS elt_valid_from
     FROM availability_history
 ), days AS (
-    SELECT building_availability_id, elt_valid_from, list(DISTINCT elt_scd_hash) AS hashes FROM taken GROUP BY ALL
+    SELECT building_availability_id, elt_valid_from, list_distinct([min(elt_scd_hash), max(elt_scd_hash)]) AS hashes
+    FROM taken GROUP BY ALL
 ), successors AS (
     SELECT building_availability_id, elt_valid_from,
         lead(elt_valid_from) OVER later AS next_date, lead(hashes) OVER later AS next_hashes

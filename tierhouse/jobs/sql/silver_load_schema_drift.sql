@@ -19,7 +19,8 @@ WITH objects AS (
         load_date AS elt_valid_from
     FROM objects LEFT JOIN fields USING (line_id) GROUP BY ALL
 ), days AS (
-    SELECT feed, id, elt_valid_from, list(DISTINCT elt_scd_hash) AS hashes FROM taken GROUP BY ALL
+    SELECT feed, id, elt_valid_from, list_distinct([min(elt_scd_hash), max(elt_scd_hash)]) AS hashes
+    FROM taken GROUP BY ALL
 ), successors AS (
     SELECT feed, id, elt_valid_from,
         lead(elt_valid_from) OVER later AS next_date, lead(hashes) OVER later AS next_hashes

@@ -10,6 +10,7 @@ from pyspark.errors import SparkRuntimeException
 
 from tests.compare import assert_rows, rows_of
 from tierhouse.operators.control import derive_silver_control
+from tierhouse.plans import control as control_plans
 from tierhouse.plans.control import import_sheet_lines, load_from_control
 from tierhouse.plans.nightly import run_night
 from tierhouse.sources.control_csv import parse_sheet_lines, scan_control_csv
@@ -161,3 +162,41 @@ def test_a_night_resumes_after_a_failure_and_the_next_night_builds_on_it(
     assert_rows(warehouse.read("gold.b").select("tier"), [("B",), ("unmodified",)])
     night(NIGHT, (1, "A", MARK))
     assert rows_of(warehouse.read("control.bronze").where("control_key = '1'"), "last_extract") == [(JUST_AFTER,)]
+
+
+@pytest.mark.parametrize("line", ["1,1,Table,a,b", "2,1,Table,a,c,k1,k2"])
+def test_a_short_or_long_line_fails_under_a_header_with_unused_columns(spark, sheet, line):
+    path = sheet("control_key,active_ind,src_type,src_table,tgt_table,key_field", line)
+    with pytest.raises(Exception, match="MALFORMED_RECORD"):
+        scan_control_csv(spark, path).select("key_field").collect()
+
+
+def test_a_second_column_list_continues_the_first(spark, sheet):
+    control = scan_control_csv(spark, sheet("control_key,SRC_COLUMN_LIST1,SRC_COLUMN_LIST2", '1,"a,b",c', "2,,"))
+    assert rows_of(control, "src_columns") == [("a,b,c",), (None,)]
+
+
+def test_a_stop_before_the_watermark_is_stored_doubles_nothing_the_next_day(warehouse, frame, sheet, monkeypatch):
+    path = sheet(EXTRACT_HEADER, "1,1,people,id,bronze,a,1,changed,")
+    warehouse.attach("people", frame(PEOPLE, (1, "A", MARK)))
+    with monkeypatch.context() as stopped:
+        stopped.setattr(control_plans, "store_watermarks", lambda *_: None)
+        load_from_control(warehouse, "bronze", path, NIGHT)
+    warehouse.attach("people", frame(PEOPLE, (1, "A", MARK), (2, "A", JUST_AFTER)))
+    load_from_control(warehouse, "bronze", path, date(2025, 7, 2))
+    assert_rows(warehouse.read("bronze.a"), [(1, "20250701"), (2, "20250702")])
+    assert rows_of(warehouse.read("control.bronze"), "last_extract") == [(JUST_AFTER,)]
+
+
+@pytest.mark.parametrize("corrected", ["bronze", "silver"])
+def test_a_corrected_key_mends_a_failed_night(spark, warehouse, frame, sheet, corrected):
+    def upload(layer, *lines):
+        warehouse.attach(layer, scan_control_csv(spark, sheet(LOAD_HEADER, *lines)))
+
+    warehouse.attach("people", frame(PEOPLE, (1, "A", MARK)))
+    upload("bronze", "1,1,,people,bronze,a,idd,")
+    upload("gold")
+    assert "idd" in run_night(warehouse, NIGHT, "bronze", "gold")[-1].error_message
+    upload(corrected, {"bronze": "1,1,,people,bronze,a,id,", "silver": "1,1,bronze,a,silver,a,id,"}[corrected])
+    runs = run_night(warehouse, NIGHT, "bronze", "gold", silver_sheet="silver" if corrected == "silver" else None)
+    assert all(run.succeeded for run in runs) and warehouse.read("silver.a").count() == 1

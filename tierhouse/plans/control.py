@@ -9,7 +9,7 @@ from datetime import date, datetime
 from functools import partial
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -86,6 +86,11 @@ class Outcome(NamedTuple):
     run: LoadRun
 
 
+def target_name() -> Column:
+    """The name in the warehouse of a control row's target."""
+    return F.expr("concat_ws('.', nullif(tgt_db, ''), nullif(tgt_schema, ''), tgt_table)")
+
+
 def import_sheet_lines(warehouse: Warehouse, source: str, target: str, schema: str) -> LoadRun:
     """Replace a typed table with the sound CSV lines of a source, quarantining the others as raw text."""
     with warehouse.audit.record("import_sheet", source, target) as run:
@@ -159,8 +164,7 @@ def store_watermarks(warehouse: Warehouse, control_table: str, outcomes: Sequenc
         marks = [(warehouse.workspace_id, *mark) for mark in reported.items()]
         schema = "workspace_id bigint, target_object string, load_time timestamp_ntz"
         control = warehouse.table(control_table)
-        target = F.expr("concat_ws('.', nullif(tgt_db, ''), nullif(tgt_schema, ''), tgt_table)")
-        advanced = advance_watermark(control.read(), local_frame(warehouse.spark, marks, schema), target)
+        advanced = advance_watermark(control.read(), local_frame(warehouse.spark, marks, schema), target_name())
         control.replace(advanced.drop("updated"))
 
 

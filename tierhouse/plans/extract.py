@@ -38,14 +38,18 @@ def extract_incremental(
     """Add one extract to a bronze table, stamped with its load date unless the rows carry their own.
 
     Without an ``incremental_field`` it holds all rows. With one it holds those after ``last_extract``,
-    and the run's ``load_time`` is the watermark to store for the next. An extract of the same day
-    from the same watermark replaces the earlier attempt, so a retry doubles nothing.
+    and the run's ``load_time`` is the watermark to store for the next. Bronze notes that watermark in the
+    same step as the rows, and the later of the two counts, so a retry on any day doubles nothing. A full
+    extract replaces an earlier one of the same day.
     """
     with warehouse.audit.record(EXTRACT, source, target) as run:
         rows, bronze = warehouse.read(source), warehouse.table(target)
         listed = resolve(rows, columns) or rows.columns
         modified, label = F.lit(None), "full"
+        reached, feed = dict(bronze.version.notes.get("reached", {})), f"{source} {incremental_field}".lower()
         if incremental_field:
+            if feed in reached:
+                last_extract = max(last_extract or datetime.min, datetime.fromisoformat(reached[feed]))
             rows = modified_after(rows, incremental_field, last_extract)
             modified, label = column(incremental_field), f"after {last_extract}"
             run.load_time = last_extract
@@ -56,11 +60,12 @@ def extract_incremental(
         latest = {"latest": F.max("elt_modified").cast("string")}
         draft = bronze.write(bronze.make_room_for(rows), label, measures=latest, unstored=["elt_modified"])
         run.first_run = not bronze.exists
+        if draft.measures["latest"]:
+            reached[feed] = draft.measures["latest"]
+            run.load_time = datetime.fromisoformat(reached[feed])
         if draft.row_count or run.first_run or not incremental_field:
-            bronze.publish(draft, keep=bronze.sections_except([label]))
+            bronze.publish(draft, keep=bronze.sections_except([label]), notes={"reached": reached})
         run.insert_count = draft.row_count
-        if draft.measures["latest"]:
-            run.load_time = datetime.fromisoformat(draft.measures["latest"])
     return run
 
 

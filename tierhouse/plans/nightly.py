@@ -7,11 +7,14 @@ from datetime import date
 from functools import partial
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tierhouse.functions.names import Names
-from tierhouse.operators.control import Merged, derive_silver_control, upsert_keep_watermark, upsert_sheet
+from tierhouse.operators.control import CONTROL_KEY, Merged, derive_silver_control, upsert_keep_watermark, upsert_sheet
+from tierhouse.operators.joins import lookup
+from tierhouse.operators.keys import sound_rows
 from tierhouse.plans.batch import Batch
-from tierhouse.plans.control import CONTROL_TABLES, load_layer, merge_control
+from tierhouse.plans.control import CONTROL_TABLES, load_layer, merge_control, target_name
 from tierhouse.plans.gold import load_scd2_dimension, stage_current
 from tierhouse.plans.silver import SilverRules, bronze_to_silver
 from tierhouse.sources.audit import LoadRun
@@ -38,6 +41,17 @@ def bronze_to_gold(
     ]
 
 
+def _following_keys(
+    warehouse: Warehouse, derive: Callable[[DataFrame, DataFrame], Merged], control: DataFrame, upstream: DataFrame
+) -> Merged:
+    """Derive control rows, and give those whose target does not exist yet the key that their upstream row now has."""
+    rows, rejected = derive(control, upstream)
+    waits = (F.col("workspace_id") == warehouse.workspace_id) & ~F.lower(target_name()).isin(warehouse.list_tables())
+    corrections = sound_rows(upstream, CONTROL_KEY).selectExpr(*CONTROL_KEY, "struct(key_field) AS elt_upstream")
+    key = F.when(waits & F.isnotnull("elt_upstream"), F.col("elt_upstream.key_field")).otherwise(F.col("key_field"))
+    return Merged(lookup(rows, corrections, CONTROL_KEY).withColumn("key_field", key).drop("elt_upstream"), rejected)
+
+
 def run_night(
     warehouse: Warehouse,
     night: date,
@@ -45,10 +59,12 @@ def run_night(
     gold_sheet: str,
     derive_silver: Callable[[DataFrame, DataFrame], Merged] = partial(derive_silver_control, database="silver"),
     loader_aliases: Mapping[str, str] | None = None,
+    silver_sheet: str | None = None,
 ) -> list[LoadRun]:
     """Merge the uploaded control sheets, then extract and load silver and gold, storing watermarks.
 
-    The sheets are sources of the warehouse, and silver's control rows are derived from bronze's.
+    The sheets are sources of the warehouse. Silver's control rows are derived from bronze's, and follow
+    a corrected key there until they have loaded for the first time. A ``silver_sheet`` overrides them.
     A failed table cancels only the loads that read it. Calling again for the same ``night`` runs
     what has not succeeded yet and returns the whole night's runs. If a control table cannot be
     merged, nothing is loaded.
@@ -56,11 +72,12 @@ def run_night(
     batch = Batch(warehouse, f"night {night}")
     merges = [
         (bronze_sheet, CONTROL_TABLES["bronze"], upsert_keep_watermark),
-        (CONTROL_TABLES["bronze"], CONTROL_TABLES["silver"], derive_silver),
+        (CONTROL_TABLES["bronze"], CONTROL_TABLES["silver"], partial(_following_keys, warehouse, derive_silver)),
+        (silver_sheet, CONTROL_TABLES["silver"], upsert_keep_watermark),
         (gold_sheet, CONTROL_TABLES["gold"], upsert_sheet),
     ]
     # The sheets are merged on every attempt, since correcting one is the usual way to mend a night.
-    runs = [merge_control(batch.warehouse, *merge) for merge in merges]
+    runs = [merge_control(batch.warehouse, *merge) for merge in merges if merge[0]]
     for layer in CONTROL_TABLES:
         runs += [outcome.run for outcome in load_layer(batch, layer, night, loader_aliases)]
     return runs

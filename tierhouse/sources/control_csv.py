@@ -40,6 +40,8 @@ HEADER_ALIASES = {
     "last_extract": ["src_last_extract_dtm"],
     "loader": ["fin_sql_proc_name", "sql_procedure_name"],
 }
+# The header of a cell that continues a long list of source columns.
+MORE_COLUMNS = "src_column_list2"
 
 BYTE_ORDER_MARK = "\ufeff"
 # One CSV field: quoted, with quotes inside it doubled, or free of commas and quotes.
@@ -60,12 +62,15 @@ def scan_control_csv(spark: SparkSession, path: str, workspace_id: int = 0) -> D
 
     A ragged line or an unreadable cell fails the read: a load must not silently lose its settings.
     """
-    sheet = spark.read.csv(path, header=True, escape='"', mode="FAILFAST")
+    # With column pruning, the parser would skip unused fields and so never count a line's fields.
+    sheet = spark.read.option("columnPruning", False).csv(path, header=True, escape='"', mode="FAILFAST")
     headers = {name.removeprefix(BYTE_ORDER_MARK).strip().lower(): name for name in sheet.columns}
     columns = []
     for field in StructType.fromDDL(CONTROL_SCHEMA):
         found = [headers[name] for name in [field.name, *HEADER_ALIASES.get(field.name, [])] if name in headers]
         text = column(found[0]) if found else F.lit(None).cast("string")
+        if field.name == "src_columns" and MORE_COLUMNS in headers:
+            text = F.nullif(F.concat_ws(",", text, column(headers[MORE_COLUMNS])), F.lit(""))
         error = F.raise_error(F.concat(F.lit(f"cannot read {field.name} in {path}: "), text))
         columns.append(F.when(text.isNotNull(), F.coalesce(_typed(text, field.dataType), error)).alias(field.name))
     return sheet.select(*columns).fillna({"workspace_id": workspace_id})

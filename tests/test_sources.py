@@ -1,14 +1,18 @@
 """Landed lines, legacy types, staging and unions."""
 
-from datetime import datetime
+from datetime import date, datetime
 
 import pytest
 
 from tests.compare import assert_rows, rows_of
+from tierhouse import LoadFailed
+from tierhouse.jobs.sources import stage_source_tables
 from tierhouse.operators.staging import normalize_columns, stage_source, staging_model_name
 from tierhouse.operators.unions import union_sources, union_with_drift
-from tierhouse.plans.staging import UnionPlan, build_unions, stage_tables
+from tierhouse.plans.staging import SourceModels, UnionPlan, build_source_models, build_unions, stage_tables
+from tierhouse.sources.inputs import SCHEMAS
 from tierhouse.sources.json_lines import landed_tables
+from tierhouse.sources.table import MissingTable
 
 
 def test_each_feed_gets_the_columns_found_in_its_own_lines(frame):
@@ -48,8 +52,46 @@ def test_model_names():
 def test_a_union_fills_missing_columns_and_loses_nothing_to_a_type_clash(frame):
     united = union_with_drift(frame("account int, a int", (4440, 1)), frame("ACCOUNT string, b int", ("04250-B", 2)))
     assert_rows(united, [("4440", 1, None), ("04250-B", None, 2)])
-    with pytest.raises(ValueError, match="another tag column"):
-        union_sources({"east": frame("source_system int")})
+
+
+def test_a_field_with_the_name_of_the_tag_is_kept_under_another(frame):
+    united = union_sources({"east": frame("source_system int, source_system_field int", (1, 2))})
+    assert rows_of(united, "source_system_field", "source_system_field_field", "source_system") == [(1, 2, "east")]
+
+
+def test_entities_that_differ_in_case_are_stored_apart_and_a_failing_one_stops_no_other(warehouse, frame):
+    names = [f"erp_{region}__{entity}" for region in ("east", "west") for entity in ("Broken", "Ledger", "ledger")]
+    tables = {name: frame("entity string", (name.partition("__")[2],)) for name in names}
+    tables["erp_east__Broken"] = frame("entity string", ("",)).selectExpr("string(raise_error('broken')) AS entity")
+    with pytest.raises(LoadFailed, match="broken"):
+        build_unions(warehouse, "erp", tables)
+    stored = [rows_of(warehouse.read(name), "entity") for name in warehouse.list_tables()]
+    assert stored == [[("ledger",)] * 2, [("Ledger",)] * 2]
+
+
+def test_staged_cells_keep_their_field_names_and_no_line_can_forge_its_end(spark, frame, tmp_path):
+    # The second line is made up to look complete to a parser that stops early.
+    lines = ['{"":"a","elt_feed":"b","elt_line_id":"c","_field":"d"}', '{"a":"1"},{"elt_end_of_line":""}] junk']
+    landed = frame(SCHEMAS["landed_lines"], *((at, "erp_x", date(2025, 1, 1), line) for at, line in enumerate(lines)))
+    landed.write.parquet(str(tmp_path / "landed_lines.parquet"))
+    cells = stage_source_tables(spark, str(tmp_path)).select("column_name", "value")
+    assert_rows(cells, [("", "a"), ("elt_feed", "b"), ("elt_line_id", "c"), ("_field", "d")])
+
+
+def test_source_models_take_naming_options_and_spare_what_exists(warehouse, frame):
+    def build(value, *sources, **options):
+        tables = {name: frame("Name string", (value,)) for name in ("erp_a__x", "erp_a__y", "erp_b__x", "erp_b__y")}
+        return build_source_models(warehouse, "erp", tables, sources, "origin", "UTF8_BINARY", **options)
+
+    first, second = SourceModels("erp_a", split="__"), SourceModels("erp_b", "erp_b__x", remove="erp_b__")
+    with pytest.raises(MissingTable, match="erp_b__z"):
+        build("old", first, SourceModels("erp_b", "erp_b__x, erp_b__z"))
+    assert warehouse.list_tables() == []
+    build("old", first)
+    assert build("OLD", first, second) == UnionPlan({"int_erp__x_all": ["erp_a__x", "erp_b__x"]}, ["y"])
+    assert_rows(warehouse.read("int_erp__x_all").where("name = 'old'"), [("old", "erp_a")])
+    build("new", first, overwrite=True)
+    assert_rows(warehouse.read("int_erp__x_all"), [("new", "erp_a"), ("OLD", "erp_b")])
 
 
 def test_shared_entities_are_unioned_under_a_rule_that_ignores_only_case(warehouse, frame):

@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+import re
+from collections.abc import Collection, Iterable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 Names = str | Iterable[str] | None
+FIELD_SUFFIX = "_field"
 
 
 def quote(name: str) -> str:
@@ -61,3 +63,14 @@ def has_column(rows: DataFrame, name: str) -> bool:
 def any_null(names: Iterable[str]) -> Column:
     """True where one of the columns is null."""
     return F.expr(" OR ".join(f"{quote(name)} IS NULL" for name in names) or "false")
+
+
+def make_way(name: str, reserved: Collection[str]) -> str:
+    """A column name that is none of the lower-case ``reserved`` ones. :func:`original_name` undoes it."""
+    stem = re.sub(rf"(?:{FIELD_SUFFIX})*\Z", "", name.lower(), count=1)
+    return name + FIELD_SUFFIX if stem in reserved else name
+
+
+def original_name(name: str, reserved: Collection[str]) -> str:
+    """The name that :func:`make_way` turned into this one."""
+    return name.removesuffix(FIELD_SUFFIX) if make_way(name, reserved) != name else name

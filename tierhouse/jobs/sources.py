@@ -2,15 +2,18 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tierhouse.functions.names import other_columns, quote_all
+from tierhouse.functions.names import column, original_name, other_columns
 from tierhouse.functions.schemas import conform
 from tierhouse.operators.unions import union_all
+from tierhouse.plans import staging
 from tierhouse.plans.extract import extract_normalized
-from tierhouse.plans.staging import build_unions, stage_tables
+from tierhouse.plans.staging import SourceModels, build_unions, stage_tables
 from tierhouse.reports import catalog
 from tierhouse.reports.ledger import payee_totals
 from tierhouse.session import local_frame
@@ -31,19 +34,37 @@ CONTACT_TYPES = {
 }
 # A line's own columns make way for fields of the same name.
 LINE_COLUMNS = {"line_id": "elt_line_id", "feed": "elt_feed", "load_date": "elt_load_date"}
+CARRIED = ("elt_line_id", "elt_load_date")
 CELLS = "line_id bigint, column_name string, model_name string, value string"
+ERP_MODELS = (
+    SourceModels("erp_east", split="__"),
+    SourceModels("erp_west", remove="erp_west__"),
+    SourceModels("erp_north", "erp_north__ledger", split="__"),
+    SourceModels("erp_north", "erp_north__levy", suffix="_ref"),
+)
 LEDGER_UNION = """
     line_id bigint, source_system string, load_date date, id string, account string, amount string, payee string,
     memo string, currency string, costcenter string
 """
 
 
-def _erp_tables(warehouse: Warehouse, data_dir: str) -> dict[str, DataFrame]:
+def _erp_tables(warehouse: Warehouse, data_dir: str) -> Mapping[str, DataFrame]:
     """One table per landed feed of the ``erp`` source. Unreadable lines are quarantined."""
     lines = read_input(warehouse.spark, data_dir, "landed_lines").where(F.col("feed").startswith("erp_"))
-    tables, unreadable = landed_tables(lines.withColumnsRenamed(LINE_COLUMNS), by="elt_feed")
+    tables, unreadable = landed_tables(lines.withColumnsRenamed(LINE_COLUMNS), by="elt_feed", keep_group=False)
     warehouse.table("landed.erp").set_aside(unreadable)
-    return {feed: rows.drop("elt_feed") for feed, rows in tables.items()}
+    return tables
+
+
+def _cells(warehouse: Warehouse, model: str) -> DataFrame:
+    """A model's fields cell by cell, nulls included, each under the name that it has in the lines."""
+    rows = warehouse.read(model)
+    cells = [
+        F.struct(F.lit(original_name(name, ("", *CARRIED))).alias("name"), column(name).alias("value"))
+        for name in other_columns(rows, CARRIED)
+    ]
+    melted = rows.select("elt_line_id", F.inline(F.array(*cells).cast("array<struct<name: string, value: string>>")))
+    return melted.select("elt_line_id", "name", F.lit(model), "value")
 
 
 def extract_normalized_columns(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -66,13 +87,25 @@ def discover_source_tables(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stage_source_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stage every ``erp`` feed as its own table, and list the staged tables cell by cell."""
-    warehouse, cells = Warehouse.scratch(spark), [local_frame(spark, [], CELLS)]
-    for run in stage_tables(warehouse, _erp_tables(warehouse, data_dir)):
-        staged = warehouse.read(run.target_object)
-        if fields := other_columns(staged, LINE_COLUMNS.values()):
-            melted = staged.unpivot("elt_line_id", quote_all(fields), "column_name", "value").dropna(subset="value")
-            cells.append(melted.select("elt_line_id", "column_name", F.lit(run.target_object), "value"))
-    return union_all(cells)
+    warehouse = Warehouse.scratch(spark)
+    runs = stage_tables(warehouse, _erp_tables(warehouse, data_dir))
+    cells = union_all([local_frame(spark, [], CELLS), *(_cells(warehouse, run.target_object) for run in runs)])
+    return cells.dropna(subset="value")
+
+
+def build_source_models(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stage the ``erp`` regions under their own naming rules, union them, and profile every model's columns."""
+    warehouse = Warehouse.scratch(spark)
+    tables = _erp_tables(warehouse, data_dir)
+    landed = [models for models in ERP_MODELS if models.tables is None or models.tables in tables]
+    staging.build_source_models(warehouse, "erp", tables, landed, tag_column="origin", collation="UTF8_BINARY")
+    models = [*warehouse.list_tables("stg_"), *warehouse.list_tables("int_")]
+    cells = union_all([local_frame(spark, [], CELLS), *(_cells(warehouse, model) for model in models)])
+    return cells.groupBy("model_name", "column_name").agg(
+        F.count("*").alias("row_count"),
+        F.count("value").alias("filled_rows"),
+        F.count_distinct("value").alias("distinct_values"),
+    )
 
 
 def union_source_variants(spark: SparkSession, data_dir: str) -> DataFrame:

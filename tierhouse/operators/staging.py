@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import zlib
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame
@@ -75,5 +76,9 @@ def staging_model_name(
 
 
 def union_model_name(base: str, entity: str) -> str:
-    """``int_<base>__<entity>_all``, the table that unions an entity over all variants of a source."""
-    return f"int_{base}{NAME_SEPARATOR}{entity}_all".lower()
+    """``int_<base>__<entity>_all``, the table that unions an entity over all variants of a source.
+
+    Table names ignore case, so an entity with capitals gets a checksum that sets it apart from its namesakes.
+    """
+    spelling = "" if entity == entity.lower() else f"_{zlib.crc32(entity.encode()):08x}"
+    return f"int_{base}{NAME_SEPARATOR}{entity}_all{spelling}".lower()

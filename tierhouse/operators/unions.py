@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
-from tierhouse.functions.names import column, has_column
+from tierhouse.functions.names import column, make_way
 from tierhouse.functions.schemas import conform, merged_schema
 
 # Ignores case, but tells accents and character widths apart.
@@ -34,10 +34,16 @@ def union_with_drift(*frames: DataFrame) -> DataFrame:
 def union_sources(
     variants: Mapping[str, DataFrame], tag_column: str = "source_system", collation: str = CASE_BLIND
 ) -> DataFrame:
-    """Union one entity's variants, tagging each row with its source and giving all text one collation."""
-    clashing = [source for source, rows in variants.items() if has_column(rows, tag_column)]
-    if clashing:
-        raise ValueError(f"{tag_column} is a column of {', '.join(clashing)}; choose another tag column")
-    united = union_with_drift(*(variants[name].withColumn(tag_column, F.lit(name)) for name in sorted(variants)))
+    """Union one entity's variants, tagging each row with its source and giving all text one collation.
+
+    A variant's own column with the tag's name is kept as ``<tag>_field``.
+    """
+
+    def tagged(source: str) -> DataFrame:
+        rows = variants[source]
+        renamed = rows.toDF(*(make_way(name, [tag_column.lower()]) for name in rows.columns))
+        return renamed.select("*", F.lit(source).alias(tag_column))
+
+    united = union_with_drift(*map(tagged, sorted(variants)))
     texts = [field.name for field in united.schema if isinstance(field.dataType, StringType)]
     return united.withColumns({name: column(name).cast(StringType(collation)) for name in texts})

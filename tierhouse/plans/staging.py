@@ -7,16 +7,20 @@ named ``<variant>__<entity>``.
 from __future__ import annotations
 
 from collections import defaultdict
-from collections.abc import Callable, Iterable, Mapping
+from collections.abc import Callable, Iterable, Mapping, Sequence
+from dataclasses import dataclass
 from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 
-from tierhouse.operators.staging import NAME_SEPARATOR, stage_source, union_model_name
+from tierhouse.functions.names import Names, name_list
+from tierhouse.operators.staging import NAME_SEPARATOR, stage_source, staging_model_name, union_model_name
 from tierhouse.operators.unions import CASE_BLIND, union_sources, union_with_drift
+from tierhouse.plans.batch import require_success
 from tierhouse.session import run_together
-from tierhouse.sources.audit import LoadRun
+from tierhouse.sources.audit import LoadFailed, LoadRun
+from tierhouse.sources.table import MissingTable
 from tierhouse.sources.warehouse import Warehouse
 
 
@@ -27,30 +31,56 @@ class UnionPlan(NamedTuple):
     skipped: list[str]
 
 
-def _store_all(warehouse: Warehouse, process: str, models: Mapping[str, tuple[list[str], DataFrame]]) -> list[LoadRun]:
-    def store(target: str, sources: list[str], rows: DataFrame) -> LoadRun:
-        with warehouse.audit.record(process, ", ".join(sources), target) as run:
-            run.insert_count = warehouse.overwrite_table(target, rows)
+@dataclass(frozen=True)
+class SourceModels:
+    """Which tables of a variant to stage, by default all, and how to name them: see :func:`staging_model_name`."""
+
+    source: str
+    tables: Names = None
+    split: str | None = None
+    remove: str | None = None
+    suffix: str = ""
+
+    def model_name(self, table: str) -> str:
+        return staging_model_name(self.source, table.lower(), self.split, self.remove, self.suffix)
+
+
+def _store_all(
+    warehouse: Warehouse, process: str, models: Mapping[str, list[str]], build: Callable[[list[str]], DataFrame]
+) -> list[LoadRun]:
+    """Build and store each model from its sources. One that fails is logged and does not stop the others."""
+
+    def store(target: str, sources: list[str]) -> LoadRun:
+        try:
+            with warehouse.audit.record(process, ", ".join(sources), target) as run:
+                run.insert_count = warehouse.overwrite_table(target, build(sources))
+        except LoadFailed as failure:
+            return failure.run
         return run
 
-    return run_together(warehouse.spark, [partial(store, name, *model) for name, model in models.items()])
+    return run_together(warehouse.spark, [partial(store, *model) for model in models.items()])
 
 
 def stage_tables(
-    warehouse: Warehouse, tables: Mapping[str, DataFrame], model_name: Callable[[str], str] = "stg_{}".format
+    warehouse: Warehouse,
+    tables: Mapping[str, DataFrame],
+    model_name: Callable[[str], str] = "stg_{}".format,
+    only: Iterable[str] | None = None,
 ) -> list[LoadRun]:
-    """Store each table under its lower-case model name, with lower-case column names.
+    """Store each table, or ``only`` some, under its lower-case model name, with lower-case column names.
 
     Tables that end up with one model name are staged together.
     """
     by_model = defaultdict(list)
-    for name in tables:
+    for name in tables if only is None else only:
         by_model[model_name(name).lower()].append(name)
-    models = {
-        model: (names, union_with_drift(*(stage_source(tables[name]) for name in names)))
-        for model, names in by_model.items()
-    }
-    return _store_all(warehouse, "stage_source", models)
+
+    def staged(names: list[str]) -> DataFrame:
+        return union_with_drift(*(stage_source(tables[name]) for name in names))
+
+    runs = _store_all(warehouse, "stage_source", by_model, staged)
+    require_success(runs)
+    return runs
 
 
 def plan_unions(base: str, names: Iterable[str]) -> UnionPlan:
@@ -62,8 +92,6 @@ def plan_unions(base: str, names: Iterable[str]) -> UnionPlan:
             by_entity[entity].append(name)
     shared = {entity: tables for entity, tables in by_entity.items() if len(tables) > 1}
     unions = {union_model_name(base, entity): tables for entity, tables in shared.items()}
-    if len(unions) < len(shared):
-        raise ValueError(f"entities that differ only in case would share a table: {', '.join(shared)}")
     return UnionPlan(unions, sorted(set(by_entity) - set(shared)))
 
 
@@ -75,15 +103,55 @@ def build_unions(
     collation: str = CASE_BLIND,
     dry_run: bool = False,
 ) -> UnionPlan:
-    """Write one table per shared entity, tagged by variant. A dry run only returns the plan."""
+    """Write one table per shared entity, tagged by variant. A dry run only returns the plan.
+
+    If an entity fails, that is raised only after all the others are written.
+    """
+
+    def united(names: list[str]) -> DataFrame:
+        frames = run_together(warehouse.spark, [partial(tables.__getitem__, name) for name in names])
+        variants = (name[: name.index(NAME_SEPARATOR, len(base) + 1)] for name in names)
+        return union_sources(dict(zip(variants, map(stage_source, frames), strict=True)), tag_column, collation)
+
     plan = plan_unions(base, tables)
     if not dry_run:
-        models = {}
-        for model, names in plan.unions.items():
-            variants = {name[: name.index(NAME_SEPARATOR, len(base) + 1)]: stage_source(tables[name]) for name in names}
-            models[model] = (names, union_sources(variants, tag_column, collation))
-        _store_all(warehouse, "union_sources", models)
+        runs = _store_all(warehouse, "union_sources", plan.unions, united)
         for entity in plan.skipped:
             with warehouse.audit.record("union_sources", None, union_model_name(base, entity)) as run:
                 run.cancel(f"only one variant has {entity}")
+        require_success(runs)
+    return plan
+
+
+def build_source_models(
+    warehouse: Warehouse,
+    base: str,
+    tables: Mapping[str, DataFrame],
+    sources: Sequence[SourceModels],
+    tag_column: str = "source_system",
+    collation: str = CASE_BLIND,
+    overwrite: bool = False,
+) -> UnionPlan:
+    """Stage the tables of some variants of ``base``, then union each name that several variants have staged.
+
+    A variant's tables are those named ``<source>__...``. If a listed one is missing, nothing is staged. Without
+    ``overwrite``, a model that exists stays as it is, unless it unions one that was staged just now.
+    """
+    chosen = []
+    for variant in sources:
+        own = [name for name in tables if name.startswith(variant.source + NAME_SEPARATOR)]
+        if missing := set(name_list(variant.tables)) - set(own):
+            raise MissingTable(f"{variant.source} has no table {', '.join(sorted(missing))}")
+        chosen.append({name: variant.model_name(name) for name in name_list(variant.tables) or own})
+    kept, fresh = set() if overwrite else set(warehouse.list_tables()), set()
+    for models in chosen:
+        wanted = [name for name, model in models.items() if model not in kept]
+        fresh |= {run.target_object.removeprefix("stg_") for run in stage_tables(warehouse, tables, models.get, wanted)}
+        kept |= set() if overwrite else set(models.values())
+
+    staged = [name.removeprefix("stg_") for name in warehouse.list_tables(f"stg_{base}_")]
+    plan = plan_unions(base, staged)
+    settled = [names for model, names in plan.unions.items() if model in kept and fresh.isdisjoint(names)]
+    pending = set(staged).difference(*settled)
+    build_unions(warehouse, base, {name: warehouse.read(f"stg_{name}") for name in pending}, tag_column, collation)
     return plan

@@ -3,14 +3,14 @@
 from __future__ import annotations
 
 import re
-from collections import defaultdict
-from collections.abc import Iterable, Sequence
+import uuid
+from collections.abc import Iterable, Iterator, Mapping, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tierhouse.functions.names import other_columns, quote_all
+from tierhouse.functions.names import make_way, other_columns, quote_all
 from tierhouse.operators.keys import REJECT_REASON
 from tierhouse.session import collect_metadata
 from tierhouse.sources.scratch import split_by
@@ -18,13 +18,12 @@ from tierhouse.sources.scratch import split_by
 FIELD_NAMES, FIELD_VALUES = "field_names", "field_values"
 NOT_AN_OBJECT = "not one JSON object"
 STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
-END_MARK = "elt_end_of_line"
 
 
 class LandedTables(NamedTuple):
     """The readable lines as one table per group, and the other lines with their ``reject_reason``."""
 
-    tables: dict[str, DataFrame]
+    tables: Mapping[str, DataFrame]
     rejected: DataFrame
 
 
@@ -33,10 +32,12 @@ def parse_objects(lines: DataFrame) -> DataFrame:
 
     Spark's parser stops after the first value and ignores what follows. So the line is parsed as the
     first element of a list that ends in a mark, and counts only if the mark comes right after it.
+    The mark is drawn at random, so that no line can bring its own.
     """
-    wrapped = F.concat(F.lit("["), "line", F.lit(f',{{"{END_MARK}":""}}]'))
+    mark = uuid.uuid4().hex
+    wrapped = F.concat(F.lit("["), "line", F.lit(f',{{"{mark}":""}}]'))
     parsed = F.from_json(wrapped, "array<map<string,string>>", STRICT_JSON)
-    fields = f"IF(size(elt_json) = 2 AND get(elt_json, 1)['{END_MARK}'] = '', get(elt_json, 0), NULL)"
+    fields = f"IF(size(elt_json) = 2 AND get(elt_json, 1)['{mark}'] = '', get(elt_json, 0), NULL)"
     # Going through a generator keeps later filters from each parsing the line again.
     once = lines.withColumn("elt_json", F.explode(F.array(parsed)))
     return once.withColumns(
@@ -67,36 +68,48 @@ def is_number_field(name: str) -> Column:
 
 def spread_fields(parsed: DataFrame, names: Iterable[str], reserved: Iterable[str] = ()) -> DataFrame:
     """Give each named field a text column after the line's own, adding ``_field`` if its name is taken."""
-    names = sorted(names)
     carried = other_columns(parsed, ["line", FIELD_NAMES, FIELD_VALUES])
     taken = {"", *(name.lower() for name in carried), *reserved}
-    columns = []
-    for name in names:
-        alias = name
-        while alias in taken or (alias != name and alias in names):
-            alias += "_field"
-        taken.add(alias)
-        columns.append(field_value(name).alias(alias))
+    columns = [field_value(name).alias(make_way(name, taken)) for name in sorted(names)]
     return parsed.select(*quote_all(carried), *columns)
 
 
+class _FieldTables(Mapping[str, DataFrame]):
+    """Parsed lines by group, as tables. A group's fields are looked up only when its table is asked for."""
+
+    def __init__(self, groups: dict[str, DataFrame], required: Sequence[str], reserved: Sequence[str]):
+        self._groups, self._required, self._reserved = groups, required, reserved
+
+    def __getitem__(self, name: str) -> DataFrame:
+        parsed = self._groups[name]
+        found = collect_metadata(parsed.select(F.explode(FIELD_NAMES)).distinct(), f"fields in {name}")
+        return spread_fields(parsed, {*self._required, *(field for (field,) in found)}, self._reserved)
+
+    def __contains__(self, name: object) -> bool:
+        return name in self._groups
+
+    def __iter__(self) -> Iterator[str]:
+        return iter(self._groups)
+
+    def __len__(self) -> int:
+        return len(self._groups)
+
+
 def landed_tables(
-    lines: DataFrame, by: str, required: Sequence[str] = (), reserved: Sequence[str] = ()
+    lines: DataFrame, by: str, required: Sequence[str] = (), reserved: Sequence[str] = (), keep_group: bool = True
 ) -> LandedTables:
     """Turn lines into one table per value of ``by``, with the fields found in that group's lines.
 
     Lines are parsed once and filed by group, so reading all tables costs one scan, not one each.
-    Every table gets the ``required`` fields, and none a column with a ``reserved`` name.
+    Every table gets the ``required`` fields, and none a column with a ``reserved`` name. Without
+    ``keep_group``, the tables lack the column ``by``.
     """
     group = F.col(by).cast("string")
     groups = sorted(name for (name,) in collect_metadata(lines.select(group).distinct(), f"values of {by}"))
     parsed = parse_objects(lines).withColumn("line", F.when(~is_object(), F.col("line")))
     split = split_by(parsed, F.when(is_object(), group), groups)
-    found = split.whole.select(group, F.explode(FIELD_NAMES)).distinct()
-    fields = defaultdict(lambda: set(required))
-    for name, field in collect_metadata(found, "field names"):
-        fields[name].add(field)
+    tables = {name: rows if keep_group else rows.drop(by) for name, rows in split.groups.items()}
     return LandedTables(
-        {name: spread_fields(rows, fields[name], reserved) for name, rows in split.groups.items()},
+        _FieldTables(tables, required, reserved),
         split.rest.drop(FIELD_NAMES, FIELD_VALUES).withColumn(REJECT_REASON, F.lit(NOT_AN_OBJECT)),
     )

@@ -5,7 +5,11 @@ from datetime import date
 import pytest
 
 from tests.compare import assert_rows, rows_of
+from tests.storage import files_in, spoil_files
 from tierhouse import LoadFailed
+from tierhouse.jobs.gold import gold_scd2_upsert
+from tierhouse.jobs.previews import new_or_changed_rows
+from tierhouse.operators.keys import screen_keys
 from tierhouse.operators.versions import as_versions
 from tierhouse.plans import gold
 from tierhouse.plans.nightly import bronze_to_gold
@@ -115,3 +119,40 @@ def test_a_restart_between_layers_gives_the_same_dimension(warehouse, frame, sto
     bronze_to_gold(warehouse, "bronze.t", "t", "id")
     assert_rows(warehouse.read("gold.t").select("tier", "elt_valid_to"), [("A", jan(5)), ("B", date.max)])
     assert rows_of(warehouse.read("silver.t__quarantine"), "reject_reason") == [("null key",)]
+
+
+def test_an_upsert_without_changes_writes_no_file(stage, warehouse):
+    gold.load_scd2_dimension(*stage((1, "A", jan(1)), (2, "A", jan(1))))
+    before = files_in([warehouse.folder("gold.t")])
+    assert gold.load_scd2_dimension(*stage((1, "A", jan(2)), (1, "A", jan(2)))).insert_count == 0
+    assert files_in([warehouse.folder("gold.t"), warehouse.folder("gold.t__quarantine")]) == before
+
+
+def test_screening_compares_nested_values_and_tells_null_columns_apart(frame):
+    rows = [(1, {"a": 1}, "x", None), (1, {"a": 1}, "x", None), (2, {"a": 1}, None, None), (2, {"a": 2}, None, None)]
+    rows += [(3, {}, "x", None), (3, {}, None, "x")]
+    screened = screen_keys(frame("id int, m map<string,int>, a string, b string", *rows), "id")
+    assert list(map(tuple, screened.accepted.collect())) == rows[:1]
+    assert sorted(rows_of(screened.rejected, "id")) == [(2,), (2,), (3,), (3,)]
+
+
+def test_a_backfill_counts_the_rows_that_come_too_late(stage):
+    assert gold.backfill_dimension(*stage((1, "A", jan(1)), (1, "B", jan(5)))).insert_count == 2
+    run = gold.backfill_dimension(*stage((2, "A", jan(4)), (2, "A", jan(5)), (1, "C", jan(6))))
+    assert (run.insert_count, run.close_count, run.skip_count) == (1, 1, 2)
+
+
+def test_an_append_opens_only_the_source_files_written_since_the_last(warehouse, frame):
+    silver = warehouse.table("silver.t")
+    silver.append(as_versions(frame(ROWS, (1, "A", jan(1))), "id", "load_date"))
+    gold.append_new_facts(warehouse, "silver.t", "gold.t")
+    spoil_files(silver.folders())
+    silver.append(as_versions(frame(ROWS, (1, "A", jan(2)), (2, "B", jan(2))), "id", "load_date"))
+    assert gold.append_new_facts(warehouse, "silver.t", "gold.t").insert_count == 1
+
+
+def test_the_preview_lists_the_versions_that_the_load_starts(spark, data_root):
+    folder = str(data_root / "sf0.01")
+    preview = rows_of(new_or_changed_rows(spark, folder), "unit_id", "elt_scd_hash", "load_date")
+    loaded = rows_of(gold_scd2_upsert(spark, folder), "unit_id", "elt_scd_hash", "elt_valid_from")
+    assert_rows(preview, [row for row in loaded if row[2] == preview[0][2]])

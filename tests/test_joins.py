@@ -2,9 +2,11 @@
 
 import pytest
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tests.compare import assert_matches_sql, assert_rows, rows_of
 from tests.plans import largest_task_share, shuffled_rows
+from tierhouse.functions.schemas import conform, merged_schema
 from tierhouse.jobs import expected_sql
 from tierhouse.jobs.index import all_jobs
 from tierhouse.operators import joins
@@ -12,14 +14,17 @@ from tierhouse.operators.changes import unseen_hash_rows
 from tierhouse.operators.history import scd2_accumulate, scd2_upsert
 from tierhouse.operators.joins import frequent_values, lookup, spread_join
 from tierhouse.operators.merge import keep_latest, upsert
-from tierhouse.operators.versions import as_versions
+from tierhouse.operators.versions import add_row_hash, as_versions
+from tierhouse.rental.feeds import UNIT
+from tierhouse.sources.inputs import SCHEMAS
 from tierhouse.sources.scratch import materialize
+from tierhouse.streaming.unit_prices import price_facts
 
 
 @pytest.fixture(autouse=True)
-def as_if_large(settings):
-    """Treat every input as large and as too big to broadcast."""
-    settings({"spark.tierhouse.largeInputBytes": 0, "spark.sql.autoBroadcastJoinThreshold": -1})
+def without_broadcasts(settings):
+    """Treat every input as too big to broadcast."""
+    settings({"spark.sql.autoBroadcastJoinThreshold": -1})
 
 
 @pytest.fixture
@@ -109,6 +114,37 @@ def test_a_small_batch_does_not_shuffle_a_large_table(spark, settings, merge):
     assert shuffled_rows(merged) < 100 and shuffled_rows(without_broadcast) >= 20_000
 
 
+@pytest.mark.parametrize("threshold", [-1, 10_000_000])
+def test_stored_repeats_of_a_key_that_does_not_arrive_stay_at_any_size(frame, settings, threshold):
+    settings({"spark.sql.autoBroadcastJoinThreshold": threshold})
+    table = frame("id int, load_date int, first_load_date int", (1, 1, 1), (1, 2, 1), (2, 1, 1))
+    assert_rows(keep_latest(table, frame("id int, load_date int", (2, 3)), "id"), [(1, 1, 1), (1, 2, 1), (2, 3, 1)])
+
+
+def test_each_side_of_a_fact_append_is_shuffled_once(spark):
+    fact, batch = (add_row_hash(spark.range(*ids), []) for ids in ((0, 20_000), (15_000, 25_000)))
+    unseen = unseen_hash_rows(batch, fact, read_once=True)
+    assert len(unseen.collect()) == 5000 and shuffled_rows(unseen) == 30_000
+
+
+@pytest.mark.usefixtures("fixed_tasks")
+@pytest.mark.parametrize("known_from, expected", [(0, 56_666), (8, 86_672)])
+def test_a_hot_hash_is_dropped_or_spread(spark, known_from, expected):
+    batch = spark.range(90_000, numPartitions=32).selectExpr("IF(id % 3 = 2, 7, id) AS value")
+    fact = spark.range(known_from, 5000).selectExpr("id AS value")
+    unseen = unseen_hash_rows(add_row_hash(batch, []), add_row_hash(fact, []))
+    assert unseen.count() == expected and largest_task_share(unseen) < 0.1
+
+
+@pytest.mark.usefixtures("fixed_tasks")
+def test_a_catch_all_unit_is_spread_when_prices_meet_units(spark):
+    day = "DATE '2024-01-01' AS load_date"
+    pairs = spark.range(90_000, numPartitions=32).selectExpr(f"IF(id % 3 = 0, 7, id) AS {UNIT}", day)
+    schema = merged_schema(StructType.fromDDL(SCHEMAS[f"availability_{name}"]) for name in ("periods", "history"))
+    units = spark.range(50_000).selectExpr("id AS unit_id", "500 AS sqft", day)
+    assert largest_task_share(price_facts(conform(pairs, schema), units).where("NOT sqft <=> 1")) < 0.1
+
+
 def test_an_empty_input_has_no_frequent_values(spark):
     assert frequent_values(spark.range(10).where("id < 0"), F.col("id"), 0.1).isEmpty()
 
@@ -116,6 +152,6 @@ def test_an_empty_input_has_no_frequent_values(spark):
 @pytest.mark.parametrize(
     "name", ["unit_history_fact", "silver_load_parent_keyed", "scd2_backfill", "gold_stage_current", "unseen_hash_rows"]
 )
-def test_jobs_give_the_same_rows_on_the_path_for_large_inputs(spark, odd_dir, settings, few_rows_can_be_hot, name):
+def test_jobs_give_the_same_rows_when_salted_and_shuffled(spark, odd_dir, settings, few_rows_can_be_hot, name):
     settings({"spark.sql.shuffle.partitions": 64})
     assert_matches_sql(all_jobs()[name](spark, odd_dir), expected_sql(name), odd_dir)

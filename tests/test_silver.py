@@ -6,13 +6,13 @@ import pytest
 
 from tests.compare import assert_rows, rows_of
 from tests.plans import physical_plan
-from tierhouse import LoadFailed
+from tests.storage import spoil_files
+from tierhouse import LoadFailed, session
 from tierhouse.operators.watermarks import filter_after_watermark, high_watermark, latest_snapshot
 from tierhouse.plans import silver
 from tierhouse.plans.repair import repair_history
 from tierhouse.plans.silver import bronze_to_silver
 from tierhouse.plans.tables import copy_table
-from tierhouse.sources.table import Table
 
 BRONZE = "id int, tier string, load_date string"
 
@@ -46,20 +46,39 @@ def test_a_run_without_new_rows_writes_only_quarantine_and_log(load, warehouse):
 
 @pytest.mark.parametrize("kinds, listed", [(3, 100), (300, 1000), (300, 100)])
 def test_every_malformed_row_is_quarantined_however_many_kinds_there_are(load, monkeypatch, kinds, listed):
-    monkeypatch.setattr(silver, "MAX_METADATA_ROWS", listed)
+    monkeypatch.setattr(session, "MAX_METADATA_ROWS", listed)
     # The malformed dates are made up for this test.
     run = load((0, "A", "20240101"), *((kind, "A", f"bad {kind}") for kind in range(kinds)))
     assert (run.insert_count, run.reject_count) == (1, kinds)
 
 
-def test_refused_rows_are_asked_for_in_a_way_that_lets_the_scan_skip_files(warehouse, frame, monkeypatch):
-    # The malformed date is made up for this test.
-    warehouse.overwrite_table("bronze.t", frame(BRONZE, (1, "A", "20240101"), (2, "A", "n/a"), (None, "A", None)))
-    refused = []
-    monkeypatch.setattr(Table, "set_aside", lambda _, rows: refused.append(rows) or 0)
-    bronze_to_silver(warehouse, "bronze.t", "silver.t", "id", rules=silver.SilverRules(require_key=True))
-    assert "PushedFilters: [Or(EqualTo(load_date,n/a),IsNull(id))]" in physical_plan(refused[0])
-    assert_rows(refused[0].select("id", "reject_reason"), [(2, "unusable load date"), (None, "null key")])
+def test_a_later_load_opens_no_bronze_file_that_an_earlier_one_has_screened(warehouse, frame):
+    # The malformed dates are made up for this test.
+    bronze, rules = warehouse.table("bronze.t"), silver.SilverRules(require_key=True)
+    bronze.append(frame(BRONZE, (1, "A", "20240101"), (2, "A", "n/a"), (None, "A", None)))
+    bronze_to_silver(warehouse, "bronze.t", "silver.t", "id", rules=rules)
+    spoil_files(bronze.folders())
+    bronze.append(frame(BRONZE, (1, "B", "20240102"), (3, "A", "?")))
+    run = bronze_to_silver(warehouse, "bronze.t", "silver.t", "id", rules=rules)
+    assert (run.insert_count, run.close_count, run.reject_count) == (1, 1, 1)
+    refused = warehouse.read("silver.t__quarantine").select("id", "reject_reason")
+    assert_rows(refused, [(2, "unusable load date"), (3, "unusable load date"), (None, "null key")])
+
+
+def test_rows_that_were_held_back_are_read_again(warehouse, frame):
+    warehouse.overwrite_table("bronze.t", frame(BRONZE, (1, "A", "20240101"), (1, "B", "20240102")))
+    assert bronze_to_silver(warehouse, "bronze.t", "silver.t", "id", until=date(2024, 1, 1)).insert_count == 1
+    assert bronze_to_silver(warehouse, "bronze.t", "silver.t", "id").insert_count == 1
+
+
+def test_repairing_one_key_leaves_the_other_buckets_alone(warehouse, frame):
+    def repair(*rows):
+        warehouse.attach("bronze.t", frame(f"{BRONZE}, batch int", *rows))
+        repair_history(warehouse, "bronze.t", "silver.t", "id", "batch")
+        return set(warehouse.table("silver.t").folders())
+
+    before, after = repair(*((key, "A", "20240105", 1) for key in range(100))), repair((7, "B", "20240101", 2))
+    assert (len(before), len(before - after), warehouse.read("silver.t").count()) == (8, 1, 101)
 
 
 def test_a_stopped_run_changes_nothing_and_its_retry_loses_nothing(load, warehouse, stop_before_publishing):

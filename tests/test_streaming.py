@@ -154,3 +154,30 @@ def test_lines_are_filed_by_zone_feed_and_date(warehouse, landing):
     assert_rows(routed.select("line_id", "zone"), [(1, "bronze"), (2, "quarantine"), (3, "bronze")])
     assert_rows(ingest.feed_summary(routed), [("erp_a", jan(1), 2, 1, "a,b")])
     assert warehouse.storage.exists(f"{warehouse.folder('landed')}/zone=bronze/feed=erp_a/load_date=2024-01-01")
+
+
+def test_a_delivery_that_comes_in_parts_loads_whole_and_is_logged_truly(warehouse, landing):
+    stream, deliver = landing(f"{ROWS}, batch int")
+    first = [(1, "C", jan(7), 2), (2, "A", jan(5), 2), (None, "A", jan(5), 2)]
+    second = [(1, "B", jan(5), 2), (2, "B", jan(5), 2), (2, "late", jan(1), 2)]
+    for rows in ([(1, "A", jan(2), 1)], [(2, "A", jan(2), 1)], first, second, first + second):
+        deliver(*rows)
+        tables.bronze_to_silver_stream(stream, warehouse, "silver.t", "id", "batch").awaitTermination()
+    history = warehouse.read("silver.t").select("id", "tier", "current_record_flag")
+    assert_rows(history, [(1, "A", 0), (1, "B", 0), (1, "C", 1), (2, "A", 0), (2, "A", 1), (2, "B", 1), (None, "A", 1)])
+    log = warehouse.audit.read().orderBy("start_time").collect()
+    assert [(run.insert_count, run.skip_count) for run in log] == [(1, 0), (1, 0), (3, 0), (2, 1), (0, 0)]
+    assert sum(run.close_count for run in log) == 3 and log[-1].status == "Cancelled"
+
+
+def test_one_arriving_key_leaves_the_other_buckets_alone(warehouse, landing):
+    stream, deliver = landing(ROWS)
+
+    def load(*rows):
+        deliver(*rows)
+        tables.latest_values_stream(stream, warehouse, "gold.t", "id").awaitTermination()
+        return set(warehouse.table("gold.t").folders())
+
+    before, after = load(*((key, "A", jan(1)) for key in range(100))), load((7, "B", jan(2)))
+    assert (len(before), len(before - after), warehouse.read("gold.t").count()) == (8, 1, 100)
+    assert_rows(warehouse.audit.read().select("insert_count"), [(100,), (0,)])

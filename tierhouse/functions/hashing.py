@@ -16,14 +16,14 @@ VALUE_SEPARATOR = "||"
 KEY_SEPARATOR = "|"
 
 
-def _flat_values(rows: DataFrame, names: Sequence[str]) -> list[str]:
+def comparable_values(rows: DataFrame, names: Sequence[str]) -> list[str]:
     """SQL for each column, with nested values turned into JSON."""
     nested = {f.name.lower() for f in rows.schema if isinstance(f.dataType, (ArrayType, MapType, StructType))}
     return [f"to_json({quote(name)})" if name.lower() in nested else quote(name) for name in names]
 
 
 def _joined(rows: DataFrame, names: Sequence[str], separator: str, null_token: str | None) -> Column:
-    texts = [f"CAST({value} AS STRING)" for value in _flat_values(rows, names)]
+    texts = [f"CAST({value} AS STRING)" for value in comparable_values(rows, names)]
     if null_token is None:
         return F.expr(f"concat_ws({', '.join([repr(separator), *texts])})")
     return F.concat_ws(separator, *(F.coalesce(F.expr(text), F.lit(null_token)) for text in texts))
@@ -45,7 +45,7 @@ def row_hash(rows: DataFrame, names: Sequence[str], null_token: str | None = Non
 
 def fingerprint(rows: DataFrame, names: Sequence[str]) -> Column:
     """A cheap 64-bit digest of the values that also sees which of them are null."""
-    parts = [f"{value}, {value} IS NULL" for value in _flat_values(rows, names)]
+    parts = [f"{value}, {value} IS NULL" for value in comparable_values(rows, names)]
     return F.expr(f"xxhash64({', '.join(parts) or 0})")
 
 

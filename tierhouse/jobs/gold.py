@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import uuid
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,16 +10,31 @@ from pyspark.sql import functions as F
 
 from tierhouse.functions.dates import date_literal
 from tierhouse.operators.deliveries import by_date, by_number
+from tierhouse.operators.unions import union_all
 from tierhouse.operators.versions import SCD, add_surrogate_key, as_versions, open_versions
 from tierhouse.operators.watermarks import latest_per_key, load_dates
 from tierhouse.plans import gold
 from tierhouse.plans.nightly import bronze_to_gold
 from tierhouse.plans.silver import SilverRules
+from tierhouse.plans.tables import append_table, copy_table
 from tierhouse.rental.feeds import PERIOD
 from tierhouse.sources.inputs import read_input
+from tierhouse.sources.scratch import materialize, scratch_folder
 from tierhouse.sources.warehouse import Warehouse
 
 FIRST_RUN_UNTIL = date(2025, 6, 9)
+# Prices are summed per unit before the join, so a unit with very many of them brings one row per date to it.
+PROPERTY_PRICES = """
+    SELECT property_id, load_date, sum(price_rows) AS price_rows, count(*) AS units,
+        double(sum(total)) / nullif(sum(priced), 0) AS avg_price
+    FROM (
+        SELECT building_availability_id AS unit_id, load_date, count(*) AS price_rows, count(price) AS priced,
+            sum(price) AS total
+        FROM {fact} GROUP BY ALL
+    )
+    LEFT JOIN (SELECT unit_id, max(property_id) AS property_id FROM {dimension} GROUP BY unit_id) USING (unit_id)
+    GROUP BY property_id, load_date
+"""
 
 
 def gold_stage_current(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -84,3 +100,23 @@ def scd2_with_deletes(spark: SparkSession, data_dir: str) -> DataFrame:
     warehouse.attach("bronze.units", read_input(spark, data_dir, "rental_units"))
     gold.rebuild_from_snapshots(warehouse, "bronze.units", "gold.dim_unit", "unit_id")
     return warehouse.read("gold.dim_unit")
+
+
+def publish_gold_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load a fact and a dimension twice, and read one lasting view over them by name after each load."""
+    warehouse = Warehouse(spark, scratch_folder(spark, "warehouse"), catalog_prefix=f"run_{uuid.uuid4().hex}_")
+    prices, units = (read_input(spark, data_dir, name) for name in ("availability_history", "rental_units"))
+    early, readings = F.col("load_date") <= FIRST_RUN_UNTIL, []
+    loads = [(prices.where(early), units.where(early).drop("floor_plan")), (prices.where(~early), units)]
+    for load_no, (new_prices, units_so_far) in enumerate(loads, start=1):
+        warehouse.attach("bronze.prices", new_prices)
+        warehouse.attach("bronze.units", units_so_far)
+        append_table(warehouse, "bronze.prices", "gold.fact_price")
+        copy_table(warehouse, "bronze.units", "silver.units")
+        gold.load_snapshot_dimension(warehouse, "silver.units", "gold.dim_unit")
+        if load_no == 1:
+            names = {"fact": warehouse.sql_name("gold.fact_price"), "dimension": warehouse.sql_name("gold.dim_unit")}
+            warehouse.create_view("gold.vw_property_prices", PROPERTY_PRICES.format(**names))
+        reading = spark.sql(f"SELECT {load_no} AS load_no, * FROM {warehouse.sql_name('gold.vw_property_prices')}")
+        readings.append(materialize(reading, "reading"))
+    return union_all(readings)

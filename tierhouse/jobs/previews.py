@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tierhouse.functions.dates import date_literal
 from tierhouse.operators import changes
+from tierhouse.operators.keys import sound_rows
 from tierhouse.operators.versions import add_row_hash
 from tierhouse.operators.watermarks import high_watermark, latest_per_key, snapshot_at
 from tierhouse.rental.feeds import PERIOD
@@ -37,9 +38,11 @@ def untouched_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def new_or_changed_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the rows of the latest unit snapshot that would start a new version."""
-    current, incoming = _current_and_incoming_units(spark, data_dir)
-    return changes.new_or_changed_rows(incoming, current, "unit_id")
+    """List the rows of the latest unit snapshot that would start a new version in the unit dimension."""
+    loaded, incoming = _loaded_and_incoming(read_input(spark, data_dir, "rental_units"), ["unit_id"])
+    # The load counts repeated rows once and passes over a date on which a unit's rows disagree.
+    current = latest_per_key(sound_rows(loaded, "unit_id, load_date"), "unit_id")
+    return changes.new_or_changed_rows(sound_rows(incoming, "unit_id"), current, "unit_id")
 
 
 def unseen_hash_rows(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,13 +1,9 @@
--- Incoming unit rows whose unit has no current row, or one with another hash.
-WITH units AS (
+-- The versions that the latest date starts, where a unit counts only on the dates on which its rows agree.
+WITH sound AS (
     SELECT *, sha256(concat_ws('||', property_id, property_type, floor_plan, beds, sqft)) AS elt_scd_hash
-    FROM rental_units
-), incoming AS (
-    SELECT * FROM units WHERE load_date = (SELECT max(load_date) FROM units)
-), stored AS (
-    SELECT * FROM units WHERE load_date < (SELECT max(load_date) FROM units)
-    QUALIFY load_date = max(load_date) OVER (PARTITION BY unit_id)
+    FROM (SELECT DISTINCT * FROM rental_units)
+    QUALIFY count(*) OVER (PARTITION BY unit_id, load_date) = 1
 )
-SELECT * FROM incoming i
-WHERE unit_id NOT IN (SELECT unit_id FROM stored)
-    OR EXISTS (SELECT 1 FROM stored s WHERE i.unit_id = s.unit_id AND i.elt_scd_hash <> s.elt_scd_hash)
+SELECT * FROM sound
+QUALIFY elt_scd_hash IS DISTINCT FROM lag(elt_scd_hash) OVER (PARTITION BY unit_id ORDER BY load_date)
+    AND load_date = (SELECT max(load_date) FROM rental_units)

@@ -8,7 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tierhouse.functions.dates import date_literal
+from tierhouse.operators.calendars import CALENDAR_END, CALENDAR_START
 from tierhouse.operators.deliveries import by_date
+from tierhouse.operators.joins import lookup
 from tierhouse.operators.watermarks import high_watermark, snapshot_at
 from tierhouse.plans import calendars, tables
 from tierhouse.rental.feeds import PERIOD
@@ -47,13 +49,14 @@ def upsert_large_table(spark: SparkSession, data_dir: str) -> DataFrame:
     return warehouse.read("gold.periods")
 
 
-def date_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Build the reporting calendar over every date on which a price span starts or ends."""
+def date_dimension(
+    spark: SparkSession, data_dir: str, start: date = CALENDAR_START, end: date = CALENDAR_END
+) -> DataFrame:
+    """Build the reporting calendar, by default for 2024 to 2040, and count the price spans that start on each day."""
     warehouse, prices = Warehouse.scratch(spark), read_input(spark, data_dir, "availability_history")
-    span = prices.selectExpr("min(least(from_date, to_date))", "max(greatest(from_date, to_date))")
-    ((first, last),) = span.collect()
-    calendars.load_calendar(warehouse, "gold.dim_date", first or date.max, last or date.min)
-    return warehouse.read("gold.dim_date")
+    calendars.load_calendar(warehouse, "gold.dim_date", start, end)
+    starts = prices.groupBy(F.col("from_date").alias("day")).agg(F.count("*").alias("price_rows"))
+    return lookup(warehouse.read("gold.dim_date"), starts, {"date": "day"}).fillna({"price_rows": 0})
 
 
 def fiscal_date_dimension(spark: SparkSession, data_dir: str) -> DataFrame:

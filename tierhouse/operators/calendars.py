@@ -100,18 +100,17 @@ def fiscal_date_dimension(spark: SparkSession, start: date, end: date) -> DataFr
     return _calendar(spark, start, end, columns)
 
 
+def relative_columns(today: date | None = None) -> list[str]:
+    """SQL for the calendar columns that depend on today's date. By default that is the day each query runs."""
+    now = f"DATE '{today.isoformat()}'" if today else "current_date()"
+    return [
+        f"IF(date > {now}, 'Yes', 'No') AS future_date_flag",
+        f"datediff(date, {now}) AS relative_days",
+        f"IF(trunc(date, 'month') = trunc({now}, 'month'), 'Current Month', month_year) AS month_display",
+        f"IF(trunc(date, 'year') = trunc({now}, 'year'), 'Current Year', string(year)) AS year_display",
+    ]
+
+
 def relative_dates(calendar: DataFrame, today: date | None = None) -> DataFrame:
-    """Add the columns that depend on today's date. By default that is the day each query runs."""
-    day, now = F.col("date"), date_literal(today) if today else F.current_date()
-
-    def current_or(period: str, label: Column) -> Column:
-        return F.when(F.trunc(day, period) == F.trunc(now, period), f"Current {period}").otherwise(label)
-
-    return calendar.withColumns(
-        {
-            "future_date_flag": F.when(day > now, "Yes").otherwise("No"),
-            "relative_days": F.datediff(day, now),
-            "month_display": current_or("Month", F.col("month_year")),
-            "year_display": current_or("Year", F.col("year").cast("string")),
-        }
-    )
+    """Add the :func:`relative_columns` to a calendar."""
+    return calendar.selectExpr("*", *relative_columns(today))

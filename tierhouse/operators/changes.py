@@ -5,9 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tierhouse.functions.dates import date_literal, load_day
+from tierhouse.functions.dates import date_literal, load_day, type_of
+from tierhouse.functions.hashing import fingerprint
 from tierhouse.functions.names import Names, column, name_list, other_columns, quote, quote_all, resolve, resolve_keys
-from tierhouse.operators.joins import narrow_down, spread_join
+from tierhouse.operators.joins import hot_keys, mentioned_rows, own_salt, spread_join
 from tierhouse.operators.keys import sound_rows
 from tierhouse.operators.versions import SCD, ScdColumns
 from tierhouse.operators.watermarks import high_watermark
@@ -37,15 +38,33 @@ def untouched_rows(current: DataFrame, incoming: DataFrame, keys: Names) -> Data
     return spread_join(current, incoming.select(*quote_all(keys)).distinct(), keys, "left_anti")
 
 
-def unseen_hash_rows(source: DataFrame, target: DataFrame, match_on: Names = None, scd: ScdColumns = SCD) -> DataFrame:
+def unseen_hash_rows(
+    source: DataFrame, target: DataFrame, match_on: Names = None, scd: ScdColumns = SCD, *, read_once: bool = False
+) -> DataFrame:
     """The source rows whose hash the target lacks, repeats included.
 
     The hash leaves the keys out, so a new key with known values counts as seen. Name key columns in
     ``match_on`` to tell them apart; there, null equals null.
+
+    The target's hashes are shuffled once, as 32 bytes each. Unless the source is to be ``read_once``, they
+    first meet the source's hashes, and so are not shuffled at all if Spark can broadcast those.
     """
-    names = resolve(source, [scd.hash, *name_list(match_on)])
-    seen, _ = narrow_down(target.where(column(scd.hash).isNotNull()).select(*quote_all(names)), source, names)
-    return spread_join(source, seen.distinct(), names, "left_anti", nulls_match=True)
+    digest, others = f"CAST({quote(scd.hash)} AS STRING)", resolve(source, name_list(match_on))
+    # Any other text than a SHA-256 is padded beyond 32 bytes, so that it equals only itself.
+    packed = f"IF({digest} RLIKE r'\\A[0-9a-f]{{64}}\\z', unhex({digest}), binary(space(33) || {digest}))"
+    parts = [F.expr(packed), *(column(name).cast(type_of(source, name)) for name in others)]
+    match = F.struct(*(part.alias(f"part_{at}") for at, part in enumerate(parts))).alias("elt_match")
+    offered, seen = source.select("*", match), target.where(column(scd.hash).isNotNull()).select(match)
+
+    # The few hot hashes are settled by a broadcast. Those of their rows that remain are salted, and so match nothing.
+    hot = hot_keys(offered, ["elt_match"])
+    seen_hot = seen.where(fingerprint(seen, ["elt_match"]).isin(hot)).distinct()
+    salt = own_salt(offered, ["elt_match"], hot) if hot else F.lit(0)
+    offered = offered.withColumn("elt_salted", F.struct("elt_match", salt.alias("salt")))
+    seen = seen.select(F.struct("elt_match", F.lit(0).alias("salt")).alias("elt_salted"))
+    seen = seen if read_once else mentioned_rows(seen, offered, ["elt_salted"])
+    unseen = offered.join(F.broadcast(seen_hot), "elt_match", "left_anti").drop("elt_match")
+    return unseen.join(seen.distinct(), "elt_salted", "left_anti").drop("elt_salted")
 
 
 def classify_keys(snapshots: DataFrame, keys: Names, date_column: str = "load_date") -> DataFrame:

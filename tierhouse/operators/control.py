@@ -34,21 +34,21 @@ def target_object() -> Column:
 
 def upsert_sheet(control: DataFrame, sheet: DataFrame) -> Merged:
     """Overwrite the rows that an uploaded sheet names and insert the rest of it."""
-    accepted, rejected = screen_keys(sheet, CONTROL_KEY)
+    accepted, rejected, *_ = screen_keys(sheet, CONTROL_KEY)
     return Merged(upsert(control, accepted, CONTROL_KEY, screened=True), rejected)
 
 
 def upsert_keep_watermark(control: DataFrame, sheet: DataFrame) -> Merged:
     """Like :func:`upsert_sheet`, but padding in keys is forgiven and stored watermarks stay."""
     keys, trimmed = ["workspace_id", "elt_trimmed"], {"elt_trimmed": F.trim("control_key")}
-    accepted, rejected = screen_keys(sheet.withColumns(trimmed), keys)
+    accepted, rejected, *_ = screen_keys(sheet.withColumns(trimmed), keys)
     rows = upsert(control.withColumns(trimmed), accepted, keys, insert_only="last_extract", screened=True)
     return Merged(rows.drop(*trimmed), rejected.drop(*trimmed))
 
 
 def _derive(control: DataFrame, upstream: DataFrame, changes: Mapping[str, Column]) -> Merged:
     """Insert changed copies of new upstream rows. Known rows keep their edits and follow only the active flag."""
-    accepted, rejected = screen_keys(upstream, CONTROL_KEY)
+    accepted, rejected, *_ = screen_keys(upstream, CONTROL_KEY)
     derived = accepted.withColumns(dict(changes))
     return Merged(upsert(control, derived, CONTROL_KEY, update="active_ind", screened=True), rejected)
 

@@ -23,8 +23,8 @@ FARTHEST = 2**31 - 1
 
 def _pass(rows: DataFrame) -> tuple[DataFrame, bool]:
     """Store one pass and tell whether any row is marked as ``moved``."""
-    stored, moved = materialize_measured(rows, "graph", F.count_if("moved"))
-    return stored.drop("moved"), moved > 0
+    stored, counted = materialize_measured(rows, "graph", moved=F.count_if("moved"))
+    return stored.drop("moved"), counted["moved"] > 0
 
 
 def chain_roots(parents: DataFrame) -> DataFrame:

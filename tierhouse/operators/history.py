@@ -12,29 +12,28 @@ many rows a key has. Closed rows pass by every join and window.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from typing import Literal
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tierhouse.functions.dates import load_day, type_of
 from tierhouse.functions.names import Names, any_null, column, other_columns, quote, quote_all, resolve_keys
 from tierhouse.functions.schemas import conform, merged_schema, require_same_positions
-from tierhouse.operators.joins import narrow_down, spread_join
+from tierhouse.operators.joins import lookup, mentioned_rows, spread_join
 from tierhouse.operators.keys import require_unique_keys
 from tierhouse.operators.unions import union_all
 from tierhouse.operators.versions import SCD, ScdColumns, current_rows, open_end, past_rows
 from tierhouse.operators.watermarks import following_dates
-from tierhouse.session import fits_broadcast, is_large
-from tierhouse.sources.scratch import materialize
 
 CloseAt = Literal["next_day", "successor"]
 ACTION = "elt_action"
 
 
 def _successors(incoming: DataFrame, keys: list[str], scd: ScdColumns) -> DataFrame:
-    """Per key and incoming date, the least and greatest hash, each cut to a 64-bit digest."""
-    digest = f"xxhash64({quote(scd.hash)})"
+    """Per key and incoming date, the least and greatest hash."""
+    digest = f"coalesce({quote(scd.hash)}, '')"
     return (
         incoming.where(~any_null([*keys, scd.valid_from]))
         .groupBy(*quote_all(keys), column(scd.valid_from).alias("elt_next_date"))
@@ -50,6 +49,7 @@ def scd2_accumulate(
     scd: ScdColumns = SCD,
     *,
     one_date: bool = False,
+    hot: Sequence[int] | None = None,
 ) -> DataFrame:
     """Add hashed and stamped rows of any number of later dates to a silver history, in one pass.
 
@@ -59,6 +59,7 @@ def scd2_accumulate(
 
     A closed row ends the day after its own start (``"next_day"``) or on that next date
     (``"successor"``). If all incoming rows are known to share ``one_date``, they skip the join.
+    ``incoming`` is read twice, so store it first if it is costly. ``hot`` takes the hot keys if they are known.
     """
     start, end, flag = quote_all([scd.valid_from, scd.valid_to, scd.current])
     ends = {"next_day": f"date_add({start}, 1)", "successor": "elt_next_date"}
@@ -74,30 +75,20 @@ def scd2_accumulate(
 
     current, successors = current_rows(history, scd), _successors(incoming, keys, scd)
     if one_date:
-        spared = incoming
-        if is_large(current) and not fits_broadcast(successors):
-            # Spark sizes a batch by the whole table that it was filtered from. Stored, a small
-            # summary is known to be small, and history need not be shuffled to meet it.
-            successors = materialize(successors, "successors")
-        compared = spread_join(current, successors, keys)
+        compared, spared = spread_join(current, successors, keys, hot=hot), [incoming]
     else:
-        current, spared = narrow_down(current, incoming, keys)
         # A key's first date follows no other, and so meets the key's stored and undated rows.
         in_order = Window.partitionBy(*quote_all(keys)).orderBy("elt_next_date")
-        compared = spread_join(
-            incoming.selectExpr("*", f"{start} AS elt_follows").union(current.selectExpr("*", "NULL")),
-            successors.withColumn("elt_follows", F.lag("elt_next_date").over(in_order)),
-            [*keys, "elt_follows"],
-            nulls_match=True,
-        )
+        both = incoming.selectExpr("*", f"{start} AS elt_follows").union(current.selectExpr("*", "NULL"))
+        following = successors.withColumn("elt_follows", F.lag("elt_next_date").over(in_order))
+        compared, spared = spread_join(both, following, keys, nulls_match=True, hot=hot, also=["elt_follows"]), []
     closing = {
         end.lower(): f"IF(elt_next_date IS NULL, {end}, {ends[close_at]})",
         flag.lower(): f"IF(elt_next_date IS NULL, {flag}, 0)",
     }
-    survivors = compared.where(f"NOT (elt_low <=> elt_high AND elt_low <=> xxhash64({quote(scd.hash)}))").selectExpr(
-        *(closing.get(name.lower(), name) for name in quote_all(schema.names))
-    )
-    return union_all([past_rows(history, scd), survivors, spared])
+    gives_way = f"elt_low <=> elt_high AND elt_low <=> coalesce({quote(scd.hash)}, '')"
+    columns = [closing.get(name.lower(), name) for name in quote_all(schema.names)]
+    return union_all([past_rows(history, scd), compared.where(f"NOT ({gives_way})").selectExpr(*columns), *spared])
 
 
 def scd2_upsert(
@@ -112,34 +103,38 @@ def scd2_upsert(
     """Close the current rows whose hash changed, and insert new and changed staging rows.
 
     Column names must match position by position. Null or conflicting staging keys raise, unless the
-    caller has ``screened`` them out already. Both sides then hold one row per key, so a single full
-    join does all the work and cannot be skewed. ``with_action`` adds an ``elt_action`` column that
-    says ``close``, ``insert`` or null for an untouched row.
+    caller has ``screened`` them out already. Both sides then hold one row per key, so no join can be
+    skewed. ``with_action`` adds an ``elt_action`` column that says ``close``, ``insert`` or null for an
+    untouched row.
     """
     require_same_positions(dimension.columns, staging.columns)
     keys = resolve_keys(staging, keys)
     staging = conform(staging if screened else require_unique_keys(staging, keys), dimension.schema)
-    key_columns = [f"{quote(key)} AS key_{at}" for at, key in enumerate(keys)]
-    current, spared = narrow_down(current_rows(dimension, scd), staging, keys)
-    paired = current.selectExpr(*key_columns, "struct(*) AS old").join(
-        staging.selectExpr(*key_columns, "struct(*) AS new"), [f"key_{at}" for at in range(len(keys))], "full"
-    )
+    known = mentioned_rows(current_rows(dimension, scd).select(*quote_all([*keys, scd.hash])), staging, keys)
+    changes = lookup(staging, known, [*keys, scd.hash], "left_anti", nulls_match=True)
+    merged = start_versions(dimension, changes, keys, scd)
+    return merged if with_action else merged.drop(ACTION)
+
 
-    def outcome(row: Column, action: str | None) -> Column:
-        return F.struct(row.alias("row"), F.lit(action).cast("string").alias(ACTION))
-
-    old, new = F.col("old"), F.col("new")
-    ended = old.withField(quote(scd.valid_to), new[scd.valid_from].cast(type_of(dimension, scd.valid_to)))
-    closed = ended.withField(quote(scd.current), F.lit(0).cast(type_of(dimension, scd.current)))
-    inserted = outcome(new, "insert")
-    outcomes = (
-        F.when(old.isNull(), F.array(inserted))
-        .when(new.isNull() | old[scd.hash].eqNullSafe(new[scd.hash]), F.array(outcome(old, None)))
-        .otherwise(F.array(outcome(closed, "close"), inserted))
+def start_versions(dimension: DataFrame, changes: DataFrame, keys: list[str], scd: ScdColumns = SCD) -> DataFrame:
+    """Insert one new or changed row per key and close the current rows that they succeed, with each ``elt_action``."""
+    changes = conform(changes, dimension.schema)
+    end, flag = quote_all([scd.valid_to, scd.current])
+    endings = changes.select(
+        *quote_all(keys),
+        column(scd.valid_from).cast(type_of(dimension, scd.valid_to)).alias("elt_end"),
+        F.lit(0).cast(type_of(dimension, scd.current)).alias("elt_flag"),
+    )
+    closing = {end.lower(): f"IF(elt_flag IS NULL, {end}, elt_end)", flag.lower(): f"coalesce(elt_flag, {flag})"}
+    columns = [closing.get(name.lower(), name) for name in quote_all(dimension.columns)]
+    paired = current_rows(dimension, scd).join(endings, keys, "left")
+    return union_all(
+        [
+            changes.selectExpr("*", f"'insert' AS {ACTION}"),
+            paired.selectExpr(*columns, "IF(elt_flag IS NULL, NULL, 'close')"),
+            past_rows(dimension, scd).selectExpr("*", "NULL"),
+        ]
     )
-    merged = paired.select(F.inline(outcomes)).select("row.*", ACTION)
-    merged = merged.unionByName(past_rows(dimension, scd).union(spared), allowMissingColumns=True)
-    return merged if with_action else merged.drop(ACTION)
 
 
 def scd2_backfill(versions: DataFrame, keys: Names, scd: ScdColumns = SCD, *, screened: bool = False) -> DataFrame:

@@ -3,6 +3,8 @@
 :func:`lookup` leaves the splitting to adaptive execution, which suits rows that are distinct or
 aggregated already. That measures skew by compressed bytes, though, and a million copies of one row
 weigh next to nothing. Raw rows therefore go through :func:`spread_join`, which counts them.
+
+Each join has one logical plan at every size. Whether a side is broadcast is left to Spark.
 """
 
 from __future__ import annotations
@@ -10,13 +12,12 @@ from __future__ import annotations
 import math
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from tierhouse.functions.dates import type_of
 from tierhouse.functions.hashing import fingerprint
 from tierhouse.functions.names import any_null, quote, quote_all
-from tierhouse.session import fits_broadcast, is_large
 
 On = Sequence[str] | Mapping[str, str]
 
@@ -53,16 +54,9 @@ def lookup(rows: DataFrame, other: DataFrame, on: On, how: str = "left", nulls_m
     return rows.join(other.withColumnsRenamed(aliases), F.expr(condition), how).drop(*aliases.values())
 
 
-def narrow_down(table: DataFrame, batch: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame]:
-    """Split a table into the rows that must meet a batch and the rows that can skip the shuffle.
-
-    That pays only if the table is large and the whole batch is known to fit a broadcast.
-    Otherwise every row meets the batch.
-    """
-    if is_large(table) and fits_broadcast(batch):
-        mentioned = batch.select(*quote_all(keys)).distinct()
-        return tuple(lookup(table, mentioned, keys, how, nulls_match=True) for how in ("left_semi", "left_anti"))
-    return table, table.limit(0)
+def mentioned_rows(table: DataFrame, batch: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The table's rows whose key the batch has. If Spark broadcasts the batch, no other row is shuffled."""
+    return table.join(batch.select(*quote_all(keys)), list(keys), "left_semi")
 
 
 def merge_group() -> Column:
@@ -90,13 +84,38 @@ def frequent_values(rows: DataFrame, value: Column, share: float) -> DataFrame:
     return top.where(F.col("count") >= F.col("total") * share)
 
 
-def _hot_fingerprints(rows: DataFrame, keys: Sequence[str], tasks: int) -> list[int]:
-    """The keys worth salting. A wrong guess only changes which task gets a row, never the result."""
-    if not is_large(rows):
+def _salts(rows: DataFrame) -> int:
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
+def hot_size(rows: DataFrame, total: float) -> float:
+    """How many of ``total`` rows make a key hot. At most ``1 / MIN_HOT_SHARE`` keys can have that many."""
+    return max(total / _salts(rows), total * MIN_HOT_SHARE, MIN_HOT_ROWS)
+
+
+def hot_keys(rows: DataFrame, keys: Sequence[str]) -> list[int]:
+    """Fingerprints of the keys worth salting. A wrong guess only changes which task gets a row, never a result."""
+    probed = Observation()
+    probe = rows.sample(PROBE_FRACTION, seed=0).select(fingerprint(rows, keys).alias("key"))
+    counts = probe.observe(probed, F.expr("count(*) AS size")).groupBy("key").count()
+    commonest = counts.orderBy(F.desc("count")).limit(min(_salts(rows), round(1 / MIN_HOT_SHARE))).collect()
+    if not commonest:
         return []
-    probe = rows.sample(PROBE_FRACTION, seed=0)
-    frequent = frequent_values(probe, fingerprint(rows, keys), max(1 / tasks, MIN_HOT_SHARE))
-    return [item for item, count, _ in frequent.collect() if count >= MIN_HOT_ROWS * PROBE_FRACTION]
+    least = hot_size(rows, probed.get["size"] / PROBE_FRACTION)
+    return [key for key, count in commonest if count / PROBE_FRACTION >= least]
+
+
+def own_salt(rows: DataFrame, keys: Sequence[str], hot: Sequence[int]) -> Column:
+    """0, or for a hot key a number that follows the row's input partition.
+
+    That spreads even identical copies, and comes out the same when a lost task is rerun.
+    """
+    return F.when(fingerprint(rows, keys).isin(*hot), F.expr(f"spark_partition_id() % {_salts(rows)}")).otherwise(0)
+
+
+def _every_salt(rows: DataFrame, keys: Sequence[str], hot: Sequence[int]) -> Column:
+    last = F.when(fingerprint(rows, keys).isin(*hot), _salts(rows) - 1).otherwise(0)
+    return F.explode(F.sequence(F.lit(0), last))
 
 
 def spread_join(
@@ -106,44 +125,34 @@ def spread_join(
     how: str = "left",
     nulls_match: bool = False,
     *,
-    like: DataFrame | None = None,
-    many: bool = False,
+    hot: Sequence[int] | None = None,
+    many: bool | Sequence[int] = False,
+    also: Sequence[str] = (),
 ) -> DataFrame:
-    """A :func:`lookup` that salts hot keys, after one scan of the key columns if the input is large.
+    """A :func:`lookup` that salts the hot keys of ``rows``. Only those keys' partners are replicated.
 
-    A hot key's rows are salted with their input partition, which spreads even identical copies and
-    comes out the same when a lost task is rerun. Only that key's partners are replicated.
-
-    ``like`` is a cheaper frame whose keys are distributed like those of ``rows``. With ``many``, an
-    inner or left join also spreads the keys that are hot in ``other``.
+    ``hot`` takes the :func:`hot_keys` if they are known, which spares a scan. An inner or left join also
+    spreads the keys that are hot in ``other`` if ``many`` lists them, or is true to have them found.
+    Without ``many``, the join can match on more columns ``also``, which play no part in what is hot.
     """
     pairs = _pairs(on)
     ours, theirs = list(pairs), list(pairs.values())
-    if not (is_large(rows) or (many and is_large(other))) or fits_broadcast(other):
-        return lookup(rows, other, pairs, how, nulls_match)
-    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    hot_here = _hot_fingerprints(rows if like is None else like, ours, tasks)
-    hot_there = _hot_fingerprints(other.where(~any_null(theirs)), theirs, tasks) if many else []
-    if not (hot_here or hot_there) or not all(_hash_alike(rows, other, *pair) for pair in pairs.items()):
-        return lookup(rows, other, pairs, how, nulls_match)
-
-    def own_salt(side: DataFrame, keys: list[str], hot: list[int]) -> Column:
-        return F.when(fingerprint(side, keys).isin(hot), F.spark_partition_id() % tasks).otherwise(0)
-
-    def every_salt(side: DataFrame, keys: list[str], hot: list[int]) -> Column:
-        return F.explode(F.sequence(F.lit(0), F.when(fingerprint(side, keys).isin(hot), tasks - 1).otherwise(0)))
-
+    hot_here = hot_keys(rows, ours) if hot is None else hot
+    hot_there = hot_keys(other.where(~any_null(theirs)), theirs) if many is True else many or []
+    if (hot_here or hot_there) and not all(_hash_alike(rows, other, *pair) for pair in pairs.items()):
+        hot_here = hot_there = []
+    pairs |= _pairs(also)
     if hot_here:
         rows = rows.withColumn("elt_salt", own_salt(rows, ours, hot_here))
-        other = other.withColumn("elt_salt", every_salt(other, theirs, hot_here))
+        other = other.withColumn("elt_salt", _every_salt(other, theirs, hot_here))
         pairs["elt_salt"] = "elt_salt"
     if not hot_there:
         return lookup(rows, other, pairs, how, nulls_match).drop("elt_salt")
-    rows = rows.withColumn("elt_slice", every_salt(rows, ours, hot_there))
+    rows = rows.withColumn("elt_slice", _every_salt(rows, ours, hot_there))
     other = other.withColumns({"elt_slice": own_salt(other, theirs, hot_there), "elt_found": F.lit(True)})
     joined = lookup(rows, other, {**pairs, "elt_slice": "elt_slice"}, how, nulls_match)
     # A key that is hot over there has partners, so a replica that met none is no unmatched row.
-    real = F.col("elt_found").isNotNull() | ~fingerprint(joined, ours).isin(hot_there)
+    real = F.col("elt_found").isNotNull() | ~fingerprint(joined, ours).isin(*hot_there)
     return joined.where(real).drop("elt_salt", "elt_slice", "elt_found")
 
 

@@ -4,13 +4,13 @@ from __future__ import annotations
 
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
-from tierhouse.functions.hashing import fingerprint
+from tierhouse.functions.hashing import comparable_values, fingerprint
 from tierhouse.functions.names import Names, any_null, other_columns, quote, quote_all, resolve_keys
-from tierhouse.operators.joins import spread_join
-from tierhouse.sources.scratch import materialize_if_large
+from tierhouse.operators.joins import hot_size, spread_join
+from tierhouse.sources.scratch import materialize, scratch_folder, write_pieces
 
 REJECT_REASON = "reject_reason"
 NULL_KEY = "null key"
@@ -18,24 +18,38 @@ CONFLICT = "conflicting rows for one key"
 
 
 class Screened(NamedTuple):
-    """One row per sound key, and every other row with its ``reject_reason``."""
+    """One row per sound key, and every other row with its ``reject_reason``; and how many each are."""
 
     accepted: DataFrame
     rejected: DataFrame
+    accepted_count: int
+    rejected_count: int
+
+    @property
+    def to_set_aside(self) -> DataFrame | None:
+        """The rejected rows, if there are any."""
+        return self.rejected if self.rejected_count else None
 
 
 def _one_per_key(rows: DataFrame, keys: list[str]) -> DataFrame:
-    """One row per key, with ``elt_conflict`` telling whether the key's rows differ.
+    """One row per key, with ``elt_conflict`` telling whether its ``elt_rows`` rows differ.
 
-    Rows agree when their least and greatest fingerprints do. Unlike counting them in a window, that
-    is worked out before the shuffle, so a key sends one row per task however many it has.
+    Rows agree when the least and the greatest of them do. Unlike counting them in a window, that is
+    worked out before the shuffle, so a key sends one row per task however many it has.
     """
     values = other_columns(rows, keys)
-    digest = fingerprint(rows, values)
-    return rows.groupBy(*quote_all(keys)).agg(
-        (F.min(digest) != F.max(digest)).alias("elt_conflict"),
-        *[F.expr(f"first({quote(name)}) AS {quote(name)}") for name in values],
+    comparable = comparable_values(rows, values)
+    content = f"struct(0, {', '.join(f'{value} AS value_{at}' for at, value in enumerate(comparable)) or 0})"
+    nested = [quote(name) for name, value in zip(values, comparable, strict=True) if value != quote(name)]
+    summary = rows.groupBy(*quote_all(keys)).agg(
+        F.expr(f"min({content}) AS elt_low"),
+        F.expr(f"max({content}) AS elt_high"),
+        F.expr("count(*) AS elt_rows"),
+        *(F.expr(f"first({name}) AS {name}") for name in nested),
     )
+    plain = {name: f"elt_low.value_{at} AS {name}" for at, name in enumerate(quote_all(values)) if name not in nested}
+    columns = [plain.get(name, name) for name in quote_all(rows.columns)]
+    return summary.selectExpr(*columns, "elt_low <> elt_high AS elt_conflict", "elt_rows")
 
 
 def sound_rows(rows: DataFrame, keys: Names) -> DataFrame:
@@ -45,23 +59,41 @@ def sound_rows(rows: DataFrame, keys: Names) -> DataFrame:
     return summary.where("NOT elt_conflict").selectExpr(*quote_all(rows.columns))
 
 
-def screen_keys(rows: DataFrame, keys: Names) -> Screened:
-    """Count identical rows once; reject null keys and all rows of a key whose rows differ."""
-    keys = resolve_keys(rows, keys)
-    unkeyed, digest = any_null(keys), fingerprint(rows, other_columns(rows, keys))
-    keyed = rows.where(~unkeyed)
-    verdicts = keyed.groupBy(*quote_all(keys)).agg((F.min(digest) != F.max(digest)).alias("elt_conflict"))
-    # Conflicts are usually few. Once Spark knows how few, it finds their rows without a shuffle.
-    conflicts = materialize_if_large(verdicts.where("elt_conflict"), "conflicts")
-    conflicting = spread_join(keyed, conflicts, keys, "left_semi").withColumn(REJECT_REASON, F.lit(CONFLICT))
-    rejected = conflicting.union(rows.where(unkeyed).withColumn(REJECT_REASON, F.lit(NULL_KEY)))
-    return Screened(sound_rows(rows, keys), rejected)
+def screen_keys(rows: DataFrame, keys: Names, known: DataFrame | None = None) -> Screened:
+    """Count identical rows once; reject null keys and all rows of a key whose rows differ.
+
+    The rows are shuffled by key once, and the outcome is stored, so that later joins know its size.
+    ``known`` has the keys and some more columns, one row per key. Rows that agree with it are not accepted again.
+    """
+    keys, spark = resolve_keys(rows, keys), rows.sparkSession
+    summary = _one_per_key(rows, keys).withColumn("elt_refused", any_null(keys) | F.col("elt_conflict"))
+    if known is not None:
+        names = quote_all([*keys, *other_columns(known, keys)])
+        same = [f"{name} {'=' if at < len(keys) else '<=>'} elt_known_{at}" for at, name in enumerate(names)]
+        known = known.selectExpr(*(f"{name} AS elt_known_{at}" for at, name in enumerate(names)))
+        summary = summary.join(known, F.expr(" AND ".join([*same, "NOT elt_refused"])), "left_anti")
+    counted = Observation()
+    figures = ("count_if(NOT elt_refused) AS accepted", "sum(elt_rows * int(elt_refused)) AS refused")
+    summary = summary.observe(counted, *map(F.expr, figures))
+    folders = write_pieces(summary, F.col("elt_refused").cast("int"), scratch_folder(spark, "screened"))
+    accepted, refused = (
+        spark.read.schema(summary.schema).parquet(*([folders[piece]] if piece in folders else [])) for piece in (0, 1)
+    )
+    accepted_count, rejected_count = counted.get["accepted"], counted.get["refused"] or 0
+    rejected = rows.limit(0)
+    if rejected_count:
+        least = hot_size(rows, rejected_count)
+        crowded = refused.where(F.col("elt_rows") >= least).select(fingerprint(refused, keys))
+        hot = [key for (key,) in crowded.collect()] if rejected_count >= least else []
+        rejected = spread_join(rows, refused.select(*quote_all(keys)), keys, "left_semi", nulls_match=True, hot=hot)
+    rejected = rejected.withColumn(REJECT_REASON, F.when(any_null(keys), NULL_KEY).otherwise(CONFLICT))
+    return Screened(accepted.selectExpr(*quote_all(rows.columns)), rejected, accepted_count, rejected_count)
 
 
 def require_unique_keys(rows: DataFrame, keys: Names) -> DataFrame:
-    """Count identical rows once; a null or conflicting key fails the job that reads the result."""
+    """Count identical rows once; a null or conflicting key is an error. The result is stored."""
     keys = resolve_keys(rows, keys)
     problem = F.when(any_null(keys), NULL_KEY).when(F.col("elt_conflict"), CONFLICT)
     error = F.raise_error(F.concat(problem, F.lit(": "), F.to_json(F.struct(*quote_all(keys)))))
     checked = _one_per_key(rows, keys).where(F.when(problem.isNull(), True).otherwise(error))
-    return checked.selectExpr(*quote_all(rows.columns))
+    return materialize(checked.selectExpr(*quote_all(rows.columns)), "unique")

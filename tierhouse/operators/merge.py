@@ -10,9 +10,12 @@ from pyspark.sql import functions as F
 from tierhouse.functions.dates import date_literal, load_day
 from tierhouse.functions.names import Names, column, other_columns, quote, quote_all, resolve, resolve_keys
 from tierhouse.functions.schemas import conform
-from tierhouse.operators.joins import narrow_down, spread_join
+from tierhouse.operators.joins import lookup, mentioned_rows, spread_join
 from tierhouse.operators.keys import require_unique_keys
 
+# Asked for by ``mark_inserts``: true on the rows that a merge adds.
+INSERTED = "elt_inserted"
+
 
 def upsert(
     target: DataFrame,
@@ -23,6 +26,7 @@ def upsert(
     *,
     screened: bool = False,
     unique_target: bool = False,
+    mark_inserts: bool = False,
 ) -> DataFrame:
     """Give matched target rows the source's values, nulls included, and insert unmatched source rows.
 
@@ -30,8 +34,8 @@ def upsert(
     ``insert_only`` columns are set on insert and never changed. Nothing is deleted, so repeated and
     null target keys stay. Null or conflicting source keys raise, unless ``screened`` out already.
 
-    A full join cannot be split on a hot key, so it is used only for a target known to be unique
-    on the key. Any other is matched by a salted left join, with the inserts found separately.
+    Matches come from a left join, which unlike a full join can be broadcast or salted, and inserts
+    from the keys alone. A ``unique_target`` need not be searched for hot keys.
     """
     keys = resolve_keys(target, keys)
     if not screened:
@@ -41,18 +45,17 @@ def upsert(
     updated -= {*keys, *resolve(target, insert_only)}
     source = conform(source, target.schema)
     offered = source.selectExpr(*quote_all(keys), "struct(*) AS elt_new")
-    target, spared = narrow_down(target, source, keys)
-    stored = target.withColumn("elt_stored", F.lit(True))
-    paired = stored.join(offered, keys, "full") if unique_target else spread_join(stored, offered, keys)
+    paired = spread_join(target, offered, keys, hot=[] if unique_target else None)
 
     def merged_value(name: str) -> str:
-        takes_source = "elt_new IS NOT NULL" if name in updated else "elt_stored IS NULL"
-        return f"IF({takes_source}, elt_new.{quote(name)}, {quote(name)}) AS {quote(name)}"
+        value = quote(name)
+        return f"IF(elt_new IS NULL, {value}, elt_new.{value}) AS {value}" if name in updated else value
 
-    merged = paired.selectExpr(*map(merged_value, target.columns)).union(spared)
-    if unique_target:
-        return merged
-    return merged.unionByName(source.join(target.select(*quote_all(keys)).distinct(), keys, "left_anti"))
+    stored_keys = target.select(*quote_all(keys))
+    matched = mentioned_rows(stored_keys, source, keys).distinct()
+    inserts = source.join(matched, keys, "left_anti").selectExpr(*quote_all(target.columns), "true")
+    merged = paired.selectExpr(*map(merged_value, target.columns), f"false AS {INSERTED}").union(inserts)
+    return merged if mark_inserts else merged.drop(INSERTED)
 
 
 def keep_latest(
@@ -61,22 +64,30 @@ def keep_latest(
     keys: Names,
     date_column: str = "load_date",
     first_seen: str = "first_load_date",
+    *,
+    mark_inserts: bool = False,
 ) -> DataFrame:
     """Keep each key's latest row whole, and the earliest date on which the key came.
 
     Ties go to the greatest row. The result does not depend on the order or grouping in which rows
-    arrive, and merging rows again changes nothing.
+    arrive, and merging rows again changes nothing. Stored rows of keys that do not arrive stay as they are.
     """
     keys = resolve_keys(incoming, keys)
     ranked = F.struct(*quote_all([date_column, *other_columns(incoming, [*keys, date_column])]))
     rows = incoming.withColumn(first_seen, column(date_column))
-    stored, spared = narrow_down(rows.limit(0) if table is None else table, rows, keys)
+    stored = spared = rows.limit(0)
+    if table is not None:
+        arrived = rows.select(*quote_all(keys)).distinct()
+        stored, spared = (lookup(table, arrived, keys, how, nulls_match=True) for how in ("left_semi", "left_anti"))
     latest = (
-        stored.unionByName(rows)
+        stored.selectExpr("*", f"false AS {INSERTED}")
+        .unionByName(rows.selectExpr("*", f"true AS {INSERTED}"))
         .groupBy(*quote_all(keys))
-        .agg(F.max(ranked).alias("elt_latest"), F.min(quote(first_seen)).alias(first_seen))
+        .agg(F.max(ranked).alias("elt_latest"), *(F.min(quote(name)).alias(name) for name in (first_seen, INSERTED)))
     )
-    return latest.select("*", "elt_latest.*").select(*quote_all(spared.columns)).union(spared)
+    merged = latest.select("*", "elt_latest.*").select(*quote_all(spared.columns), INSERTED)
+    merged = merged.union(spared.selectExpr("*", "false"))
+    return merged if mark_inserts else merged.drop(INSERTED)
 
 
 def in_date_range(rows: DataFrame, date_column: str, start: date, end: date) -> Column:

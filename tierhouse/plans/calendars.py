@@ -27,6 +27,13 @@ def extend_fiscal_calendar(warehouse: Warehouse, target: str, start: date, end:
 
 
 def register_relative_view(warehouse: Warehouse, calendar: str, view: str, today: date | None = None) -> DataFrame:
-    """Offer a stored calendar to SQL with columns that follow ``today``, by default the clock."""
-    calendars.relative_dates(warehouse.read(calendar), today).createOrReplaceTempView(view)
-    return warehouse.spark.table(view)
+    """Offer a stored calendar to SQL with columns that follow ``today``, by default the clock.
+
+    The view lasts and follows later loads if the warehouse is in the catalog; otherwise it is temporary.
+    """
+    if warehouse.catalog_prefix is None:
+        calendars.relative_dates(warehouse.read(calendar), today).createOrReplaceTempView(view)
+        return warehouse.spark.table(view)
+    columns = ", ".join(calendars.relative_columns(today))
+    warehouse.create_view(view, f"SELECT *, {columns} FROM {warehouse.sql_name(calendar)}")
+    return warehouse.spark.table(warehouse.sql_name(view))

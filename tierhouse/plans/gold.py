@@ -8,11 +8,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tierhouse.functions.dates import load_day
-from tierhouse.functions.names import Names, column, has_column, resolve_keys
-from tierhouse.functions.schemas import conform, require_same_names
+from tierhouse.functions.names import Names, column, has_column, name_list, quote_all, resolve_keys
+from tierhouse.functions.schemas import conform, require_same_names, require_same_positions
 from tierhouse.operators.changes import unseen_hash_rows
-from tierhouse.operators.history import ACTION, scd2_backfill, scd2_from_snapshots, scd2_upsert
-from tierhouse.operators.joins import narrow_down
+from tierhouse.operators.history import ACTION, scd2_backfill, scd2_from_snapshots, start_versions
+from tierhouse.operators.joins import lookup
 from tierhouse.operators.keys import screen_keys
 from tierhouse.operators.versions import (
     SCD,
@@ -60,45 +60,61 @@ def load_scd2_dimension(warehouse: Warehouse, source: str, target: str, keys: Na
 
     The first run copies staging and logs no counts. Later runs refuse staging whose column names
     differ by position. Null and conflicting keys are quarantined and leave their member as it was.
+    Changes are found on key and hash first, and the dimension is written only if there are some.
     """
     with warehouse.audit.record(SCD2_UPSERT, source, target) as run:
-        accepted, rejected = screen_keys(warehouse.read(source), keys)
-        dimension = HistoryTable(warehouse.table(target), scd)
-        if not dimension.table.exists:
-            draft = dimension.write(accepted, rejected)
+        staging, dimension = warehouse.read(source), HistoryTable(warehouse.table(target), scd)
+        keys, stored = resolve_keys(staging, keys), dimension.open_rows()
+        if stored is None:
+            screened = screen_keys(staging, keys)
+            draft = dimension.write(screened.accepted, screened.to_set_aside)
             dimension.publish(draft)
-            run.first_run = True
-        else:
-            rows = scd2_upsert(dimension.open_rows(), accepted, keys, scd, screened=True, with_action=True)
-            counts = {action: F.expr(f"count_if({ACTION} = '{action}')") for action in ("close", "insert")}
-            draft = dimension.write(rows, rejected, counts, unstored=[ACTION])
-            if draft.measures["insert"]:
-                dimension.publish(draft)
-            run.close_count, run.insert_count = draft.measures["close"], draft.measures["insert"]
-        run.reject_count = draft.reject_count
+            run.first_run, run.reject_count = True, draft.reject_count
+            return run
+        require_same_positions(stored.columns, staging.columns)
+        known = current_rows(stored, scd).select(*quote_all([*keys, scd.hash]))
+        changes = screen_keys(staging, keys, known)
+        if changes.accepted_count:
+            rows = start_versions(stored, changes.accepted, keys, scd).drop(ACTION)
+            draft = dimension.write(rows, changes.to_set_aside)
+            run.close_count = dimension.publish(draft)
+            run.insert_count, run.reject_count = changes.accepted_count, draft.reject_count
+        elif changes.rejected_count:
+            run.reject_count = dimension.table.set_aside(changes.rejected)
     return run
 
 
 def backfill_dimension(warehouse: Warehouse, source: str, target: str, keys: Names, scd: ScdColumns = SCD) -> LoadRun:
     """Upsert hashed and stamped rows of many dates at once, as if each date had been its own run.
 
-    Only dates after those already applied are taken, and later upserts can continue the table.
+    Only dates after those already applied are taken; the others are counted as skipped. Later upserts can
+    continue the table.
     Undated rows, null keys and dates on which a key's rows disagree are quarantined.
     """
     with warehouse.audit.record("scd2_backfill", source, target) as run:
         dimension = HistoryTable(warehouse.table(target), scd)
         run.first_run = not dimension.table.exists
         versions = warehouse.read(source)
-        is_new = after_watermark(versions, dimension.watermark, scd.valid_from)
-        versions = versions.where(is_new | column(scd.valid_from).isNull())
+        is_new = after_watermark(versions, dimension.watermark, scd.valid_from) | column(scd.valid_from).isNull()
+        if dimension.watermark:
+            run.skip_count = versions.where(~is_new).count()
         keys = resolve_keys(versions, keys)
-        accepted, rejected = screen_keys(versions, [*keys, scd.valid_from])
-        rows = accepted.withColumn(ACTION, F.lit("insert"))
-        stored = rows.limit(0) if run.first_run else dimension.open_rows().withColumn(ACTION, F.lit(None))
-        current, spared = narrow_down(current_rows(stored, scd), versions, keys)
-        history = scd2_backfill(current.unionByName(rows), keys, scd, screened=True)
-        history = history.union(spared).union(past_rows(stored, scd))
-        draft = dimension.write(history, rejected, {"insert": F.count(ACTION)}, unstored=[ACTION])
+        screened = screen_keys(versions.where(is_new), [*keys, scd.valid_from])
+        if not screened.accepted_count and not run.first_run:
+            run.reject_count = dimension.table.set_aside(screened.rejected) if screened.rejected_count else 0
+            return run
+        rows = screened.accepted.withColumn(ACTION, F.lit("insert"))
+        if run.first_run:
+            history = scd2_backfill(rows, keys, scd, screened=True)
+        else:
+            stored = dimension.open_rows().withColumn(ACTION, F.lit(None))
+            current, spared = (
+                lookup(current_rows(stored, scd), rows.select(*quote_all(keys)), keys, how)
+                for how in ("left_semi", "left_anti")
+            )
+            history = scd2_backfill(current.unionByName(rows), keys, scd, screened=True)
+            history = history.union(spared).union(past_rows(stored, scd))
+        draft = dimension.write(history, screened.to_set_aside, {"insert": F.count(ACTION)}, unstored=[ACTION])
         if draft.measures["insert"] or run.first_run:
             run.close_count = dimension.publish(draft)
         run.insert_count, run.reject_count = draft.measures["insert"], draft.reject_count
@@ -134,22 +150,28 @@ def append_new_facts(
     """Create the fact table, or append the source rows whose hash it lacks. Nothing is ever updated.
 
     A source without a hash gets one over all but its ``unhashed`` columns. ``match_on`` adds key
-    columns to the comparison. If the source only ever gains later dates, name that column in
-    ``grows_by`` and rows that an earlier run has seen are not read again.
+    columns to the comparison. Of a stored source, only the files written since the last append are read.
+    If another source only ever gains later dates, name that column in ``grows_by`` to the same effect.
     """
     with warehouse.audit.record(APPEND_FACTS, source, target) as run:
-        fact, rows = warehouse.table(target), warehouse.read(source)
-        if not has_column(rows, scd.hash):
+        fact = warehouse.table(target)
+        # What an earlier run passed over says nothing about a run that matches differently.
+        matching = [name_list(unhashed), name_list(match_on), scd.hash]
+        notes = fact.version.notes if fact.version.notes.get("matching") == matching else {}
+        rows, sources = warehouse.read_new(source, notes.get("sources", {}))
+        needs_hash = not has_column(rows, scd.hash)
+        if needs_hash:
             rows = add_row_hash(rows, unhashed, scd=scd)
         run.first_run = not fact.exists
         if fact.exists:
             require_same_names(fact.version.schema.names, rows.columns)
-            seen_until = fact.version.notes.get("seen_until") if grows_by else None
+            seen_until = notes.get("seen_until") if grows_by else None
             rows = filter_after_watermark(rows, seen_until and date.fromisoformat(seen_until), grows_by)
-            rows = unseen_hash_rows(conform(rows, fact.version.schema), fact.read(), match_on, scd)
+            rows = conform(rows, fact.version.schema)
+            rows = unseen_hash_rows(rows, fact.read(), match_on, scd, read_once=needs_hash)
         progress = {"seen_until": F.max(load_day(rows, grows_by)).cast("string")} if grows_by else {}
         draft = fact.write(rows, measures=progress)
         if draft.row_count or run.first_run:
-            fact.publish(draft, keep=fact.version.sections, notes=draft.measures)
+            fact.publish(draft, fact.version.sections, {**draft.measures, "sources": sources, "matching": matching})
         run.insert_count = draft.row_count
     return run

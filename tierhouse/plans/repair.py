@@ -2,7 +2,8 @@
 
 A history forgets the dates on which nothing changed, yet a late row that lands between two of them
 needs to know that the old value came back. So every observation is kept in a companion table, and
-the members that a delivery mentions are rebuilt from it.
+the members that a delivery mentions are rebuilt from it. Both tables are filed in buckets by key, and
+a delivery reads and rewrites only those that it touches.
 """
 
 from __future__ import annotations
@@ -16,6 +17,8 @@ from tierhouse.operators.versions import SCD, ScdColumns
 from tierhouse.plans.silver import SilverRules
 from tierhouse.session import run_together
 from tierhouse.sources.audit import LoadRun
+from tierhouse.sources.keyed_table import BUCKETS, KeyBuckets
+from tierhouse.sources.scratch import materialize
 from tierhouse.sources.warehouse import Warehouse
 
 OBSERVATIONS_SUFFIX = "__observations"
@@ -35,6 +38,7 @@ def repair_history(
     delivery_column: str,
     date_column: str = "load_date",
     scd: ScdColumns = SCD,
+    buckets: int = BUCKETS,
 ) -> LoadRun:
     """Splice a delivery of any dates into the history, as if it had been rebuilt from all deliveries.
 
@@ -51,22 +55,28 @@ def repair_history(
             raise ValueError(f"{target} was built without observations, so it cannot be repaired")
 
         usable = delivery.where(~rules.refuses(delivery, keys, date_column))
-        mentioned = usable.select(*quote_all(keys)).distinct()
-        evidence = rules.versions(usable, keys, date_column)
-        unseen = _best_per_date(evidence, slot, precedence)
+        # With one row per key and date left of each delivery, no key can be hot in the joins below.
+        best = _best_per_date(rules.versions(usable, keys, date_column), slot, precedence)
+        evidence = unseen = materialize(best, "observed")
+        filing, mentioned = KeyBuckets(keys, buckets), evidence.select(*quote_all(keys))
+        touched = filing.touched_by(mentioned)
+        spared = filing.spared(history, touched)
         if observations.exists:
-            known = observations.read().join(mentioned, keys, "left_semi")
+            known = observations.read(observations.sections_except(filing.spared(observations, touched)))
+            known = known.join(mentioned, keys, "left_semi")
             unseen = unseen.join(known, [*slot, *precedence], "left_anti")
-            evidence = evidence.unionByName(known)
-        rows = scd2_backfill(_best_per_date(evidence, slot, precedence), keys, scd, screened=True).drop(delivery_column)
+            evidence = _best_per_date(evidence.unionByName(known), slot, precedence)
+        rows = scd2_backfill(evidence, keys, scd, screened=True).drop(delivery_column)
         if history.exists:
-            rows = rows.unionByName(history.read().join(mentioned, keys, "left_anti"))
+            rows = rows.unionByName(history.read(history.sections_except(spared)).join(mentioned, keys, "left_anti"))
 
-        rejected = rules.rejected(delivery, keys, date_column)
+        unseen, rejected = observations.make_room_for(unseen), rules.rejected(delivery, keys, date_column)
         added, draft = run_together(
-            warehouse.spark, [lambda: observations.append(unseen), lambda: history.write(rows, rejected=rejected)]
+            warehouse.spark,
+            [lambda: filing.write(observations, unseen), lambda: filing.write(history, rows, rejected=rejected)],
         )
         run.first_run = not history.exists
-        history.publish(draft)
+        observations.publish(added, keep=observations.version.sections)
+        history.publish(draft, keep=spared)
         run.insert_count, run.reject_count, run.records_processed = added.row_count, draft.reject_count, draft.row_count
     return run

@@ -4,26 +4,28 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 from datetime import date
-from typing import NamedTuple
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tierhouse.functions.dates import is_temporal, load_day
-from tierhouse.functions.names import Names, any_null, column, resolve
+from tierhouse.functions.names import Names, any_null, column, quote, resolve
 from tierhouse.operators.history import CloseAt, scd2_accumulate
+from tierhouse.operators.joins import hot_keys
 from tierhouse.operators.keys import NULL_KEY, REJECT_REASON
+from tierhouse.operators.unions import union_with_drift
 from tierhouse.operators.versions import SCD, ScdColumns, add_row_hash, open_versions
-from tierhouse.operators.watermarks import after_watermark, on_dates
-from tierhouse.session import MAX_METADATA_ROWS
+from tierhouse.operators.watermarks import after_watermark
+from tierhouse.session import run_together
 from tierhouse.sources.audit import LoadRun
 from tierhouse.sources.history_table import HistoryTable
+from tierhouse.sources.scratch import materialize_measured
+from tierhouse.sources.table import Draft
 from tierhouse.sources.warehouse import Warehouse
 
 BRONZE_TO_SILVER = "bronze_to_silver"
 BAD_DATE = "unusable load date"
-# With more distinct malformed dates than this, they are found by parsing every row instead of by name.
-MAX_NAMED_VALUES = 200
 
 
 @dataclass(frozen=True)
@@ -63,13 +65,10 @@ class SilverRules:
         """True for the rows that belong in the quarantine."""
         return self.bad_date(bronze, date_column) | self.unkeyed(keys)
 
-    def with_reason(self, refused: DataFrame, date_column: str) -> DataFrame:
-        reason = F.when(self.bad_date(refused, date_column), BAD_DATE).otherwise(NULL_KEY)
-        return refused.withColumn(REJECT_REASON, reason)
-
     def rejected(self, bronze: DataFrame, keys: list[str], date_column: str) -> DataFrame:
         """The refused rows, each with its ``reject_reason``."""
-        return self.with_reason(bronze.where(self.refuses(bronze, keys, date_column)), date_column)
+        reason = F.when(self.bad_date(bronze, date_column), BAD_DATE).otherwise(NULL_KEY)
+        return bronze.where(self.refuses(bronze, keys, date_column)).withColumn(REJECT_REASON, reason)
 
     def versions(self, taken: DataFrame, keys: list[str], date_column: str) -> DataFrame:
         """Taken bronze rows, hashed and stamped as current."""
@@ -78,42 +77,25 @@ class SilverRules:
         return open_versions(hashed, date_column, self.scd)
 
 
-class _Pending(NamedTuple):
-    """How many rows each new load date brings, and the rows to quarantine if there are any."""
-
-    taken: dict[date | None, int]
-    rejected: DataFrame | None
-
-
-def _find_pending(
-    bronze: DataFrame, watermark: date | None, keys: list[str], date_column: str, rules: SilverRules
-) -> _Pending:
-    """Sort out the distinct values of the date column, so that whole rows are read only where needed.
+def write_versions(
+    silver: HistoryTable, versions: DataFrame, keys: list[str], rules: SilverRules, folder: str | None = None
+) -> tuple[Draft | None, int]:
+    """Write the open rows that result from adding keyed ``versions``, unless there are none, and count those.
 
-    A watermark cannot rule out malformed dates, and one from years ago would make every run read all
-    of bronze in search of it. Asking for the malformed values by name lets the scan skip files.
+    The versions are first stored, in ``folder`` if one is given, so that each is hashed once and Spark knows
+    how large they are. Meanwhile, the hot keys are found.
     """
-    rows, value = bronze, column(date_column)
-    if is_temporal(bronze, date_column):
-        rows = bronze.where(after_watermark(bronze, watermark, date_column) | rules.refuses(bronze, keys, date_column))
-        value = load_day(bronze, date_column)
-    values = rows.groupBy(value.alias("value"), rules.unkeyed(keys).alias("unkeyed")).agg(F.count("*").alias("size"))
-    checked = values.withColumns({"day": load_day(values, "value"), "bad": rules.bad_date(values, "value")})
-    found = checked.orderBy("bad").limit(MAX_METADATA_ROWS).collect()
-    complete, bad_values = len(found) < MAX_METADATA_ROWS, {row.value for row in found if row.bad}
-    if not complete and not bad_values:
-        raise ValueError(f"{date_column} has too many distinct dates to be a load date")
-
-    usable = [row for row in found if not row.bad and not row.unkeyed]
-    taken = {row.day: row.size for row in usable if watermark is None or (row.day and row.day > watermark)}
-    if len(usable) == len(found):
-        return _Pending(taken, None)
-    if not complete or len(bad_values) > MAX_NAMED_VALUES:
-        return _Pending(taken, rules.rejected(bronze, keys, date_column))
-    named = column(date_column).isin(sorted(bad_values - {None})) | rules.unkeyed(keys)
-    if None in bad_values:
-        named |= column(date_column).isNull()
-    return _Pending(taken, rules.with_reason(bronze.where(named), date_column))
+    start = quote(rules.scd.valid_from)
+    one_date = f"count({start}) = count(*) AND min({start}) <=> max({start})"
+    store = partial(materialize_measured, versions, "versions", folder, count=F.count("*"), one_date=F.expr(one_date))
+    both = union_with_drift(versions, silver.open_rows()) if silver.table.exists else versions
+    (versions, measured), hot = run_together(versions.sparkSession, [store, partial(hot_keys, both, keys)])
+    count = measured.pop("count")
+    if not count and silver.table.exists:
+        return None, 0
+    versions = silver.table.make_room_for(versions)
+    history = scd2_accumulate(silver.open_rows(), versions, keys, rules.close_at, rules.scd, hot=hot, **measured)
+    return silver.write(history), count
 
 
 def bronze_to_silver(
@@ -130,7 +112,7 @@ def bronze_to_silver(
     A missing target means a first load, which takes everything. An empty key list makes the load a
     plain append. Rows with malformed dates go to the target's quarantine. When no row is new,
     silver is not written; after a failure it is as it was. Rows dated after ``until`` wait for a
-    later run.
+    later run. Of a stored bronze table, only the files written since the last load are opened.
     """
     given = {"source": source, "target": target, "keys": keys is not None, "date_column": date_column}
     missing = [name for name, value in given.items() if not value]
@@ -140,21 +122,28 @@ def bronze_to_silver(
     with warehouse.audit.record(BRONZE_TO_SILVER, source, target) as run:
         silver = HistoryTable(warehouse.table(target), rules.scd)
         run.first_run, run.load_time = not silver.table.exists, silver.load_time
-        bronze = warehouse.read(source)
+        bronze, progress = warehouse.read_new(source, silver.totals.get("sources", {}))
         if until:
             bronze = bronze.where(~after_watermark(bronze, until, date_column).eqNullSafe(True))
+            progress = silver.totals.get("sources", {})
         keys = resolve(bronze, keys)
-        taken, rejected = _find_pending(bronze, silver.watermark, keys, date_column, rules)
-        if not taken and silver.table.exists:
-            run.reject_count = 0 if rejected is None else silver.table.set_aside(rejected)
-            return run
-
-        rows = bronze.where(on_dates(bronze, taken, date_column) & ~rules.unkeyed(keys))
-        rows = silver.table.make_room_for(rules.versions(rows, keys, date_column))
-        if keys:
-            rows = scd2_accumulate(silver.open_rows(), rows, keys, rules.close_at, rules.scd, one_date=len(taken) == 1)
-        draft = silver.write(rows, rejected)
-        run.close_count = silver.publish(draft, append=not keys)
-        run.insert_count, run.reject_count = sum(taken.values()), draft.reject_count
-        run.records_processed, run.load_time = silver.totals["row_count"], silver.load_time
+        is_new = after_watermark(bronze, silver.watermark, date_column) & ~rules.refuses(bronze, keys, date_column)
+
+        def write() -> tuple[Draft | None, int]:
+            versions = rules.versions(bronze.where(is_new), keys, date_column)
+            if keys:
+                return write_versions(silver, versions, keys, rules)
+            if silver.table.exists and versions.isEmpty():
+                return None, 0
+            appended = silver.write(silver.table.make_room_for(versions))
+            return appended, appended.row_count
+
+        def set_aside() -> int:
+            rejected = rules.rejected(bronze, keys, date_column)
+            return 0 if rejected.isEmpty() else silver.table.set_aside(rejected)
+
+        (draft, taken), run.reject_count = run_together(warehouse.spark, [write, set_aside])
+        if draft:
+            run.close_count, run.insert_count = silver.publish(draft, append=not keys, sources=progress), taken
+            run.records_processed, run.load_time = silver.totals["row_count"], silver.load_time
     return run

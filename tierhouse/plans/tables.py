@@ -5,14 +5,14 @@ from __future__ import annotations
 from datetime import date
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tierhouse.functions.dates import load_day
 from tierhouse.functions.names import Names, resolve_keys
 from tierhouse.functions.schemas import conform, require_same_names
 from tierhouse.operators.keys import screen_keys
-from tierhouse.operators.merge import replace_date_range, upsert
+from tierhouse.operators.merge import INSERTED, in_date_range, replace_date_range, upsert
 from tierhouse.operators.versions import SCD, ScdColumns, current_rows
 from tierhouse.session import run_together
 from tierhouse.sources.audit import LoadRun
@@ -32,6 +32,14 @@ def copy_table(warehouse: Warehouse, source: str, target: str) -> LoadRun:
     return run
 
 
+def append_table(warehouse: Warehouse, source: str, target: str) -> LoadRun:
+    """Add all of a source's rows to the target, repeats included. Unlike other loads, a second run adds them again."""
+    with warehouse.audit.record("append_table", source, target) as run:
+        table = warehouse.table(target)
+        run.first_run, run.insert_count = not table.exists, table.append(warehouse.read(source)).row_count
+    return run
+
+
 def reload_by_prefix(
     lake: Warehouse, warehouse: Warehouse, prefix: str, target_prefix: str = "", scd: ScdColumns = SCD
 ) -> list[LoadRun]:
@@ -57,22 +65,27 @@ def merge_into(
     with warehouse.audit.record("upsert", source, target) as run:
         rows, table = warehouse.read(source), warehouse.table(target)
         keys = resolve_keys(rows, keys)
-        rows, rejected = screen_keys(rows, keys)
-        run.first_run = not table.exists
-        # A table that only these merges have written is known to be unique, which allows a cheaper join.
+        screened, run.first_run = screen_keys(rows, keys), not table.exists
+        # A table that only these merges have written is known to be unique, and so has no hot key.
         unique = run.first_run or table.version.notes.get("unique_on") == keys
-        if table.exists:
-            rows = upsert(table.read(), rows, keys, update, insert_only, screened=True, unique_target=unique)
-        draft = table.write(rows, rejected=rejected)
+        if run.first_run:
+            rows = screened.accepted.withColumn(INSERTED, F.lit(True))
+        else:
+            settings = {"screened": True, "unique_target": unique, "mark_inserts": True}
+            rows = upsert(table.read(), screened.accepted, keys, update, insert_only, **settings)
+        inserts = {"inserts": F.count_if(INSERTED)}
+        draft = table.write(rows, rejected=screened.to_set_aside, measures=inserts, unstored=[INSERTED])
         table.publish(draft, notes={"unique_on": keys} if unique else None)
-        run.records_processed, run.reject_count = draft.row_count, draft.reject_count
+        run.insert_count, run.reject_count = draft.measures["inserts"], draft.reject_count
+        run.records_processed = draft.row_count
     return run
 
 
-def _write_by_month(table: Table, rows: DataFrame, date_column: str) -> Draft:
+def _write_by_month(table: Table, rows: DataFrame, date_column: str, **measures: Column) -> Draft:
     month = F.substring(load_day(rows, date_column).cast("string"), 1, 7)
     labelled = rows.withColumn("elt_month", F.concat(F.lit(f"{date_column}."), F.coalesce(month, F.lit("undated"))))
-    return table.write(labelled.hint("rebalance", "elt_month"), F.col("elt_month"), unstored=["elt_month"])
+    balanced = labelled.hint("rebalance", "elt_month")
+    return table.write(balanced, F.col("elt_month"), measures=measures, unstored=["elt_month"])
 
 
 def store_by_month(warehouse: Warehouse, source: str, target: str, date_column: str) -> LoadRun:
@@ -102,8 +115,9 @@ def restate_date_range(
         stored = table.read(table.sections_except(spared)) if table.exists else fresh.limit(0)
         require_same_names(stored.columns, fresh.columns)
         rows = replace_date_range(stored, conform(fresh, stored.schema), date_column, start, end)
-        draft = _write_by_month(table, rows, date_column) if by_month else table.write(rows)
+        counts = {"inserts": F.count_if(in_date_range(rows, date_column, start, end))}
+        draft = _write_by_month(table, rows, date_column, **counts) if by_month else table.write(rows, measures=counts)
         run.first_run = not table.exists
         table.publish(draft, keep=spared)
-        run.records_processed = draft.row_count
+        run.insert_count, run.records_processed = draft.measures["inserts"], draft.row_count
     return run

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tierhouse.operators.history import scd2_backfill
-from tierhouse.operators.joins import lookup, spread_join
+from tierhouse.operators.joins import hot_keys, lookup, spread_join
 from tierhouse.operators.keys import sound_rows
 from tierhouse.operators.versions import SCD, add_surrogate_key, as_versions
 from tierhouse.operators.watermarks import high_watermark
@@ -20,7 +20,6 @@ from tierhouse.rental import feeds as rental
 from tierhouse.rental.feeds import NATURAL_KEYS, PERIOD, UNIT, Feeds
 from tierhouse.session import run_together
 from tierhouse.sources.audit import LoadRun
-from tierhouse.sources.scratch import materialize_if_large
 from tierhouse.sources.warehouse import Warehouse
 
 PERIOD_AT = [*PERIOD, "load_date"]
@@ -45,15 +44,27 @@ def enrich_snapshot(feeds: Feeds) -> DataFrame:
     """Left join periods to their prices and bounds, unit, comparison links and property, by snapshot.
 
     The three dimension feeds are joined first, so that the far more numerous price spans move only twice.
+    The hot keys of all feeds are found beforehand, side by side.
     """
     periods, history = feeds.periods, feeds.history
-    bounded = spread_join(periods, period_bounds(history), PERIOD_AT)
-    spans = spread_join(bounded, history, PERIOD_AT, like=periods, many=True)
+    units = feeds.units.withColumnRenamed("unit_id", UNIT)
     links = distinct_bridge(feeds.portfolio).withColumnRenamed("comp_id", "property_id")
-    linked = spread_join(feeds.units, links, PROPERTY_AT, many=True)
-    units = spread_join(linked, feeds.properties, PROPERTY_AT, like=feeds.units, many=True)
-    units = materialize_if_large(units.withColumnRenamed("unit_id", UNIT), "units")
-    return spread_join(spans, units, UNIT_AT, like=periods.select(UNIT_AT).union(history.select(UNIT_AT)), many=True)
+    probes = {
+        "periods": (periods, PERIOD_AT),
+        "prices": (history.dropna(subset=PERIOD_AT), PERIOD_AT),
+        "homes": (units, PROPERTY_AT),
+        "links": (links.dropna(subset=PROPERTY_AT), PROPERTY_AT),
+        "properties": (feeds.properties.dropna(subset=PROPERTY_AT), PROPERTY_AT),
+        "spans": (periods.select(UNIT_AT).union(history.select(UNIT_AT)), UNIT_AT),
+        "units": (units.dropna(subset=UNIT_AT), UNIT_AT),
+    }
+    found = run_together(periods.sparkSession, [partial(hot_keys, *probe) for probe in probes.values()], len(probes))
+    hot = dict(zip(probes, found, strict=True))
+    bounded = spread_join(periods, period_bounds(history), PERIOD_AT, hot=hot["periods"])
+    spans = spread_join(bounded, history, PERIOD_AT, hot=hot["periods"], many=hot["prices"])
+    linked = spread_join(units, links, PROPERTY_AT, hot=hot["homes"], many=hot["links"])
+    housed = spread_join(linked, feeds.properties, PROPERTY_AT, hot=hot["homes"], many=hot["properties"])
+    return spread_join(spans, housed, UNIT_AT, hot=hot["spans"], many=hot["units"])
 
 
 def unit_measures(wide: DataFrame) -> DataFrame:

@@ -3,18 +3,17 @@
 from __future__ import annotations
 
 from collections.abc import Mapping
-from itertools import accumulate
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import DateType, StructField, StructType
 
 from tierhouse.functions.dates import load_day
 from tierhouse.functions.hashing import row_hash, row_text
 from tierhouse.functions.names import Names, any_null, column, name_list, other_columns, quote_all, resolve_keys
+from tierhouse.operators.joins import lookup
 from tierhouse.operators.unions import union_all
 from tierhouse.operators.versions import SCD, ScdColumns
-from tierhouse.session import collect_metadata, local_frame
+from tierhouse.sources.scratch import materialize
 
 
 def late_rows(bronze: DataFrame, key: str, delivery_column: str, date_column: str = "load_date") -> DataFrame:
@@ -28,16 +27,16 @@ def late_rows(bronze: DataFrame, key: str, delivery_column: str, date_column: st
         column(date_column).isNull().alias("undated"),
         load_day(bronze, date_column).alias("day"),
     )
-    latest = sorted(collect_metadata(rows.groupBy("delivery").agg(F.max("day")), "deliveries"))
-    reached = accumulate([None, *(day for _, day in latest)], lambda *days: max(filter(None, days), default=None))
-    schema = StructType([rows.schema["delivery"], StructField("watermark", DateType())])
-    marks = local_frame(bronze.sparkSession, zip((number for number, _ in latest), reached), schema)
+    # The window sees one row per delivery.
+    before = Window.orderBy("delivery").rowsBetween(Window.unboundedPreceding, -1)
+    latest = rows.groupBy("delivery").agg(F.max("day").alias("latest"))
+    marks = latest.select("delivery", F.max("latest").over(before).alias("watermark"))
     outcome = F.expr(
         """CASE WHEN undated THEN 'undated' WHEN day IS NULL THEN 'malformed'
                 WHEN day < watermark THEN 'late' WHEN day = watermark THEN 'same_day' ELSE 'taken' END"""
     )
     return (
-        rows.join(F.broadcast(marks), "delivery")
+        lookup(rows, materialize(marks, "watermarks"), ["delivery"], "inner")
         .groupBy(F.col("delivery").alias(delivery_column), outcome.alias("outcome"), "watermark")
         .agg(
             F.count("*").alias("row_count"),

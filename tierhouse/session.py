@@ -27,8 +27,6 @@ SETTINGS = {
 }
 
 MAX_METADATA_ROWS = 100_000
-LARGE_INPUT_SETTING = "spark.tierhouse.largeInputBytes"
-LARGE_INPUT_BYTES = 16 * 1024**2
 
 
 def build_session(
@@ -54,19 +52,6 @@ def collect_metadata(rows: DataFrame, what: str) -> list[Row]:
     return found
 
 
-def is_large(rows: DataFrame) -> bool:
-    """Whether the files behind some rows are big enough for an extra pass to pay off. No data is read."""
-    limit = int(rows.sparkSession.conf.get(LARGE_INPUT_SETTING, str(LARGE_INPUT_BYTES)))
-    inputs = rows._jdf.queryExecution().analyzed().collectLeaves()
-    return any(inputs.apply(at).stats().sizeInBytes() > limit for at in range(inputs.size()))
-
-
-def fits_broadcast(rows: DataFrame) -> bool:
-    """Whether Spark can tell before running that the rows are small enough to broadcast."""
-    limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= limit
-
-
 def run_together(spark: SparkSession, tasks: Sequence[Callable[[], Any]], at_once: int = 4) -> list[Any]:
     """Run independent Spark actions side by side and return their results in order.
 

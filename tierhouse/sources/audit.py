@@ -33,6 +33,7 @@ LOG_FIELDS = pa.schema(
         "close_count": pa.int64(),
         "insert_count": pa.int64(),
         "reject_count": pa.int64(),
+        "skip_count": pa.int64(),
         "records_processed": pa.int64(),
         "first_run": pa.bool_(),
         "status": pa.string(),
@@ -53,7 +54,8 @@ class LoadRun:
     """The outcome of one load, as it is logged and as loaders return it.
 
     ``load_time`` is the target's watermark afterwards. ``records_processed`` is the size of a silver
-    table after a load that took rows. ``reject_count`` counts newly quarantined rows.
+    table after a load that took rows. ``reject_count`` counts newly quarantined rows, and ``skip_count``
+    the rows that a stream or a backfill was handed but found outdated.
     """
 
     process_name: str
@@ -67,6 +69,7 @@ class LoadRun:
     close_count: int = 0
     insert_count: int = 0
     reject_count: int = 0
+    skip_count: int = 0
     records_processed: int = 0
     first_run: bool = False
     status: str = SUCCESS

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Collection, Mapping
+from dataclasses import replace
 from datetime import date, datetime
 from functools import cached_property
 from typing import Any
@@ -56,6 +57,12 @@ class HistoryTable:
         """Everything that is not yet filed as closed; ``None`` before the first load."""
         return self.table.read(self.table.sections_except([CLOSED])) if self.table.exists else None
 
+    def rewind(self, number: int) -> None:
+        """Let the next load start from the rows of an earlier version. Readers see no change until it is published."""
+        earlier = self.table.version_at(number)
+        self.table.version = replace(self.table.version, sections=earlier.sections, notes=earlier.notes)
+        vars(self).pop("totals", None)
+
     def write(
         self,
         rows: DataFrame,

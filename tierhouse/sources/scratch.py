@@ -10,7 +10,7 @@ from typing import Any, NamedTuple
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from tierhouse.session import is_large, local_frame
+from tierhouse.session import local_frame
 from tierhouse.sources.storage import Storage
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
@@ -18,11 +18,10 @@ PIECE = "elt_piece"
 
 
 class Split(NamedTuple):
-    """Stored rows by group, those of no group, and all of them together."""
+    """Stored rows by group, and those of no group."""
 
     groups: dict[str, DataFrame]
     rest: DataFrame
-    whole: DataFrame
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -42,23 +41,23 @@ def scratch_folder(spark: SparkSession, label: str) -> str:
     return f"{shared_folder(spark)}/tierhouse/{label}-{uuid.uuid4().hex}"
 
 
-def materialize(rows: DataFrame, label: str) -> DataFrame:
-    """Write rows out and read them back. This cuts their lineage and tells Spark their true size."""
-    folder = scratch_folder(rows.sparkSession, label)
+def materialize(rows: DataFrame, label: str, folder: str | None = None) -> DataFrame:
+    """Write rows out, by default to a scratch folder, and read them back.
+
+    This cuts their lineage and tells Spark their true size.
+    """
+    folder = folder or scratch_folder(rows.sparkSession, label)
     rows.write.parquet(folder)
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 
 
-def materialize_if_large(rows: DataFrame, label: str) -> DataFrame:
-    """Materialize rows that come from a large input; those from a small one are cheaper to compute again."""
-    return materialize(rows, label) if is_large(rows) else rows
-
-
-def materialize_measured(rows: DataFrame, label: str, measure: Column) -> tuple[DataFrame, Any]:
-    """Materialize rows and take one aggregate over them in the same pass."""
+def materialize_measured(
+    rows: DataFrame, label: str, folder: str | None = None, /, **measures: Column
+) -> tuple[DataFrame, dict[str, Any]]:
+    """Materialize rows and take named aggregates over them in the same pass."""
     observation = Observation()
-    stored = materialize(rows.observe(observation, measure.alias("value")), label)
-    return stored, observation.get["value"]
+    observed = rows.observe(observation, *(value.alias(name) for name, value in measures.items()))
+    return materialize(observed, label, folder), observation.get
 
 
 def write_pieces(rows: DataFrame, piece: Column, folder: str) -> dict[int, str]:
@@ -77,8 +76,7 @@ def split_by(rows: DataFrame, value: Column, values: Sequence[str]) -> Split:
         numbered.withColumnRenamed("elt_number", PIECE), F.coalesce(PIECE, F.lit(-1)), scratch_folder(spark, "split")
     )
 
-    def read(*pieces: int) -> DataFrame:
-        paths = [folders[piece] for piece in pieces if piece in folders]
-        return spark.read.schema(rows.schema).parquet(*paths) if paths else rows.limit(0)
+    def read(piece: int) -> DataFrame:
+        return spark.read.schema(rows.schema).parquet(folders[piece]) if piece in folders else rows.limit(0)
 
-    return Split({name: read(at) for at, name in enumerate(values)}, read(-1), read(*folders))
+    return Split({name: read(at) for at, name in enumerate(values)}, read(-1))

@@ -12,7 +12,7 @@ from __future__ import annotations
 
 import json
 import uuid
-from collections.abc import Collection, Mapping
+from collections.abc import Callable, Collection, Mapping, Sequence
 from dataclasses import dataclass, field, replace
 from functools import partial
 from typing import Any
@@ -27,7 +27,7 @@ from tierhouse.functions.schemas import conform, merged_schema, only_adds_column
 from tierhouse.session import run_together
 from tierhouse.sources.storage import Storage
 
-UNSORTED = "all"
+UNSORTED, PARTITIONED = "all", "partitioned"
 SECTION = "elt_section"
 POINTERS = "_versions"
 QUARANTINE_SUFFIX = "__quarantine"
@@ -59,7 +59,7 @@ class Draft:
     """Rows that are written but that no reader sees yet."""
 
     schema: StructType
-    sections: Mapping[str, str]
+    sections: Mapping[str, list[str]]
     row_count: int
     reject_count: int
     measures: Mapping[str, Any]
@@ -71,15 +71,16 @@ class Table:
     If another writer publishes in between, publishing here fails rather than losing their rows.
     """
 
-    def __init__(self, spark: SparkSession, storage: Storage, name: str, path: str):
-        self.spark, self.storage, self.name, self.path = spark, storage, name, path
-        self.version = self._latest_version()
+    def __init__(
+        self, spark: SparkSession, storage: Storage, name: str, path: str, published: Callable[[Table], None] | None
+    ):
+        self.spark, self.storage, self.name, self.path, self._published = spark, storage, name, path, published
+        self.version = self.version_at(int((storage.last_name(f"{path}/{POINTERS}") or "0").removesuffix(".json")))
 
-    def _latest_version(self) -> Version:
-        pointer = self.storage.last_name(f"{self.path}/{POINTERS}")
-        if pointer is None:
+    def version_at(self, number: int) -> Version:
+        if not number:
             return Version()
-        stored = json.loads(self.storage.read(f"{self.path}/{POINTERS}/{pointer}"))
+        stored = json.loads(self.storage.read(f"{self.path}/{POINTERS}/{number:010d}.json"))
         return Version(**{**stored, "schema": StructType.fromJson(stored["schema"])})
 
     @property
@@ -89,22 +90,24 @@ class Table:
     def sections_except(self, excluded: Collection[str]) -> list[str]:
         return [name for name in self.version.sections if name not in excluded]
 
-    def folders(self, sections: Collection[str] | None = None) -> list[str]:
+    def folders(self, sections: Collection[str] | None = None, since: int = 0) -> list[str]:
         chosen = self.version.sections if sections is None else sections
-        return [f"{self.path}/{folder}" for name in chosen for folder in self.version.sections.get(name, [])]
+        listed = [folder for name in chosen for folder in self.version.sections.get(name, [])]
+        return [f"{self.path}/{folder}" for folder in listed if int(folder.partition("-")[0]) > since]
 
-    def read(self, sections: Collection[str] | None = None) -> DataFrame:
-        """The table's rows, or only those of some sections."""
+    def read(self, sections: Collection[str] | None = None, since: int = 0) -> DataFrame:
+        """The table's rows, or only those of some sections, or only those written ``since`` a version."""
         if not self.exists:
             raise MissingTable(f"table {self.name} does not exist")
-        folders = self.folders(sections)
+        folders, schema = self.folders(sections, since), self.version.schema
         if not folders:
-            return conform(self.spark.range(0).select(), self.version.schema)
-        return self.spark.read.schema(self.version.schema).parquet(*folders)
+            return conform(self.spark.range(0).select(), schema)
+        return conform(self.spark.read.schema(schema).parquet(*folders), schema)
 
     def quarantine(self) -> Table:
         """The companion table of the rows that loads into this one have refused."""
-        return Table(self.spark, self.storage, self.name + QUARANTINE_SUFFIX, self.path + QUARANTINE_SUFFIX)
+        name, path = self.name + QUARANTINE_SUFFIX, self.path + QUARANTINE_SUFFIX
+        return Table(self.spark, self.storage, name, path, self._published)
 
     def set_aside(self, rejected: DataFrame) -> int:
         """Quarantine each distinct row once, with its number of copies, and count the rows added.
@@ -129,6 +132,7 @@ class Table:
         rejected: DataFrame | None = None,
         measures: Mapping[str, Column] | None = None,
         unstored: Collection[str] = (),
+        partition_by: Sequence[str] = (),
     ) -> Draft:
         """Write rows to a new folder without publishing them.
 
@@ -143,7 +147,7 @@ class Table:
             stored = stored.withColumn(SECTION, section)
         if unstored:
             stored = stored.drop(*unstored)
-        tasks = [partial(self._write_files, stored, section, folder)]
+        tasks = [partial(self._write_files, stored, section, folder, partition_by)]
         if rejected is not None:
             tasks.append(partial(self.set_aside, rejected))
         sections, *rejects = run_together(self.spark, tasks)
@@ -152,22 +156,26 @@ class Table:
         schema = StructType([found for found in rows.schema if found.name not in unstored])
         return Draft(schema, sections if row_count else {}, row_count, sum(rejects), measured)
 
-    def _write_files(self, rows: DataFrame, section: Column | str, folder: str) -> dict[str, str]:
+    def _write_files(
+        self, rows: DataFrame, section: Column | str, folder: str, partition_by: Sequence[str]
+    ) -> dict[str, list[str]]:
         path = f"{self.path}/{folder}"
         if isinstance(section, str):
-            rows.write.parquet(path)
-            return {section: folder}
+            rows.write.parquet(path, partitionBy=list(partition_by) or None)
+            return {section: [folder]}
         rows.write.partitionBy(SECTION).parquet(path)
         names = [name for name in self.storage.names(path) if name.startswith(SECTION)]
-        return {unquote(name.partition("=")[2]): f"{folder}/{name}" for name in names}
+        return {unquote(name.partition("=")[2]): [f"{folder}/{name}"] for name in names}
 
     def publish(self, draft: Draft, keep: Collection[str] = (), notes: Mapping[str, Any] | None = None) -> None:
         """Make the draft, together with the present rows of the ``keep`` sections, the table."""
         sections = {name: list(folders) for name, folders in self.version.sections.items() if name in keep}
         if sections and not only_adds_columns(self.version.schema, draft.schema):
             raise ValueError(f"stored rows of {self.name} cannot be kept: a column was dropped or retyped")
-        for name, folder in draft.sections.items():
-            sections.setdefault(name, []).append(folder)
+        for name, folders in draft.sections.items():
+            sections.setdefault(name, []).extend(folders)
+        if PARTITIONED in sections and sum(map(len, sections.values())) > 1:
+            raise ValueError(f"{self.name} is partitioned by column, so it can only be replaced whole")
         version = Version(self.version.number + 1, draft.schema, sections, dict(notes or {}))
         pending = f"{self.path}/_pending-{uuid.uuid4().hex}.json"
         self.storage.create(pending, json.dumps({**vars(version), "schema": draft.schema.jsonValue()}).encode())
@@ -175,6 +183,8 @@ class Table:
             self.storage.make_folder(f"{self.path}/{POINTERS}")
         self.storage.rename(pending, f"{self.path}/{POINTERS}/{version.number:010d}.json")
         self.version = version
+        if self._published:
+            self._published(self)
 
     def replace(self, rows: DataFrame, section: Column | str = UNSORTED, rejected: DataFrame | None = None) -> Draft:
         """Replace rows and schema. The new rows may be derived from the old ones."""
@@ -205,6 +215,7 @@ class Table:
 
     def rewrite(self, sections: Mapping[str, DataFrame]) -> None:
         """Store the table's own rows of some sections anew, all in one step. Its notes stay valid."""
-        drafts = run_together(self.spark, [partial(self.write, rows, name) for name, rows in sections.items()])
+        write = partial(self.write, partition_by=self.version.notes.get("partition_by", ()))
+        drafts = run_together(self.spark, [partial(write, rows, name) for name, rows in sections.items()])
         folders = {name: folder for draft in drafts for name, folder in draft.sections.items()}
         self.publish(replace(drafts[0], sections=folders), self.sections_except(sections), self.version.notes)

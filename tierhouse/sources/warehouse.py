@@ -4,34 +4,44 @@ from __future__ import annotations
 
 import copy
 import re
-from collections.abc import Collection
+from collections.abc import Collection, Mapping
 from dataclasses import replace
+from functools import partial
 from urllib import parse
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tierhouse.functions.names import quote, quote_all
+from tierhouse.functions.names import Names, quote, quote_all, resolve
 from tierhouse.session import collect_metadata
 from tierhouse.sources.audit import AuditLog
+from tierhouse.sources.catalog import catalog_name, publish_in_catalog
 from tierhouse.sources.inputs import input_names, read_input
 from tierhouse.sources.scratch import scratch_folder
 from tierhouse.sources.storage import Storage
-from tierhouse.sources.table import POINTERS, QUARANTINE_SUFFIX, MissingTable, Table
+from tierhouse.sources.table import PARTITIONED, POINTERS, QUARANTINE_SUFFIX, UNSORTED, MissingTable, Table
 
 
 class Warehouse:
     """The tables under one root folder, named ``layer.table`` or ``db.schema.table`` in any case.
 
     All state lies under ``root``, so a new session that opens the same root carries on from there.
+
+    With a ``catalog_prefix``, which may be empty, the tables are also offered in Spark's catalog: ``gold.dim_unit``
+    as ``<prefix>gold.dim_unit``. Opening the warehouse publishes those that exist, and every load its own.
     """
 
-    def __init__(self, spark: SparkSession, root: str, workspace_id: int = 0):
+    def __init__(self, spark: SparkSession, root: str, workspace_id: int = 0, catalog_prefix: str | None = None):
         self.spark = spark
         self.storage = Storage(spark, root)
         self.root = self.storage.qualified(root)
         self.workspace_id = workspace_id
         self.audit = AuditLog(spark, self.storage, f"{self.root}/_audit/runs", workspace_id)
+        self.catalog_prefix = catalog_prefix
         self._attached: dict[str, DataFrame] = {}
+        self._published = None if catalog_prefix is None else partial(publish_in_catalog, prefix=catalog_prefix)
+        if self._published:
+            for name in self.list_tables(quarantines=True):
+                self._published(self.table(name))
 
     @classmethod
     def scratch(cls, spark: SparkSession, workspace_id: int = 0) -> Warehouse:
@@ -52,7 +62,7 @@ class Warehouse:
 
     def table(self, name: str) -> Table:
         """Open a stored table, which need not exist yet. An unreadable one raises."""
-        return Table(self.spark, self.storage, name, self.folder(name))
+        return Table(self.spark, self.storage, name, self.folder(name), self._published)
 
     def list_tables(self, prefix: str = "", quarantines: bool = False) -> list[str]:
         """The stored tables whose name starts with the literal prefix."""
@@ -90,6 +100,18 @@ class Warehouse:
             self.table(name).read().createOrReplaceTempView(quote(view))
         return list(views)
 
+    def sql_name(self, name: str) -> str:
+        """What SQL calls a table or view of this warehouse."""
+        if self.catalog_prefix is None:
+            raise ValueError("open the warehouse with a catalog_prefix to use it from SQL")
+        return ".".join(quote_all(catalog_name(self.catalog_prefix, name)))
+
+    def create_view(self, name: str, query: str) -> None:
+        """Store a lasting view in the catalog. Over :meth:`sql_name` names, it follows every later load."""
+        view = self.sql_name(name)
+        self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {view.partition('.')[0]}")
+        self.spark.sql(f"CREATE OR REPLACE VIEW {view} WITH SCHEMA EVOLUTION AS {query}")
+
     def scan_table(self, name: str, skip: Collection[str] = ()) -> DataFrame | None:
         """Find an attached source, a stored table, or a table or view of Spark's catalog, in that order.
 
@@ -114,6 +136,22 @@ class Warehouse:
             raise MissingTable(f"no table or view is named {name}")
         return rows
 
-    def overwrite_table(self, name: str, rows: DataFrame) -> int:
-        """Replace a table's rows and schema in one step and return how many rows it now has."""
-        return self.table(name).replace(rows).row_count
+    def read_new(self, name: str, progress: Mapping[str, int]) -> tuple[DataFrame, dict[str, int]]:
+        """A source without the files that were there when ``progress`` was noted, and the progress to note next.
+
+        Only a stored table knows which of its files are new; any other source is returned whole.
+        """
+        if name.lower() in self._attached or not (table := self.table(name)).exists:
+            return self.read(name), dict(progress)
+        seen, latest = progress.get(name.lower(), 0), table.version.number
+        return table.read(since=seen if seen <= latest else 0), {**progress, name.lower(): latest}
+
+    def overwrite_table(self, name: str, rows: DataFrame, partition_by: Names = None) -> int:
+        """Replace a table's rows and schema in one step and return how many rows it now has.
+
+        Filters on ``partition_by`` columns skip whole folders. As always in Spark, an empty text there becomes null.
+        """
+        table, columns = self.table(name), resolve(rows, partition_by)
+        draft = table.write(rows, PARTITIONED if columns else UNSORTED, partition_by=columns)
+        table.publish(draft, notes={"partition_by": columns} if columns else None)
+        return draft.row_count

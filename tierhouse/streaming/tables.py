@@ -6,54 +6,100 @@ hand over a micro-batch twice after a stop; each load here recognizes rows that
 
 from __future__ import annotations
 
+import uuid
 from dataclasses import replace
+from functools import partial
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tierhouse.functions.names import Names, other_columns, quote, quote_all, resolve_keys
-from tierhouse.operators.deliveries import by_number
-from tierhouse.operators.history import scd2_accumulate
-from tierhouse.operators.joins import lookup, narrow_down, spread_join
-from tierhouse.operators.merge import keep_latest
+from tierhouse.functions.hashing import fingerprint
+from tierhouse.functions.names import Names, column, other_columns, quote, quote_all, resolve_keys
+from tierhouse.operators.joins import lookup, spread_join
+from tierhouse.operators.merge import INSERTED, keep_latest
+from tierhouse.operators.unions import union_with_drift
 from tierhouse.operators.versions import SCD, ScdColumns, add_surrogate_key, as_versions
 from tierhouse.plans.gold import backfill_dimension
-from tierhouse.plans.silver import BRONZE_TO_SILVER, SilverRules
+from tierhouse.plans.silver import BRONZE_TO_SILVER, SilverRules, write_versions
+from tierhouse.session import collect_metadata, run_together
 from tierhouse.sources.history_table import HistoryTable
-from tierhouse.sources.scratch import materialize_if_large
+from tierhouse.sources.keyed_table import BUCKETS, KeyBuckets
 from tierhouse.sources.warehouse import Warehouse
 from tierhouse.streaming.landing import for_each_batch
 
 
-def apply_delivery(
-    warehouse: Warehouse,
-    rows: DataFrame,
-    number: int | None,
-    target: str,
-    keys: Names,
-    date_column: str,
-    rules: SilverRules,
+class Part(NamedTuple):
+    """The rows of one delivery that came in one micro-batch: a checksum of them, and how many are usable."""
+
+    rows: DataFrame
+    delivery: int
+    checksum: int
+    usable: int
+
+
+def _parts(batch: DataFrame, delivery_column: str, refused: Column) -> list[Part]:
+    number, checksum = column(delivery_column), F.sum(fingerprint(batch, batch.columns).cast("decimal(28)"))
+    found = collect_metadata(batch.groupBy(number).agg(checksum, F.count_if(~refused)), "deliveries")
+    if any(row[0] is None for row in found):
+        raise ValueError(f"some rows have no {delivery_column}")
+    return [Part(batch.where(number == at), at, int(total), usable) for at, total, usable in sorted(found)]
+
+
+def apply_part(
+    warehouse: Warehouse, part: Part, target: str, keys: list[str], date_column: str, rules: SilverRules
 ) -> None:
-    """Add one numbered bronze delivery to silver, unless it or a later one is in there already."""
-    silver = HistoryTable(warehouse.table(target), rules.scd)
-    applied = silver.totals.get("delivery")
-    if applied is not None and (number is None or number <= applied):
-        return
-    with warehouse.audit.record(BRONZE_TO_SILVER, f"delivery {number}", target) as run:
-        keys, start_date = resolve_keys(rows, keys), quote(rules.scd.valid_from)
+    """Add a bronze delivery, or a part of one, to silver.
+
+    Rows that were applied before are known by their checksum, whether Spark repeats a micro-batch or they
+    landed again, and are logged as a cancelled run. A further part of the latest delivery is applied
+    together with the earlier parts to silver as it was before them, as if all had come at once.
+    """
+    with warehouse.audit.record(BRONZE_TO_SILVER, f"delivery {part.delivery}", target) as run:
+        silver = HistoryTable(warehouse.table(target), rules.scd)
+        before, run.first_run = silver.totals, not silver.table.exists
+        applied = before.get("checksums", {}).get(str(part.delivery), [])
+        if applied and part.checksum in (*applied, sum(applied)):
+            run.cancel("these rows were applied before")
+            return
+        latest = before.get("latest_delivery", {})
+        continues = (latest.get("number"), latest.get("version")) == (str(part.delivery), silver.table.version.number)
+        if continues:
+            silver.rewind(latest["base"])
+
+        rows, start = part.rows, quote(rules.scd.valid_from)
         incoming = rules.versions(rows.where(~rules.refuses(rows, keys, date_column)), keys, date_column)
-        incoming, stored = silver.table.make_room_for(incoming), silver.open_rows()
-        if stored is not None:
-            mentioned, _ = narrow_down(stored, rows, keys)
-            progress = mentioned.groupBy(*quote_all(keys)).agg(F.max(start_date).alias("elt_reached"))
-            ahead = f"elt_reached IS NULL OR {start_date} > elt_reached"
+        if silver.table.exists:
+            progress = silver.open_rows().groupBy(*quote_all(keys)).agg(F.max(start).alias("elt_reached"))
+            ahead = f"elt_reached IS NULL OR {start} > elt_reached"
             incoming = spread_join(incoming, progress, keys).where(ahead).drop("elt_reached")
-            incoming = materialize_if_large(incoming, "delivery")
-        history = scd2_accumulate(stored, incoming, keys, rules.close_at, rules.scd)
-        draft = silver.write(history, rules.rejected(rows, keys, date_column))
-        run.close_count = silver.publish(draft, delivery=number)
-        run.first_run, run.reject_count = stored is None, draft.reject_count
+        area, name = warehouse.folder(target, "_deliveries"), uuid.uuid4().hex
+        if continues:
+            incoming = union_with_drift(incoming, warehouse.spark.read.parquet(f"{area}/{latest['rows']}"))
+        (draft, taken), run.reject_count = run_together(
+            warehouse.spark,
+            [
+                partial(write_versions, silver, incoming, keys, rules, f"{area}/{name}"),
+                partial(silver.table.set_aside, rules.rejected(rows, keys, date_column)),
+            ],
+        )
+        version = silver.table.version.number
+        silver.publish(
+            draft or silver.write(silver.open_rows().limit(0)),
+            append=draft is None,
+            checksums={**before.get("checksums", {}), str(part.delivery): [*applied, part.checksum]},
+            latest_delivery={
+                "number": str(part.delivery),
+                "version": version + 1,
+                "base": latest["base"] if continues else version,
+                "rows": name,
+                "taken": taken,
+            },
+        )
+        run.insert_count = taken - (latest["taken"] if continues else 0)
+        run.skip_count = part.usable - run.insert_count
+        run.close_count = silver.totals["closed_rows"] - before["closed_rows"]
         run.records_processed, run.load_time = silver.totals["row_count"], silver.load_time
 
 
@@ -67,16 +113,17 @@ def bronze_to_silver_stream(
     rules: SilverRules = SilverRules(),
     every: str | None = None,
 ) -> StreamingQuery:
-    """Keep silver history from whole deliveries that arrive in the order of their numbers.
+    """Keep silver history from deliveries that arrive, whole or in parts, in the order of their numbers.
 
     Progress is tracked per key, so a row is taken whenever it is later than what its own key has,
     even if other keys are further on. Rows without a usable date are quarantined.
     """
     rules = replace(rules, delivery_column=delivery_column, require_date=True)
+    keys = resolve_keys(stream, keys)
 
     def apply(batch: DataFrame) -> None:
-        for number, rows in by_number(batch, delivery_column).items():
-            apply_delivery(warehouse, rows, number, target, keys, date_column, rules)
+        for part in _parts(batch, delivery_column, rules.refuses(batch, keys, date_column)):
+            apply_part(warehouse, part, target, keys, date_column, rules)
 
     return for_each_batch(stream, warehouse, target, every, apply)
 
@@ -111,8 +158,7 @@ def fact_append_stream(
             fact = warehouse.table(target)
             rows = batch.groupBy(*quote_all(identity)).agg(F.min(quote(date_column)).alias(date_column))
             if fact.exists:
-                known, _ = narrow_down(fact.read(), batch, identity)
-                rows = lookup(rows, known, identity, "left_anti", nulls_match=True)
+                rows = lookup(rows, fact.read(), identity, "left_anti", nulls_match=True)
             run.first_run = not fact.exists
             run.insert_count = fact.append(rows.select(*quote_all(stream.columns))).row_count
 
@@ -126,14 +172,23 @@ def latest_values_stream(
     keys: Names,
     date_column: str = "load_date",
     every: str | None = None,
+    buckets: int = BUCKETS,
 ) -> StreamingQuery:
-    """Keep each key's latest row and its first load date, in whatever order the rows arrive."""
+    """Keep each key's latest row and its first load date, in whatever order the rows arrive.
+
+    The table is filed in ``buckets`` by key, and a micro-batch rewrites only those that it touches.
+    """
+    filing = KeyBuckets(resolve_keys(stream, keys), buckets)
 
     def apply(batch: DataFrame) -> None:
         with warehouse.audit.record("upsert", f"stream.{target}", target) as run:
             table = warehouse.table(target)
             run.first_run = not table.exists
-            rows = keep_latest(table.read() if table.exists else None, batch, keys, date_column)
-            run.records_processed = table.replace(rows).row_count
+            spared = filing.spared(table, filing.touched_by(batch)) if table.exists else []
+            stored = table.read(table.sections_except(spared)) if table.exists else None
+            rows = keep_latest(stored, batch, keys, date_column, mark_inserts=True)
+            draft = filing.write(table, rows, measures={"inserts": F.count_if(INSERTED)}, unstored=[INSERTED])
+            table.publish(draft, keep=spared)
+            run.insert_count, run.records_processed = draft.measures["inserts"], draft.row_count
 
     return for_each_batch(stream, warehouse, target, every, apply)

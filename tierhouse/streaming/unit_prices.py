@@ -2,23 +2,27 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tierhouse.operators.joins import lookup
+from tierhouse.operators.joins import hot_keys, spread_join
 from tierhouse.rental import feeds as rental
 from tierhouse.rental.feeds import PERIOD, UNIT, unit_values
+from tierhouse.rental.star import PERIOD_AT, UNIT_AT
+from tierhouse.session import run_together
 from tierhouse.sources.warehouse import Warehouse
 from tierhouse.streaming.inbox import Inbox
 from tierhouse.streaming.landing import for_each_batch
 
 
-def price_facts(pairs: DataFrame, units: DataFrame) -> DataFrame:
+def price_facts(pairs: DataFrame, units: DataFrame, hot_units: Sequence[int] | None = None) -> DataFrame:
     """The fact's columns for period rows that are already joined to their price rows."""
-    return lookup(pairs, unit_values(units, "sqft", by=("load_date",)), [UNIT, "load_date"]).select(
+    return spread_join(pairs, unit_values(units, "sqft", by=("load_date",)), UNIT_AT, hot=hot_units).select(
         *PERIOD,
         "load_date",
         "from_date",
@@ -47,13 +51,19 @@ def unit_prices_stream(
             rows = inbox.receive(batch, F.col("load_date").cast("string"))
             if rows is None:
                 return
-            stays = rows.where("is_period").selectExpr(*periods.columns, "is_new AS is_new_period")
+            stays = rows.where("is_period").select(*periods.columns, "is_new")
             prices = rows.where("NOT is_period").select(*history.columns, "is_new")
-            pairs = stays.join(prices, [*PERIOD, "load_date"]).where("is_new_period OR is_new")
+            probes = [(prices, PERIOD_AT), (stays, PERIOD_AT), (rows, UNIT_AT)]
+            hot, many, hot_units = run_together(warehouse.spark, [partial(hot_keys, *probe) for probe in probes])
+            with_new_periods, with_old_periods = (
+                spread_join(spans.drop("is_new"), own.drop("is_new"), PERIOD_AT, "inner", hot=hot, many=many)
+                for own, spans in ((stays.where("is_new"), prices), (stays.where("NOT is_new"), prices.where("is_new")))
+            )
+            pairs = with_new_periods.union(with_old_periods)
             sizes = warehouse.read(units).where(F.col("load_date").isin([*map(date.fromisoformat, inbox.sections)]))
-            run.insert_count = inbox.deliver(price_facts(pairs, sizes), append=True)
+            run.insert_count = inbox.deliver(price_facts(pairs, sizes, hot_units), append=True)
 
     both = periods.withColumn("is_period", F.lit(True)).unionByName(
         history.withColumn("is_period", F.lit(False)), allowMissingColumns=True
     )
-    return for_each_batch(both.dropna(subset=[*PERIOD, "load_date"]), warehouse, target, every, apply)
+    return for_each_batch(both.dropna(subset=PERIOD_AT), warehouse, target, every, apply)

@@ -6,8 +6,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.compare import assert_rows, rows_of
+from tests.storage import spoil_files
 from tierhouse import LoadFailed
-from tierhouse.plans.upkeep import compact_table, inspect_warehouse, store_upkeep_report
+from tierhouse.plans.upkeep import compact_table, compact_warehouse, inspect_warehouse, store_upkeep_report
 from tierhouse.reports import files
 from tierhouse.sources.audit import utc_now
 
@@ -65,3 +66,18 @@ def test_replaced_files_become_eligible_after_the_retention_period_and_are_not_d
     assert rows_of(report.where("folder = 'a table'"), "files_eligible") == [(3,)]
     assert_rows(warehouse.read("upkeep.weekly_totals"), [(2, 2, 0, 1)])
     assert replaced.count() == 30
+
+
+def test_one_call_compacts_every_fragmented_table_and_carries_on_past_a_failure(spark, warehouse):
+    for name, parts in {"broken": 12, "fine": 2, "scattered": 12}.items():
+        warehouse.overwrite_table(name, spark.range(120, numPartitions=parts))
+    spoil_files(warehouse.table("broken").folders())
+    warehouse.storage.make_folder(f"{warehouse.root}/uploads")
+    assert compact_warehouse(warehouse, dry_run=True).totals == {"DRY RUN": 2, "NO CHANGE": 1, "SKIPPED": 1}
+    assert [outcome[:5] for outcome in compact_warehouse(warehouse).folders] == [
+        ("broken", "ERROR", "FRAGMENTED", 12, 12),
+        ("fine", "NO CHANGE", "OK", 2, 2),
+        ("scattered", "UPDATED", "OK", 12, 5),
+        ("uploads", "SKIPPED", None, None, None),
+    ]
+    assert_rows(warehouse.read("scattered"), spark.range(120))

@@ -14,6 +14,7 @@ from datetime import date
 from pyspark.sql import DataFrame
 
 from tierhouse.jobs.index import all_jobs
+from tierhouse.operators.unions import CASE_BLIND
 from tierhouse.plans import calendars, control, gold, nightly, silver, staging, tables, upkeep
 from tierhouse.rental.star import refresh_star
 from tierhouse.reports.catalog import column_drift
@@ -45,6 +46,15 @@ ARGUMENTS = {
     "sheet_path": {"help": "a control CSV"},
     "bronze_sheet": {"help": "the control CSV for extraction"},
     "gold_sheet": {"help": "the control CSV for gold"},
+    "variant": {"help": "the source variant whose tables are named <variant>__<entity>"},
+    "--silver-sheet": {"help": "a control CSV that overrides the silver rows derived from bronze's"},
+    "--tables": {"help": "the only tables to stage, comma-separated"},
+    "--split": {"help": "name a model by the piece of its table's name after this text"},
+    "--remove": {"help": "name a model by its table's name without this text"},
+    "--suffix": {"default": "", "help": "put after each model's name"},
+    "--tag-column": {"default": "source_system"},
+    "--collation": {"default": CASE_BLIND, "help": "how text compares in union tables"},
+    "--overwrite": {"action": "store_true"},
     "--keys": {"required": True, "help": "comma-separated key columns"},
     "--date-column": {"default": "load_date"},
     "--close-at": {"choices": ["next_day", "successor"], "default": "next_day"},
@@ -77,12 +87,26 @@ def _reload(warehouse: Warehouse, prefix: str, target_prefix: str) -> list[LoadR
     return tables.reload_by_prefix(warehouse, warehouse, prefix, target_prefix)
 
 
-def _sources(warehouse: Warehouse, base: str, dry_run: bool) -> staging.UnionPlan:
-    """Stage every table of a source and union the entities that its variants share."""
+def _source_tables(warehouse: Warehouse, base: str) -> tuple[str, dict[str, DataFrame]]:
     found = {name.rpartition(".")[2]: warehouse.read(name) for name in warehouse.list_sources(f"{base}_")}
+    return base.rpartition(".")[2].lower(), found
+
+
+def _sources(warehouse: Warehouse, base: str, tag_column: str, collation: str, dry_run: bool) -> staging.UnionPlan:
+    """Stage every table of a source and union the entities that its variants share."""
+    base, found = _source_tables(warehouse, base)
     if not dry_run:
         staging.stage_tables(warehouse, found)
-    return staging.build_unions(warehouse, base.rpartition(".")[2].lower(), found, dry_run=dry_run)
+    return staging.build_unions(warehouse, base, found, tag_column, collation, dry_run)
+
+
+def _models(
+    warehouse: Warehouse, base: str, variant: str, tag_column: str, collation: str, overwrite: bool, **naming: str
+) -> staging.UnionPlan:
+    """Stage one variant of a source under chosen names, and union it with the variants staged before."""
+    models = [staging.SourceModels(variant.lower(), **naming)]
+    base, found = _source_tables(warehouse, base)
+    return staging.build_source_models(warehouse, base, found, models, tag_column, collation, overwrite)
 
 
 def _layer(warehouse: Warehouse, loader_alias: list[list[str]], **settings: object) -> list[LoadRun]:
@@ -91,11 +115,12 @@ def _layer(warehouse: Warehouse, loader_alias: list[list[str]], **settings: obje
     return [outcome.run for outcome in outcomes]
 
 
-def _night(warehouse: Warehouse, bronze_sheet: str, gold_sheet: str, night: date) -> list[LoadRun]:
+def _night(warehouse: Warehouse, night: date, loader_alias: list[list[str]], **paths: str | None) -> list[LoadRun]:
     """Run, or resume, a whole night: control sheets, extraction, silver and gold."""
-    for name, path in {"upload.bronze": bronze_sheet, "upload.gold": gold_sheet}.items():
-        warehouse.attach(name, scan_control_csv(warehouse.spark, path, warehouse.workspace_id))
-    return nightly.run_night(warehouse, night, "upload.bronze", "upload.gold")
+    sheets = {sheet: f"upload.{sheet.removesuffix('_sheet')}" for sheet, path in paths.items() if path}
+    for sheet, name in sheets.items():
+        warehouse.attach(name, scan_control_csv(warehouse.spark, paths[sheet], warehouse.workspace_id))
+    return nightly.run_night(warehouse, night, loader_aliases=dict(loader_alias), **sheets)
 
 
 def _status(warehouse: Warehouse, report: str) -> DataFrame:
@@ -128,13 +153,15 @@ COMMANDS: dict[str, tuple[Callable, str]] = {
     "restate": (tables.restate_date_range, "source target --date-column --start --end"),
     "copy": (tables.copy_table, "source target"),
     "reload": (_reload, "prefix --target-prefix"),
-    "sources": (_sources, "base --dry-run"),
+    "sources": (_sources, "base --tag-column --collation --dry-run"),
+    "models": (_models, "base variant --tables --split --remove --suffix --tag-column --collation --overwrite"),
     "calendar": (calendars.load_calendar, "target --start --end"),
     "fiscal-calendar": (calendars.extend_fiscal_calendar, "target --start --end"),
     "layer": (_layer, "layer sheet_path --load-date --date-column --loader-alias"),
-    "night": (_night, "bronze_sheet gold_sheet --night"),
+    "night": (_night, "bronze_sheet gold_sheet --night --silver-sheet --loader-alias"),
     "star": (refresh_star, "target"),
     "compact": (upkeep.compact_table, "name --dry-run"),
+    "compact-all": (upkeep.compact_warehouse, "--dry-run"),
     "upkeep": (upkeep.inspect_warehouse, "--retention-hours"),
     "status": (_status, "--report"),
     "drift": (_drift, "--staging-prefix --gold-prefix"),
@@ -151,6 +178,7 @@ def build_parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser("tierhouse", description=__doc__)
     parser.add_argument("--warehouse", help="the warehouse's root folder")
     parser.add_argument("--workspace-id", type=int, default=0, help="whose control rows to run")
+    parser.add_argument("--catalog-prefix", help="publish tables in Spark's catalog, with this before their names")
     parser.add_argument("--inputs", help="a folder of <name>.parquet sources")
     parser.add_argument("--input-prefix", default="", help="put before each input's name, as in 'bronze.'")
     parser.add_argument("--output", help="a new folder for a report's rows; without it the first few are shown")
@@ -192,7 +220,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
     if options.command == "job":
         return _report(all_jobs()[options.name](spark, options.inputs), options.output)
 
-    warehouse = Warehouse(spark, options.warehouse, options.workspace_id)
+    warehouse = Warehouse(spark, options.warehouse, options.workspace_id, options.catalog_prefix)
     if options.inputs:
         warehouse.attach_folder(options.inputs, options.input_prefix)
     function, declared = COMMANDS[options.command]

@@ -3,16 +3,19 @@
 from __future__ import annotations
 
 import math
+from collections import Counter
 from datetime import datetime
+from functools import partial
 from typing import NamedTuple
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tierhouse.operators.unions import union_all
 from tierhouse.reports import files
-from tierhouse.session import collect_metadata
-from tierhouse.sources.audit import utc_now
+from tierhouse.session import collect_metadata, run_together
+from tierhouse.sources.audit import MAX_MESSAGE_LENGTH, utc_now
 from tierhouse.sources.listing import list_files, list_lake
 from tierhouse.sources.table import POINTERS, MissingTable, Table
 from tierhouse.sources.warehouse import Warehouse
@@ -39,6 +42,24 @@ class Compaction(NamedTuple):
     after: Layout
 
 
+class Upkeep(NamedTuple):
+    """What became of one folder: ``SKIPPED``, ``NO CHANGE``, ``DRY RUN``, ``UPDATED`` or ``ERROR``."""
+
+    folder: str
+    status: str
+    health_flag: str | None = None
+    files_before: int | None = None
+    files_after: int | None = None
+    error: str | None = None
+
+
+class UpkeepRun(NamedTuple):
+    """Every folder's outcome, and the number of folders per status."""
+
+    folders: list[Upkeep]
+    totals: dict[str, int]
+
+
 def _measure(table: Table) -> dict[str, Layout]:
     """Each section's layout, as storage reports it."""
     listings = [
@@ -83,6 +104,36 @@ def compact_table(
     return Compaction("COMPACTED", before, _total(_measure(table)))
 
 
+def compact_warehouse(
+    warehouse: Warehouse, target_file_mb: float = TARGET_FILE_MB, dry_run: bool = False, at_once: int = 4
+) -> UpkeepRun:
+    """Find all tables, measure their files and compact the fragmented ones.
+
+    Hidden folders are passed over and those that are no table are skipped. A table that fails stays as
+    it was and does not stop the others.
+    """
+
+    def look_after(name: str) -> Upkeep:
+        outcome = Upkeep(name, "SKIPPED")
+        try:
+            table = warehouse.table(name)
+            if not table.exists:
+                return outcome
+            before = _total(_measure(table))
+            outcome = Upkeep(name, "NO CHANGE", before.health, before.files, before.files)
+            if before.health != files.FRAGMENTED:
+                return outcome
+            status, _, after = compact_table(warehouse, name, target_file_mb, dry_run)
+        except Exception as error:
+            return outcome._replace(status="ERROR", error=str(error)[:MAX_MESSAGE_LENGTH])
+        status = {"COMPACTED": "UPDATED", "HEALTHY": "NO CHANGE"}.get(status, status)
+        return Upkeep(name, status, after.health, before.files, after.files)
+
+    names = [unquote(folder) for folder in warehouse.storage.names(warehouse.root) if folder[0] not in "._"]
+    outcomes = run_together(warehouse.spark, [partial(look_after, name) for name in names], at_once)
+    return UpkeepRun(outcomes, dict(Counter(outcome.status for outcome in outcomes)))
+
+
 def store_upkeep_report(warehouse: Warehouse, report: DataFrame, target: str = "upkeep.weekly") -> DataFrame:
     """Store an upkeep report, and its totals as ``<target>_totals``; return the stored report."""
     with warehouse.audit.record("upkeep_report", None, target) as run:

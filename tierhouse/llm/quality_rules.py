@@ -140,22 +140,27 @@ def _report(lines: Column, rules: QualityRules) -> Column:
 
 
 def _repeat_words(words: Column) -> Column:
-    """How many words lie in a window that occurs more than once. Equal windows are found by sorting."""
+    """How many words lie in a window that occurs more than once. Sorting by hash brings equal windows together."""
 
-    def repeated_starts(ordered: Column) -> Column:
-        def has_twin(entry: Column, at: Column) -> Column:
-            return entry["window"].isin(F.get(ordered, at - 1)["window"], F.get(ordered, at + 1)["window"])
+    def window(start: Column) -> Column:
+        return F.slice(words, start, REPEAT_WINDOW)
+
+    def same(one: Column, other: Column) -> Column:
+        return F.when(one["hash"] == other["hash"], window(one["start"]) == window(other["start"]))
 
-        return F.sort_array(F.filter(ordered, has_twin)["start"])
+    def repeated_starts(ordered: Column) -> Column:
+        twins = F.filter(ordered, lambda own, at: same(own, F.get(ordered, at - 1)) | same(own, F.get(ordered, at + 1)))
+        return F.sort_array(twins["start"])
 
     def covered(starts: Column) -> Column:
         steps = F.transform(starts, lambda start, at: F.least(start - F.get(starts, at - 1), F.lit(REPEAT_WINDOW)))
         return _total(steps)
 
-    n_windows = F.size(words) - REPEAT_WINDOW + 1
-    windows = F.arrays_zip(*(F.slice(words, first + 1, n_windows) for first in range(REPEAT_WINDOW)))
-    # Hashes are cheap, and prove for most texts that all windows differ. The others compare the words themselves.
-    may_repeat = F.size(F.array_distinct(F.transform(windows, lambda window: F.xxhash64(window)))) < n_windows
-    entries = F.transform(windows, lambda window, at: F.struct(F.xxhash64(window), window.alias("window"), at.alias("start")))
-    repeats = let(let(F.sort_array(entries), repeated_starts), covered)
-    return F.when((n_windows > 1) & may_repeat, repeats).otherwise(0)
+    def count(hashes: Column) -> Column:
+        entries = F.transform(hashes, lambda key, at: F.struct(key.alias("hash"), (at + 1).alias("start")))
+        any_twice = F.size(F.array_distinct(hashes)) < F.size(hashes)
+        return F.when(any_twice, let(let(F.sort_array(entries), repeated_starts), covered))
+
+    starts = F.sequence(F.lit(1), F.size(words) - REPEAT_WINDOW + 1)
+    hashes = F.transform(starts, lambda start: F.xxhash64(window(start)))
+    return F.coalesce(F.when(F.size(words) > REPEAT_WINDOW, let(hashes, count)), F.lit(0))

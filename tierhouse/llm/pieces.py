@@ -29,8 +29,10 @@ SPACE_MARK = "▁"
 # A word is encoded once per slice, so that large slices pay.
 ENCODED_BYTES = 16 * 1024**2
 REMEMBERED_PAIRS = 300_000
+# Neither of these bytes occurs in UTF-8. One marks a control id, which prints nothing but ends a run of bytes.
+INVALID, CONTROL = b"\xfe", b"\xff"
 # Python escapes each undecodable byte as a lone surrogate; SentencePiece prints a replacement character for each.
-REPLACE_ESCAPES = dict.fromkeys(range(0xDC80, 0xDD00), "�")
+REPLACE_ESCAPES = dict.fromkeys(range(0xDC80, 0xDCFF), "\ufffd") | {0xDCFF: None}
 
 
 class PieceModel:
@@ -49,13 +51,14 @@ class PieceModel:
             piece = model.id_to_piece(number).replace(SPACE_MARK, " ")
             if model.is_byte(number):
                 self.byte_ids[int(piece[1:-1], 16)] = number
-                surfaces.append(bytes.fromhex(piece[3:-1]))
+                surfaces.append(bytes.fromhex(piece[3:-1]).replace(CONTROL, INVALID))
             elif model.is_control(number) or model.is_unknown(number):
-                surfaces.append(model.decode([number]).encode())
+                surfaces.append(model.decode([number]).encode() or CONTROL)
             else:
                 self.ids[piece], self.scores[piece] = number, model.get_score(number)
                 surfaces.append(piece.encode())
         self.surfaces = pa.array(surfaces, pa.large_binary())
+        self.prints = np.array([surface != CONTROL for surface in surfaces])
         self.starts_word = np.zeros(len(model), bool)
         self.starts_word[[number for piece, number in self.ids.items() if piece[0] == " "]] = True
         # The automaton's states are the beginnings of pieces. Each lists the pieces it ends with, longest first.
@@ -133,10 +136,9 @@ class PieceModel:
         ids = values.drop_null().to_numpy()
         if len(ids) and not 0 <= ids.min() <= ids.max() < len(self.surfaces):
             raise ValueError("an id is not in the vocabulary")
-        printed = pc.binary_length(self.surfaces).to_numpy()[ids] > 0
-        ids, bounds = ids[printed], bounds_of(printed)[bounds]
         texts = pc.binary_join(as_lists(self.surfaces.take(ids), bounds), pa.scalar(b"", pa.large_binary()))
-        added_space = np.append(self.starts_word[ids], False)[bounds[:-1]]
+        printed = np.flatnonzero(self.prints[ids])
+        added_space = np.append(self.starts_word[ids[printed]], False)[np.searchsorted(printed, bounds[:-1])]
         return pa.array(map(_readable, texts.to_pylist(), added_space.tolist()), pa.string())
 
 
@@ -160,9 +162,9 @@ class _Compatibility(dict):
 
 def _readable(data: bytes, skipped: int) -> str:
     try:
-        return data[skipped:].decode()
+        return data.decode()[skipped:]
     except UnicodeDecodeError:
-        return data[skipped:].decode(errors="surrogateescape").translate(REPLACE_ESCAPES)
+        return data.decode(errors="surrogateescape").translate(REPLACE_ESCAPES)[skipped:]
 
 
 def load_piece_model(name: str, folder: str | Path | None = None) -> PieceModel:

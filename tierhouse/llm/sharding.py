@@ -1,6 +1,6 @@
 """Dealing a corpus into shards that agree in bytes, tokens and rows, by vector bin packing.
 
-Documents of equal text form a group and travel together. Groups are placed from largest to smallest,
+Documents of equal text form a group and travel together. Groups are placed, the most awkward first,
 each into the shard whose remaining capacity has the highest dot product with it, so that a shard that
 lacks rows attracts short documents and one that lacks bytes attracts long ones.
 
@@ -118,11 +118,12 @@ def _shares(groups: pa.Table, fair: np.ndarray) -> np.ndarray:
 def pack(loads: np.ndarray, capacity: np.ndarray) -> np.ndarray:
     """Choose a bin for each row of ``loads``, and take it off that bin's row of ``capacity``.
 
-    The longest vector goes first, to the highest dot product among the bins with room for its first load.
+    A vector goes to the highest dot product among the bins with room for its first load. Long and lopsided
+    vectors go first, which leaves small, even ones to fill the last gaps in all loads at once.
     """
     chosen = np.zeros(len(loads), np.int64)
     room = capacity[:, 0]
-    for at in np.argsort(-np.linalg.norm(loads, axis=1), kind="stable"):
+    for at in np.argsort(-np.linalg.norm(loads, axis=1) - np.ptp(loads, axis=1), kind="stable"):
         load = loads[at]
         chosen[at] = best = np.where(room >= min(load[0], room.max()), capacity @ load, -np.inf).argmax()
         capacity[best] -= load

@@ -12,6 +12,7 @@ from importlib import resources
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tierhouse.functions.names import quote_all
 from tierhouse.llm.additive import AdditiveModel
 from tierhouse.llm.columns import has_word
 from tierhouse.llm.decontamination import drop_contaminated, find_contamination
@@ -118,7 +119,7 @@ def line_stage(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame
     changed = F.col("n_removed_lines") > 0
     cleaned = dedup_lines(docs).where(~changed | has_word(F.col("text")))
     n_chars = F.when(changed, F.length("text")).otherwise(F.col("n_chars"))
-    return cleaned.withColumn("n_chars", n_chars).select(docs.columns)
+    return cleaned.withColumn("n_chars", n_chars).select(quote_all(docs.columns))
 
 
 def near_duplicate_stage(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

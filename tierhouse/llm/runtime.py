@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from itertools import pairwise
 from pathlib import Path
 from typing import Any
@@ -11,33 +12,37 @@ from typing import Any
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tierhouse.llm.columns import valid_text
-from tierhouse.sources.scratch import materialize
+from tierhouse.sources.scratch import materialize, materialize_measured
 
 FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 # Array code keeps several arrays per word alive, so it takes a batch in slices of about this much text.
 SLICE_BYTES = 1024**2
 
 
+@contextmanager
+def _freeing_shuffles(spark: SparkSession) -> Iterator[None]:
+    before = spark.conf.get(FREE_SHUFFLES)
+    spark.conf.set(FREE_SHUFFLES, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(FREE_SHUFFLES, before)
+
+
 def store(rows: DataFrame, label: str) -> DataFrame:
     """Write a step to the shared folder and read it back. The shuffle files behind it are freed at once."""
-    conf = rows.sparkSession.conf
-    before = conf.get(FREE_SHUFFLES)
-    conf.set(FREE_SHUFFLES, "true")
-    try:
+    with _freeing_shuffles(rows.sparkSession):
         return materialize(rows, label)
-    finally:
-        conf.set(FREE_SHUFFLES, before)
 
 
 def store_measured(rows: DataFrame, label: str, /, **measures: Column) -> tuple[DataFrame, dict[str, Any]]:
     """:func:`store` a step and take named aggregates over it in the same pass."""
-    observation = Observation()
-    stored = store(rows.observe(observation, *(value.alias(name) for name, value in measures.items())), label)
-    return stored, observation.get
+    with _freeing_shuffles(rows.sparkSession):
+        return materialize_measured(rows, label, **measures)
 
 
 def shuffle_partitions(spark: SparkSession) -> int:

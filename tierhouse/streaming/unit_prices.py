@@ -12,7 +12,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tierhouse.operators.joins import hot_keys, spread_join
 from tierhouse.rental import feeds as rental
-from tierhouse.rental.feeds import PERIOD, UNIT, unit_values
+from tierhouse.rental.feeds import PERIOD, unit_values
 from tierhouse.rental.star import PERIOD_AT, UNIT_AT
 from tierhouse.session import run_together
 from tierhouse.sources.warehouse import Warehouse

@@ -8,8 +8,7 @@ import re
 import pytest
 
 from tests.llm.corpus import ODD_ROWS
-from tierhouse.llm.jobs import BASE_KINDS
-from tierhouse.llm.pii import find_pii, redact_pii
+from tierhouse.llm.pii import BASE_KINDS, find_pii, redact_pii
 
 
 def digits(text: str) -> list[int]:
@@ -54,7 +53,10 @@ def test_parsers_equal_plain_patterns_on_crowded_text(numbered):
         ("SSN 000-12-3456; passport number X1234567.", [("identity", "000-12-3456"), ("identity", "X1234567")]),
         ("Tel.: (030) 555 0100. The hotel 5550100", [("local_phone", "(030) 555 0100")]),
         ("at 12 Old Mill Road, down the road, on Wall Street", [("address", "12 Old Mill Road")]),
-        ("ftp://ann:pw@host:21/x and https://example.org/a", [("url", "ftp://ann:pw@host:21")]),
+        ("ftp://ann:pw@host:21/x and https://example.org/a", [("url", "ftp://ann:pw@host:21/x")]),
+        ("See https://example.org/users/ann.", [("url", "https://example.org/users/ann")]),
+        ("ann [AT] example (dot) org, or meet (at) noon", [("spelled_email", "ann [AT] example (dot) org")]),
+        ("Ask @ann_lee.\n@property @cache(1) @example.org @100", [("handle", "@ann_lee")]),
         ("from 2001:db8::ff00:42 at 12:30:45 in std::add", [("ipv6", "2001:db8::ff00:42")]),
     ],
 )
@@ -68,9 +70,9 @@ def test_redaction_merges_overlaps_and_keeps_nulls(numbered):
 
 
 def test_very_long_runs_of_anchors_take_linear_time(numbered):
-    runs = ("1", "1.", "@", "a@", "+1", ":", "://", "tel ", "ssn-", "iban GB", "1 A Road ")
+    runs = ("1", "1.", "@", "a@", "+1", ":", "://", "tel ", "ssn-", "iban GB", "a[at]", "a://a/", "1 A Road ")
     found = find_pii(numbered(*(run * 100_000 for run in runs))).selectExpr("size(pii_spans)").collect()
-    assert [row[0] for row in found] == [0, 25_000, 0, 0, 0, 0, 0, 0, 0, 0, 100_000]
+    assert [row[0] for row in found] == [0, 25_000, *[0] * 10, 100_000]
 
 
 def test_odd_rows(odd_docs):

@@ -20,7 +20,7 @@ from tierhouse.llm.jaccard import drop_near_duplicates, jaccard_groups
 from tierhouse.llm.labels import held_out
 from tierhouse.llm.line_dedup import dedup_lines
 from tierhouse.llm.pieces import decode_pieces, encode_pieces, load_piece_model
-from tierhouse.llm.pii import find_pii
+from tierhouse.llm.pii import BASE_KINDS, find_pii
 from tierhouse.llm.quality_model import drop_low_quality, fit_quality_model, score_quality
 from tierhouse.llm.quality_rules import apply_quality_rules
 from tierhouse.llm.sharding import assign_shards
@@ -30,8 +30,6 @@ QUALITY_THRESHOLD = 0.3
 TOXICITY_THRESHOLD = 0.5
 SHARDS = 24
 PIECE_MODEL = "piece_bpe_32k.model"
-# The kinds of personal data that have a fixed form and need no cue.
-BASE_KINDS = ("email", "ip", "card", "phone")
 
 
 def expected_sql(job: str) -> str:

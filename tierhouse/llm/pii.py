@@ -24,7 +24,9 @@ from pyspark.sql import functions as F
 from tierhouse.llm.columns import valid_text, with_fields
 from tierhouse.llm.runtime import sliced_udf
 
-KINDS = ("email", "ip", "card", "phone", "ipv6", "url", "address", "account", "identity", "local_phone")
+# The first kinds have one fixed form each. The others need a cue, a checksum or a closer look.
+BASE_KINDS = ("email", "ip", "card", "phone")
+KINDS = (*BASE_KINDS, "spelled_email", "handle", "ipv6", "url", "address", "account", "identity", "local_phone")
 SPANS = "array<struct<kind: string, start: int, end: int>>"
 SPAN_LISTS = pa.list_(pa.struct([("kind", pa.string()), ("start", pa.int32()), ("end", pa.int32())]))
 
@@ -33,6 +35,9 @@ ACCOUNT_CUES = ("account", "acct", "iban", "konto", "routing")
 IDENTITY_CUES = ("passport", "social security", "ssn", "tax id")
 PHONE_CUES = ("fax", "mobile", "phone", "tel", "telephone")
 STREET_CUES = ("avenue", "boulevard", "drive", "lane", "road", "street")
+# How addresses are written to hide them from harvesters, and the parts of a URL that point to one person.
+SPELLED_AT, SPELLED_DOT = ("[at]", "(at)"), ("[dot]", "(dot)")
+PERSONAL_URL_PARTS = ("/@", "/~", "/people/", "/profile/", "/user/", "/users/", "email=", "user=", "userid=")
 
 DIGITS = string.digits
 LABEL = string.ascii_letters + DIGITS + "-"
@@ -65,11 +70,12 @@ def find_pii(docs: DataFrame) -> DataFrame:
 
     Spans are ordered by kind as listed here, then by start. Those of one kind never overlap.
 
-    - ``email``: a local part, an at-sign and a domain of two or more labels.
+    - ``email``, ``spelled_email``: a local part, an at-sign or "[at]", and a domain of two or more labels.
+    - ``handle``: a user name after an at-sign that starts a word within a line.
     - ``ip``, ``ipv6``: four numbers up to 255 joined by dots; a valid IPv6 address of three or more groups.
     - ``card``: 13 to 19 digits, with single spaces or hyphens, that pass the Luhn check.
     - ``phone``, ``local_phone``: 9 to 15 digits after a plus sign; 7 to 15 after a cue such as "tel".
-    - ``url``: a URL that holds a user name or password.
+    - ``url``: a URL that holds a login or leads to one person's page.
     - ``address``: a house number and capitalised words that end in "Street" or the like.
     - ``account``, ``identity``: an IBAN with a right checksum, or a number after a cue such as "account" or "passport".
 
@@ -126,6 +132,8 @@ def _anchors() -> ahocorasick.Automaton:
         ("ip", _ipv4, tuple(f"{digit}." for digit in DIGITS)),
         ("card", _card, DIGITS),
         ("phone", _phone, tuple(f"+{digit}" for digit in DIGITS)),
+        ("spelled_email", _spelled_email, SPELLED_AT),
+        ("handle", _handle, "@"),
         ("ipv6", _ipv6, ":"),
         ("url", _url, ("://",)),
         ("address", _street, STREET_CUES),
@@ -181,6 +189,25 @@ def _email(text: str, start: int, end: int, floor: int) -> Expansion | None:
     return Expansion(first, end, True) if first < start and labels > 1 else None
 
 
+def _spelled_email(text: str, start: int, end: int, floor: int) -> Expansion | None:
+    local_end = _left(text, start, " ", floor)
+    first, at, labels = _left(text, local_end, LOCAL_PART, floor), _right(text, end, " "), 0
+    while (domain := _chain(text, at, LABEL, "."))[1]:
+        end, labels, at = domain[0], labels + domain[1], _right(text, domain[0], " ")
+        if text[at : at + len("[dot]")].lower() not in SPELLED_DOT:
+            break
+        at = _right(text, at + len("[dot]"), " ")
+    return Expansion(first, end, True) if first < local_end and labels > 1 else None
+
+
+def _handle(text: str, start: int, end: int, floor: int) -> Expansion | None:
+    if text[start - 1 : start] not in " (" or not start:
+        return None
+    end = _right(text, end, string.ascii_letters + DIGITS + "_")
+    goes_on = text.startswith(("(", "/"), end) or (text.startswith(".", end) and text[end + 1 : end + 2].isalnum())
+    return Expansion(start, end, 3 < end - start <= 31 and not text[start + 1].isdigit() and not goes_on)
+
+
 def _ipv4(text: str, start: int, end: int, floor: int) -> Expansion | None:
     start = _left(text, start, DIGITS, floor)
     end, parts = _chain(text, start, DIGITS, ".", most=4)
@@ -216,10 +243,12 @@ def _ipv6(text: str, start: int, end: int, floor: int) -> Expansion:
 def _url(text: str, start: int, end: int, floor: int) -> Expansion | None:
     first = _left(text, start, string.ascii_letters + "+", floor)
     sign = _right(text, end, LOCAL_PART + "~!$&*=:")
-    if first == start or sign == end or not text.startswith("@", sign):
+    has_login = sign > end and text.startswith("@", sign)
+    host_end, labels = _chain(text, sign + 1 if has_login else end, LABEL, ".:")
+    if first == start or not labels:
         return None
-    end, labels = _chain(text, sign + 1, LABEL, ".:")
-    return Expansion(first, end, labels > 0)
+    path = text[host_end : _right(text, host_end, LOCAL_PART + "/?#=&~@")].rstrip(".?")
+    return Expansion(first, host_end + len(path), has_login or any(part in path.lower() for part in PERSONAL_URL_PARTS))
 
 
 def _is_word(text: str, start: int, end: int) -> bool:

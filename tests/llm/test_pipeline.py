@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 import corpus_pipeline
 from tests.llm.corpus import edited, prose
 from tierhouse.llm import jobs
+from tierhouse.llm.__main__ import main
 
 LABELS = "doc_id long, quality int, toxic int"
 ITEMS = "item_id long, text string"
@@ -70,3 +71,10 @@ def test_jobs_equal_their_sql(spark, sample_dir, job, statement):
     database.execute(f"CREATE VIEW documents AS SELECT * FROM '{sample_dir}/documents.parquet'")
     expected = database.sql(jobs.expected_sql(statement))
     assert sorted(map(tuple, job(spark, sample_dir).select(expected.columns).collect())) == sorted(expected.fetchall())
+
+
+def test_the_command_line_finds_every_benchmark_passage_of_the_sample(spark, sample_dir, tmp_path):
+    main(["benchmark_leaks", sample_dir, str(tmp_path / "leaks")])
+    docs, items = (jobs.read_table(spark, sample_dir, name).collect() for name in ("documents", "benchmark"))
+    verbatim = {(doc.doc_id, item.item_id) for doc in docs for item in items if item.text in doc.text}
+    assert verbatim and verbatim == {row[:2] for row in spark.read.parquet(str(tmp_path / "leaks")).collect()}

@@ -4,8 +4,8 @@ Documents of equal text form a group and travel together. Groups are placed, the
 each into the shard whose remaining capacity has the highest dot product with it, so that a shard that
 lacks rows attracts short documents and one that lacks bytes attracts long ones.
 
-The heavy groups, of which there can only be a bounded number, are placed first. The capacity that
-they leave is divided among lanes of bounded size, which pack all other groups side by side.
+Groups are dealt into lanes of bounded size, which pack side by side, each into its own part of every
+shard. The few groups that are too heavy for a lane are placed beforehand, and the lanes share what they leave.
 """
 
 from __future__ import annotations
@@ -24,11 +24,11 @@ from tierhouse.operators.joins import lookup
 
 LOADS = ("bytes", "tokens", "rows")
 ROW_OVERHEAD = 8
-# A group is heavy above this part of a shard in any load. At most ``3 * shards / HEAVY_SHARE`` can be.
-HEAVY_SHARE = 0.002
-# A group may overfill a shard's bytes by this much before it is cut.
-OVERFLOW = 0.05
-LANE_GROUPS = 20_000
+# A group is heavy if it would take this part of a lane's room in a shard, but only so many can be.
+HEAVY_SHARE, MOST_HEAVY = 0.1, 30_000
+# A group may overfill a shard's bytes by this much before it is cut, into this many parts per shard.
+OVERFLOW, PARTS = 0.05, 500
+LANE_GROUPS = 5000
 PLACED = "digest binary, part long, shard int"
 
 
@@ -79,7 +79,7 @@ def _assign(docs: DataFrame, shards: int, tokens: Column | None, lane_groups: in
     overfull = (loads["bytes"] > float(fair[0]) * (1 + OVERFLOW)) & (F.count("*") >= shards)
     # Fewer than ``shards`` groups can overfill one.
     cut = rows.groupBy("digest").agg(overfull.alias("cut")).where("cut")
-    part = F.when(F.col("cut"), F.pmod(F.xxhash64("doc_id"), F.lit(round(shards / HEAVY_SHARE)))).otherwise(0)
+    part = F.when(F.col("cut"), F.pmod(F.xxhash64("doc_id"), F.lit(shards * PARTS))).otherwise(0)
     rows = rows.join(F.broadcast(store(cut, "overfull")), "digest", "left").withColumn("part", part)
     groups = rows.groupBy("digest", "part").agg(*(load.alias(name) for name, load in loads.items()))
     lanes = math.ceil((totals["rows"] or 1) / lane_groups)
@@ -91,7 +91,8 @@ def _place(groups: DataFrame, fair: np.ndarray, shards: int, lanes: int) -> Data
     """The shard of each group. Loads are counted in ``fair`` shares, so every shard starts with capacity 1."""
     spark = groups.sparkSession
     make_importable(spark)
-    is_heavy = F.greatest(*(F.col(name) / float(share) for name, share in zip(LOADS, fair, strict=True))) > HEAVY_SHARE
+    largest_load = F.greatest(*(F.col(name) / float(share) for name, share in zip(LOADS, fair, strict=True)))
+    is_heavy = largest_load > max(HEAVY_SHARE / lanes, len(LOADS) * shards / MOST_HEAVY)
 
     def pack_table(table: pa.Table, capacity: np.ndarray, numbers: np.ndarray) -> pa.Table:
         table = table.sort_by([("digest", "ascending"), ("part", "ascending")])

@@ -42,7 +42,14 @@ def test_leaks_equal_aligning_every_text_with_every_item(numbered, frame, block_
                 expected[doc_id, item_id] = points / (2 * len(words))
     found = find_contamination(numbered(*texts), frame(ITEMS, *enumerate(items)), block_bytes=block_bytes)
     assert {(row.doc_id, leak.item_id): leak.score for row in found.collect() for leak in row.leaks} == expected
-    assert len(expected) == 50 and "Exchange" not in plan_of(found)
+    assert len(expected) == 50 and plan_of(found).count("in_slices(") <= 2
+
+
+def test_a_template_that_all_items_share_is_no_leak(numbered, frame):
+    items = [f"{prose('template', 15)} {prose(at, 15)}" for at in range(40)]
+    found = find_contamination(numbered(f"{prose('template', 15)} so", items[3]), frame(ITEMS, *enumerate(items)))
+    assert [[leak.item_id for leak in row.leaks] for row in found.collect()] == [[], [3]]
+    assert "Exchange" not in plan_of(found)
 
 
 def test_case_punctuation_and_rewording_do_not_hide_an_item(numbered, frame):

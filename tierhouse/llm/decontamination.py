@@ -1,8 +1,8 @@
 """Finding benchmark items in training text, also where they were edited or reworded in part.
 
 Rare n-grams of each item serve as seeds. A hash join on those seeds pairs passages with items, and
-a Smith-Waterman alignment of their words scores each pair. The benchmark is broadcast in blocks of
-checked size, so the corpus is only scanned, never shuffled.
+a Smith-Waterman alignment of their words scores each pair. The benchmark is broadcast one block of
+checked size at a time. A single block needs no shuffle; the leaks of further ones are stored and joined.
 
 An n-gram counts as rare by the chance that its words meet by accident, given their frequencies in the
 whole corpus. Its own frequency would be the wrong measure: it grows with every leaked copy.
@@ -11,17 +11,19 @@ whole corpus. Its own frequency would be the wrong measure: it grows with every
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tierhouse.llm.arrays import GOLDEN, KeySet, Tokens, bounds_of, owners_of, plain_words, ranges, starts_run, tally
-from tierhouse.llm.columns import let, valid_text, with_fields
-from tierhouse.llm.runtime import count_over_corpus, sliced_udf
+from tierhouse.llm.columns import let, spare_name, text_digest, valid_text, with_fields
+from tierhouse.llm.runtime import count_over_corpus, sliced_udf, store
+from tierhouse.operators.joins import spread_join
+from tierhouse.operators.unions import union_all
 
 MATCH, MISMATCH, GAP = 2, -1, -1
 BLOCK_BYTES = 8 * 1024**2
@@ -36,13 +38,16 @@ LEAK_LISTS = pa.list_(pa.struct({"item_id": "int64", "score": "double", "start_w
 class LeakRules:
     """What makes a seed, and what makes a leak.
 
-    An n-gram of ``seed_words`` words is a seed if its chance per corpus word is at most ``max_chance``, or if
-    it is in the rarer half of its item. A leak must align as well as ``min_share`` of the item's words
-    would unedited. That demand is raised to ``min_words``, or to all of a shorter item, and never exceeds
-    ``sure_words``.
+    An n-gram of ``seed_words`` words that a block of items uses more than ``max_uses`` times belongs to a
+    template, and counts only for an item that has nothing less used. Any other is a seed if its chance per
+    corpus word is at most ``max_chance``, or if it is in the rarer half of its item.
+
+    A leak must align as well as ``min_share`` of the item's words would unedited. That demand is raised to
+    ``min_words``, or to all of a shorter item, and never exceeds ``sure_words``.
     """
 
     seed_words: int = 3
+    max_uses: int = 16
     max_chance: float = 1e-7
     min_share: float = 0.5
     min_words: int = 7
@@ -61,34 +66,46 @@ def find_contamination(
     Null and empty texts are clean. Items of equal text count once, under their least id; items that are
     null or shorter than a seed match nothing.
     """
-    found = [_leaks(docs, block, rules) for block in _blocks(benchmark, block_bytes)]
-    result = let(
-        F.sort_array(F.concat(*found)),
-        lambda leaks: F.struct((F.size(leaks) > 0).alias("contaminated"), leaks.alias("leaks")),
-    )
-    return with_fields(docs, result)
+    earlier = spare_name()
+    docs, leaks = _search(docs, benchmark, rules, block_bytes, earlier)
+    result = let(leaks, lambda found: F.struct((F.size(found) > 0).alias("contaminated"), found.alias("leaks")))
+    return with_fields(docs, result).drop(earlier)
 
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, rules: LeakRules = LeakRules()) -> DataFrame:
     """The documents in which :func:`find_contamination` finds nothing, with their columns unchanged."""
-    found = [_leaks(docs, block, rules) for block in _blocks(benchmark, BLOCK_BYTES)]
-    return docs.where(F.size(F.concat(*found)) == 0)
+    earlier = spare_name()
+    docs, leaks = _search(docs, benchmark, rules, BLOCK_BYTES, earlier)
+    return docs.where(F.size(leaks) == 0).drop(earlier)
 
 
-def _blocks(benchmark: DataFrame, block_bytes: int) -> Iterator[pa.Table]:
-    """All distinct items, in blocks of about ``block_bytes`` of text."""
+def _search(
+    docs: DataFrame, benchmark: DataFrame, rules: LeakRules, block_bytes: int, earlier: str
+) -> tuple[DataFrame, Column]:
+    """The documents with the leaks of all blocks but the last as ``earlier``, and an expression for all leaks."""
     items = benchmark.groupBy(valid_text().alias("text")).agg(F.min("item_id").cast("long").alias("item_id"))
-    total = items.agg(F.sum(F.octet_length("text"))).first()[0] or 1
-    blocks = math.ceil(total / block_bytes)
-    for block in range(blocks):
-        yield items.where(F.pmod(F.xxhash64("text"), F.lit(blocks)) == block).toArrow()
-
-
-def _leaks(docs: DataFrame, block: pa.Table, rules: LeakRules) -> Column:
-    items = plain_words(block["text"].combine_chunks())
-    index = SeedIndex(block["item_id"].to_pylist(), items, _frequencies(docs, items.hashes), rules)
-    shared = docs.sparkSession.sparkContext.broadcast(index)
-    return sliced_udf(docs.sparkSession, lambda texts: shared.value.search(texts), LEAKS)(valid_text())
+    blocks = math.ceil((items.agg(F.sum(F.octet_length("text"))).first()[0] or 1) / block_bytes)
+
+    def index_of(block: int) -> Broadcast[SeedIndex]:
+        own = items.where(F.pmod(F.xxhash64("text"), F.lit(blocks)) == block).toArrow()
+        words = plain_words(own["text"].combine_chunks())
+        index = SeedIndex(own["item_id"].to_pylist(), words, _frequencies(docs, words.hashes), rules)
+        return docs.sparkSession.sparkContext.broadcast(index)
+
+    def leaks_in(index: Broadcast[SeedIndex]) -> Column:
+        return sliced_udf(docs.sparkSession, lambda texts: index.value.search(texts), LEAKS)(valid_text())
+
+    stored, digest = [], spare_name()
+    for index in map(index_of, range(blocks - 1)):
+        found = docs.select(text_digest().alias(digest), leaks_in(index).alias("leaks"))
+        stored.append(store(found.select(digest, F.explode("leaks").alias("leak")).distinct(), "leaks"))
+        index.unpersist()
+    last = leaks_in(index_of(blocks - 1))
+    if not stored:
+        return docs, F.sort_array(last)
+    by_text = union_all(stored).groupBy(digest).agg(F.collect_list("leak").alias(earlier))
+    joined = spread_join(docs.withColumn(digest, text_digest()), by_text, [digest]).drop(digest)
+    return joined, F.sort_array(F.concat(F.coalesce(earlier, F.array().cast(LEAKS)), last))
 
 
 def _frequencies(docs: DataFrame, words: np.ndarray) -> np.ndarray:
@@ -118,8 +135,13 @@ class SeedIndex:
         item = owners_of(grams.bounds)
         offset = np.arange(len(item)) - grams.bounds[item]
         chance = np.prod([frequencies[items.bounds[item] + offset + step] for step in range(rules.seed_words)], axis=0)
-        median = chance[np.lexsort((chance, item))][(grams.bounds[item] + grams.bounds[item + 1]) // 2]
-        seeds = np.flatnonzero(chance <= np.maximum(median, rules.max_chance))
+        _, number, uses = np.unique(grams.hashes, return_inverse=True, return_counts=True)
+        fewest = np.full(len(item_ids), len(item))
+        np.minimum.at(fewest, item, uses[number])
+        own = uses[number] <= np.maximum(fewest[item], rules.max_uses)
+        middle = grams.bounds[item] + np.bincount(item[own], minlength=len(item_ids))[item] // 2
+        median = chance[np.lexsort((chance, ~own, item))][middle]
+        seeds = np.flatnonzero(own & (chance <= np.maximum(median, rules.max_chance)))
         seeds = seeds[np.argsort(grams.hashes[seeds])]
         keys, counts = tally(grams.hashes[seeds])
         self.seeds, self.postings, self.item, self.offset = KeySet(keys), bounds_of(counts), item[seeds], offset[seeds]

@@ -8,6 +8,7 @@ import numpy as np
 import pytest
 
 from tests.llm.corpus import LONG_TEXT, edited, prose
+from tierhouse.llm import jaccard
 from tierhouse.llm.jaccard import drop_near_duplicates, jaccard_groups, jaccard_pairs
 from tierhouse.llm.signatures import Prefixes
 
@@ -49,6 +50,25 @@ def test_groups_and_link_counts_equal_brute_force(numbered, size, percent, cell_
     assert sorted(map(tuple, found.collect())) == brute_force(texts, size, percent)
 
 
+def test_groups_alone_equal_brute_force(numbered):
+    texts = mixed_corpus()
+    found = jaccard_groups(numbered(*texts), cell_tokens=4000, count_links=False)
+    assert sorted(map(tuple, found.collect())) == [row[:3] for row in brute_force(texts, 5, 75)]
+
+
+def test_a_large_family_of_near_copies_is_grouped_with_linearly_many_tiles(numbered, monkeypatch):
+    checked, check = [], jaccard._check_tiles
+
+    def counting(filed, tiles, *rest):
+        checked.append(tiles.count())
+        return check(filed, tiles, *rest)
+
+    monkeypatch.setattr(jaccard, "_check_tiles", counting)
+    docs = numbered(*(f"{prose('family', 76)} {at}" for at in range(2000)))
+    found = jaccard_groups(docs, cell_tokens=4020, count_links=False)
+    assert {row.component_id for row in found.collect()} == {0} and checked == [3 * 100 - 2, 0]
+
+
 @pytest.mark.parametrize("percent", [10, 50, 75, 90, 100])
 def test_sets_at_the_threshold_share_a_signature_in_every_mix_of_classes(percent):
     draw, prefixes = np.random.default_rng(percent), Prefixes(percent)

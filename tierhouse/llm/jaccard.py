@@ -8,7 +8,9 @@
    by itself: an index of signatures gives the candidates, and their whole sets are compared.
 
 Pairs never leave a tile unless they are asked for. Counting the links within a family of differing
-near copies still takes time in proportion to their number, spread over its tiles.
+near copies still takes time in proportion to their number, spread over its tiles. Where only the groups
+are wanted, a first round checks each cell of a large family against one of them. What that connects
+is not compared with itself again, so even a family that holds much of the corpus costs linear time.
 """
 
 from __future__ import annotations
@@ -29,6 +31,7 @@ from tierhouse.llm.shingles import RankedSets, map_ranked_sets
 from tierhouse.llm.signatures import Prefixes
 from tierhouse.operators.graphs import connected_components
 from tierhouse.operators.joins import lookup
+from tierhouse.operators.unions import union_all
 
 CELL_TOKENS = 2**17
 # A set takes this much of a cell besides its tokens, which bounds the sets in a cell as well.
@@ -37,6 +40,7 @@ SET_TOKENS = 128
 COMPARED_WORDS = 2**18
 
 SIGNED = "digest binary, size long, family long, tokens array<long>, probes array<long>, entries array<long>"
+FOREST = "digest binary, root binary, links long"
 
 
 class Links(NamedTuple):
@@ -49,9 +53,9 @@ class Links(NamedTuple):
 
 
 def jaccard_groups(
-    docs: DataFrame, shingle_words: int = 5, percent: int = 75, cell_tokens: int = CELL_TOKENS
+    docs: DataFrame, shingle_words: int = 5, percent: int = 75, cell_tokens: int = CELL_TOKENS, count_links: bool = True
 ) -> DataFrame:
-    """Per document: ``doc_id``, ``n_shingles``, ``component_id`` and ``n_links``.
+    """Per document: ``doc_id``, ``n_shingles``, ``component_id`` and, with ``count_links``, ``n_links``.
 
     Words are the runs between ASCII white space, with A to Z in lower case. A document's set holds its
     distinct windows of ``shingle_words`` words, or its whole word sequence if that is shorter. Two rows
@@ -62,7 +66,7 @@ def jaccard_groups(
     A null, empty or blank text links with nothing. Repeated rows link with each other and each gets a
     result. A null ``doc_id`` links like any other but names a component only if no other id does.
     """
-    return _grouped(docs, shingle_words, percent, cell_tokens).drop("digest")
+    return _grouped(docs, shingle_words, percent, cell_tokens, count_links).drop("digest")
 
 
 def drop_near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 75) -> DataFrame:
@@ -70,7 +74,7 @@ def drop_near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int =
 
     Rows of equal id and text stay once. Different texts that tie for the least id all stay.
     """
-    groups = _grouped(docs, shingle_words, percent, CELL_TOKENS)
+    groups = _grouped(docs, shingle_words, percent, CELL_TOKENS, count_links=False)
     digest = spare_name()
     leaders = groups.where("doc_id <=> component_id").select("doc_id", F.col("digest").alias(digest))
     kept = lookup(docs.withColumn(digest, text_digest()), leaders, ["doc_id", digest], "left_semi", nulls_match=True)
@@ -91,7 +95,8 @@ def jaccard_pairs(
         return pa.table({**ends, "similarity": links.intersection / links.union})
 
     rows, sets = _signed_sets(docs, shingle_words, percent)
-    found = store(_map_links(rows, sets, percent, cell_tokens, pairs, "a binary, b binary, similarity double"), "pairs")
+    filed = _file_in_cells(rows, sets, cell_tokens)
+    found = _check_tiles(filed, _candidate_tiles(filed), percent, pairs, "a binary, b binary, similarity double")
     names = rows.groupBy("digest").agg(F.min("doc_id").alias("text_id"))
     for end in "ab":
         found = lookup(found, names.withColumnRenamed("text_id", f"id_{end}"), {end: "digest"})
@@ -101,11 +106,14 @@ def jaccard_pairs(
     )
 
 
-def _grouped(docs: DataFrame, shingle_words: int, percent: int, cell_tokens: int) -> DataFrame:
+def _grouped(docs: DataFrame, shingle_words: int, percent: int, cell_tokens: int, count_links: bool) -> DataFrame:
     rows, sets = _signed_sets(docs, shingle_words, percent)
-    forest = _map_links(rows, sets, percent, cell_tokens, _forest, "digest binary, root binary, links long")
-    forest = store(forest, "forest")
-    components = connected_components(forest.selectExpr("digest AS a", "root AS b"))
+    filed, forests = _file_in_cells(rows, sets, cell_tokens), []
+    if not count_links and not (first_round := _first_round_tiles(filed)).isEmpty():
+        forests.append(_check_tiles(filed, first_round, percent, _forest, FOREST))
+        filed = _file_in_cells(rows, _settle(sets, _components(forests[0]), cell_tokens), cell_tokens)
+    forest = union_all([*forests, _check_tiles(filed, _candidate_tiles(filed), percent, _forest, FOREST)])
+    components = _components(forest)
     facts = (
         rows.selectExpr("digest", "doc_id", "1L AS links")
         .unionByName(sets.select("digest", "size"), allowMissingColumns=True)
@@ -124,7 +132,7 @@ def _grouped(docs: DataFrame, shingle_words: int, percent: int, cell_tokens: int
         "doc_id",
         "n_shingles",
         "IF(n_shingles = 0, doc_id, name) AS component_id",
-        "IF(n_shingles = 0, 0L, links) AS n_links",
+        *["IF(n_shingles = 0, 0L, links) AS n_links"] * count_links,
         "digest",
     )
 
@@ -138,7 +146,7 @@ def _signed_sets(docs: DataFrame, shingle_words: int, percent: int) -> tuple[Dat
     sets = map_ranked_sets(
         docs, totals["bytes"] or 0, shingle_words, lambda ranked: _sign(ranked, Prefixes(percent)), SIGNED
     )
-    return rows.drop("bytes"), store(sets, "sets")
+    return rows.drop("bytes"), store(sets, "sets").withColumn("settled", F.lit(False))
 
 
 def _sign(ranked: RankedSets, prefixes: Prefixes) -> pa.Table:
@@ -161,26 +169,53 @@ def _sign(ranked: RankedSets, prefixes: Prefixes) -> pa.Table:
     return pa.table({"digest": ranked.digests, "size": sizes, "family": pa.array(families, pa.int64()), **columns})
 
 
-def _map_links(
-    rows: DataFrame,
-    sets: DataFrame,
-    percent: int,
-    cell_tokens: int,
-    report: Callable[[pa.Table, Links], pa.Table],
-    schema: str,
-) -> DataFrame:
-    """Find the links tile by tile and ``report`` on each tile. Every link is found in exactly one."""
+def _file_in_cells(rows: DataFrame, sets: DataFrame, cell_tokens: int) -> DataFrame:
+    """The sets that may have a partner, each with its ``cell`` and the number of ``copies`` of its text."""
     sets = sets.where("family IS NOT NULL")
-    cuts = sets.groupBy("family").agg(F.ceil(F.sum(F.col("size") + SET_TOKENS) / cell_tokens).alias("cells"))
+    full_cells = F.sum(F.col("size") + SET_TOKENS) / cell_tokens
+    cuts = sets.groupBy("family").agg(F.ceil(full_cells).alias("cells"))
     copies = rows.groupBy("digest").agg(F.count("*").alias("copies"))
     homes = lookup(lookup(sets.select("digest", "family"), cuts, ["family"]), copies, ["digest"]).select(
         "digest", "copies", F.xxhash64("family", F.pmod(F.xxhash64("digest"), "cells")).alias("cell")
     )
-    filed = store(sets.drop("family").join(homes, "digest"), "cells")
+    return store(sets.join(homes, "digest"), "cells")
+
+
+def _first_round_tiles(filed: DataFrame) -> DataFrame:
+    """For each family of several cells: every cell with itself, and both ways with the family's first."""
+    cells = filed.select("family", "cell").distinct()
+    firsts = cells.groupBy("family").agg(F.min("cell").alias("first"), F.count("*").alias("cells")).where("cells > 1")
+    paired = lookup(cells, firsts, ["family"], "inner")
+    return paired.selectExpr("stack(3, cell, cell, cell, first, first, cell) AS (guest, host)").distinct()
+
+
+def _settle(sets: DataFrame, components: DataFrame, cell_tokens: int) -> DataFrame:
+    """Make each component that fills a cell a ``settled`` family of its own. Its members need no more links."""
+    members = components.join(sets.select("digest", "size"), F.col("node") == F.col("digest"))
+    sizes = members.groupBy("component").agg(F.sum(F.col("size") + SET_TOKENS).alias("total"))
+    large = lookup(components, sizes.where(F.col("total") >= cell_tokens), ["component"], "left_semi")
+    settled = F.col("component").isNotNull()
+    changes = {"family": F.when(settled, F.xxhash64("component")).otherwise(F.col("family")), "settled": settled}
+    return lookup(sets, large, {"digest": "node"}).withColumns(changes).drop("component")
 
-    probes = filed.selectExpr("cell AS guest", "explode(probes) AS signature").distinct()
-    entries = filed.selectExpr("cell AS host", "explode(entries) AS signature").distinct()
-    tiles = lookup(probes, entries, ["signature"], "inner").select("guest", "host").distinct()
+
+def _components(forest: DataFrame) -> DataFrame:
+    return connected_components(forest.selectExpr("digest AS a", "root AS b"))
+
+
+def _candidate_tiles(filed: DataFrame) -> DataFrame:
+    """The pairs of cells where a probe of the ``guest`` is an entry of the ``host``, save in a settled family."""
+    probes = filed.selectExpr("cell AS guest", "IF(settled, family, NULL) AS own", "explode(probes) AS signature")
+    entries = filed.selectExpr("cell AS host", "family", "explode(entries) AS signature").distinct()
+    families = lookup(probes.distinct(), entries.select("signature", "family").distinct(), ["signature"], "inner")
+    wanted = families.where("NOT own <=> family")
+    return lookup(wanted, entries, ["signature", "family"], "inner").select("guest", "host").distinct()
+
+
+def _check_tiles(
+    filed: DataFrame, tiles: DataFrame, percent: int, report: Callable[[pa.Table, Links], pa.Table], schema: str
+) -> DataFrame:
+    """Find the links of each tile and store a ``report`` on them. A link belongs to exactly one tile."""
     seats = tiles.selectExpr("guest", "host", "explode(array_distinct(array(guest, host))) AS cell")
     members = seats.join(filed, "cell").selectExpr(
         "guest",
@@ -193,8 +228,8 @@ def _map_links(
         "IF(cell = host, entries, NULL) AS entries",
     )
     # A tile's work is not in proportion to its bytes, so the partitions must not be merged by size.
-    spread = members.repartition(shuffle_partitions(rows.sparkSession), "guest", "host")
-    return spread.groupBy("guest", "host").applyInArrow(lambda tile: report(tile, _links(tile, percent)), schema)
+    spread = members.repartition(shuffle_partitions(filed.sparkSession), "guest", "host").groupBy("guest", "host")
+    return store(spread.applyInArrow(lambda tile: report(tile, _links(tile, percent)), schema), "links")
 
 
 def _links(tile: pa.Table, percent: int) -> Links:

@@ -19,7 +19,7 @@ from tierhouse.llm.decontamination import drop_contaminated, find_contamination
 from tierhouse.llm.jaccard import drop_near_duplicates, jaccard_groups
 from tierhouse.llm.labels import held_out
 from tierhouse.llm.line_dedup import dedup_lines
-from tierhouse.llm.pieces import decode_pieces, encode_pieces, load_piece_model
+from tierhouse.llm.pieces import load_piece_model, round_trip_pieces
 from tierhouse.llm.pii import BASE_KINDS, find_pii
 from tierhouse.llm.quality_model import drop_low_quality, fit_quality_model, score_quality
 from tierhouse.llm.quality_rules import apply_quality_rules
@@ -133,7 +133,7 @@ def decontamination_stage(spark: SparkSession, docs: DataFrame, data_dir: str) -
 def encode_stage(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Encode each document as ``piece_ids``, with their count and digests that let a reader check the round trip."""
     model = load_piece_model(PIECE_MODEL)
-    return decode_pieces(encode_pieces(docs, model), model).select(
+    return round_trip_pieces(docs, model).select(
         "doc_id",
         F.size("piece_ids").cast("long").alias("n_tokens"),
         F.sha2(F.concat_ws(",", F.col("piece_ids").cast("array<string>")), 256).alias("ids_sha256"),

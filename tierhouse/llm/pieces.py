@@ -22,12 +22,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tierhouse.llm.arrays import SPACE, as_lists, bounds_of, joined_bytes
-from tierhouse.llm.columns import valid_text
-from tierhouse.llm.runtime import sliced_udf
+from tierhouse.llm.columns import valid_text, with_fields
+from tierhouse.llm.runtime import sliced_udf, slices
 
 SPACE_MARK = "▁"
 # A word is encoded once per slice, so that large slices pay.
-ENCODED_BYTES = 16 * 1024**2
+ENCODED_BYTES = 8 * 1024**2
 REMEMBERED_PAIRS = 300_000
 # Neither of these bytes occurs in UTF-8. One marks a control id, which prints nothing but ends a run of bytes.
 INVALID, CONTROL = b"\xfe", b"\xff"
@@ -190,3 +190,16 @@ def decode_pieces(rows: DataFrame, model: PieceModel) -> DataFrame:
     shared = rows.sparkSession.sparkContext.broadcast(model)
     decode = sliced_udf(rows.sparkSession, lambda lists: shared.value.decode(lists), "string")
     return rows.withColumn("decoded_text", decode(F.col("piece_ids")))
+
+
+def round_trip_pieces(docs: DataFrame, model: PieceModel) -> DataFrame:
+    """:func:`encode_pieces` and then :func:`decode_pieces`, with one Python worker per task instead of two."""
+    shared = docs.sparkSession.sparkContext.broadcast(model)
+
+    def both(texts: pa.Array) -> pa.Array:
+        ids = shared.value.encode(texts)
+        decoded = pa.concat_arrays([shared.value.decode(ids[part]) for part in slices(ids)])
+        return pa.StructArray.from_arrays([ids, decoded], ["piece_ids", "decoded_text"])
+
+    kind = "struct<piece_ids: array<int>, decoded_text: string>"
+    return with_fields(docs, sliced_udf(docs.sparkSession, both, kind, ENCODED_BYTES)(valid_text()))

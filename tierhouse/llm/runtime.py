@@ -74,7 +74,9 @@ def sliced_udf(
 
     @F.arrow_udf(kind)
     def in_slices(values: pa.Array) -> pa.Array:
-        return pa.concat_arrays([function(values[part]) for part in slices(values, limit)])
+        result = pa.concat_arrays([function(values[part]) for part in slices(values, limit)])
+        pa.default_memory_pool().release_unused()
+        return result
 
     # Otherwise Spark copies the call into a later filter on its result, and runs it twice.
     return in_slices.asNondeterministic()

@@ -49,6 +49,7 @@ def scd2_accumulate(
     scd: ScdColumns = SCD,
     *,
     one_date: bool = False,
+    without_incoming: bool = False,
     hot: Sequence[int] | None = None,
 ) -> DataFrame:
     """Add hashed and stamped rows of any number of later dates to a silver history, in one pass.
@@ -58,8 +59,9 @@ def scd2_accumulate(
     null in the key stay current. Columns may come, go and change type.
 
     A closed row ends the day after its own start (``"next_day"``) or on that next date
-    (``"successor"``). If all incoming rows are known to share ``one_date``, they skip the join.
-    ``incoming`` is read twice, so store it first if it is costly. ``hot`` takes the hot keys if they are known.
+    (``"successor"``). If all incoming rows are known to share ``one_date``, they skip the join, and
+    ``without_incoming`` leaves them out of the result for a caller that has stored them already.
+    ``hot`` takes the hot keys if they are known.
     """
     start, end, flag = quote_all([scd.valid_from, scd.valid_to, scd.current])
     ends = {"next_day": f"date_add({start}, 1)", "successor": "elt_next_date"}
@@ -67,7 +69,7 @@ def scd2_accumulate(
         raise ValueError(f"close_at must be one of {', '.join(ends)}")
     if history is None:
         if one_date:
-            return incoming
+            return incoming.limit(0) if without_incoming else incoming
         history = incoming.limit(0)
     schema = merged_schema([history.schema, incoming.schema])
     history, incoming = conform(history, schema), conform(incoming, schema)
@@ -75,7 +77,7 @@ def scd2_accumulate(
 
     current, successors = current_rows(history, scd), _successors(incoming, keys, scd)
     if one_date:
-        compared, spared = spread_join(current, successors, keys, hot=hot), [incoming]
+        compared, spared = spread_join(current, successors, keys, hot=hot), [] if without_incoming else [incoming]
     else:
         # A key's first date follows no other, and so meets the key's stored and undated rows.
         in_order = Window.partitionBy(*quote_all(keys)).orderBy("elt_next_date")

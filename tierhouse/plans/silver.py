@@ -5,6 +5,7 @@ from __future__ import annotations
 from dataclasses import dataclass
 from datetime import date
 from functools import partial
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -20,7 +21,6 @@ from tierhouse.operators.watermarks import after_watermark
 from tierhouse.session import run_together
 from tierhouse.sources.audit import LoadRun
 from tierhouse.sources.history_table import HistoryTable
-from tierhouse.sources.scratch import materialize_measured
 from tierhouse.sources.table import Draft
 from tierhouse.sources.warehouse import Warehouse
 
@@ -77,25 +77,30 @@ class SilverRules:
         return open_versions(hashed, date_column, self.scd)
 
 
-def write_versions(
-    silver: HistoryTable, versions: DataFrame, keys: list[str], rules: SilverRules, folder: str | None = None
-) -> tuple[Draft | None, int]:
-    """Write the open rows that result from adding keyed ``versions``, unless there are none, and count those.
+class Written(NamedTuple):
+    """Unpublished rows: the ``added`` versions by themselves, and all ``drafts`` that replace the open rows."""
 
-    The versions are first stored, in ``folder`` if one is given, so that each is hashed once and Spark knows
-    how large they are. Meanwhile, the hot keys are found.
+    added: Draft
+    drafts: list[Draft]
+
+
+def write_versions(silver: HistoryTable, versions: DataFrame, keys: list[str], rules: SilverRules) -> Written:
+    """Write what adding keyed ``versions`` makes of the open rows.
+
+    The versions are written first, so that each is hashed once and Spark knows how large they are.
+    Meanwhile, the hot keys are found. Versions of a single date are then in their final place already.
     """
-    start = quote(rules.scd.valid_from)
-    one_date = f"count({start}) = count(*) AND min({start}) <=> max({start})"
-    store = partial(materialize_measured, versions, "versions", folder, count=F.count("*"), one_date=F.expr(one_date))
-    both = union_with_drift(versions, silver.open_rows()) if silver.table.exists else versions
-    (versions, measured), hot = run_together(versions.sparkSession, [store, partial(hot_keys, both, keys)])
-    count = measured.pop("count")
-    if not count and silver.table.exists:
-        return None, 0
-    versions = silver.table.make_room_for(versions)
-    history = scd2_accumulate(silver.open_rows(), versions, keys, rules.close_at, rules.scd, hot=hot, **measured)
-    return silver.write(history), count
+    versions, stored = silver.table.make_room_for(versions), silver.open_rows()
+    spark, start = versions.sparkSession, quote(rules.scd.valid_from)
+    measures = {"one_date": F.expr(f"count({start}) = count(*) AND min({start}) <=> max({start})")}
+    both = versions if stored is None else union_with_drift(versions, stored)
+    added, hot = run_together(spark, [partial(silver.write, versions, None, measures), partial(hot_keys, both, keys)])
+    one_date = added.measures["one_date"]
+    if one_date and stored is None:
+        return Written(added, [added])
+    settings = {"one_date": one_date, "without_incoming": one_date, "hot": hot}
+    history = scd2_accumulate(stored, silver.table.read_draft(added), keys, rules.close_at, rules.scd, **settings)
+    return Written(added, [silver.write(history), *[added] * one_date])
 
 
 def bronze_to_silver(
@@ -129,21 +134,22 @@ def bronze_to_silver(
         keys = resolve(bronze, keys)
         is_new = after_watermark(bronze, silver.watermark, date_column) & ~rules.refuses(bronze, keys, date_column)
 
-        def write() -> tuple[Draft | None, int]:
+        def write() -> Written | None:
+            if silver.table.exists and bronze.where(is_new).isEmpty():
+                return None
             versions = rules.versions(bronze.where(is_new), keys, date_column)
             if keys:
                 return write_versions(silver, versions, keys, rules)
-            if silver.table.exists and versions.isEmpty():
-                return None, 0
             appended = silver.write(silver.table.make_room_for(versions))
-            return appended, appended.row_count
+            return Written(appended, [appended])
 
         def set_aside() -> int:
             rejected = rules.rejected(bronze, keys, date_column)
             return 0 if rejected.isEmpty() else silver.table.set_aside(rejected)
 
-        (draft, taken), run.reject_count = run_together(warehouse.spark, [write, set_aside])
-        if draft:
-            run.close_count, run.insert_count = silver.publish(draft, append=not keys, sources=progress), taken
+        written, run.reject_count = run_together(warehouse.spark, [write, set_aside])
+        if written:
+            run.close_count = silver.publish(*written.drafts, append=not keys, sources=progress)
+            run.insert_count = written.added.row_count
             run.records_processed, run.load_time = silver.totals["row_count"], silver.load_time
     return run

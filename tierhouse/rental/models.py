@@ -68,14 +68,14 @@ def estimate_rents(snapshot: Feeds, cutoff: date) -> DataFrame:
     )
     cities = snapshot.properties.groupBy("property_id").agg(F.max(F.lower(F.trim("city"))).alias("city"))
     units = prices.join(unit_values(snapshot.units, "property_id", "sqft", "beds"), UNIT, "left")
-    units, examples = materialize_measured(
+    units, counted = materialize_measured(
         lookup(units, cities, ["property_id"]).select(
             *PREMIUM_PRIORS, "label", "actual_price", _feature_array(_size_features())
         ),
         "rent-model",
-        F.count("label"),
+        examples=F.count("label"),
     )
-    base = _fit(LinearRegression(regParam=RIDGE), units.dropna(subset="label")) if examples else F.lit(None)
+    base = _fit(LinearRegression(regParam=RIDGE), units.dropna(subset="label")) if counted["examples"] else F.lit(None)
     units = units.withColumn("score", base.cast("double")).drop("features")
     for group, prior in PREMIUM_PRIORS.items():
         premiums = units.groupBy(group).agg(F.expr(f"sum(label - score) / (count(label) + {prior}D) AS premium"))
@@ -112,7 +112,7 @@ def predict_lease_up(snapshot: Feeds, as_of: date, cutoff: date) -> DataFrame:
     discount = F.when(F.col("paid_share").between(0.5, 1), 1 - F.col("paid_share"))
     season = F.dayofyear("entered") * (2 * math.pi / DAYS_PER_YEAR)
     listings = lookup(periods.join(opening, PERIOD, "left"), unit_values(snapshot.units, "sqft", "beds"), [UNIT])
-    listings, base_rate = materialize_measured(
+    listings, measured = materialize_measured(
         listings.select(
             *PERIOD,
             F.expr(f"IF(datediff(exited, entered) <= {LEASE_UP_DAYS}, 1, 0) AS label"),
@@ -120,8 +120,9 @@ def predict_lease_up(snapshot: Feeds, as_of: date, cutoff: date) -> DataFrame:
             _feature_array([*_size_features(), discount, discount.isNull(), F.sin(season), F.cos(season)]),
         ),
         "lease-up-model",
-        F.expr("avg(IF(known, label, NULL))"),
+        base_rate=F.expr("avg(IF(known, label, NULL))"),
     )
+    base_rate = measured["base_rate"]
     if base_rate in (None, 0, 1):
         probability = F.lit(0.5 if base_rate is None else base_rate)
     else:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections import defaultdict
 from collections.abc import Collection, Mapping
 from dataclasses import replace
 from datetime import date, datetime
@@ -77,18 +78,23 @@ class HistoryTable:
             rows, section, rejected=rejected, measures=own | dict(measures or {}), unstored=unstored
         )
 
-    def publish(self, draft: Draft, append: bool = False, **notes: Any) -> int:
-        """Let the draft replace the open rows, or join them if ``append`` is set; count the rows it closed."""
-        before = self.totals
-        filed = before["filed_rows"] + draft.measures["closed_rows"]
+    def publish(self, *drafts: Draft, append: bool = False, **notes: Any) -> int:
+        """Let drafts of one schema replace the open rows, or join them if ``append`` is set; count the rows closed."""
+        before, closed = self.totals, sum(draft.measures["closed_rows"] for draft in drafts)
+        marks = [before["watermark"], *(draft.measures["watermark"] for draft in drafts)]
         after = {
             **before,
             **notes,
-            "watermark": max(filter(None, [before["watermark"], draft.measures["watermark"]]), default=None),
-            "row_count": before["row_count" if append else "filed_rows"] + draft.row_count,
-            "closed_rows": before["closed_rows"] + draft.measures["closed_rows"] if append else filed,
-            "filed_rows": filed,
+            "watermark": max(filter(None, marks), default=None),
+            "row_count": before["row_count" if append else "filed_rows"] + sum(draft.row_count for draft in drafts),
+            "closed_rows": before["closed_rows" if append else "filed_rows"] + closed,
+            "filed_rows": before["filed_rows"] + closed,
         }
-        self.table.publish(draft, self.table.version.sections if append else [CLOSED], after)
+        sections = defaultdict(list)
+        for draft in drafts:
+            for name, folders in draft.sections.items():
+                sections[name] += folders
+        kept = self.table.version.sections if append else [CLOSED]
+        self.table.publish(replace(drafts[0], sections=sections), kept, after)
         self.totals = after
         return after["closed_rows"] - before["closed_rows"]

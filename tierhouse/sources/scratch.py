@@ -41,23 +41,18 @@ def scratch_folder(spark: SparkSession, label: str) -> str:
     return f"{shared_folder(spark)}/tierhouse/{label}-{uuid.uuid4().hex}"
 
 
-def materialize(rows: DataFrame, label: str, folder: str | None = None) -> DataFrame:
-    """Write rows out, by default to a scratch folder, and read them back.
-
-    This cuts their lineage and tells Spark their true size.
-    """
-    folder = folder or scratch_folder(rows.sparkSession, label)
+def materialize(rows: DataFrame, label: str) -> DataFrame:
+    """Write rows out and read them back. This cuts their lineage and tells Spark their true size."""
+    folder = scratch_folder(rows.sparkSession, label)
     rows.write.parquet(folder)
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 
 
-def materialize_measured(
-    rows: DataFrame, label: str, folder: str | None = None, /, **measures: Column
-) -> tuple[DataFrame, dict[str, Any]]:
+def materialize_measured(rows: DataFrame, label: str, /, **measures: Column) -> tuple[DataFrame, dict[str, Any]]:
     """Materialize rows and take named aggregates over them in the same pass."""
     observation = Observation()
     observed = rows.observe(observation, *(value.alias(name) for name, value in measures.items()))
-    return materialize(observed, label, folder), observation.get
+    return materialize(observed, label), observation.get
 
 
 def write_pieces(rows: DataFrame, piece: Column, folder: str) -> dict[int, str]:

@@ -72,7 +72,12 @@ class Table:
     """
 
     def __init__(
-        self, spark: SparkSession, storage: Storage, name: str, path: str, published: Callable[[Table], None] | None
+        self,
+        spark: SparkSession,
+        storage: Storage,
+        name: str,
+        path: str,
+        published: Callable[[Table], None] | None = None,
     ):
         self.spark, self.storage, self.name, self.path, self._published = spark, storage, name, path, published
         self.version = self.version_at(int((storage.last_name(f"{path}/{POINTERS}") or "0").removesuffix(".json")))
@@ -99,7 +104,12 @@ class Table:
         """The table's rows, or only those of some sections, or only those written ``since`` a version."""
         if not self.exists:
             raise MissingTable(f"table {self.name} does not exist")
-        folders, schema = self.folders(sections, since), self.version.schema
+        return self._read(self.folders(sections, since), self.version.schema)
+
+    def read_draft(self, draft: Draft) -> DataFrame:
+        return self._read([f"{self.path}/{folder}" for own in draft.sections.values() for folder in own], draft.schema)
+
+    def _read(self, folders: list[str], schema: StructType) -> DataFrame:
         if not folders:
             return conform(self.spark.range(0).select(), schema)
         return conform(self.spark.read.schema(schema).parquet(*folders), schema)

@@ -6,7 +6,6 @@ hand over a micro-batch twice after a stop; each load here recognizes rows that
 
 from __future__ import annotations
 
-import uuid
 from dataclasses import replace
 from functools import partial
 from typing import NamedTuple
@@ -24,7 +23,7 @@ from tierhouse.operators.versions import SCD, ScdColumns, add_surrogate_key, as_
 from tierhouse.plans.gold import backfill_dimension
 from tierhouse.plans.silver import BRONZE_TO_SILVER, SilverRules, write_versions
 from tierhouse.session import collect_metadata, run_together
-from tierhouse.sources.history_table import HistoryTable
+from tierhouse.sources.history_table import CURRENT, HistoryTable
 from tierhouse.sources.keyed_table import BUCKETS, KeyBuckets
 from tierhouse.sources.warehouse import Warehouse
 from tierhouse.streaming.landing import for_each_batch
@@ -74,30 +73,29 @@ def apply_part(
             progress = silver.open_rows().groupBy(*quote_all(keys)).agg(F.max(start).alias("elt_reached"))
             ahead = f"elt_reached IS NULL OR {start} > elt_reached"
             incoming = spread_join(incoming, progress, keys).where(ahead).drop("elt_reached")
-        area, name = warehouse.folder(target, "_deliveries"), uuid.uuid4().hex
-        if continues:
-            incoming = union_with_drift(incoming, warehouse.spark.read.parquet(f"{area}/{latest['rows']}"))
-        (draft, taken), run.reject_count = run_together(
+        if continues and latest["folders"]:
+            earlier = warehouse.spark.read.parquet(*(f"{silver.table.path}/{name}" for name in latest["folders"]))
+            incoming = union_with_drift(incoming, earlier)
+        (added, drafts), run.reject_count = run_together(
             warehouse.spark,
             [
-                partial(write_versions, silver, incoming, keys, rules, f"{area}/{name}"),
+                partial(write_versions, silver, incoming, keys, rules),
                 partial(silver.table.set_aside, rules.rejected(rows, keys, date_column)),
             ],
         )
         version = silver.table.version.number
         silver.publish(
-            draft or silver.write(silver.open_rows().limit(0)),
-            append=draft is None,
+            *drafts,
             checksums={**before.get("checksums", {}), str(part.delivery): [*applied, part.checksum]},
             latest_delivery={
                 "number": str(part.delivery),
                 "version": version + 1,
                 "base": latest["base"] if continues else version,
-                "rows": name,
-                "taken": taken,
+                "folders": added.sections.get(CURRENT, []),
+                "taken": added.row_count,
             },
         )
-        run.insert_count = taken - (latest["taken"] if continues else 0)
+        run.insert_count = added.row_count - (latest["taken"] if continues else 0)
         run.skip_count = part.usable - run.insert_count
         run.close_count = silver.totals["closed_rows"] - before["closed_rows"]
         run.records_processed, run.load_time = silver.totals["row_count"], silver.load_time

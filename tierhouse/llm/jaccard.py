@@ -15,6 +15,7 @@ is not compared with itself again, so even a family that holds much of the corpu
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable
 from typing import NamedTuple
 
@@ -36,6 +37,8 @@ from tierhouse.operators.unions import union_all
 CELL_TOKENS = 2**17
 # A set takes this much of a cell besides its tokens, which bounds the sets in a cell as well.
 SET_TOKENS = 128
+# A full cell is cut into at most this many smaller ones.
+FINEST_CUT = 4
 # Candidates are compared this many 64-bit words at a time.
 COMPARED_WORDS = 2**18
 
@@ -173,7 +176,9 @@ def _file_in_cells(rows: DataFrame, sets: DataFrame, cell_tokens: int) -> DataFr
     """The sets that may have a partner, each with its ``cell`` and the number of ``copies`` of its text."""
     sets = sets.where("family IS NOT NULL")
     full_cells = F.sum(F.col("size") + SET_TOKENS) / cell_tokens
-    cuts = sets.groupBy("family").agg(F.ceil(full_cells).alias("cells"))
+    # A family is cut finer than its size demands if that gives every task some of its tiles.
+    busy = F.least(FINEST_CUT * full_cells, F.lit(math.sqrt(2 * shuffle_partitions(rows.sparkSession))))
+    cuts = sets.groupBy("family").agg(F.ceil(F.greatest(full_cells, busy)).alias("cells"))
     copies = rows.groupBy("digest").agg(F.count("*").alias("copies"))
     homes = lookup(lookup(sets.select("digest", "family"), cuts, ["family"]), copies, ["digest"]).select(
         "digest", "copies", F.xxhash64("family", F.pmod(F.xxhash64("digest"), "cells")).alias("cell")
@@ -193,7 +198,7 @@ def _settle(sets: DataFrame, components: DataFrame, cell_tokens: int) -> DataFra
     """Make each component that fills a cell a ``settled`` family of its own. Its members need no more links."""
     members = components.join(sets.select("digest", "size"), F.col("node") == F.col("digest"))
     sizes = members.groupBy("component").agg(F.sum(F.col("size") + SET_TOKENS).alias("total"))
-    large = lookup(components, sizes.where(F.col("total") >= cell_tokens), ["component"], "left_semi")
+    large = lookup(components, sizes.where(F.col("total") >= cell_tokens / FINEST_CUT), ["component"], "left_semi")
     settled = F.col("component").isNotNull()
     changes = {"family": F.when(settled, F.xxhash64("component")).otherwise(F.col("family")), "settled": settled}
     return lookup(sets, large, {"digest": "node"}).withColumns(changes).drop("component")

@@ -9,10 +9,13 @@ within a group, and every group is reduced by an aggregate that starts before th
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tierhouse.llm.columns import has_word, let, running, spare_name, whole_text, with_fields, words_of
+from tierhouse.llm.columns import let, running, spare_name, whole_text, with_fields, words_of
 from tierhouse.llm.runtime import shuffle_partitions, store
 from tierhouse.operators.joins import lookup
 
@@ -70,13 +73,13 @@ def _duplicates(docs: DataFrame, max_edits: int, min_words: int) -> DataFrame:
     lines = (
         texts.select(F.inline(F.array("document")), "text")
         .select(*PLACE[:3], F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
-        .where(has_word(F.col("line")))
-        .select(F.struct(*PLACE).alias("place"), F.explode(F.array(words_of(F.col("line")))).alias("words"))
+        .select(F.struct(*PLACE).alias("place"), F.explode(F.array(_single_spaced(F.col("line")))).alias("line"))
+        .where(F.col("line") != "")
         .select(
             "place",
-            F.xxhash64("words").alias("high"),
-            F.xxhash64(F.concat_ws(" ", "words")).alias("low"),
-            _segments(F.col("words"), max_edits, min_words).alias("segments"),
+            F.xxhash64("line").alias("high"),
+            F.xxhash64(F.lit(0), "line").alias("low"),
+            _segments(F.col("line"), max_edits, min_words).alias("segments"),
         )
     )
     lines = store(lines, "lines")
@@ -98,23 +101,37 @@ def _document() -> Column:
     return F.struct(*(part.alias(name) for part, name in zip(parts, PLACE, strict=False)))
 
 
-def _segments(words: Column, max_edits: int, min_words: int) -> Column:
+def _single_spaced(line: Column) -> Column:
+    """The line's words with one space between each two. Most lines are so already, and are not taken apart."""
+    untidy = reduce(or_, (line.contains(blank) for blank in ("  ", *"\t\v\f\r")))
+    return F.when(untidy, F.concat_ws(" ", words_of(line))).otherwise(F.trim(line))
+
+
+def _segments(line: Column, max_edits: int, min_words: int) -> Column:
     """Hashes of parts of a line, of which every line near it has one too.
 
     Cut the shorter of two near lines into ``max_edits + 1`` parts. For some ``j``, part ``j`` is
     untouched, with at most ``j`` edits before it and the rest after it. The first part thus keeps its
     distance from the start, the last from the end, and any other moves by at most ``j`` words.
     """
-    size = F.size(words)
 
     def parts(width: Column) -> Column:
-        starts = [(j, j * width + shift) for j in range(max_edits) for shift in range(-j, j + 1)]
-        starts.append((max_edits, size - width))
-        return F.array(*(F.xxhash64(F.lit(j), F.slice(words, start + 1, width)) for j, start in starts))
+        def ending(text: Column) -> Column:
+            return F.call_function("substring_index", text, F.lit(" "), -width)
+
+        def opening(words: Column) -> Column:
+            return F.call_function("substring_index", line, F.lit(" "), words)
+
+        inner = [(j, ending(opening((j + 1) * width + by))) for j in range(1, max_edits) for by in range(-j, j + 1)]
+        numbered = [(0, opening(width)), *inner, (max_edits, ending(line))]
+        return F.array(*(F.xxhash64(F.lit(j), part) for j, part in numbered))
+
+    def for_size(size: Column) -> Column:
+        partner_sizes = F.sequence(F.greatest(size - max_edits, F.lit(min_words)), size)
+        widths = F.array_distinct(F.transform(partner_sizes, lambda shorter: (shorter / (max_edits + 1)).cast("int")))
+        return F.when(size >= min_words, F.array_distinct(F.flatten(F.transform(widths, parts))))
 
-    partner_sizes = F.sequence(F.greatest(size - max_edits, F.lit(min_words)), size)
-    widths = F.array_distinct(F.transform(partner_sizes, lambda shorter: (shorter / (max_edits + 1)).cast("int")))
-    return F.when(size >= min_words, F.array_distinct(F.flatten(F.transform(widths, parts))))
+    return let(F.octet_length(line) - F.octet_length(F.replace(line, F.lit(" "))) + 1, for_size)
 
 
 def _suspects(texts: DataFrame, segments: DataFrame) -> DataFrame:

@@ -3,6 +3,8 @@
 The folder holds ``documents.parquet`` (``doc_id``, ``text``, ``lang``, ``source``, ``n_chars``), ``labels.parquet``
 (``doc_id``, ``quality``, ``toxic``) and ``benchmark.parquet`` (``item_id``, ``text``). Where SQL can state a job's
 result or a part of it, ``sql/<job>.sql`` does so for DuckDB.
+
+Every stage takes empty tables and texts of any length, and all but the last pass extra columns through untouched.
 """
 
 from __future__ import annotations
@@ -14,7 +16,7 @@ from pyspark.sql import functions as F
 
 from tierhouse.functions.names import quote_all
 from tierhouse.llm.additive import AdditiveModel
-from tierhouse.llm.columns import has_word
+from tierhouse.llm.columns import has_word, spare_name
 from tierhouse.llm.decontamination import drop_contaminated, find_contamination
 from tierhouse.llm.jaccard import drop_near_duplicates, jaccard_groups
 from tierhouse.llm.labels import held_out
@@ -108,30 +110,43 @@ def shard_assignment(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def quality_stage(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Drop the documents that the quality classifier rejects."""
+    """Drop the documents that the quality classifier rejects.
+
+    Null and empty texts are scored like any other, repeated rows share their fate, and without labels all stay.
+    """
     return drop_low_quality(docs, _quality_model(spark, docs, data_dir), QUALITY_THRESHOLD)
 
 
 def line_stage(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Remove repeated lines, and the documents that consisted of nothing else. ``n_chars`` follows the new text."""
-    changed = F.col("n_removed_lines") > 0
-    cleaned = dedup_lines(docs).where(~changed | has_word(F.col("text")))
+    """Remove repeated lines, and the documents that consisted of nothing else. ``n_chars`` follows the new text.
+
+    Texts that were null or blank stay as they are, and rows of equal id and text do not repeat each other.
+    """
+    removed = spare_name()
+    changed = F.col(removed) > 0
+    cleaned = dedup_lines(docs, count_as=removed).where(~changed | has_word(F.col("text")))
     n_chars = F.when(changed, F.length("text")).otherwise(F.col("n_chars"))
     return cleaned.withColumn("n_chars", n_chars).select(quote_all(docs.columns))
 
 
 def near_duplicate_stage(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keep one document of each group of near copies."""
+    """Keep one document of each group of near copies, the one with the least id.
+
+    Null and empty texts are in no group and stay. Rows of equal id and text stay once.
+    """
     return drop_near_duplicates(docs)
 
 
 def decontamination_stage(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Drop the documents that hold a benchmark item."""
+    """Drop the documents that hold a benchmark item. Null and empty texts stay, and so do all without items."""
     return drop_contaminated(docs, read_table(spark, data_dir, "benchmark"))
 
 
 def encode_stage(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Encode each document as ``piece_ids``, with their count and digests that let a reader check the round trip."""
+    """Encode each document as ``piece_ids``, with their count and digests that let a reader check the round trip.
+
+    Every row gets a result. A null or empty text has no ids.
+    """
     model = load_piece_model(PIECE_MODEL)
     return round_trip_pieces(docs, model).select(
         "doc_id",

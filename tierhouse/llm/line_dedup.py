@@ -23,8 +23,10 @@ from tierhouse.operators.joins import lookup
 PLACE = ("unnamed", "doc_id", "text_hash", "line_no")
 
 
-def dedup_lines(docs: DataFrame, max_edits: int = 1, min_words: int = 8) -> DataFrame:
-    """Remove the :func:`duplicate_lines` from each ``text``, and add their count as ``n_removed_lines``.
+def dedup_lines(
+    docs: DataFrame, max_edits: int = 1, min_words: int = 8, count_as: str = "n_removed_lines"
+) -> DataFrame:
+    """Remove the :func:`duplicate_lines` from each ``text``, and add their number as the column ``count_as``.
 
     All other lines stay as they are, blank ones too. A null text stays null, and a document that loses
     every line stays with an empty text.
@@ -38,7 +40,7 @@ def dedup_lines(docs: DataFrame, max_edits: int = 1, min_words: int = 8) -> Data
     joined = docs.withColumn(document, _document()).join(removals, document, "left")
     result = F.struct(
         F.when(F.col(gone).isNull(), F.col("text")).otherwise(_without_lines(F.col(gone))).alias("text"),
-        F.coalesce(F.array_size(gone), F.lit(0)).cast("long").alias("n_removed_lines"),
+        F.coalesce(F.array_size(gone), F.lit(0)).cast("long").alias(count_as),
     )
     return with_fields(joined, result).drop(document, gone)
 

@@ -21,7 +21,7 @@ class Boosting:
     """How the tables are learned. ``smoothing`` pulls leaves with few examples towards zero."""
 
     bins: int = 48
-    rounds: int = 60
+    cycles: int = 60
     rate: float = 0.1
     depth: int = 2
     pairs: int = 4
@@ -74,7 +74,7 @@ def fit_additive(features: np.ndarray, labels: np.ndarray, boosting: Boosting =
     def boost(terms: list[Term], tree: Callable[[np.ndarray], np.ndarray]) -> None:
         layouts = {term: cells_of(term) for term in terms}
         model.tables.update({term: np.zeros(shape) for term, (_, shape) in layouts.items()})
-        for _ in range(boosting.rounds):
+        for _ in range(boosting.cycles):
             for term, (cells, shape) in layouts.items():
                 step = boosting.rate * tree(histogram(cells, shape))
                 model.tables[term] += step

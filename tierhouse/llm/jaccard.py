@@ -9,7 +9,7 @@
 
 Pairs never leave a tile unless they are asked for. Counting the links within a family of differing
 near copies still takes time in proportion to their number, spread over its tiles. Where only the groups
-are wanted, a first round checks each cell of a large family against one of them. What that connects
+are wanted, a first pass checks each cell of a large family against one of them. What that connects
 is not compared with itself again, so even a family that holds much of the corpus costs linear time.
 """
 
@@ -22,7 +22,7 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tierhouse.llm.arrays import flatten, owners_of, starts_run
@@ -112,24 +112,23 @@ def jaccard_pairs(
 def _grouped(docs: DataFrame, shingle_words: int, percent: int, cell_tokens: int, count_links: bool) -> DataFrame:
     rows, sets = _signed_sets(docs, shingle_words, percent)
     filed, forests = _file_in_cells(rows, sets, cell_tokens), []
-    if not count_links and not (first_round := _first_round_tiles(filed)).isEmpty():
-        forests.append(_check_tiles(filed, first_round, percent, _forest, FOREST))
-        filed = _file_in_cells(rows, _settle(sets, _components(forests[0]), cell_tokens), cell_tokens)
+    if not count_links and not (first_pass := _first_pass_tiles(filed)).isEmpty():
+        forests.append(_check_tiles(filed, first_pass, percent, _forest, FOREST))
+        connected = _with_components(store(forests[0].groupBy("digest").agg(_roots()), "roots"))
+        filed = _file_in_cells(rows, _settle(sets, connected, cell_tokens), cell_tokens)
     forest = union_all([*forests, _check_tiles(filed, _candidate_tiles(filed), percent, _forest, FOREST)])
-    components = _components(forest)
     facts = (
         rows.selectExpr("digest", "doc_id", "1L AS links")
         .unionByName(sets.select("digest", "size"), allowMissingColumns=True)
-        .unionByName(forest.select("digest", "links"), allowMissingColumns=True)
-        .unionByName(components.withColumnRenamed("node", "digest"), allowMissingColumns=True)
+        .unionByName(forest, allowMissingColumns=True)
     )
     texts = facts.groupBy("digest").agg(
         F.min("doc_id").alias("least_id"),
         F.max("size").alias("n_shingles"),
         (F.sum("links") - 1).alias("links"),
-        F.coalesce(F.max("component"), "digest").alias("component"),
+        _roots(),
     )
-    texts = store(texts, "texts")
+    texts = _with_components(store(texts, "texts"))
     names = texts.groupBy("component").agg(F.min("least_id").alias("name"))
     return lookup(rows, lookup(texts, names, ["component"]), ["digest"]).selectExpr(
         "doc_id",
@@ -186,7 +185,7 @@ def _file_in_cells(rows: DataFrame, sets: DataFrame, cell_tokens: int) -> DataFr
     return store(sets.join(homes, "digest"), "cells")
 
 
-def _first_round_tiles(filed: DataFrame) -> DataFrame:
+def _first_pass_tiles(filed: DataFrame) -> DataFrame:
     """For each family of several cells: every cell with itself, and both ways with the family's first."""
     cells = filed.select("family", "cell").distinct()
     firsts = cells.groupBy("family").agg(F.min("cell").alias("first"), F.count("*").alias("cells")).where("cells > 1")
@@ -196,16 +195,25 @@ def _first_round_tiles(filed: DataFrame) -> DataFrame:
 
 def _settle(sets: DataFrame, components: DataFrame, cell_tokens: int) -> DataFrame:
     """Make each component that fills a cell a ``settled`` family of its own. Its members need no more links."""
-    members = components.join(sets.select("digest", "size"), F.col("node") == F.col("digest"))
+    members = components.join(sets.select("digest", "size"), "digest")
     sizes = members.groupBy("component").agg(F.sum(F.col("size") + SET_TOKENS).alias("total"))
     large = lookup(components, sizes.where(F.col("total") >= cell_tokens / FINEST_CUT), ["component"], "left_semi")
     settled = F.col("component").isNotNull()
     changes = {"family": F.when(settled, F.xxhash64("component")).otherwise(F.col("family")), "settled": settled}
-    return lookup(sets, large, {"digest": "node"}).withColumns(changes).drop("component")
+    return lookup(sets, large, ["digest"]).withColumns(changes).drop("component")
 
 
-def _components(forest: DataFrame) -> DataFrame:
-    return connected_components(forest.selectExpr("digest AS a", "root AS b"))
+def _roots() -> Column:
+    """A text's distinct roots, at most one per tile that it was in."""
+    return F.collect_set("root").alias("roots")
+
+
+def _with_components(texts: DataFrame) -> DataFrame:
+    """Replace ``roots`` by ``component``. The graph walk only sees the few roots that share a text with another."""
+    ties = texts.selectExpr("array_min(roots) AS a", "explode(roots) AS b").where("a <> b").distinct()
+    merged = store(connected_components(store(ties, "ties")), "components")
+    labelled = lookup(texts.withColumn("root", F.coalesce(F.array_min("roots"), "digest")), merged, {"root": "node"})
+    return labelled.withColumn("component", F.coalesce("component", "root")).drop("roots", "root")
 
 
 def _candidate_tiles(filed: DataFrame) -> DataFrame:

@@ -33,7 +33,7 @@ class Part(NamedTuple):
     """The rows of one delivery that came in one micro-batch: a checksum of them, and how many are usable."""
 
     rows: DataFrame
-    delivery: int
+    delivery: int | None
     checksum: int
     usable: int
 
@@ -43,7 +43,9 @@ def _parts(batch: DataFrame, delivery_column: str, refused: Column) -> list[Part
     found = collect_metadata(batch.groupBy(number).agg(checksum, F.count_if(~refused)), "deliveries")
     if any(row[0] is None for row in found):
         raise ValueError(f"some rows have no {delivery_column}")
-    return [Part(batch.where(number == at), at, int(total), usable) for at, total, usable in sorted(found)]
+    parts = [Part(batch.where(number == at), at, int(total), usable) for at, total, usable in sorted(found)]
+    # An empty micro-batch still creates the table.
+    return parts or [Part(batch, None, 0, 0)]
 
 
 def apply_part(

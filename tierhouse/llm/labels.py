@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -16,6 +18,16 @@ def held_out() -> Column:
     return F.crc32(F.col("doc_id").cast("string")) % 5 == 0
 
 
+def hash_sample(rows: DataFrame, columns: Sequence[str], size: int) -> DataFrame:
+    """At most ``size`` rows: those whose ``columns`` have the least hashes.
+
+    A plain top-k would send that many rows from every partition to one task. So the rows are counted
+    first, and only about twice the sample is let through to it.
+    """
+    rank, share = F.xxhash64(*columns), min((2 * size + 50) / max(rows.count(), 1), 1)
+    return rows.where(rank <= int(share * 2**64) - 2**63 - 1).orderBy(rank, *columns).limit(size)
+
+
 def labelled_examples(docs: DataFrame, labels: DataFrame, label: str, max_examples: int) -> DataFrame:
     """``doc_id``, ``text`` and ``label`` of at most ``max_examples`` documents, chosen by a hash of the id.
 
@@ -24,15 +36,14 @@ def labelled_examples(docs: DataFrame, labels: DataFrame, label: str, max_exampl
     """
     if not 0 < max_examples <= MOST_EXAMPLES:
         raise ValueError(f"max_examples must be from 1 to {MOST_EXAMPLES}")
-    chosen = (
+    usable = (
         labels.select("doc_id", F.col(label).cast("int").alias("label"))
         .where("doc_id IS NOT NULL AND label IN (0, 1)")
         .groupBy("doc_id")
         .agg(F.min("label").alias("label"), F.max("label").alias("highest"))
         .where("label = highest")
         .select("doc_id", "label")
-        .orderBy(F.xxhash64("doc_id"), "doc_id")
-        .limit(max_examples)
     )
+    chosen = hash_sample(usable, ["doc_id"], max_examples)
     matched = docs.select("doc_id", valid_text().alias("text")).join(F.broadcast(chosen), "doc_id")
     return matched.groupBy(F.col("doc_id").cast("long").alias("doc_id"), "label").agg(F.min("text").alias("text"))

@@ -18,6 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tierhouse.llm.columns import let, running, whole_text, words_of
+from tierhouse.llm.labels import hash_sample
 from tierhouse.llm.runtime import store_measured
 
 LEAD_IN = r"""[=:] ?["']?"""
@@ -94,7 +95,7 @@ def fit_secret_model(
     known = tuple(sorted(word for word in words if re.fullmatch("[a-z]+", word)))
     fields = ("value", "before", "after", "path", "label")
     usable = findings.withColumn("label", F.col("label").cast("double")).where("label IN (0, 1) AND value IS NOT NULL")
-    sample = usable.select(*fields).orderBy(F.xxhash64(*fields), *fields).limit(max_examples)
+    sample = hash_sample(usable.select(*fields), fields, max_examples)
     examples, counted = store_measured(sample.select("label", _features(known).alias("f")), "findings", n=F.count("*"))
     if not counted["n"]:
         return SecretModel(("0.5D",), known)

@@ -49,22 +49,24 @@ def unseen_hash_rows(
     The target's hashes are shuffled once, as 32 bytes each. Unless the source is to be ``read_once``, they
     first meet the source's hashes, and so are not shuffled at all if Spark can broadcast those.
     """
-    digest, others = f"CAST({quote(scd.hash)} AS STRING)", resolve(source, name_list(match_on))
+    match = {"elt_digest": column(scd.hash).cast("string")}
+    if others := resolve(source, name_list(match_on)):
+        parts = (column(name).cast(type_of(source, name)).alias(f"part_{at}") for at, name in enumerate(others))
+        match["elt_others"] = F.struct(*parts)
+    keys, offered = list(match), source.withColumns(match)
+    seen = target.where(column(scd.hash).isNotNull()).withColumns(match).select(keys)
     # Any other text than a SHA-256 is padded beyond 32 bytes, so that it equals only itself.
-    packed = f"IF({digest} RLIKE r'\\A[0-9a-f]{{64}}\\z', unhex({digest}), binary(space(33) || {digest}))"
-    parts = [F.expr(packed), *(column(name).cast(type_of(source, name)) for name in others)]
-    match = F.struct(*(part.alias(f"part_{at}") for at, part in enumerate(parts))).alias("elt_match")
-    offered, seen = source.select("*", match), target.where(column(scd.hash).isNotNull()).select(match)
-
-    # The few hot hashes are settled by a broadcast. Those of their rows that remain are salted, and so match nothing.
-    hot = hot_keys(offered, ["elt_match"])
-    seen_hot = seen.where(fingerprint(seen, ["elt_match"]).isin(hot)).distinct()
-    salt = own_salt(offered, ["elt_match"], hot) if hot else F.lit(0)
-    offered = offered.withColumn("elt_salted", F.struct("elt_match", salt.alias("salt")))
-    seen = seen.select(F.struct("elt_match", F.lit(0).alias("salt")).alias("elt_salted"))
-    seen = seen if read_once else mentioned_rows(seen, offered, ["elt_salted"])
-    unseen = offered.join(F.broadcast(seen_hot), "elt_match", "left_anti").drop("elt_match")
-    return unseen.join(seen.distinct(), "elt_salted", "left_anti").drop("elt_salted")
+    packed = own_key = F.expr(
+        r"IF(elt_digest RLIKE r'\A[0-9a-f]{64}\z', unhex(elt_digest), binary(space(33) || elt_digest))"
+    )
+    if hot := hot_keys(offered, keys):
+        # The few hot hashes are settled by a broadcast. Their remaining rows join on a salt, too short to match.
+        is_hot = fingerprint(offered, keys).isin(hot)
+        offered = offered.join(F.broadcast(seen.where(is_hot).distinct()), keys, "left_anti")
+        own_key = F.when(is_hot, own_salt(offered, keys, hot).cast("string").cast("binary")).otherwise(packed)
+    offered, seen = offered.withColumn("elt_digest", own_key), seen.withColumn("elt_digest", packed)
+    seen = seen if read_once else mentioned_rows(seen, offered, keys)
+    return offered.join(seen.distinct(), keys, "left_anti").drop(*keys)
 
 
 def classify_keys(snapshots: DataFrame, keys: Names, date_column: str = "load_date") -> DataFrame:

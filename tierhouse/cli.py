@@ -162,6 +162,7 @@ COMMANDS: dict[str, tuple[Callable, str]] = {
     "star": (refresh_star, "target"),
     "compact": (upkeep.compact_table, "name --dry-run"),
     "compact-all": (upkeep.compact_warehouse, "--dry-run"),
+    "compact-log": (upkeep.compact_audit_log, ""),
     "upkeep": (upkeep.inspect_warehouse, "--retention-hours"),
     "status": (_status, "--report"),
     "drift": (_drift, "--staging-prefix --gold-prefix"),

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from tierhouse.operators.unions import union_all
 from tierhouse.reports import files
 from tierhouse.session import collect_metadata, run_together
-from tierhouse.sources.audit import MAX_MESSAGE_LENGTH, utc_now
+from tierhouse.sources.audit import MAX_MESSAGE_LENGTH, LoadRun, utc_now
 from tierhouse.sources.listing import list_files, list_lake
 from tierhouse.sources.table import POINTERS, MissingTable, Table
 from tierhouse.sources.warehouse import Warehouse
@@ -134,6 +134,13 @@ def compact_warehouse(
     return UpkeepRun(outcomes, dict(Counter(outcome.status for outcome in outcomes)))
 
 
+def compact_audit_log(warehouse: Warehouse) -> LoadRun:
+    """Gather the audit log's files of past days, so that reports on it open few files however many runs it has."""
+    with warehouse.audit.record("compact_audit_log", None, None) as run:
+        run.records_processed = warehouse.audit.compact()
+    return run
+
+
 def store_upkeep_report(warehouse: Warehouse, report: DataFrame, target: str = "upkeep.weekly") -> DataFrame:
     """Store an upkeep report, and its totals as ``<target>_totals``; return the stored report."""
     with warehouse.audit.record("upkeep_report", None, target) as run:

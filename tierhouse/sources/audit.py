@@ -6,7 +6,7 @@ import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 from dataclasses import asdict, dataclass, field
-from datetime import UTC, datetime
+from datetime import UTC, datetime, timedelta
 from urllib.parse import quote
 
 import pyarrow as pa
@@ -16,9 +16,12 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from tierhouse.session import collect_metadata, local_frame
 from tierhouse.sources.storage import Storage
+from tierhouse.sources.table import Table
 
 SUCCESS, FAILURE, CANCELLED = "Success", "Failure", "Cancelled"
 MAX_MESSAGE_LENGTH = 4000
+# A day counts as over this long after its end, which allows for slow writers and clocks that differ.
+DAY_GRACE = timedelta(days=1)
 
 LOG_FIELDS = pa.schema(
     {
@@ -54,8 +57,8 @@ class LoadRun:
     """The outcome of one load, as it is logged and as loaders return it.
 
     ``load_time`` is the target's watermark afterwards. ``records_processed`` is the size of a silver
-    table after a load that took rows. ``reject_count`` counts newly quarantined rows, and ``skip_count``
-    the rows that a stream or a backfill was handed but found outdated.
+    table after a load that took rows, or the runs gathered by compacting this log. ``reject_count`` counts
+    newly quarantined rows, and ``skip_count`` the rows that a stream or a backfill was handed but found outdated.
     """
 
     process_name: str
@@ -96,7 +99,10 @@ class LoadFailed(RuntimeError):
 
 @dataclass(frozen=True)
 class AuditLog:
-    """A Parquet folder with one small file per run, so that any number of loads can log at once."""
+    """One small Parquet file per run, so that any number of loads can log at once.
+
+    Files lie under the day on which they were written. Days that are over can be gathered by :meth:`compact`.
+    """
 
     spark: SparkSession
     storage: Storage
@@ -124,25 +130,51 @@ class AuditLog:
         """Add one row. No Spark job is involved, so a failure is logged even with all executors gone."""
         content = pa.BufferOutputStream()
         pq.write_table(pa.Table.from_pylist([asdict(run)], LOG_FIELDS), content)
-        folder = self._batch_folder() if self.batch else f"{self.folder}/{run.start_time:%Y-%m-%d}"
+        day = f"{self.folder}/{utc_now().date()}"
+        folder = f"{day}/{self._batch_name()}" if self.batch else day
         self.storage.create(f"{folder}/_{run.run_id}", content.getvalue().to_pybytes())
         self.storage.rename(f"{folder}/_{run.run_id}", f"{folder}/{run.run_id}.parquet")
 
-    def _batch_folder(self) -> str:
-        return f"{self.folder}/batch-{quote(self.batch, safe='')}"
+    def _batch_name(self) -> str:
+        return f"batch-{quote(self.batch, safe='')}"
+
+    def _archive(self) -> Table:
+        return Table(self.spark, self.storage, "audit archive", f"{self.folder}/_archive")
+
+    def _loose(self, archive: Table) -> list[str]:
+        """The names of the folders whose runs the archive does not hold."""
+        last_day = archive.version.notes.get("last_day", "")
+        return [name for name in self.storage.names(self.folder) if name[0] not in "._" and name > last_day]
 
-    def _read(self, folder: str) -> DataFrame:
-        if not self.storage.exists(folder):
+    def _read(self, folders: list[str]) -> DataFrame:
+        if not folders:
             return local_frame(self.spark, [], LOG_SCHEMA)
-        return self.spark.read.schema(LOG_SCHEMA).parquet(folder, recursiveFileLookup=True)
+        return self.spark.read.schema(LOG_SCHEMA).parquet(*folders, recursiveFileLookup=True)
 
     def read(self) -> DataFrame:
         """Every run that the warehouse has logged."""
-        return self._read(self.folder)
+        archive = self._archive()
+        recent = self._read([f"{self.folder}/{name}" for name in self._loose(archive)])
+        return archive.read().unionByName(recent) if archive.exists else recent
+
+    def compact(self) -> int:
+        """Gather the runs of the days that are over into a few files, all in one step, and count those runs.
+
+        :meth:`read` then neither lists nor opens their single files. Loads may go on logging meanwhile.
+        """
+        archive, first_open = self._archive(), str((utc_now() - DAY_GRACE).date())
+        days = [name for name in self._loose(archive) if name < first_open]
+        if not days:
+            return 0
+        draft = archive.write(self._read([f"{self.folder}/{day}" for day in days]).hint("rebalance"))
+        archive.publish(draft, archive.version.sections, {"last_day": days[-1]})
+        return draft.row_count
 
     def batch_runs(self) -> list[LoadRun]:
         """The runs logged so far under this log's batch label, oldest first. No other run is read."""
         if not self.batch:
             return []
-        rows = collect_metadata(self._read(self._batch_folder()), "runs in one batch")
+        # Older logs keep their batches beside the days instead of within them.
+        folders = self.storage.matching(self.folder, f"{{*/,}}{self._batch_name()}")
+        rows = collect_metadata(self._read(folders), "runs in one batch")
         return sorted((LoadRun(**row.asDict()) for row in rows), key=lambda run: run.start_time)

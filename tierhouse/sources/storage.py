@@ -37,6 +37,11 @@ class Storage:
         entries = self._entries(folder)
         return entries[-1].getPath().getName() if len(entries) else None
 
+    def matching(self, folder: str, pattern: str) -> list[str]:
+        """The paths under a folder that fit a glob pattern."""
+        found = self._system.globStatus(self._path(f"{folder}/{pattern}"))
+        return [entry.getPath().toString() for entry in found or []]
+
     def make_folder(self, folder: str) -> None:
         self._system.mkdirs(self._path(folder))
 

@@ -52,6 +52,13 @@ def test_a_template_that_all_items_share_is_no_leak(numbered, frame):
     assert "Exchange" not in plan_of(found)
 
 
+def test_a_template_is_known_even_if_each_block_has_few_of_its_items(numbered, frame):
+    items = [f"{prose('template', 15)} {prose(at, 15)}" for at in range(20)]
+    docs, two_blocks = numbered(f"{prose('template', 15)} so", items[3]), sum(map(len, items)) * 2 // 3
+    found = find_contamination(docs, frame(ITEMS, *enumerate(items)), block_bytes=two_blocks)
+    assert {row.doc_id: [leak.item_id for leak in row.leaks] for row in found.collect()} == {0: [], 1: [3]}
+
+
 def test_case_punctuation_and_rewording_do_not_hide_an_item(numbered, frame):
     item = "Which river flows through the old capital of the northern province, and where does it meet the sea?"
     copy = "Q: “WHICH river runs through the old capital of that northern province — and where does it reach the sea”"

@@ -19,7 +19,18 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tierhouse.llm.arrays import GOLDEN, KeySet, Tokens, bounds_of, owners_of, plain_words, ranges, starts_run, tally
+from tierhouse.llm.arrays import (
+    GOLDEN,
+    KeySet,
+    Tokens,
+    as_lists,
+    bounds_of,
+    owners_of,
+    plain_words,
+    ranges,
+    starts_run,
+    tally,
+)
 from tierhouse.llm.columns import let, spare_name, text_digest, valid_text, with_fields
 from tierhouse.llm.runtime import count_over_corpus, sliced_udf, store
 from tierhouse.operators.joins import spread_join
@@ -38,7 +49,7 @@ LEAK_LISTS = pa.list_(pa.struct({"item_id": "int64", "score": "double", "start_w
 class LeakRules:
     """What makes a seed, and what makes a leak.
 
-    An n-gram of ``seed_words`` words that a block of items uses more than ``max_uses`` times belongs to a
+    An n-gram of ``seed_words`` words that the whole benchmark uses more than ``max_uses`` times belongs to a
     template, and counts only for an item that has nothing less used. Any other is a seed if its chance per
     corpus word is at most ``max_chance``, or if it is in the rarer half of its item.
 
@@ -64,7 +75,7 @@ def find_contamination(
     ``end_word`` of the best passage, the first among equals.
 
     Null and empty texts are clean. Items of equal text count once, under their least id; items that are
-    null or shorter than a seed match nothing.
+    null or shorter than a seed match nothing. The result is the same for every ``block_bytes``.
     """
     earlier = spare_name()
     docs, leaks = _search(docs, benchmark, rules, block_bytes, earlier)
@@ -85,11 +96,13 @@ def _search(
     """The documents with the leaks of all blocks but the last as ``earlier``, and an expression for all leaks."""
     items = benchmark.groupBy(valid_text().alias("text")).agg(F.min("item_id").cast("long").alias("item_id"))
     blocks = math.ceil((items.agg(F.sum(F.octet_length("text"))).first()[0] or 1) / block_bytes)
+    items = items.withColumn("block", F.pmod(F.xxhash64("text"), F.lit(blocks)))
+    templates = store(_template_grams(items, rules), "templates")
 
     def index_of(block: int) -> Broadcast[SeedIndex]:
-        own = items.where(F.pmod(F.xxhash64("text"), F.lit(blocks)) == block).toArrow()
+        own, overused = (rows.where(F.col("block") == block).toArrow() for rows in (items, templates))
         words = plain_words(own["text"].combine_chunks())
-        index = SeedIndex(own["item_id"].to_pylist(), words, _frequencies(docs, words.hashes), rules)
+        index = SeedIndex(own["item_id"].to_pylist(), words, _frequencies(docs, words.hashes), overused, rules)
         return docs.sparkSession.sparkContext.broadcast(index)
 
     def leaks_in(index: Broadcast[SeedIndex]) -> Column:
@@ -108,6 +121,31 @@ def _search(
     return joined, F.sort_array(F.concat(F.coalesce(earlier, F.array().cast(LEAKS)), last))
 
 
+def _template_grams(items: DataFrame, rules: LeakRules) -> DataFrame:
+    """Each ``gram`` with more than ``max_uses`` ``uses`` in all items, once for every ``block`` that has it."""
+
+    def hashed_grams(texts: pa.Array) -> pa.Array:
+        hashes, bounds = plain_words(texts).grams(rules.seed_words)
+        return as_lists(hashes.view(np.int64), bounds)
+
+    grams = items.withColumn("grams", sliced_udf(items.sparkSession, hashed_grams, "array<long>")(F.col("text")))
+    counts = (
+        grams.select("block", F.explode("grams").alias("gram"))
+        .groupBy("gram")
+        .agg(F.count("*").alias("uses"), F.collect_set("block").alias("blocks"))
+    )
+    return counts.where(F.col("uses") > rules.max_uses).select(F.explode("blocks").alias("block"), "gram", "uses")
+
+
+def _uses(grams: Tokens, overused: pa.Table) -> np.ndarray:
+    """The uses of each n-gram that is among the ``overused`` ones, and 1 for all others."""
+    keys = overused["gram"].to_numpy().view(np.uint64)
+    order, uses = np.argsort(keys), np.ones(len(grams.hashes), np.int64)
+    at, number = KeySet(keys[order]).find(grams.hashes)
+    uses[at] = overused["uses"].to_numpy()[order[number]]
+    return uses
+
+
 def _frequencies(docs: DataFrame, words: np.ndarray) -> np.ndarray:
     """The share of all corpus words that each of these has, as if it had been seen once more."""
     vocabulary, numbers = np.unique(words, return_inverse=True)
@@ -124,7 +162,9 @@ def _frequencies(docs: DataFrame, words: np.ndarray) -> np.ndarray:
 class SeedIndex:
     """The seeds of some items, each with the items and offsets at which it stands."""
 
-    def __init__(self, item_ids: list[int | None], items: Tokens, frequencies: np.ndarray, rules: LeakRules) -> None:
+    def __init__(
+        self, item_ids: list[int | None], items: Tokens, frequencies: np.ndarray, overused: pa.Table, rules: LeakRules
+    ) -> None:
         self.item_ids, self.items, self.seed_words = item_ids, items, rules.seed_words
         self.lengths = np.diff(items.bounds)
         least = np.minimum(self.lengths, rules.min_words)
@@ -135,10 +175,10 @@ class SeedIndex:
         item = owners_of(grams.bounds)
         offset = np.arange(len(item)) - grams.bounds[item]
         chance = np.prod([frequencies[items.bounds[item] + offset + step] for step in range(rules.seed_words)], axis=0)
-        _, number, uses = np.unique(grams.hashes, return_inverse=True, return_counts=True)
-        fewest = np.full(len(item_ids), len(item))
-        np.minimum.at(fewest, item, uses[number])
-        own = uses[number] <= np.maximum(fewest[item], rules.max_uses)
+        uses = _uses(grams, overused)
+        fewest = np.full(len(item_ids), np.iinfo(np.int64).max)
+        np.minimum.at(fewest, item, uses)
+        own = uses <= np.maximum(fewest[item], rules.max_uses)
         middle = grams.bounds[item] + np.bincount(item[own], minlength=len(item_ids))[item] // 2
         median = chance[np.lexsort((chance, ~own, item))][middle]
         seeds = np.flatnonzero(own & (chance <= np.maximum(median, rules.max_chance)))

@@ -49,6 +49,9 @@ def test_parsers_equal_plain_patterns_on_crowded_text(numbered):
     [
         ("IBAN: GB82 WEST 1234 5698 7654 32 AND more", [("account", "GB82 WEST 1234 5698 7654 32")]),
         ("IBAN GB83WEST12345698765431, an account of 12, accountant 1234567", []),
+        ("IBAN DE63 0000 1111 2222 0000 26.", [("account", "DE63 0000 1111 2222 0000 26")]),
+        ("Pay GB82WEST12345698765432, not XGB82WEST12345698765432", [("account", "GB82WEST12345698765432")]),
+        ("IBAN QA46TEST000011112222333344445", [("account", "QA46TEST000011112222333344445")]),
         ("My account no. is 12-345678.", [("account", "12-345678")]),
         ("SSN 000-12-3456; passport number X1234567.", [("identity", "000-12-3456"), ("identity", "X1234567")]),
         ("Tel.: (030) 555 0100. The hotel 5550100", [("local_phone", "(030) 555 0100")]),
@@ -75,6 +78,10 @@ def test_very_long_runs_of_anchors_take_linear_time(numbered):
     assert [row[0] for row in found] == [0, 25_000, *[0] * 10, 100_000]
 
 
+def test_very_long_runs_of_country_codes_hold_no_account(numbered):
+    assert [row.pii_spans for row in find_pii(numbered("DE1" * 100_000, "DE1 " * 100_000)).collect()] == [[], []]
+
+
 def test_odd_rows(odd_docs):
     found = find_pii(odd_docs).collect()
     assert [(row.doc_id, row.pii_spans, row.start) for row in found] == [(doc_id, [], "mine") for doc_id, _ in ODD_ROWS]

@@ -1,7 +1,7 @@
 """Finding personal data by anchor expansion.
 
-One Aho-Corasick pass finds every anchor: at-signs, digits, URL schemes and words that announce an
-identifier. A small deterministic parser then widens each anchor to its natural boundaries and
+One Aho-Corasick pass finds every anchor: at-signs, digits, URL schemes, country codes and words that
+announce an identifier. A small deterministic parser then widens each anchor to its natural boundaries and
 validates what it got. Text without an anchor is not looked at again, and nothing is shuffled.
 """
 
@@ -38,6 +38,24 @@ STREET_CUES = ("avenue", "boulevard", "drive", "lane", "road", "street")
 # How addresses are written to hide them from harvesters, and the parts of a URL that point to one person.
 SPELLED_AT, SPELLED_DOT = ("[at]", "(at)"), ("[dot]", "(dot)")
 PERSONAL_URL_PARTS = ("/@", "/~", "/people/", "/profile/", "/user/", "/users/", "email=", "user=", "userid=")
+# The length of an IBAN by country, as ISO 13616 registers it. Those of other countries are found after a cue only.
+IBAN_COUNTRIES = {
+    15: "NO",
+    16: "BE",
+    18: "DK FI NL",
+    19: "SI",
+    20: "AT EE LT LU",
+    21: "CH HR LI LV",
+    22: "BG DE GB IE",
+    24: "AD CZ ES RO SE SK",
+    25: "PT",
+    26: "IS TR",
+    27: "FR GR IT MC SM",
+    28: "CY HU PL",
+    31: "MT",
+}
+IBAN_LENGTHS = {country: length for length, countries in IBAN_COUNTRIES.items() for country in countries.split()}
+SHORTEST_IBAN, LONGEST_IBAN = 15, 34
 
 DIGITS = string.digits
 LABEL = string.ascii_letters + DIGITS + "-"
@@ -138,6 +156,7 @@ def _anchors() -> ahocorasick.Automaton:
         ("url", _url, ("://",)),
         ("address", _street, STREET_CUES),
         ("account", _account, ACCOUNT_CUES),
+        ("account", _bare_iban, tuple(country.lower() + digit for country in IBAN_LENGTHS for digit in DIGITS)),
         ("identity", functools.partial(_cued_number, allowed=LABEL, fewest=6, most=12), IDENTITY_CUES),
         ("local_phone", functools.partial(_cued_number, allowed=DIGITS + " ()./-", fewest=7, most=15), PHONE_CUES),
     ]
@@ -293,16 +312,22 @@ def _account(text: str, start: int, end: int, floor: int) -> Expansion | None:
     return _iban(text, at) or _cued_number(text, start, end, floor, DIGITS + " -", 6, 20)
 
 
+def _bare_iban(text: str, start: int, end: int, floor: int) -> Expansion | None:
+    return None if text[start - 1 : start].isalnum() else _iban(text, start)
+
+
 def _iban(text: str, start: int) -> Expansion | None:
-    """The groups from ``start`` that first make an IBAN with a right checksum."""
+    """The most groups from ``start`` that make an IBAN. Its first groups alone may pass the checksum by chance."""
     if _right(text, start, string.ascii_uppercase) != start + 2:
         return None
-    number, at = "", start
-    while len(number) < 34 and (end := _right(text, at, string.ascii_uppercase + DIGITS)) > at:
+    length = IBAN_LENGTHS.get(text[start : start + 2])
+    fewest, most = length or SHORTEST_IBAN, length or LONGEST_IBAN
+    number, at, found = "", start, None
+    while len(number) < most and (end := _right(text, at, string.ascii_uppercase + DIGITS)) > at:
         number += text[at:end]
-        if 15 <= len(number) <= 34 and int("".join(str(int(c, 36)) for c in number[4:] + number[:4])) % 97 == 1:
-            return Expansion(start, end, True)
+        if fewest <= len(number) <= most and int("".join(str(int(c, 36)) for c in number[4:] + number[:4])) % 97 == 1:
+            found = Expansion(start, end, True)
         if not text.startswith(" ", end):
             break
         at = end + 1
-    return None
+    return found

@@ -5,14 +5,17 @@ from __future__ import annotations
 import random
 import re
 import string
+from collections import Counter
 
 import pytest
 
 from tests.llm.corpus import LONG_TEXT, WORDS, plan_of, prose
+from tierhouse.llm.jobs import credential_findings
 from tierhouse.llm.secret_scan import (
     _covered_characters,
     common_words,
     fit_secret_model,
+    redact_secrets,
     scan_secrets,
     secret_candidates,
 )
@@ -77,6 +80,30 @@ def test_very_long_texts_values_and_lists_of_findings(numbered, model):
     assert sorted(map(tuple, found.groupBy("doc_id").count().collect())) == [(0, 1), (1, 5000)]
 
 
+def test_redaction_masks_the_findings_of_each_file_and_nothing_else(frame, odd_docs, no_docs, model):
+    draw = random.Random(0)
+    digest, noise = draw.randbytes(20).hex(), "".join(draw.choices(string.ascii_letters + string.digits, k=30))
+    code, setting = f'😀 token = "{digest}"\ncommit {digest}\ntoken = "{digest}"', f'api_key: {noise}" '
+    rows = [*[(None, code, None)] * 2, (1, setting, "app/main.py"), (1, setting, "tests/data.py")]
+    redacted = redact_secrets(frame(FILES, *rows), model, "file")
+    assert Counter(map(tuple, redacted.collect())) == {
+        (None, f'😀 token = "[SECRET]"\ncommit {digest}\ntoken = "[SECRET]"', None): 2,
+        (1, 'api_key: [SECRET]" ', "app/main.py"): 1,
+        rows[3]: 1,
+    }
+    assert not re.search("Python|UDF", plan_of(redacted))
+    assert Counter(redact_secrets(odd_docs, model, "path").collect()) == Counter(odd_docs.collect())
+    assert redact_secrets(no_docs, model).collect() == []
+
+
+def test_the_job_learns_from_the_findings_in_its_folder(spark, frame, tmp_path):
+    digest = random.Random(0).randbytes(20).hex()
+    docs = frame(FILES, (1, f'token = "{digest}"', "app/main.py"), (2, f"commit {digest}", "app/main.py"))
+    docs.withColumnRenamed("file", "source").write.parquet(str(tmp_path / "documents.parquet"))
+    frame(FINDINGS, *map(finding, range(300))).write.parquet(str(tmp_path / "findings.parquet"))
+    assert [row[:3] for row in credential_findings(spark, str(tmp_path)).collect()] == [(1, 9, 49)]
+
+
 def test_odd_rows(odd_docs, frame, model):
     assert scan_secrets(odd_docs, model, "path").collect() == []
     row = (None, f'token = "{random.Random(0).randbytes(20).hex()}"', None)

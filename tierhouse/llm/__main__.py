@@ -16,6 +16,7 @@ JOBS = (
     jobs.quality_scores,
     jobs.toxicity_scores,
     jobs.personal_data_report,
+    jobs.credential_findings,
     jobs.piece_digests,
     jobs.shard_assignment,
 )
@@ -26,7 +27,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
     commands = parser.add_subparsers(required=True, metavar="job")
     for job in JOBS:
         command = commands.add_parser(job.__name__, help=job.__doc__.replace("``", ""))
-        command.add_argument("inputs", help="the folder with documents.parquet, and the labels or benchmark if needed")
+        command.add_argument("inputs", help="the folder with documents.parquet, and the other tables that the job needs")
         command.add_argument("output", help="a new folder for the result")
         command.set_defaults(job=job)
     options = parser.parse_args(arguments)

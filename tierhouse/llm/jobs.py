@@ -25,6 +25,7 @@ from tierhouse.llm.pieces import load_piece_model, round_trip_pieces
 from tierhouse.llm.pii import BASE_KINDS, find_pii
 from tierhouse.llm.quality_model import drop_low_quality, fit_quality_model, score_quality
 from tierhouse.llm.quality_rules import apply_quality_rules
+from tierhouse.llm.secret_scan import common_words, fit_secret_model, scan_secrets
 from tierhouse.llm.sharding import assign_shards
 from tierhouse.llm.toxicity import fit_toxicity_model, score_toxicity
 
@@ -109,6 +110,13 @@ def shard_assignment(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def credential_findings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The credentials in each document, learned from the labelled ``findings.parquet``. ``source`` is the path."""
+    docs = read_table(spark, data_dir)
+    model = fit_secret_model(read_table(spark, data_dir, "findings"), common_words(docs))
+    return scan_secrets(docs, model, path="source")
+
+
 def quality_stage(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop the documents that the quality classifier rejects.
 

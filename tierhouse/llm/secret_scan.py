@@ -17,9 +17,10 @@ from pyspark.ml.regression import RandomForestRegressor
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tierhouse.llm.columns import let, running, whole_text, words_of
+from tierhouse.llm.columns import let, running, spare_name, text_digest, whole_text, words_of
 from tierhouse.llm.labels import hash_sample
-from tierhouse.llm.runtime import store_measured
+from tierhouse.llm.runtime import store, store_measured
+from tierhouse.operators.joins import spread_join
 
 LEAD_IN = r"""[=:] ?["']?"""
 CANDIDATE = rf"""{LEAD_IN}[^\s"',;]{{8,}}+|[\w+/-]{{16,}}+(?:\.[\w-]{{16,}}+){{0,2}}={{0,2}}"""
@@ -119,6 +120,27 @@ def scan_secrets(docs: DataFrame, model: SecretModel, path: str | None = None, t
     return found.select("doc_id", "start", "end", "score", F.sha2("value", 256).alias("value_sha256"))
 
 
+def redact_secrets(
+    docs: DataFrame, model: SecretModel, path: str | None = None, threshold: float = 0.5, mask: str = "[SECRET]"
+) -> DataFrame:
+    """Put ``mask`` in place of each finding of :func:`scan_secrets`. All rows and all other columns stay.
+
+    A text without findings, such as a null or empty one, is unchanged. Rows are told apart by text and
+    path, so null, shared and repeated ids do no harm.
+    """
+    file, spans = spare_name(), spare_name()
+    place = (F.col(path) if path else F.lit(None)).cast("string")
+    identity = F.concat(text_digest(), F.coalesce(place, F.lit("")).cast("binary"))
+    found = scan_secrets(docs.select(identity.alias("doc_id"), "text", place.alias("path")), model, "path", threshold)
+    by_file = found.groupBy(F.col("doc_id").alias(file)).agg(
+        F.sort_array(F.collect_set(F.struct("start", "end"))).alias(spans)
+    )
+    after, before = F.array_prepend(f"{spans}.end", 0), F.array_append(f"{spans}.start", F.length("text"))
+    kept = F.zip_with(after, before, lambda low, high: F.substring("text", low + 1, high - low))
+    joined = spread_join(docs.withColumn(file, identity), store(by_file, "secrets"), [file])
+    return joined.withColumn("text", F.coalesce(F.array_join(kept, mask), "text")).drop(file, spans)
+
+
 def _tree_sql(lines: Iterator[str]) -> str:
     """Turn the printed form of a tree, which lists its nodes depth first, into nested conditions."""
     line = next(lines).strip()

@@ -95,5 +95,8 @@ def require_unique_keys(rows: DataFrame, keys: Names) -> DataFrame:
     keys = resolve_keys(rows, keys)
     problem = F.when(any_null(keys), NULL_KEY).when(F.col("elt_conflict"), CONFLICT)
     error = F.raise_error(F.concat(problem, F.lit(": "), F.to_json(F.struct(*quote_all(keys)))))
+    # Rows that are partitioned by key already would skip the shuffle that merges small partitions. A small batch
+    # would then be stored as so many files that it looks too large to broadcast. The generator hides that partitioning.
+    rows = rows.selectExpr("inline(array(struct(*)))")
     checked = _one_per_key(rows, keys).where(F.when(problem.isNull(), True).otherwise(error))
     return materialize(checked.selectExpr(*quote_all(rows.columns)), "unique")

@@ -59,6 +59,50 @@ def test_a_template_is_known_even_if_each_block_has_few_of_its_items(numbered, f
     assert {row.doc_id: [leak.item_id for leak in row.leaks] for row in found.collect()} == {0: [], 1: [3]}
 
 
+@pytest.mark.parametrize(("count", "block_bytes"), [(16, 2**20), (17, 2**20), (40, 40_000)])
+def test_a_shared_passage_leaks_all_its_items_however_many_they_are(numbered, frame, count, block_bytes):
+    passage = prose("passage", 200)
+    items = [" ".join([passage, prose(at, 10)][:: 1 if at % 2 else -1]) for at in range(count)]
+    excerpt = " ".join(passage.split()[50:90])
+    texts = [f"{prose('before', 20)} {passage}", edited(passage, 0, 30), excerpt, items[3]]
+    docs = numbered(*texts, prose("clean", 5000))
+    found = find_contamination(docs, frame(ITEMS, *enumerate(items)), block_bytes=block_bytes)
+    assert {(row.doc_id, leak.item_id): leak.score for row in found.collect() for leak in row.leaks} == {
+        (doc_id, item_id): brute_force(item.replace(".", "").split(), text.replace(".", "").split()) / 420
+        for doc_id, text in enumerate(texts)
+        for item_id, item in enumerate(items)
+    }
+
+
+def test_a_shared_passage_is_dropped_and_the_template_before_it_is_not(numbered, frame):
+    template, passages = prose("template", 15), [prose(("passage", at), 100) for at in range(3)]
+    items = [f"{template} {passages[at % 3]} {prose(at, 10)}" for at in range(60)]
+    kept = drop_contaminated(numbered(template, *passages), frame(ITEMS, *enumerate(items)))
+    assert [row.doc_id for row in kept.collect()] == [0]
+
+
+def test_a_template_leads_to_an_item_whose_own_seeds_were_all_edited(numbered, frame):
+    items = [f"{prose('template', 15)} {prose(at, 15)}" for at in range(40)]
+    copy = " ".join("other" if at >= 15 and at % 3 == 0 else word for at, word in enumerate(items[3].split()))
+    row = find_contamination(numbered(copy), frame(ITEMS, *enumerate(items))).first()
+    assert list(map(tuple, row.leaks)) == [(3, 0.75, 0, 30)]
+
+
+def test_a_template_and_a_stray_word_of_an_item_are_no_leak(numbered, frame):
+    items = [f"{prose('template', 15)} {prose(at, 15)}" for at in range(40)]
+    docs = numbered(f"{prose('template', 15)} so {items[3].split()[16]}")
+    assert find_contamination(docs, frame(ITEMS, *enumerate(items))).first().leaks == []
+
+
+def test_many_copies_of_a_passage_that_many_items_share(numbered, frame):
+    passage = prose("passage", 200)
+    docs = numbered(*(f"{'so ' * at}{passage}" for at in range(60))).coalesce(1)
+    found = find_contamination(docs, frame(ITEMS, *((at, f"{passage} question {at}") for at in range(300))))
+    assert {row.doc_id: list(map(tuple, row.leaks)) for row in found.collect()} == {
+        at: [(item_id, 200 / 202, at, at + 200) for item_id in range(300)] for at in range(60)
+    }
+
+
 def test_case_punctuation_and_rewording_do_not_hide_an_item(numbered, frame):
     item = "Which river flows through the old capital of the northern province, and where does it meet the sea?"
     copy = "Q: “WHICH river runs through the old capital of that northern province — and where does it reach the sea”"

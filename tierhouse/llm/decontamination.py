@@ -11,7 +11,9 @@ whole corpus. Its own frequency would be the wrong measure: it grows with every
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
 from dataclasses import dataclass
+from hashlib import blake2b
 
 import numpy as np
 import pyarrow as pa
@@ -40,6 +42,8 @@ MATCH, MISMATCH, GAP = 2, -1, -1
 BLOCK_BYTES = 8 * 1024**2
 # Passages are screened about this many words at a time.
 SCREENED_WORDS = 2**20
+# Seeds found in the texts are paired with their items about this many pairs at a time.
+PAIRED_SEEDS = 2**19
 
 LEAKS = "array<struct<item_id: long, score: double, start_word: int, end_word: int>>"
 LEAK_LISTS = pa.list_(pa.struct({"item_id": "int64", "score": "double", "start_word": "int32", "end_word": "int32"}))
@@ -49,12 +53,16 @@ LEAK_LISTS = pa.list_(pa.struct({"item_id": "int64", "score": "double", "start_w
 class LeakRules:
     """What makes a seed, and what makes a leak.
 
-    An n-gram of ``seed_words`` words that the whole benchmark uses more than ``max_uses`` times belongs to a
-    template, and counts only for an item that has nothing less used. Any other is a seed if its chance per
-    corpus word is at most ``max_chance``, or if it is in the rarer half of its item.
+    An n-gram of ``seed_words`` words is a seed if its chance per corpus word is at most ``max_chance``, or if it
+    is in the rarer half of its item, or of the item's own, shared or template n-grams.
+
+    It is shared if the whole benchmark uses it more than ``max_uses`` times, and belongs to a template if it is
+    also used more than most n-grams of its item. A passage that makes up most of an item is thus no template,
+    however many items have it.
 
     A leak must align as well as ``min_share`` of the item's words would unedited. That demand is raised to
-    ``min_words``, or to all of a shorter item, and never exceeds ``sure_words``.
+    ``min_words``, or to all of a shorter item, and never exceeds ``sure_words``. A passage that has only
+    template seeds must align as well as the whole template and ``min_share`` of the other words would.
     """
 
     seed_words: int = 3
@@ -160,7 +168,7 @@ def _frequencies(docs: DataFrame, words: np.ndarray) -> np.ndarray:
 
 
 class SeedIndex:
-    """The seeds of some items, each with the items and offsets at which it stands."""
+    """The seeds of some items, each with the items that have it and its first and last offset in them."""
 
     def __init__(
         self, item_ids: list[int | None], items: Tokens, frequencies: np.ndarray, overused: pa.Table, rules: LeakRules
@@ -168,7 +176,7 @@ class SeedIndex:
         self.item_ids, self.items, self.seed_words = item_ids, items, rules.seed_words
         self.lengths = np.diff(items.bounds)
         least = np.minimum(self.lengths, rules.min_words)
-        self.needed = MATCH * np.clip(rules.min_share * self.lengths, least, rules.sure_words)
+        needed = MATCH * np.clip(rules.min_share * self.lengths, least, rules.sure_words)
         self.item_words = KeySet(tally(_within_item(items.hashes, owners_of(items.bounds)))[0])
 
         grams = items.grams(rules.seed_words)
@@ -176,55 +184,81 @@ class SeedIndex:
         offset = np.arange(len(item)) - grams.bounds[item]
         chance = np.prod([frequencies[items.bounds[item] + offset + step] for step in range(rules.seed_words)], axis=0)
         uses = _uses(grams, overused)
-        fewest = np.full(len(item_ids), np.iinfo(np.int64).max)
-        np.minimum.at(fewest, item, uses)
-        own = uses <= np.maximum(fewest[item], rules.max_uses)
-        middle = grams.bounds[item] + np.bincount(item[own], minlength=len(item_ids))[item] // 2
-        median = chance[np.lexsort((chance, ~own, item))][middle]
-        seeds = np.flatnonzero(own & (chance <= np.maximum(median, rules.max_chance)))
-        seeds = seeds[np.argsort(grams.hashes[seeds])]
+        shared = uses > rules.max_uses
+        template = shared & (uses > _medians(uses, item))
+        covered = np.unique((items.bounds[item] + offset)[template, None] + np.arange(rules.seed_words))
+        fixed = np.diff(np.searchsorted(covered, items.bounds))
+        self.needed = np.stack([needed, np.maximum(needed, MATCH * (fixed + rules.min_share * (self.lengths - fixed)))])
+
+        median = np.maximum(_medians(chance, item), _medians(chance, 3 * item + shared + template))
+        seeds = np.flatnonzero(chance <= np.maximum(median, rules.max_chance))
+        seeds = seeds[np.argsort(grams.hashes[seeds], kind="stable")]
+        firsts = np.flatnonzero(starts_run(grams.hashes[seeds]) | starts_run(item[seeds]))
+        self.last_offset, seeds = np.maximum.reduceat(offset[seeds], firsts), seeds[firsts]
+        self.item, self.first_offset, self.template = item[seeds], offset[seeds], template[seeds]
         keys, counts = tally(grams.hashes[seeds])
-        self.seeds, self.postings, self.item, self.offset = KeySet(keys), bounds_of(counts), item[seeds], offset[seeds]
+        self.seeds, self.postings = KeySet(keys), bounds_of(counts)
 
     def search(self, texts: pa.Array) -> pa.Array:
         """The leaks of each text."""
         words = plain_words(texts)
         leaks: list[dict[int, tuple]] = [{} for _ in range(len(texts))]
-        for text, item, low, high in self._promising(words, self._passages(words)).tolist():
-            own = self.items.hashes[self.items.bounds[item] : self.items.bounds[item + 1]]
-            points, start, end = align(own, words.hashes[low:high])
-            score, shift = points / (MATCH * len(own)), low - int(words.bounds[text])
-            if points >= self.needed[item] and (item not in leaks[text] or score > leaks[text][item][1]):
-                leaks[text][item] = (self.item_ids[item], score, start + shift, end + shift)
+        for hits in self._hits(words):
+            aligned: dict[bytes, tuple] = {}
+            for text, item, template, low, high in self._promising(words, self._passages(words, *hits)).tolist():
+                own = self.items.hashes[self.items.bounds[item] : self.items.bounds[item + 1]]
+                points, start, end = _align_once(own, words.hashes[low:high], aligned)
+                if points >= self.needed[template, item]:
+                    shift = low - int(words.bounds[text])
+                    leak = (self.item_ids[item], points / (MATCH * len(own)), start + shift, end + shift)
+                    leaks[text][item] = max(leaks[text].get(item, leak), leak, key=lambda one: (one[1], -one[3]))
         return pa.array([list(found.values()) for found in leaks], LEAK_LISTS)
 
-    def _passages(self, words: Tokens) -> np.ndarray:
-        """Rows of text, item, first word and end: all that an alignment through a seed can reach, overlaps merged."""
+    def _hits(self, words: Tokens) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+        """The text, word and posting of every seed in the texts, for some whole items at a time."""
         grams = words.grams(self.seed_words)
         at, seed = self.seeds.find(grams.hashes)
+        at = at[np.argsort(seed)]
+        text = np.searchsorted(grams.bounds, at, "right") - 1
+        word = at - grams.bounds[text] + words.bounds[text]
+        seed, counts = tally(seed)
         partners = self.postings[seed + 1] - self.postings[seed]
-        at, posting = np.repeat(at, partners), ranges(self.postings[seed], partners)
-        text, item, offset = np.searchsorted(grams.bounds, at, "right") - 1, self.item[posting], self.offset[posting]
-        word, stretch = at - grams.bounds[text] + words.bounds[text], 1 - MATCH // GAP
-        low = np.maximum(word - stretch * offset, words.bounds[text])
-        high = np.minimum(word + stretch * (self.lengths[item] - offset), words.bounds[text + 1])
-
-        order = np.lexsort((low, item))
-        text, item, low, high = text[order], item[order], low[order], high[order]
-        lane = item * len(words.hashes)
-        apart = starts_run(item)
+        posting = ranges(self.postings[seed], partners)
+        firsts, counts, item = bounds_of(counts)[:-1].repeat(partners), counts.repeat(partners), self.item[posting]
+        turn = np.cumsum(np.bincount(item, counts))[item] // PAIRED_SEEDS
+        for number in np.unique(turn):
+            some = turn == number
+            hit = ranges(firsts[some], counts[some])
+            yield text[hit], word[hit], posting[some].repeat(counts[some])
+
+    def _passages(self, words: Tokens, text: np.ndarray, word: np.ndarray, posting: np.ndarray) -> np.ndarray:
+        """Rows of text, item, template or not, first word and end: all that an alignment through a seed can reach.
+
+        Overlaps are merged, those of template seeds apart from the others.
+        """
+        item, stretch = self.item[posting], 1 - MATCH // GAP
+        low = np.maximum(word - stretch * self.last_offset[posting], words.bounds[text])
+        high = np.minimum(word + stretch * (self.lengths[item] - self.first_offset[posting]), words.bounds[text + 1])
+
+        group = 2 * item + self.template[posting]
+        order = np.lexsort((low, group))
+        text, group, low, high = text[order], group[order], low[order], high[order]
+        lane = group * len(words.hashes)
+        apart = starts_run(group)
         apart[1:] |= (lane + low)[1:] >= np.maximum.accumulate(lane + high)[:-1]
         firsts = np.flatnonzero(apart)
-        return np.stack([text[firsts], item[firsts], low[firsts], np.maximum.reduceat(high, firsts)], axis=1)
+        ends = np.maximum.reduceat(high, firsts)
+        return np.stack([text[firsts], *np.divmod(group[firsts], 2), low[firsts], ends], axis=1)
 
     def _promising(self, words: Tokens, passages: np.ndarray) -> np.ndarray:
         """The passages that hold enough of their item's words to reach its score at all."""
-        turn = np.cumsum(passages[:, 3] - passages[:, 2]) // SCREENED_WORDS
+        turn = np.cumsum(passages[:, 4] - passages[:, 3]) // SCREENED_WORDS
         kept = []
         for some in np.split(passages, np.flatnonzero(np.diff(turn)) + 1):
-            _, item, low, high = some.T
+            _, item, template, low, high = some.T
             held, _ = self.item_words.find(_within_item(words.hashes[ranges(low, high - low)], item.repeat(high - low)))
-            kept.append(some[MATCH * np.diff(np.searchsorted(held, bounds_of(high - low))) >= self.needed[item]])
+            most = MATCH * np.diff(np.searchsorted(held, bounds_of(high - low)))
+            kept.append(some[most >= self.needed[template, item]])
         return np.concatenate(kept)
 
 
@@ -232,6 +266,32 @@ def _within_item(words: np.ndarray, items: np.ndarray) -> np.ndarray:
     return words + items.astype(np.uint64) * GOLDEN
 
 
+def _medians(values: np.ndarray, groups: np.ndarray) -> np.ndarray:
+    """The upper median of its group, for every value."""
+    bounds = bounds_of(np.bincount(groups))
+    return values[np.lexsort((values, groups))][(bounds[groups] + bounds[groups + 1]) // 2]
+
+
+def _align_once(item: np.ndarray, passage: np.ndarray, aligned: dict[bytes, tuple]) -> tuple[int, int, int]:
+    """:func:`align` two sequences that have a word in common, unless an equivalent pair was ``aligned`` before.
+
+    Words that the other side lacks are all alike to an alignment, and it neither starts nor ends on one.
+    Items and passages that differ only in such words therefore share their alignment.
+    """
+    theirs, ours = np.flatnonzero(_among(passage, item)), np.flatnonzero(_among(item, passage))
+    parts = (np.int64(len(ours)), ours - ours[0], item[ours], theirs - theirs[0], passage[theirs])
+    key = blake2b(b"".join(part.tobytes() for part in parts), digest_size=16).digest()
+    if key not in aligned:
+        aligned[key] = align(item[ours[0] : ours[-1] + 1], passage[theirs[0] : theirs[-1] + 1])
+    points, start, end = aligned[key]
+    return points, start + int(theirs[0]), end + int(theirs[0])
+
+
+def _among(words: np.ndarray, others: np.ndarray) -> np.ndarray:
+    others = np.sort(others)
+    return others.take(others.searchsorted(words), mode="clip") == words
+
+
 def align(item: np.ndarray, passage: np.ndarray) -> tuple[int, int, int]:
     """The Smith-Waterman score of two word sequences, and where its alignment starts and ends in the passage."""
     points, rows, end = _best_cell(item, passage)

@@ -67,6 +67,14 @@ def test_a_template_filled_in_by_every_document_is_kept_once(numbered):
     assert Counter(row.earlier_doc_id for row in found.collect()) == {0: 2999}
 
 
+def test_lines_of_five_words_or_more_match_within_one_edit(numbered):
+    lines = [prose(length, length) for length in range(4, 8)]
+    changed = [f"other {line.partition(' ')[2]}" for line in lines]
+    docs = numbered("\n".join(lines), "\n".join(changed))
+    assert sorted(map(tuple, duplicate_lines(docs).collect())) == [(1, at, 0, at, 1) for at in (1, 2, 3)]
+    assert dedup_lines(docs).where("doc_id = 1").first()[1:] == (changed[0], 3)
+
+
 def test_one_edit_in_a_very_long_line(numbered):
     assert list(map(tuple, duplicate_lines(numbered(LONG_TEXT, f"{LONG_TEXT} more")).collect())) == [(1, 0, 0, 0, 1)]
 

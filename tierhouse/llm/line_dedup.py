@@ -24,7 +24,7 @@ PLACE = ("unnamed", "doc_id", "text_hash", "line_no")
 
 
 def dedup_lines(
-    docs: DataFrame, max_edits: int = 1, min_words: int = 8, count_as: str = "n_removed_lines"
+    docs: DataFrame, max_edits: int = 1, min_words: int = 5, count_as: str = "n_removed_lines"
 ) -> DataFrame:
     """Remove the :func:`duplicate_lines` from each ``text``, and add their number as the column ``count_as``.
 
@@ -45,7 +45,7 @@ def dedup_lines(
     return with_fields(joined, result).drop(document, gone)
 
 
-def duplicate_lines(docs: DataFrame, max_edits: int = 1, min_words: int = 8) -> DataFrame:
+def duplicate_lines(docs: DataFrame, max_edits: int = 1, min_words: int = 5) -> DataFrame:
     """The lines for which the corpus has an earlier one that is equal or nearly so.
 
     Lines end at ``\\n``, are numbered from 0 and are compared as sequences of words, so spacing does

@@ -16,6 +16,12 @@ def shuffled_rows(rows: DataFrame) -> float:
     return sum(map(float, stages))
 
 
+def shuffled_bytes(rows: DataFrame) -> float:
+    """How many bytes, before compression, the shuffles of an already collected DataFrame moved."""
+    stages = re.findall(r"ShuffleQueryStage \(\d+\), Statistics\(sizeInBytes=([\d.]+) (\w+)", physical_plan(rows))
+    return sum(float(size) * 1024 ** ["B", "KiB", "MiB", "GiB"].index(unit) for size, unit in stages)
+
+
 def largest_task_share(rows: DataFrame) -> float:
     """The share of the rows that the busiest task of the last stage produces."""
     sizes = [size for _, size in rows.groupBy(F.spark_partition_id()).count().collect()]

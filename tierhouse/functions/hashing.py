@@ -15,6 +15,8 @@ from tierhouse.functions.names import column, quote
 VALUE_SEPARATOR = "||"
 KEY_SEPARATOR = "|"
 
+HASH_BYTES = 32
+
 
 def comparable_values(rows: DataFrame, names: Sequence[str]) -> list[str]:
     """SQL for each column, with nested values turned into JSON."""
@@ -43,6 +45,18 @@ def row_hash(rows: DataFrame, names: Sequence[str], null_token: str | None = Non
     return F.sha2(row_text(rows, names, null_token), 256)
 
 
+def pack_hash(text: Column) -> Column:
+    """A hex SHA-256 as its 32 bytes. Any other text is padded beyond that, so that it equals only itself."""
+    padded = F.concat(F.lit(" " * (HASH_BYTES + 1)), text).cast("binary")
+    return F.when(text.rlike(r"\A[0-9a-f]{64}\z"), F.unhex(text)).otherwise(padded)
+
+
+def unpack_hash(packed: Column) -> Column:
+    """The text that :func:`pack_hash` was given."""
+    unpadded = F.substr(packed.cast("string"), F.lit(HASH_BYTES + 2))
+    return F.when(F.length(packed) == HASH_BYTES, F.lower(F.hex(packed))).otherwise(unpadded)
+
+
 def fingerprint(rows: DataFrame, names: Sequence[str]) -> Column:
     """A cheap 64-bit digest of the values that also sees which of them are null."""
     parts = [f"{value}, {value} IS NULL" for value in comparable_values(rows, names)]

@@ -6,8 +6,8 @@ have many current rows, and a re-sent unchanged row replaces the old one.
 *Gold* (:func:`scd2_upsert`, :func:`scd2_backfill`) records when values changed: one current row per
 key, gapless half-open intervals, and an unchanged row changes nothing.
 
-Windows only ever see one row per key and date, so their size is bounded by the calendar however
-many rows a key has. Closed rows pass by every join and window.
+Of a hot key, windows only ever see one row per date, so their size is bounded by the calendar however
+many rows it has. Closed rows pass by every join and window.
 """
 
 from __future__ import annotations
@@ -15,32 +15,97 @@ from __future__ import annotations
 from collections.abc import Sequence
 from typing import Literal
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tierhouse.functions.dates import load_day, type_of
+from tierhouse.functions.hashing import pack_hash, unpack_hash
 from tierhouse.functions.names import Names, any_null, column, other_columns, quote, quote_all, resolve_keys
-from tierhouse.functions.schemas import conform, merged_schema, require_same_positions
-from tierhouse.operators.joins import lookup, mentioned_rows, spread_join
+from tierhouse.functions.schemas import conform, merged_schema, only_adds_columns, require_same_positions
+from tierhouse.operators.joins import hot_keys, is_crowded, lookup, mentioned_rows, spread_join
 from tierhouse.operators.keys import require_unique_keys
 from tierhouse.operators.unions import union_all
-from tierhouse.operators.versions import SCD, ScdColumns, current_rows, open_end, past_rows
+from tierhouse.operators.versions import (
+    SCD,
+    ScdColumns,
+    current_rows,
+    open_end,
+    past_rows,
+    restore_hash,
+    shed_hash,
+    with_hash,
+)
 from tierhouse.operators.watermarks import following_dates
 
 CloseAt = Literal["next_day", "successor"]
 ACTION = "elt_action"
 
 
-def _successors(incoming: DataFrame, keys: list[str], scd: ScdColumns) -> DataFrame:
-    """Per key and incoming date, the least and greatest hash."""
-    digest = f"coalesce({quote(scd.hash)}, '')"
+def _content(scd: ScdColumns) -> Column:
+    return F.coalesce(column(scd.hash).cast("string"), F.lit(""))
+
+
+def _offers(incoming: DataFrame, keys: list[str], scd: ScdColumns) -> DataFrame:
+    """The key, date and packed hash of each row that can succeed another."""
+    return incoming.where(~any_null([*keys, scd.valid_from])).select(
+        *quote_all(keys), column(scd.valid_from).alias("elt_next_date"), pack_hash(_content(scd)).alias("elt_packed")
+    )
+
+
+def _successors(offers: DataFrame, keys: list[str]) -> DataFrame:
+    """Per key and date, the packed hash that all offers share, or null if they differ."""
+    shared = "IF(min(elt_packed) = max(elt_packed), min(elt_packed), NULL) AS elt_packed"
+    return offers.groupBy(*quote_all(keys), "elt_next_date").agg(F.expr(shared))
+
+
+def _unpacked(compared: DataFrame) -> DataFrame:
+    return compared.withColumn("elt_next_hash", unpack_hash(F.col("elt_packed")))
+
+
+def _meet_first_date(
+    current: DataFrame, incoming: DataFrame, keys: list[str], scd: ScdColumns, digest: Column | None
+) -> DataFrame:
+    """Give stored rows their key's first incoming date and its shared hash. Each side is shuffled once."""
+    successors = _successors(_offers(incoming, keys, scd).repartition(*quote_all(keys)), keys)
+    firsts = successors.groupBy(*quote_all(keys)).agg(F.expr("min(struct(elt_next_date, elt_packed)) AS elt_first"))
+    met = shed_hash(current, digest, scd).join(firsts.select(*quote_all(keys), "elt_first.*"), keys, "left")
+    return _unpacked(restore_hash(met, digest, scd))
+
+
+def _meet_next_date(incoming: DataFrame, keys: list[str], scd: ScdColumns, digest: Column | None) -> DataFrame:
+    """Give incoming rows their key's next date and its shared hash. All windows share one shuffle and sort."""
+    start = column(scd.valid_from)
+    in_order = Window.partitionBy(*quote_all(keys)).orderBy(start)
+    same_date = Window.partitionBy(*quote_all(keys), start)
+    rows = incoming.withColumn("elt_opens", ~start.eqNullSafe(F.lag(start).over(in_order)) & ~any_null(keys))
+    if digest is not None:
+        rows = with_hash(rows, digest, scd)
+    rows = rows.withColumn("elt_content", _content(scd))
+    low, high = F.min("elt_content").over(same_date), F.max("elt_content").over(same_date)
+    rows = rows.withColumn("elt_alike", low == high)
+    offer = F.struct(start.alias("elt_next_date"), F.expr("IF(elt_alike, elt_content, NULL) AS elt_next_hash"))
+    by_date = f"PARTITION BY {', '.join(quote_all(keys))} ORDER BY {quote(scd.valid_from)}"
     return (
-        incoming.where(~any_null([*keys, scd.valid_from]))
-        .groupBy(*quote_all(keys), column(scd.valid_from).alias("elt_next_date"))
-        .agg(F.expr(f"min({digest}) AS elt_low"), F.expr(f"max({digest}) AS elt_high"))
+        rows.withColumn("elt_offer", F.when(F.col("elt_opens"), offer))
+        .selectExpr("*", f"lead(elt_offer) IGNORE NULLS OVER ({by_date}) AS elt_next")
+        .select("*", "elt_next.*")
     )
 
 
+def _meet_by_spread_join(
+    current: DataFrame, incoming: DataFrame, keys: list[str], scd: ScdColumns, one_date: bool, hot: Sequence[int]
+) -> DataFrame:
+    """The same for hot keys, whose rows are spread over many tasks. Incoming rows of ``one_date`` are left out."""
+    successors = _successors(_offers(incoming, keys, scd), keys)
+    if one_date:
+        return _unpacked(spread_join(current, successors, keys, hot=hot))
+    # A key's first date follows no other, and so meets the key's stored and undated rows.
+    in_order = Window.partitionBy(*quote_all(keys)).orderBy("elt_next_date")
+    both = incoming.selectExpr("*", f"{quote(scd.valid_from)} AS elt_follows").union(current.selectExpr("*", "NULL"))
+    following = successors.withColumn("elt_follows", F.lag("elt_next_date").over(in_order))
+    return _unpacked(spread_join(both, following, keys, nulls_match=True, hot=hot, also=["elt_follows"]))
+
+
 def scd2_accumulate(
     history: DataFrame | None,
     incoming: DataFrame,
@@ -51,6 +116,7 @@ def scd2_accumulate(
     one_date: bool = False,
     without_incoming: bool = False,
     hot: Sequence[int] | None = None,
+    digest: Column | None = None,
 ) -> DataFrame:
     """Add hashed and stamped rows of any number of later dates to a silver history, in one pass.
 
@@ -61,36 +127,41 @@ def scd2_accumulate(
     A closed row ends the day after its own start (``"next_day"``) or on that next date
     (``"successor"``). If all incoming rows are known to share ``one_date``, they skip the join, and
     ``without_incoming`` leaves them out of the result for a caller that has stored them already.
-    ``hot`` takes the hot keys if they are known.
+    ``hot`` takes the hot keys if they are known. Given the ``digest`` that the incoming rows were hashed
+    by, rows are shuffled without their hash and get it afterwards.
     """
     start, end, flag = quote_all([scd.valid_from, scd.valid_to, scd.current])
     ends = {"next_day": f"date_add({start}, 1)", "successor": "elt_next_date"}
     if close_at not in ends:
         raise ValueError(f"close_at must be one of {', '.join(ends)}")
-    if history is None:
+    first_load = history is None
+    if first_load:
         if one_date:
             return incoming.limit(0) if without_incoming else incoming
         history = incoming.limit(0)
     schema = merged_schema([history.schema, incoming.schema])
+    digest = digest if only_adds_columns(incoming.schema, schema) else None
     history, incoming = conform(history, schema), conform(incoming, schema)
     keys = resolve_keys(incoming, keys)
 
-    current, successors = current_rows(history, scd), _successors(incoming, keys, scd)
-    if one_date:
-        compared, spared = spread_join(current, successors, keys, hot=hot), [] if without_incoming else [incoming]
-    else:
-        # A key's first date follows no other, and so meets the key's stored and undated rows.
-        in_order = Window.partitionBy(*quote_all(keys)).orderBy("elt_next_date")
-        both = incoming.selectExpr("*", f"{start} AS elt_follows").union(current.selectExpr("*", "NULL"))
-        following = successors.withColumn("elt_follows", F.lag("elt_next_date").over(in_order))
-        compared, spared = spread_join(both, following, keys, nulls_match=True, hot=hot, also=["elt_follows"]), []
+    current = current_rows(history, scd)
+    hot = hot_keys(incoming.union(current), keys) if hot is None else hot
+    crowded, compared = is_crowded(incoming, keys, hot), []
+    if not first_load:
+        compared.append(_meet_first_date(current.where(~crowded), incoming.where(~crowded), keys, scd, digest))
+    if not one_date:
+        compared.append(_meet_next_date(incoming.where(~crowded), keys, scd, digest))
+    if hot:
+        compared.append(_meet_by_spread_join(current.where(crowded), incoming.where(crowded), keys, scd, one_date, hot))
     closing = {
         end.lower(): f"IF(elt_next_date IS NULL, {end}, {ends[close_at]})",
         flag.lower(): f"IF(elt_next_date IS NULL, {flag}, 0)",
     }
-    gives_way = f"elt_low <=> elt_high AND elt_low <=> coalesce({quote(scd.hash)}, '')"
+    gives_way = F.col("elt_next_hash").eqNullSafe(_content(scd))
     columns = [closing.get(name.lower(), name) for name in quote_all(schema.names)]
-    return union_all([past_rows(history, scd), compared.where(f"NOT ({gives_way})").selectExpr(*columns), *spared])
+    survivors = [rows.where(~gives_way).selectExpr(*columns) for rows in compared]
+    spared = [incoming] if one_date and not without_incoming else []
+    return union_all([past_rows(history, scd), *survivors, *spared])
 
 
 def scd2_upsert(

@@ -10,6 +10,7 @@ Each join has one logical plan at every size. Whether a side is broadcast is lef
 from __future__ import annotations
 
 import math
+import re
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Observation
@@ -105,6 +106,16 @@ def hot_keys(rows: DataFrame, keys: Sequence[str]) -> list[int]:
     return [key for key, count in commonest if count / PROBE_FRACTION >= least]
 
 
+def is_crowded(rows: DataFrame, keys: Sequence[str], hot: Sequence[int]) -> Column:
+    """True for all rows of the :func:`hot_keys`. The rows of any other key can be gathered in one task.
+
+    Equal keys with a collation or nested floats may differ in their fingerprints. There one hot key crowds all rows.
+    """
+    if hot and not any(re.search("collate|<.*(float|double)", type_of(rows, key).simpleString()) for key in keys):
+        return fingerprint(rows, keys).isin(*hot)
+    return F.lit(bool(hot))
+
+
 def own_salt(rows: DataFrame, keys: Sequence[str], hot: Sequence[int]) -> Column:
     """0, or for a hot key a number that follows the row's input partition.
 

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tierhouse.functions.dates import load_day
 from tierhouse.functions.hashing import row_hash, surrogate_key
-from tierhouse.functions.names import Names, column, name_list, other_columns, resolve_keys
+from tierhouse.functions.names import Names, column, name_list, other_columns, resolve, resolve_keys
 
 # The valid-to date of a version that is still current.
 OPEN_END = "9999-12-31"
@@ -37,10 +37,34 @@ def open_end() -> Column:
     return F.expr(f"DATE '{OPEN_END}'")
 
 
+def business_hash(rows: DataFrame, exclude: Names, null_token: str | None = None, scd: ScdColumns = SCD) -> Column:
+    """The hash of a row's business columns: all but ``exclude`` (keys, load date) and the bookkeeping ones."""
+    return row_hash(rows, other_columns(rows, [*name_list(exclude), *scd.names]), null_token)
+
+
 def add_row_hash(rows: DataFrame, exclude: Names, null_token: str | None = None, scd: ScdColumns = SCD) -> DataFrame:
-    """Hash each row's business columns: all but ``exclude`` (keys, load date) and the bookkeeping ones."""
-    business = other_columns(rows, [*name_list(exclude), *scd.names])
-    return rows.withColumn(scd.hash, row_hash(rows, business, null_token))
+    """Give each row its :func:`business_hash`."""
+    return rows.withColumn(scd.hash, business_hash(rows, exclude, null_token, scd))
+
+
+def with_hash(rows: DataFrame, value: Column, scd: ScdColumns = SCD) -> DataFrame:
+    """Replace the values of the hash column, which keeps its place and spelling."""
+    return rows.withColumn(resolve(rows, [scd.hash])[0], value)
+
+
+def shed_hash(rows: DataFrame, digest: Column | None, scd: ScdColumns = SCD) -> DataFrame:
+    """Blank the hashes that ``digest`` gives again, until :func:`restore_hash`. Any other hash is kept.
+
+    Hashes do not compress, so in a shuffle they often outweigh the rest of the row.
+    """
+    own = column(scd.hash)
+    return rows if digest is None else with_hash(rows, F.when(~own.eqNullSafe(digest), F.array(own)), scd)
+
+
+def restore_hash(rows: DataFrame, digest: Column | None, scd: ScdColumns = SCD) -> DataFrame:
+    """Undo :func:`shed_hash`. The values that ``digest`` reads must have kept their types."""
+    kept = column(scd.hash)
+    return rows if digest is None else with_hash(rows, F.when(kept.isNull(), digest).otherwise(kept[0]), scd)
 
 
 def open_versions(rows: DataFrame, date_column: str, scd: ScdColumns = SCD) -> DataFrame:

@@ -12,11 +12,12 @@ from pyspark.sql import functions as F
 
 from tierhouse.functions.dates import is_temporal, load_day
 from tierhouse.functions.names import Names, any_null, column, quote, resolve
+from tierhouse.functions.schemas import only_adds_columns
 from tierhouse.operators.history import CloseAt, scd2_accumulate
 from tierhouse.operators.joins import hot_keys
 from tierhouse.operators.keys import NULL_KEY, REJECT_REASON
 from tierhouse.operators.unions import union_with_drift
-from tierhouse.operators.versions import SCD, ScdColumns, add_row_hash, open_versions
+from tierhouse.operators.versions import SCD, ScdColumns, business_hash, open_versions
 from tierhouse.operators.watermarks import after_watermark
 from tierhouse.session import run_together
 from tierhouse.sources.audit import LoadRun
@@ -70,37 +71,60 @@ class SilverRules:
         reason = F.when(self.bad_date(bronze, date_column), BAD_DATE).otherwise(NULL_KEY)
         return bronze.where(self.refuses(bronze, keys, date_column)).withColumn(REJECT_REASON, reason)
 
+    def digest(self, bronze: DataFrame, keys: list[str], date_column: str) -> Column:
+        """The hash of a bronze row."""
+        rows = bronze.drop(self.delivery_column) if self.delivery_column else bronze
+        return business_hash(rows, [*keys, date_column, *self.unhashed], self.null_token, self.scd)
+
     def versions(self, taken: DataFrame, keys: list[str], date_column: str) -> DataFrame:
         """Taken bronze rows, hashed and stamped as current."""
         rows = taken.drop(self.delivery_column) if self.delivery_column else taken
-        hashed = add_row_hash(rows, [*keys, date_column, *self.unhashed], self.null_token, self.scd)
+        hashed = rows.withColumn(self.scd.hash, self.digest(rows, keys, date_column))
         return open_versions(hashed, date_column, self.scd)
 
 
 class Written(NamedTuple):
-    """Unpublished rows: the ``added`` versions by themselves, and all ``drafts`` that replace the open rows."""
-
-    added: Draft
-    drafts: list[Draft]
+    """Unpublished ``drafts`` that replace the open rows, and how many versions went into them.
 
+    ``added`` holds those versions by themselves, if they were stored that way.
+    """
 
-def write_versions(silver: HistoryTable, versions: DataFrame, keys: list[str], rules: SilverRules) -> Written:
-    """Write what adding keyed ``versions`` makes of the open rows.
-
-    The versions are written first, so that each is hashed once and Spark knows how large they are.
-    Meanwhile, the hot keys are found. Versions of a single date are then in their final place already.
+    drafts: list[Draft]
+    added_count: int
+    added: Draft | None
+
+
+def write_versions(
+    silver: HistoryTable,
+    versions: DataFrame,
+    keys: list[str],
+    rules: SilverRules,
+    digest: Column | None = None,
+    store_first: bool = False,
+) -> Written:
+    """Write what adding keyed ``versions``, hashed by ``digest`` if that is known, makes of the open rows.
+
+    Versions of a single date go straight to their final place. Of several dates only the survivors are
+    written, unless the caller needs them all and asks to ``store_first``.
     """
+    delivered = versions.schema
     versions, stored = silver.table.make_room_for(versions), silver.open_rows()
-    spark, start = versions.sparkSession, quote(rules.scd.valid_from)
-    measures = {"one_date": F.expr(f"count({start}) = count(*) AND min({start}) <=> max({start})")}
+    # A value may print differently in a wider type, and would then hash differently.
+    digest = digest if only_adds_columns(delivered, versions.schema) else None
+    added = silver.write_current(versions) if store_first else None
+    versions = silver.table.read_draft(added) if added else versions
+    start = quote(rules.scd.valid_from)
+    shape = versions.selectExpr("count(*)", f"count({start}) = count(*) AND min({start}) <=> max({start})")
     both = versions if stored is None else union_with_drift(versions, stored)
-    added, hot = run_together(spark, [partial(silver.write, versions, None, measures), partial(hot_keys, both, keys)])
-    one_date = added.measures["one_date"]
+    ((count, one_date),), hot = run_together(versions.sparkSession, [shape.collect, partial(hot_keys, both, keys)])
+    if one_date and not added:
+        added = silver.write_current(versions)
+        versions = silver.table.read_draft(added)
     if one_date and stored is None:
-        return Written(added, [added])
-    settings = {"one_date": one_date, "without_incoming": one_date, "hot": hot}
-    history = scd2_accumulate(stored, silver.table.read_draft(added), keys, rules.close_at, rules.scd, **settings)
-    return Written(added, [silver.write(history), *[added] * one_date])
+        return Written([added], count, added)
+    settings = {"one_date": one_date, "without_incoming": one_date, "hot": hot, "digest": digest}
+    history = scd2_accumulate(stored, versions, keys, rules.close_at, rules.scd, **settings)
+    return Written([silver.write(history), *[added] * one_date], count, added)
 
 
 def bronze_to_silver(
@@ -139,9 +163,9 @@ def bronze_to_silver(
                 return None
             versions = rules.versions(bronze.where(is_new), keys, date_column)
             if keys:
-                return write_versions(silver, versions, keys, rules)
+                return write_versions(silver, versions, keys, rules, rules.digest(bronze, keys, date_column))
             appended = silver.write(silver.table.make_room_for(versions))
-            return Written(appended, [appended])
+            return Written([appended], appended.row_count, appended)
 
         def set_aside() -> int:
             rejected = rules.rejected(bronze, keys, date_column)
@@ -150,6 +174,6 @@ def bronze_to_silver(
         written, run.reject_count = run_together(warehouse.spark, [write, set_aside])
         if written:
             run.close_count = silver.publish(*written.drafts, append=not keys, sources=progress)
-            run.insert_count = written.added.row_count
+            run.insert_count = written.added_count
             run.records_processed, run.load_time = silver.totals["row_count"], silver.load_time
     return run

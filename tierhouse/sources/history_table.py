@@ -72,12 +72,18 @@ class HistoryTable:
         unstored: Collection[str] = (),
     ) -> Draft:
         """Write what has become of the open rows, without publishing it."""
-        own = {"closed_rows": F.expr(f"count_if({self._is_closed})"), "watermark": F.expr(self._latest)}
         section = F.expr(f"IF({self._is_closed}, '{CLOSED}', '{CURRENT}')")
         return self.table.write(
-            rows, section, rejected=rejected, measures=own | dict(measures or {}), unstored=unstored
+            rows, section, rejected=rejected, measures=self._measures() | dict(measures or {}), unstored=unstored
         )
 
+    def write_current(self, rows: DataFrame) -> Draft:
+        """Like :meth:`write` for rows that are all current, which need not be sorted into sections."""
+        return self.table.write(rows, CURRENT, measures=self._measures())
+
+    def _measures(self) -> dict[str, Column]:
+        return {"closed_rows": F.expr(f"count_if({self._is_closed})"), "watermark": F.expr(self._latest)}
+
     def publish(self, *drafts: Draft, append: bool = False, **notes: Any) -> int:
         """Let drafts of one schema replace the open rows, or join them if ``append`` is set; count the rows closed."""
         before, closed = self.totals, sum(draft.measures["closed_rows"] for draft in drafts)

@@ -78,10 +78,10 @@ def apply_part(
         if continues and latest["folders"]:
             earlier = warehouse.spark.read.parquet(*(f"{silver.table.path}/{name}" for name in latest["folders"]))
             incoming = union_with_drift(incoming, earlier)
-        (added, drafts), run.reject_count = run_together(
+        (drafts, _, added), run.reject_count = run_together(
             warehouse.spark,
             [
-                partial(write_versions, silver, incoming, keys, rules),
+                partial(write_versions, silver, incoming, keys, rules, store_first=True),
                 partial(silver.table.set_aside, rules.rejected(rows, keys, date_column)),
             ],
         )

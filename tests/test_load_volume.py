@@ -1,12 +1,14 @@
 """How much the loads shuffle and write when nothing is small enough to broadcast."""
 
 from datetime import date
+from hashlib import sha256
 
 import pytest
 from pyspark.sql import functions as F
 
 from tests.compare import assert_rows
 from tests.plans import shuffled_bytes, shuffled_rows
+from tierhouse.plans.repair import repair_history
 from tierhouse.plans.silver import bronze_to_silver
 from tierhouse.sources.table import Table
 
@@ -51,3 +53,22 @@ def test_a_catch_up_shuffles_rows_once_without_hashes_and_writes_only_survivors(
     (history,) = written["silver.t"]
     assert shuffled_rows(history) == 3 * MEMBERS and shuffled_bytes(history) < 3 * MEMBERS * HASH_LENGTH
     assert_rows(warehouse.read("silver.t").select("id", "load_date"), [(at, date(2024, 1, 3)) for at in range(MEMBERS)])
+
+
+def test_a_repair_gathers_each_observation_once(warehouse, snapshots, written):
+    for number, days in enumerate([range(2, 12), [1]]):
+        warehouse.attach("bronze.t", snapshots(*days).withColumn("batch", F.lit(number)))
+        repair_history(warehouse, "bronze.t", "silver.t", "id", "batch", buckets=2)
+    history, observed = written["silver.t"][-1], written["silver.t__observations"][-1]
+    assert len(history.collect()) == len(observed.collect()) == MEMBERS
+    # Eleven observations a member, its key for two joins, its stored version and its new one.
+    assert shuffled_rows(history) <= 15 * MEMBERS and shuffled_rows(observed) == MEMBERS
+
+
+def test_a_repair_keeps_stored_hashes_when_a_column_is_widened(warehouse, frame):
+    for number, (kind, value) in enumerate([("int", 5), ("double", 6.0), ("int", 7)], start=1):
+        schema = f"id int, value {kind}, load_date date, batch int"
+        warehouse.attach("bronze.t", frame(schema, (1, value, date(2024, 1, number), number)))
+        repair_history(warehouse, "bronze.t", "silver.t", "id", "batch")
+    expected = [(float(text), sha256(text.encode()).hexdigest()) for text in ("5", "6.0", "7")]
+    assert_rows(warehouse.read("silver.t").select("value", "elt_scd_hash"), expected)

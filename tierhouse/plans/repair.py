@@ -3,17 +3,21 @@
 A history forgets the dates on which nothing changed, yet a late row that lands between two of them
 needs to know that the old value came back. So every observation is kept in a companion table, and
 the members that a delivery mentions are rebuilt from it. Both tables are filed in buckets by key, and
-a delivery reads and rewrites only those that it touches.
+a delivery reads and rewrites only those that it touches. Rows are shuffled without their hash wherever
+it can be worked out again.
 """
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tierhouse.functions.names import Names, other_columns, quote_all, resolve_keys
+from tierhouse.functions.names import Names, column, other_columns, quote_all, resolve_keys
+from tierhouse.functions.schemas import only_adds_columns
 from tierhouse.operators.history import scd2_backfill
-from tierhouse.operators.versions import SCD, ScdColumns
+from tierhouse.operators.versions import SCD, ScdColumns, restore_hash, shed_hash
 from tierhouse.plans.silver import SilverRules
 from tierhouse.session import run_together
 from tierhouse.sources.audit import LoadRun
@@ -30,6 +34,12 @@ def _best_per_date(rows: DataFrame, slot: list[str], precedence: list[str]) -> D
     return best.select("*", "elt_best.*").select(*quote_all(rows.columns))
 
 
+def _of_same_deliveries(known: DataFrame, offered: DataFrame, delivery_column: str) -> DataFrame:
+    """The observations within the offered range of deliveries. Only these can have been offered before."""
+    number = column(delivery_column)
+    return known.where(number.between(*(offered.select(bound(number)).scalar() for bound in (F.min, F.max))))
+
+
 def repair_history(
     warehouse: Warehouse,
     source: str,
@@ -57,23 +67,34 @@ def repair_history(
         usable = delivery.where(~rules.refuses(delivery, keys, date_column))
         # With one row per key and date left of each delivery, no key can be hot in the joins below.
         best = _best_per_date(rules.versions(usable, keys, date_column), slot, precedence)
-        evidence = unseen = materialize(best, "observed")
-        filing, mentioned = KeyBuckets(keys, buckets), evidence.select(*quote_all(keys))
+        # A value may print differently in a wider type, so hashes are carried along when columns change.
+        steady = only_adds_columns(history.version.schema, best.schema) and (
+            not observations.exists or observations.version.schema.simpleString() == best.schema.simpleString()
+        )
+        digest = rules.digest(usable, keys, date_column) if steady else None
+        shed, restore = (partial(step, digest=digest, scd=scd) for step in (shed_hash, restore_hash))
+        offered = unseen = materialize(shed(best), "observed")
+        evidence = restore(offered)
+        filing, mentioned = KeyBuckets(keys, buckets), offered.select(*quote_all(keys)).distinct()
         touched = filing.touched_by(mentioned)
         spared = filing.spared(history, touched)
         if observations.exists:
             known = observations.read(observations.sections_except(filing.spared(observations, touched)))
-            known = known.join(mentioned, keys, "left_semi")
-            unseen = unseen.join(known, [*slot, *precedence], "left_anti")
-            evidence = _best_per_date(evidence.unionByName(known), slot, precedence)
-        rows = scd2_backfill(evidence, keys, scd, screened=True).drop(delivery_column)
+            repeated = _of_same_deliveries(known, offered, delivery_column) if steady else known
+            if not repeated.isEmpty():
+                unseen = shed(evidence.join(repeated, [*slot, *precedence], "left_anti"))
+            # An inner join stays above the union, so that the steps after it need no shuffle of their own.
+            gathered = offered.unionByName(shed(known)).join(mentioned, keys).select(*quote_all(offered.columns))
+            evidence = _best_per_date(restore(gathered), slot, precedence)
+        rows = shed(scd2_backfill(evidence, keys, scd, screened=True).drop(delivery_column))
         if history.exists:
-            rows = rows.unionByName(history.read(history.sections_except(spared)).join(mentioned, keys, "left_anti"))
+            stored = shed(history.read(history.sections_except(spared)))
+            rows = rows.unionByName(stored.join(mentioned, keys, "left_anti"))
 
-        unseen, rejected = observations.make_room_for(unseen), rules.rejected(delivery, keys, date_column)
+        unseen = unseen if steady else observations.make_room_for(unseen)
+        write, rejected = partial(filing.write, finish=restore), rules.rejected(delivery, keys, date_column)
         added, draft = run_together(
-            warehouse.spark,
-            [lambda: filing.write(observations, unseen), lambda: filing.write(history, rows, rejected=rejected)],
+            warehouse.spark, [partial(write, observations, unseen), partial(write, history, rows, rejected=rejected)]
         )
         run.first_run = not history.exists
         observations.publish(added, keep=observations.version.sections)

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from typing import Any
 
 from pyspark.sql import DataFrame
@@ -31,7 +31,18 @@ class KeyBuckets:
         """The table's sections that cannot hold a touched key. One that was filed in another way can."""
         return [name for name in table.version.sections if name.startswith(self._prefix) and name not in touched]
 
-    def write(self, table: Table, rows: DataFrame, unstored: Sequence[str] = (), **options: Any) -> Draft:
-        """Like :meth:`Table.write`, with each row's bucket as its section."""
+    def write(
+        self,
+        table: Table,
+        rows: DataFrame,
+        unstored: Sequence[str] = (),
+        finish: Callable[[DataFrame], DataFrame] | None = None,
+        **options: Any,
+    ) -> Draft:
+        """Like :meth:`Table.write`, with each row's bucket as its section.
+
+        ``finish`` fills in derived values once the rows are gathered by bucket, so that those are not shuffled.
+        """
         filed = rows.withColumn("elt_bucket", self._section).hint("rebalance", "elt_bucket")
+        filed = finish(filed) if finish else filed
         return table.write(filed, F.col("elt_bucket"), unstored=[*unstored, "elt_bucket"], **options)

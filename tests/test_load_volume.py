@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from tests.compare import assert_rows
 from tests.plans import shuffled_bytes, shuffled_rows
+from tests.storage import files_in
 from tierhouse.plans.repair import repair_history
 from tierhouse.plans.silver import bronze_to_silver
 from tierhouse.sources.table import Table
@@ -72,3 +73,10 @@ def test_a_repair_keeps_stored_hashes_when_a_column_is_widened(warehouse, frame)
         repair_history(warehouse, "bronze.t", "silver.t", "id", "batch")
     expected = [(float(text), sha256(text.encode()).hexdigest()) for text in ("5", "6.0", "7")]
     assert_rows(warehouse.read("silver.t").select("value", "elt_scd_hash"), expected)
+
+
+def test_a_stored_row_takes_less_room_than_the_text_of_its_hash(warehouse, snapshots):
+    warehouse.attach("bronze.t", snapshots(*range(1, 11), value="id * 100 + day"))
+    count = bronze_to_silver(warehouse, "bronze.t", "silver.t", []).insert_count
+    size = sum(path.stat().st_size for path in files_in(warehouse.table("silver.t").folders()))
+    assert count == 10 * MEMBERS and size < 0.75 * HASH_LENGTH * count

@@ -164,7 +164,7 @@ def bronze_to_silver(
             versions = rules.versions(bronze.where(is_new), keys, date_column)
             if keys:
                 return write_versions(silver, versions, keys, rules, rules.digest(bronze, keys, date_column))
-            appended = silver.write(silver.table.make_room_for(versions))
+            appended = silver.write_current(silver.table.make_room_for(versions))
             return Written([appended], appended.row_count, appended)
 
         def set_aside() -> int:

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from tierhouse.session import local_frame
-from tierhouse.sources.storage import Storage
+from tierhouse.sources.storage import COMPRESSION, Storage
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 PIECE = "elt_piece"
@@ -57,7 +57,7 @@ def materialize_measured(rows: DataFrame, label: str, /, **measures: Column) ->
 
 def write_pieces(rows: DataFrame, piece: Column, folder: str) -> dict[int, str]:
     """Write rows in one pass into a subfolder per whole number ``piece``; return those in order."""
-    rows.withColumn(PIECE, piece).write.partitionBy(PIECE).parquet(folder)
+    rows.withColumn(PIECE, piece).write.partitionBy(PIECE).parquet(folder, compression=COMPRESSION)
     names = [name for name in Storage(rows.sparkSession, folder).names(folder) if name.startswith(PIECE)]
     return dict(sorted((int(name.partition("=")[2]), f"{folder}/{name}") for name in names))
 

@@ -4,6 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import SparkSession
 
+# Snappy, Spark's default, stores a hex row hash in full, and that is most of a row. This codec halves it.
+COMPRESSION = "zstd"
+
 
 class Storage:
     """A small view of the Hadoop file system behind ``root``. It never deletes or overwrites."""

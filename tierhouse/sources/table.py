@@ -25,7 +25,7 @@ from pyspark.sql.types import StructType
 from tierhouse.functions.names import quote_all
 from tierhouse.functions.schemas import conform, merged_schema, only_adds_columns
 from tierhouse.session import run_together
-from tierhouse.sources.storage import Storage
+from tierhouse.sources.storage import COMPRESSION, Storage
 
 UNSORTED, PARTITIONED = "all", "partitioned"
 SECTION = "elt_section"
@@ -171,9 +171,9 @@ class Table:
     ) -> dict[str, list[str]]:
         path = f"{self.path}/{folder}"
         if isinstance(section, str):
-            rows.write.parquet(path, partitionBy=list(partition_by) or None)
+            rows.write.parquet(path, partitionBy=list(partition_by) or None, compression=COMPRESSION)
             return {section: [folder]}
-        rows.write.partitionBy(SECTION).parquet(path)
+        rows.write.partitionBy(SECTION).parquet(path, compression=COMPRESSION)
         names = [name for name in self.storage.names(path) if name.startswith(SECTION)]
         return {unquote(name.partition("=")[2]): [f"{folder}/{name}"] for name in names}
 

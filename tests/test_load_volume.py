@@ -2,6 +2,7 @@
 
 from datetime import date
 from hashlib import sha256
+from unittest.mock import Mock
 
 import pytest
 from pyspark.sql import functions as F
@@ -9,6 +10,8 @@ from pyspark.sql import functions as F
 from tests.compare import assert_rows
 from tests.plans import shuffled_bytes, shuffled_rows
 from tests.storage import files_in
+from tierhouse.operators import keys
+from tierhouse.plans.gold import load_scd2_dimension
 from tierhouse.plans.repair import repair_history
 from tierhouse.plans.silver import bronze_to_silver
 from tierhouse.sources.table import Table
@@ -80,3 +83,24 @@ def test_a_stored_row_takes_less_room_than_the_text_of_its_hash(warehouse, snaps
     count = bronze_to_silver(warehouse, "bronze.t", "silver.t", []).insert_count
     size = sum(path.stat().st_size for path in files_in(warehouse.table("silver.t").folders()))
     assert count == 10 * MEMBERS and size < 0.75 * HASH_LENGTH * count
+
+
+def test_screening_against_known_rows_shuffles_each_side_once(snapshots, monkeypatch):
+    stored = Mock(wraps=keys.write_pieces)
+    monkeypatch.setattr(keys, "write_pieces", stored)
+    screened = keys.screen_keys(snapshots(2, value="greatest(id, 10)"), "id", snapshots(1).select("id", "value"))
+    summary = stored.call_args.args[0]
+    assert screened.accepted_count == len(summary.collect()) == 10 and shuffled_rows(summary) == 2 * MEMBERS
+
+
+def test_a_dimension_keeps_any_text_as_its_hash(warehouse, frame):
+    # The hashes are made up for this test.
+    texts = [None, "", "ab" * 32, "AB" * 32, " " * 32, "é" * 16, "ab" * 32 + "\n"]
+    schema = "id int, elt_scd_hash string, elt_valid_from date, elt_valid_to date, current_record_flag int"
+    expected = []
+    for flag, hashes in enumerate([texts, texts[1:] + texts[:1]]):
+        rows = [(key, text, date(2024, 1, flag + 1), date.max, 1) for key, text in enumerate(hashes)]
+        warehouse.attach("staging.t", frame(schema, *rows))
+        load_scd2_dimension(warehouse, "staging.t", "gold.t", "id")
+        expected += [(key, text, flag) for key, text in enumerate(hashes)]
+    assert_rows(warehouse.read("gold.t").select("id", "elt_scd_hash", "current_record_flag"), expected)

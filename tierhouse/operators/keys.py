@@ -71,7 +71,9 @@ def screen_keys(rows: DataFrame, keys: Names, known: DataFrame | None = None) ->
         names = quote_all([*keys, *other_columns(known, keys)])
         same = [f"{name} {'=' if at < len(keys) else '<=>'} elt_known_{at}" for at, name in enumerate(names)]
         known = known.selectExpr(*(f"{name} AS elt_known_{at}" for at, name in enumerate(names)))
-        summary = summary.join(known, F.expr(" AND ".join([*same, "NOT elt_refused"])), "left_anti")
+        # Inside least(), the other columns do not become join keys, by which the rows would be shuffled again.
+        settled = f"least({', '.join(['true', 'NOT elt_refused', *same[len(keys) :]])})"
+        summary = summary.join(known, F.expr(" AND ".join([*same[: len(keys)], settled])), "left_anti")
     counted = Observation()
     figures = ("count_if(NOT elt_refused) AS accepted", "sum(elt_rows * int(elt_refused)) AS refused")
     summary = summary.observe(counted, *map(F.expr, figures))

@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
-from tierhouse.functions.dates import load_day
+from tierhouse.functions.dates import load_day, type_of
+from tierhouse.functions.hashing import pack_hash, unpack_hash
 from tierhouse.functions.names import Names, column, has_column, name_list, quote_all, resolve_keys
 from tierhouse.functions.schemas import conform, require_same_names, require_same_positions
 from tierhouse.operators.changes import unseen_hash_rows
@@ -22,6 +25,7 @@ from tierhouse.operators.versions import (
     as_versions,
     current_rows,
     past_rows,
+    with_hash,
 )
 from tierhouse.operators.watermarks import after_watermark, filter_after_watermark, latest_per_key, latest_snapshot
 from tierhouse.sources.audit import LoadRun
@@ -61,26 +65,35 @@ def load_scd2_dimension(warehouse: Warehouse, source: str, target: str, keys: Na
     The first run copies staging and logs no counts. Later runs refuse staging whose column names
     differ by position. Null and conflicting keys are quarantined and leave their member as it was.
     Changes are found on key and hash first, and the dimension is written only if there are some.
+    Hashes that are text are packed while the rows are shuffled.
     """
     with warehouse.audit.record(SCD2_UPSERT, source, target) as run:
         staging, dimension = warehouse.read(source), HistoryTable(warehouse.table(target), scd)
         keys, stored = resolve_keys(staging, keys), dimension.open_rows()
+        sides = [staging] if stored is None else [staging, stored]
+        packs = all(has_column(side, scd.hash) and type_of(side, scd.hash) == StringType() for side in sides)
+
+        def recoded(rows: DataFrame, code: Callable[[Column], Column]) -> DataFrame:
+            return with_hash(rows, code(column(scd.hash)), scd) if packs else rows
+
+        known = None
+        if stored is not None:
+            require_same_positions(stored.columns, staging.columns)
+            stored = recoded(stored, pack_hash)
+            known = current_rows(stored, scd).select(*quote_all([*keys, scd.hash]))
+        changes = screen_keys(recoded(staging, pack_hash), keys, known)
+        rejected = recoded(changes.rejected, unpack_hash) if changes.rejected_count else None
         if stored is None:
-            screened = screen_keys(staging, keys)
-            draft = dimension.write(screened.accepted, screened.to_set_aside)
+            draft = dimension.write(recoded(changes.accepted, unpack_hash), rejected)
             dimension.publish(draft)
             run.first_run, run.reject_count = True, draft.reject_count
-            return run
-        require_same_positions(stored.columns, staging.columns)
-        known = current_rows(stored, scd).select(*quote_all([*keys, scd.hash]))
-        changes = screen_keys(staging, keys, known)
-        if changes.accepted_count:
+        elif changes.accepted_count:
             rows = start_versions(stored, changes.accepted, keys, scd).drop(ACTION)
-            draft = dimension.write(rows, changes.to_set_aside)
+            draft = dimension.write(recoded(rows, unpack_hash), rejected)
             run.close_count = dimension.publish(draft)
             run.insert_count, run.reject_count = changes.accepted_count, draft.reject_count
         elif changes.rejected_count:
-            run.reject_count = dimension.table.set_aside(changes.rejected)
+            run.reject_count = dimension.table.set_aside(rejected)
     return run
 
 

@@ -13,8 +13,9 @@ from tests.storage import files_in
 from tierhouse.operators import keys
 from tierhouse.plans.gold import load_scd2_dimension
 from tierhouse.plans.repair import repair_history
-from tierhouse.plans.silver import bronze_to_silver
+from tierhouse.plans.silver import SilverRules, bronze_to_silver
 from tierhouse.sources.table import Table
+from tierhouse.streaming.tables import Part, apply_part
 
 MEMBERS = 500
 HASH_LENGTH = 64
@@ -104,3 +105,11 @@ def test_a_dimension_keeps_any_text_as_its_hash(warehouse, frame):
         load_scd2_dimension(warehouse, "staging.t", "gold.t", "id")
         expected += [(key, text, flag) for key, text in enumerate(hashes)]
     assert_rows(warehouse.read("gold.t").select("id", "elt_scd_hash", "current_record_flag"), expected)
+
+
+def test_a_streamed_delivery_meets_its_progress_without_hashes(warehouse, snapshots, written):
+    for number, days in enumerate([[1], [1, 2, 3]]):
+        part = Part(snapshots(*days), number, checksum=number, usable=len(days) * MEMBERS)
+        apply_part(warehouse, part, "silver.t", ["id"], "load_date", SilverRules())
+    taken = written["silver.t"][1]
+    assert len(taken.collect()) == 2 * MEMBERS and shuffled_bytes(taken) < HASH_LENGTH * shuffled_rows(taken)

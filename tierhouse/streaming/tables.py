@@ -19,7 +19,7 @@ from tierhouse.functions.names import Names, column, other_columns, quote, quote
 from tierhouse.operators.joins import lookup, spread_join
 from tierhouse.operators.merge import INSERTED, keep_latest
 from tierhouse.operators.unions import union_with_drift
-from tierhouse.operators.versions import SCD, ScdColumns, add_surrogate_key, as_versions
+from tierhouse.operators.versions import SCD, ScdColumns, add_surrogate_key, as_versions, with_hash
 from tierhouse.plans.gold import backfill_dimension
 from tierhouse.plans.silver import BRONZE_TO_SILVER, SilverRules, write_versions
 from tierhouse.session import collect_metadata, run_together
@@ -71,17 +71,21 @@ def apply_part(
 
         rows, start = part.rows, quote(rules.scd.valid_from)
         incoming = rules.versions(rows.where(~rules.refuses(rows, keys, date_column)), keys, date_column)
+        digest = rules.digest(rows, keys, date_column)
         if silver.table.exists:
             progress = silver.open_rows().groupBy(*quote_all(keys)).agg(F.max(start).alias("elt_reached"))
             ahead = f"elt_reached IS NULL OR {start} > elt_reached"
             incoming = spread_join(incoming, progress, keys).where(ahead).drop("elt_reached")
+            # Hashing only now keeps the hash out of the join's shuffle.
+            incoming = with_hash(incoming, digest, rules.scd)
         if continues and latest["folders"]:
             earlier = warehouse.spark.read.parquet(*(f"{silver.table.path}/{name}" for name in latest["folders"]))
-            incoming = union_with_drift(incoming, earlier)
+            # Earlier parts may have been hashed over other columns.
+            incoming, digest = union_with_drift(incoming, earlier), None
         (drafts, _, added), run.reject_count = run_together(
             warehouse.spark,
             [
-                partial(write_versions, silver, incoming, keys, rules, store_first=True),
+                partial(write_versions, silver, incoming, keys, rules, digest, store_first=True),
                 partial(silver.table.set_aside, rules.rejected(rows, keys, date_column)),
             ],
         )

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from tests.compare import assert_rows
 from tests.plans import shuffled_bytes, shuffled_rows
 from tests.storage import files_in
+from tierhouse import LoadFailed
 from tierhouse.operators import keys
 from tierhouse.plans.gold import load_scd2_dimension
 from tierhouse.plans.repair import repair_history
@@ -113,3 +114,25 @@ def test_a_streamed_delivery_meets_its_progress_without_hashes(warehouse, snapsh
         apply_part(warehouse, part, "silver.t", ["id"], "load_date", SilverRules())
     taken = written["silver.t"][1]
     assert len(taken.collect()) == 2 * MEMBERS and shuffled_bytes(taken) < HASH_LENGTH * shuffled_rows(taken)
+
+
+def test_a_stopped_load_and_its_retry_each_write_only_survivors(warehouse, snapshots, written, stop_before_publishing):
+    warehouse.attach("bronze.t", snapshots(1))
+    bronze_to_silver(warehouse, "bronze.t", "silver.t", "id")
+    warehouse.attach("bronze.t", snapshots(2, 3))
+    stop_before_publishing("silver.t")
+    with pytest.raises(LoadFailed):
+        bronze_to_silver(warehouse, "bronze.t", "silver.t", "id")
+    assert bronze_to_silver(warehouse, "bronze.t", "silver.t", "id").records_processed == MEMBERS
+    assert [rows.count() for rows in written["silver.t"]] == [MEMBERS] * 3
+
+
+def test_stored_rows_keep_hashes_that_were_made_by_other_rules(warehouse, frame):
+    schema = "id int, value string, load_date string"
+    warehouse.attach("bronze.t", frame(schema, (1, None, "20240101"), (2, None, "20240101")))
+    bronze_to_silver(warehouse, "bronze.t", "silver.t", "id", rules=SilverRules(null_token="?"))
+    warehouse.attach("bronze.t", frame(schema, (1, None, "20240102")))
+    bronze_to_silver(warehouse, "bronze.t", "silver.t", "id")
+    old, new = sha256(b"?").hexdigest(), sha256(b"").hexdigest()
+    history = warehouse.read("silver.t").select("id", "elt_scd_hash", "current_record_flag")
+    assert_rows(history, [(1, old, 0), (2, old, 1), (1, new, 1)])

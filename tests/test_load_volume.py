@@ -11,7 +11,10 @@ from tests.compare import assert_rows
 from tests.plans import shuffled_bytes, shuffled_rows
 from tests.storage import files_in
 from tierhouse import LoadFailed
-from tierhouse.operators import keys
+from tierhouse.functions.hashing import fingerprint
+from tierhouse.operators import joins, keys
+from tierhouse.operators.history import scd2_accumulate
+from tierhouse.operators.versions import as_versions, business_hash
 from tierhouse.plans.gold import load_scd2_dimension
 from tierhouse.plans.repair import repair_history
 from tierhouse.plans.silver import SilverRules, bronze_to_silver
@@ -136,3 +139,27 @@ def test_stored_rows_keep_hashes_that_were_made_by_other_rules(warehouse, frame)
     old, new = sha256(b"?").hexdigest(), sha256(b"").hexdigest()
     history = warehouse.read("silver.t").select("id", "elt_scd_hash", "current_record_flag")
     assert_rows(history, [(1, old, 0), (2, old, 1), (1, new, 1)])
+
+
+@pytest.mark.parametrize("days", [[2], [2, 3, 4]])
+def test_hot_and_ordinary_parents_get_the_same_history(snapshots, days):
+    def children(*days):
+        rows = snapshots(*days, value="CASE id % 3 WHEN 0 THEN 0 WHEN 1 THEN day div 3 ELSE id END")
+        return as_versions(rows.withColumn("id", F.expr("nullif(id % 9, 8)")), "id", "load_date")
+
+    stored, incoming = children(1), children(*days)
+    digest = business_hash(incoming, ["id", "load_date"])
+    hot = [key for (key,) in stored.where("id < 3").select(fingerprint(stored, ["id"])).distinct().collect()]
+    gathered, spread = (
+        scd2_accumulate(stored, incoming, "id", one_date=len(days) == 1, hot=known, digest=digest)
+        for known in ([], hot)
+    )
+    assert_rows(spread, [tuple(row) for row in gathered.collect()])
+    assert shuffled_rows(gathered) <= (1 + 2 * len(days)) * MEMBERS
+
+
+def test_a_larger_catch_up_gets_more_tasks_instead_of_larger_ones(warehouse, snapshots, written, monkeypatch):
+    monkeypatch.setattr(joins, "MAX_TASK_ROWS", MEMBERS)
+    warehouse.attach("bronze.t", snapshots(1, 2, 3))
+    bronze_to_silver(warehouse, "bronze.t", "silver.t", "id")
+    assert written["silver.t"][-1].rdd.getNumPartitions() == 3

@@ -117,6 +117,7 @@ def scd2_accumulate(
     without_incoming: bool = False,
     hot: Sequence[int] | None = None,
     digest: Column | None = None,
+    tasks: int | None = None,
 ) -> DataFrame:
     """Add hashed and stamped rows of any number of later dates to a silver history, in one pass.
 
@@ -128,7 +129,8 @@ def scd2_accumulate(
     (``"successor"``). If all incoming rows are known to share ``one_date``, they skip the join, and
     ``without_incoming`` leaves them out of the result for a caller that has stored them already.
     ``hot`` takes the hot keys if they are known. Given the ``digest`` that the incoming rows were hashed
-    by, rows are shuffled without their hash and get it afterwards.
+    by, rows are shuffled without their hash and get it afterwards. ``tasks`` sets how many tasks
+    compare the incoming dates with each other.
     """
     start, end, flag = quote_all([scd.valid_from, scd.valid_to, scd.current])
     ends = {"next_day": f"date_add({start}, 1)", "successor": "elt_next_date"}
@@ -150,7 +152,9 @@ def scd2_accumulate(
     if not first_load:
         compared.append(_meet_first_date(current.where(~crowded), incoming.where(~crowded), keys, scd, digest))
     if not one_date:
-        compared.append(_meet_next_date(incoming.where(~crowded), keys, scd, digest))
+        ordinary = incoming.where(~crowded)
+        ordinary = ordinary.repartition(tasks, *quote_all(keys)) if tasks else ordinary
+        compared.append(_meet_next_date(ordinary, keys, scd, digest))
     if hot:
         compared.append(_meet_by_spread_join(current.where(crowded), incoming.where(crowded), keys, scd, one_date, hot))
     closing = {

@@ -29,6 +29,9 @@ MIN_HOT_ROWS = 10_000
 PROBE_FRACTION = 0.05
 # Sketches are merged in this many groups first, so that no task meets those of a whole large scan.
 MERGE_GROUPS = 256
+# How many rows are worth a task of their own, and how many one task should hold at most.
+MIN_TASK_ROWS = 25_000
+MAX_TASK_ROWS = 1_000_000
 
 
 def _pairs(on: On) -> dict[str, str]:
@@ -89,6 +92,15 @@ def _salts(rows: DataFrame) -> int:
     return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
+def task_count(rows: DataFrame, total: int) -> int:
+    """How many tasks should share ``total`` rows, so that a larger input gets more tasks instead of larger ones.
+
+    Adaptive execution goes by compressed bytes, which say little about the memory that similar rows need.
+    """
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return max(1, min(cores, total // MIN_TASK_ROWS), math.ceil(total / MAX_TASK_ROWS))
+
+
 def hot_size(rows: DataFrame, total: float) -> float:
     """How many of ``total`` rows make a key hot. At most ``1 / MIN_HOT_SHARE`` keys can have that many."""
     return max(total / _salts(rows), total * MIN_HOT_SHARE, MIN_HOT_ROWS)

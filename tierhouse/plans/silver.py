@@ -14,7 +14,7 @@ from tierhouse.functions.dates import is_temporal, load_day
 from tierhouse.functions.names import Names, any_null, column, quote, resolve
 from tierhouse.functions.schemas import only_adds_columns
 from tierhouse.operators.history import CloseAt, scd2_accumulate
-from tierhouse.operators.joins import hot_keys
+from tierhouse.operators.joins import hot_keys, task_count
 from tierhouse.operators.keys import NULL_KEY, REJECT_REASON
 from tierhouse.operators.unions import union_with_drift
 from tierhouse.operators.versions import SCD, ScdColumns, business_hash, open_versions
@@ -123,7 +123,8 @@ def write_versions(
     if one_date and stored is None:
         return Written([added], count, added)
     settings = {"one_date": one_date, "without_incoming": one_date, "hot": hot, "digest": digest}
-    history = scd2_accumulate(stored, versions, keys, rules.close_at, rules.scd, **settings)
+    tasks = task_count(versions, count)
+    history = scd2_accumulate(stored, versions, keys, rules.close_at, rules.scd, tasks=tasks, **settings)
     return Written([silver.write(history), *[added] * one_date], count, added)
 
 

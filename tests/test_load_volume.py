@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.compare import assert_rows
-from tests.plans import shuffled_bytes, shuffled_rows
+from tests.plans import physical_plan, shuffled_bytes, shuffled_rows
 from tests.storage import files_in
 from tierhouse import LoadFailed
 from tierhouse.functions.hashing import fingerprint
@@ -18,6 +18,7 @@ from tierhouse.operators.versions import as_versions, business_hash
 from tierhouse.plans.gold import load_scd2_dimension
 from tierhouse.plans.repair import repair_history
 from tierhouse.plans.silver import SilverRules, bronze_to_silver
+from tierhouse.reports import sizing
 from tierhouse.sources.table import Table
 from tierhouse.streaming.tables import Part, apply_part
 
@@ -163,3 +164,15 @@ def test_a_larger_catch_up_gets_more_tasks_instead_of_larger_ones(warehouse, sna
     warehouse.attach("bronze.t", snapshots(1, 2, 3))
     bronze_to_silver(warehouse, "bronze.t", "silver.t", "id")
     assert written["silver.t"][-1].rdd.getNumPartitions() == 3
+
+
+def test_a_larger_table_is_compared_by_more_tasks_and_its_copies_stay_spread(spark, monkeypatch):
+    monkeypatch.setattr(joins, "MAX_TASK_ROWS", 5000)
+    # Each of three days has 1,000 values of its own, 1,000 lasting ones and 18,000 copies of one row.
+    rows = spark.range(60_000, numPartitions=3).selectExpr(
+        "CASE id % 20000 div 1000 WHEN 0 THEN -id WHEN 1 THEN id % 20000 END AS value",
+        "make_date(2024, 1, int(id div 20000) + 1) AS load_date",
+    )
+    rates = sizing.observed_change_rate(rows)
+    assert [row[2:5] for row in rates.collect()] == [(20_000, 1000, 1000)] * 2
+    assert shuffled_rows(rates) < 6100 and ", 12), REPARTITION_BY_NUM" in physical_plan(rates)

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from tierhouse.functions.dates import load_day
 from tierhouse.functions.names import other_columns, quote_all
+from tierhouse.operators.joins import hot_keys, is_crowded, task_count
 from tierhouse.operators.unions import union_all
 from tierhouse.operators.watermarks import following_dates
 from tierhouse.reports.files import MB, TABLE
@@ -88,20 +89,30 @@ def observed_change_rate(
     """How many rows each snapshot adds to and removes from the one before, comparing them as bags.
 
     Each row votes for its own date and against the next, so that one aggregation compares all pairs
-    of snapshots without joining the table to itself.
+    of snapshots without joining the table to itself. Rows are dealt out by their values before they vote,
+    so that no task holds the tally of a whole input split. Hot values make few tallies, and vote where they lie.
     """
-    values = quote_all(other_columns(snapshots, [date_column]))
+    names = other_columns(snapshots, [date_column])
+    values = quote_all(names)
     steps = following_dates(snapshots, date_column).toDF("elt_day", "elt_next_day")
-    votes = (
-        snapshots.select(*values, load_day(snapshots, date_column).alias("elt_day"))
-        .join(steps, "elt_day")
-        .selectExpr(*values, "stack(2, elt_day, 1, elt_next_day, -1) AS (elt_next_day, elt_vote)")
-    )
-    balances = (
-        votes.join(steps, "elt_next_day")
-        .groupBy("elt_next_day", "elt_day", *values)
-        .agg(F.sum("elt_vote").alias("elt_gain"), F.expr("count_if(elt_vote < 0) AS elt_before"))
-    )
+
+    def tally(rows: DataFrame) -> DataFrame:
+        votes = rows.join(steps, "elt_day").selectExpr(
+            *values, "stack(2, elt_day, 1, elt_next_day, -1) AS (elt_next_day, elt_vote)"
+        )
+        return (
+            votes.join(steps, "elt_next_day")
+            .groupBy("elt_next_day", "elt_day", *values)
+            .agg(F.sum("elt_vote").alias("elt_gain"), F.expr("count_if(elt_vote < 0) AS elt_before"))
+        )
+
+    dated = snapshots.select(*values, load_day(snapshots, date_column).alias("elt_day"))
+    if names:
+        crowded = is_crowded(dated, names, hot_keys(dated, names))
+        tasks = task_count(dated, dated.count())
+        balances = tally(dated.where(~crowded).repartition(tasks, *values)).union(tally(dated.where(crowded)))
+    else:
+        balances = tally(dated)
     changes = balances.groupBy(F.col("elt_next_day").alias(date_column), F.col("elt_day").alias("previous_date")).agg(
         F.sum("elt_before").alias("previous_rows"),
         F.expr("sum(greatest(elt_gain, 0)) AS added_rows"),

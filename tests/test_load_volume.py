@@ -166,6 +166,63 @@ def test_a_larger_catch_up_gets_more_tasks_instead_of_larger_ones(warehouse, sna
     assert written["silver.t"][-1].rdd.getNumPartitions() == 3
 
 
+def test_a_stopped_load_and_its_retry_shuffle_each_row_once(warehouse, snapshots, written, stop_before_publishing):
+    warehouse.attach("bronze.t", snapshots(1))
+    bronze_to_silver(warehouse, "bronze.t", "silver.t", "id")
+    warehouse.attach("bronze.t", snapshots(2, 3))
+    stop_before_publishing("silver.t")
+    with pytest.raises(LoadFailed):
+        bronze_to_silver(warehouse, "bronze.t", "silver.t", "id")
+    bronze_to_silver(warehouse, "bronze.t", "silver.t", "id")
+    _, stopped, retried = written["silver.t"]
+    for history in (stopped, retried):
+        assert len(history.collect()) == MEMBERS and shuffled_rows(history) == 3 * MEMBERS
+
+
+@pytest.mark.parametrize("days", [[2], [2, 3, 4]])
+def test_stored_rows_count_towards_the_tasks_of_a_load(warehouse, snapshots, written, monkeypatch, days):
+    monkeypatch.setattr(joins, "MAX_TASK_ROWS", MEMBERS // 2)
+    for delivery in (snapshots(1), snapshots(*days, value="day")):
+        warehouse.attach("bronze.t", delivery)
+        bronze_to_silver(warehouse, "bronze.t", "silver.t", "id")
+    history, rows = written["silver.t"][-1], (1 + len(days)) * MEMBERS
+    assert history.select(F.spark_partition_id()).distinct().count() == rows // joins.MAX_TASK_ROWS
+    assert history.collect() and shuffled_rows(history) == rows
+
+
+def test_a_small_catch_up_does_not_shuffle_the_stored_rows(warehouse, snapshots, written, settings):
+    settings({"spark.sql.autoBroadcastJoinThreshold": "10m"})
+    for delivery in (snapshots(1), snapshots(2, 3).where("id < 5")):
+        warehouse.attach("bronze.t", delivery)
+        bronze_to_silver(warehouse, "bronze.t", "silver.t", "id")
+    history = written["silver.t"][-1]
+    assert len(history.collect()) == MEMBERS and shuffled_rows(history) <= 20
+
+
+@pytest.mark.parametrize("hot_ids", ["false", "id IS NULL OR id < 4"])
+@pytest.mark.parametrize("digest_known", [True, False])
+def test_rows_taken_together_with_the_history_follow_its_rules(frame, hot_ids, digest_known):
+    def versions(*rows):
+        dated = [(key, value, day and date(2024, 1, day)) for key, value, day in rows]
+        return as_versions(frame("id int, value string, load_date date", *dated), "id", "load_date")
+
+    stored = versions((1, "a", 1), (1, "b", None), (2, "a", 1), (3, "old", 1), (4, "a", 1), (4, "a", 1), (None, "a", 1))
+    stored = stored.withColumn("elt_scd_hash", F.expr("IF(id = 3, NULL, elt_scd_hash)"))
+    repeats = [(1, "a", None), (1, "a", 2), (1, "a", 3), (1, "a", 3), (3, "old", 3), (None, "a", 2)]
+    incoming = versions(*repeats, (2, "a", 2), (2, "b", 2), (2, "b", 3), (4, "b", None))
+    hot = [key for (key,) in stored.where(hot_ids).select(fingerprint(stored, ["id"])).collect()]
+    digest = business_hash(incoming, ["id", "load_date"]) if digest_known else None
+    history = scd2_accumulate(stored, incoming, "id", "successor", hot=hot, digest=digest, tasks=2, together=True)
+    end, hashed = "IF(current_record_flag = 0, day(elt_valid_to), NULL)", "elt_scd_hash = sha2(value, 256)"
+    closed = [(1, "b", None, 2), (2, "a", 1, 2), (2, "a", 2, 3)]
+    current = [(1, "a", 3), (4, "a", 1)] * 2 + [(2, "b", 3), (3, "old", 3), (4, "b", None)]
+    unkeyed = [(None, "a", 1), (None, "a", 2)]
+    assert_rows(
+        history.selectExpr("id", "value", "day(load_date)", end, hashed),
+        [(3, "old", 1, 3, None), *((*row, True) for row in closed), *((*row, None, True) for row in current + unkeyed)],
+    )
+
+
 def test_a_larger_table_is_compared_by_more_tasks_and_its_copies_stay_spread(spark, monkeypatch):
     monkeypatch.setattr(joins, "MAX_TASK_ROWS", 5000)
     # Each of three days has 1,000 values of its own, 1,000 lasting ones and 18,000 copies of one row.

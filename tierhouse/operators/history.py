@@ -62,29 +62,56 @@ def _unpacked(compared: DataFrame) -> DataFrame:
     return compared.withColumn("elt_next_hash", unpack_hash(F.col("elt_packed")))
 
 
+def _by_key(rows: DataFrame, keys: list[str], tasks: int | None) -> DataFrame:
+    return rows.repartition(tasks, *quote_all(keys)) if tasks else rows
+
+
+def _with_stored(incoming: DataFrame, current: DataFrame, scd: ScdColumns, digest: Column | None) -> DataFrame:
+    """Both kinds of rows with their hashes shed, dated by ``elt_follows``. There a stored row counts as undated."""
+    incoming = incoming if digest is None else with_hash(incoming, F.lit(None), scd)
+    dated = incoming.selectExpr("*", f"{quote(scd.valid_from)} AS elt_follows")
+    return dated.union(shed_hash(current, digest, scd).selectExpr("*", "NULL"))
+
+
 def _meet_first_date(
-    current: DataFrame, incoming: DataFrame, keys: list[str], scd: ScdColumns, digest: Column | None
+    current: DataFrame, incoming: DataFrame, keys: list[str], scd: ScdColumns, digest: Column | None, tasks: int | None
 ) -> DataFrame:
     """Give stored rows their key's first incoming date and its shared hash. Each side is shuffled once."""
-    successors = _successors(_offers(incoming, keys, scd).repartition(*quote_all(keys)), keys)
+    offers = _offers(incoming, keys, scd)
+    successors = _successors(_by_key(offers, keys, tasks) if tasks else offers.repartition(*quote_all(keys)), keys)
     firsts = successors.groupBy(*quote_all(keys)).agg(F.expr("min(struct(elt_next_date, elt_packed)) AS elt_first"))
-    met = shed_hash(current, digest, scd).join(firsts.select(*quote_all(keys), "elt_first.*"), keys, "left")
+    stored = _by_key(shed_hash(current, digest, scd), keys, tasks)
+    met = stored.join(firsts.select(*quote_all(keys), "elt_first.*"), keys, "left")
     return _unpacked(restore_hash(met, digest, scd))
 
 
-def _meet_next_date(incoming: DataFrame, keys: list[str], scd: ScdColumns, digest: Column | None) -> DataFrame:
-    """Give incoming rows their key's next date and its shared hash. All windows share one shuffle and sort."""
-    start = column(scd.valid_from)
+def _meet_next_date(
+    current: DataFrame | None,
+    incoming: DataFrame,
+    keys: list[str],
+    scd: ScdColumns,
+    digest: Column | None,
+    tasks: int | None,
+) -> DataFrame:
+    """Give incoming rows, and any stored ones, their key's next incoming date and its shared hash.
+
+    All windows share one shuffle and sort.
+    """
+    if current is None:
+        rows, day, rehash = incoming, scd.valid_from, with_hash
+    else:
+        rows, day, rehash = _with_stored(incoming, current, scd, digest), "elt_follows", restore_hash
+    rows, start = _by_key(rows, keys, tasks), column(day)
     in_order = Window.partitionBy(*quote_all(keys)).orderBy(start)
     same_date = Window.partitionBy(*quote_all(keys), start)
-    rows = incoming.withColumn("elt_opens", ~start.eqNullSafe(F.lag(start).over(in_order)) & ~any_null(keys))
+    rows = rows.withColumn("elt_opens", ~start.eqNullSafe(F.lag(start).over(in_order)) & ~any_null(keys))
     if digest is not None:
-        rows = with_hash(rows, digest, scd)
+        rows = rehash(rows, digest, scd)
     rows = rows.withColumn("elt_content", _content(scd))
     low, high = F.min("elt_content").over(same_date), F.max("elt_content").over(same_date)
     rows = rows.withColumn("elt_alike", low == high)
     offer = F.struct(start.alias("elt_next_date"), F.expr("IF(elt_alike, elt_content, NULL) AS elt_next_hash"))
-    by_date = f"PARTITION BY {', '.join(quote_all(keys))} ORDER BY {quote(scd.valid_from)}"
+    by_date = f"PARTITION BY {', '.join(quote_all(keys))} ORDER BY {quote(day)}"
     return (
         rows.withColumn("elt_offer", F.when(F.col("elt_opens"), offer))
         .selectExpr("*", f"lead(elt_offer) IGNORE NULLS OVER ({by_date}) AS elt_next")
@@ -93,17 +120,25 @@ def _meet_next_date(incoming: DataFrame, keys: list[str], scd: ScdColumns, diges
 
 
 def _meet_by_spread_join(
-    current: DataFrame, incoming: DataFrame, keys: list[str], scd: ScdColumns, one_date: bool, hot: Sequence[int]
+    current: DataFrame,
+    incoming: DataFrame,
+    keys: list[str],
+    scd: ScdColumns,
+    digest: Column | None,
+    one_date: bool,
+    hot: Sequence[int],
 ) -> DataFrame:
     """The same for hot keys, whose rows are spread over many tasks. Incoming rows of ``one_date`` are left out."""
     successors = _successors(_offers(incoming, keys, scd), keys)
     if one_date:
-        return _unpacked(spread_join(current, successors, keys, hot=hot))
+        met = spread_join(shed_hash(current, digest, scd), successors, keys, hot=hot)
+        return _unpacked(restore_hash(met, digest, scd))
     # A key's first date follows no other, and so meets the key's stored and undated rows.
     in_order = Window.partitionBy(*quote_all(keys)).orderBy("elt_next_date")
-    both = incoming.selectExpr("*", f"{quote(scd.valid_from)} AS elt_follows").union(current.selectExpr("*", "NULL"))
+    both = _with_stored(incoming, current, scd, digest)
     following = successors.withColumn("elt_follows", F.lag("elt_next_date").over(in_order))
-    return _unpacked(spread_join(both, following, keys, nulls_match=True, hot=hot, also=["elt_follows"]))
+    met = spread_join(both, following, keys, nulls_match=True, hot=hot, also=["elt_follows"])
+    return _unpacked(restore_hash(met, digest, scd))
 
 
 def scd2_accumulate(
@@ -118,6 +153,7 @@ def scd2_accumulate(
     hot: Sequence[int] | None = None,
     digest: Column | None = None,
     tasks: int | None = None,
+    together: bool = False,
 ) -> DataFrame:
     """Add hashed and stamped rows of any number of later dates to a silver history, in one pass.
 
@@ -131,6 +167,10 @@ def scd2_accumulate(
     ``hot`` takes the hot keys if they are known. Given the ``digest`` that the incoming rows were hashed
     by, rows are shuffled without their hash and get it afterwards. ``tasks`` sets how many tasks
     compare the incoming dates with each other.
+
+    Stored rows are joined to the incoming hashes, so a batch that Spark can broadcast does not move them.
+    A batch about as large as the history is better taken ``together`` with it: the stored rows then go to
+    the same ``tasks``, and no row or hash is shuffled twice.
     """
     start, end, flag = quote_all([scd.valid_from, scd.valid_to, scd.current])
     ends = {"next_day": f"date_add({start}, 1)", "successor": "elt_next_date"}
@@ -149,14 +189,14 @@ def scd2_accumulate(
     current = current_rows(history, scd)
     hot = hot_keys(incoming.union(current), keys) if hot is None else hot
     crowded, compared = is_crowded(incoming, keys, hot), []
-    if not first_load:
-        compared.append(_meet_first_date(current.where(~crowded), incoming.where(~crowded), keys, scd, digest))
+    stored, ordinary = None if first_load else current.where(~crowded), incoming.where(~crowded)
+    if not first_load and (one_date or not together):
+        compared.append(_meet_first_date(stored, ordinary, keys, scd, digest, tasks if together else None))
     if not one_date:
-        ordinary = incoming.where(~crowded)
-        ordinary = ordinary.repartition(tasks, *quote_all(keys)) if tasks else ordinary
-        compared.append(_meet_next_date(ordinary, keys, scd, digest))
+        compared.append(_meet_next_date(stored if together else None, ordinary, keys, scd, digest, tasks))
     if hot:
-        compared.append(_meet_by_spread_join(current.where(crowded), incoming.where(crowded), keys, scd, one_date, hot))
+        spread = _meet_by_spread_join(current.where(crowded), incoming.where(crowded), keys, scd, digest, one_date, hot)
+        compared.append(spread)
     closing = {
         end.lower(): f"IF(elt_next_date IS NULL, {end}, {ends[close_at]})",
         flag.lower(): f"IF(elt_next_date IS NULL, {flag}, 0)",

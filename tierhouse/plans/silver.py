@@ -28,6 +28,9 @@ from tierhouse.sources.warehouse import Warehouse
 BRONZE_TO_SILVER = "bronze_to_silver"
 BAD_DATE = "unusable load date"
 
+# From this many incoming rows per open row, moving the open rows costs about as much as the batch itself.
+TOGETHER_SHARE = 0.5
+
 
 @dataclass(frozen=True)
 class SilverRules:
@@ -123,8 +126,10 @@ def write_versions(
     if one_date and stored is None:
         return Written([added], count, added)
     settings = {"one_date": one_date, "without_incoming": one_date, "hot": hot, "digest": digest}
-    tasks = task_count(versions, count)
-    history = scd2_accumulate(stored, versions, keys, rules.close_at, rules.scd, tasks=tasks, **settings)
+    open_count = silver.totals["row_count"] - silver.totals["filed_rows"]
+    together = count >= TOGETHER_SHARE * open_count
+    settings |= {"together": together, "tasks": task_count(versions, count + open_count if together else count)}
+    history = scd2_accumulate(stored, versions, keys, rules.close_at, rules.scd, **settings)
     return Written([silver.write(history), *[added] * one_date], count, added)
 
 

fact_append_loss_audit: shuffle resent rows only once

Symptom: The audit shuffled 37 MB for a 3 MB table of 295,385 price rows.
Evidence: Four shuffles each carried about 290,000 rows with their full text, because every grouping kept the load date and so merged almost nothing.
Fix: Rows go straight to the per-key window, and resent ones then collapse to one total per date. Copies are counted first only under hot keys, which a scan of the key columns finds.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 488 -> 350 s, shuffle 3.91 -> 1.48 GB, spill 0.00 -> 0.00 GB, read 0.31 -> 0.40 GB, longest task 13 -> 8 s, peak JVM execution memory of a task 470 -> 319 MB; at 6 GB of input CPU 2858 -> 1182 s, shuffle 22.05 -> 8.74 GB, spill 5.36 -> 0.00 GB, read 1.86 -> 2.41 GB, longest task 48 -> 11 s, peak JVM execution memory of a task 671 -> 302 MB; with hot keys, at 1 GB of input CPU 522 -> 412 s, shuffle 3.92 -> 1.87 GB, spill 0.00 -> 0.00 GB, read 0.32 -> 0.74 GB, longest task 14 -> 9 s, peak JVM execution memory of a task 470 -> 403 MB.

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tierhouse.functions.dates import load_day
 from tierhouse.functions.hashing import row_hash, row_text
 from tierhouse.functions.names import Names, any_null, column, name_list, other_columns, quote_all, resolve_keys
-from tierhouse.operators.joins import lookup
+from tierhouse.operators.joins import hot_keys, is_crowded, lookup
 from tierhouse.operators.unions import union_all
 from tierhouse.operators.versions import SCD, ScdColumns
 from tierhouse.sources.scratch import materialize
@@ -66,22 +66,29 @@ def append_losses(snapshots: DataFrame, keys: Names, date_column: str = "load_da
     before, and ``lost`` if only another key did.
     """
     keys = resolve_keys(snapshots, keys)
-    offers = snapshots.groupBy(
+    rows = snapshots.select(
         row_text(snapshots, other_columns(snapshots, [*keys, date_column])).alias("elt_text"),
         *quote_all(keys),
         column(date_column).alias("elt_day"),
-    ).agg(F.count("*").alias("offered"))
-
-    # Each window sees one row per date, also for a key or a content that is very common.
+    )
+    offers = rows.withColumn("offered", F.lit(1))
+    if hot := hot_keys(snapshots, keys):
+        # Only a hot key can have enough copies of a row to overfill a window, so only its copies are counted first.
+        crowded = is_crowded(rows, keys, hot)
+        counted = rows.where(crowded).groupBy(*quote_all(rows.columns)).agg(F.count("*").alias("offered"))
+        offers = offers.where(~crowded).union(counted)
+
+    # A resent row is never the first with its content. It goes on without its text, in one total per date.
     seen_under_key = F.col("elt_day") > F.min("elt_day").over(Window.partitionBy("elt_text", *quote_all(keys)))
     contents = (
         offers.withColumn("resent", F.when(seen_under_key, F.col("offered")).otherwise(0))
-        .groupBy("elt_text", "elt_day")
+        .groupBy(F.when(F.col("resent") == 0, F.col("elt_text")).alias("elt_text"), "elt_day")
         .agg(F.sum("offered").alias("offered"), F.sum("resent").alias("resent"))
     )
+    # This window sees one row per date, also for a content that is very common.
     is_new = F.col("elt_day") == F.min("elt_day").over(Window.partitionBy("elt_text"))
     return (
-        contents.withColumn("appended", F.when(is_new, F.col("offered")).otherwise(0))
+        contents.withColumn("appended", F.when(is_new, F.col("offered") - F.col("resent")).otherwise(0))
         .groupBy(F.col("elt_day").alias(date_column))
         .agg(*(F.sum(name).alias(name) for name in ("offered", "appended", "resent")))
         .withColumn("lost", F.expr("offered - appended - resent"))

key_quality_report: count repeats and conflicts after one shuffle

Symptom: The report shuffled 20 MB for 4.4 MB of input.
Evidence: Each table was shuffled by whole row and again by key. For the price history that was 9 MB and then 4 MB, with about 292,000 rows both times.
Fix: Rows are shuffled once by key and date, and their ranks within the key give all counts. Hot keys, found by a scan of the key columns, and tables with maps keep the two groupings.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 359 -> 323 s, shuffle 2.23 -> 1.53 GB, spill 0.00 -> 0.00 GB, read 0.50 -> 0.72 GB, longest task 9 -> 5 s, peak JVM execution memory of a task 537 -> 235 MB; at 6 GB of input CPU 1444 -> 1057 s, shuffle 13.50 -> 9.17 GB, spill 3.87 -> 0.00 GB, read 2.97 -> 4.30 GB, longest task 23 -> 8 s, peak JVM execution memory of a task 839 -> 269 MB; with hot keys, at 1 GB of input CPU 324 -> 406 s, shuffle 2.16 -> 1.50 GB, spill 0.00 -> 0.00 GB, read 0.50 -> 0.80 GB, longest task 5 -> 7 s, peak JVM execution memory of a task 537 -> 235 MB.

@@ -135,21 +135,51 @@ def history_integrity(history: DataFrame, keys: Names, scd: ScdColumns = SCD) ->
     )
 
 
-def _key_quality(rows: DataFrame, keys: Names, date_column: str) -> DataFrame:
-    keys = resolve_keys(rows, keys)
+def _tally_sorted(rows: DataFrame, keys: list[str]) -> DataFrame:
+    """What each row adds to the counts of rows, distinct rows, keys and conflicting keys. This takes one shuffle."""
+    in_order = Window.partitionBy(*quote_all(keys)).orderBy(*quote_all(other_columns(rows, keys) or keys))
+    position, variant = F.row_number().over(in_order), F.dense_rank().over(in_order)
+    first_copy = position == F.rank().over(in_order)
+    return rows.select(
+        *quote_all(keys),
+        F.lit(1).alias("elt_rows"),
+        first_copy.cast("int").alias("elt_variants"),
+        (position == 1).alias("elt_new_key"),
+        (first_copy & (variant == 2)).alias("elt_conflict"),
+    )
+
+
+def _tally_grouped(rows: DataFrame, keys: list[str]) -> DataFrame:
+    """The same per key. This takes two shuffles, but neither orders the rows nor gathers a key's rows in one task."""
     distinct_rows = rows.groupBy(*quote_all(rows.columns)).agg(F.count("*").alias("elt_copies"))
-    by_key = distinct_rows.groupBy(*quote_all([date_column, *keys])).agg(
+    by_key = distinct_rows.groupBy(*quote_all(keys)).agg(
         F.sum("elt_copies").alias("elt_rows"), F.count("*").alias("elt_variants")
     )
+    return by_key.selectExpr("*", "true AS elt_new_key", "elt_variants > 1 AS elt_conflict")
+
+
+def _tally(rows: DataFrame, keys: list[str]) -> DataFrame:
+    """Sort the rows where that is safe. Hot keys are grouped instead, and so are maps, which have no order."""
+    if any("map<" in kind for _, kind in rows.dtypes):
+        return _tally_grouped(rows, keys)
+    if hot := hot_keys(rows, keys):
+        crowded = is_crowded(rows, keys, hot)
+        return _tally_sorted(rows.where(~crowded), keys).union(_tally_grouped(rows.where(crowded), keys))
+    return _tally_sorted(rows, keys)
+
+
+def _key_quality(rows: DataFrame, keys: Names, date_column: str) -> DataFrame:
+    keys = resolve_keys(rows, keys)
     return (
-        by_key.withColumn("elt_keyed", ~any_null(keys))
+        _tally(rows, [*keys, *other_columns(rows.select(column(date_column)), keys)])
+        .withColumn("elt_keyed", ~any_null(keys))
         .groupBy(column(date_column))
         .agg(
             F.expr("sum(elt_rows) AS row_count"),
             F.expr("sum(IF(elt_keyed, 0, elt_rows)) AS null_key_rows"),
             F.expr("sum(elt_rows - elt_variants) AS repeated_rows"),
-            F.expr("count_if(elt_keyed) AS distinct_keys"),
-            F.expr("count_if(elt_keyed AND elt_variants > 1) AS conflicting_keys"),
+            F.expr("count_if(elt_keyed AND elt_new_key) AS distinct_keys"),
+            F.expr("count_if(elt_keyed AND elt_conflict) AS conflicting_keys"),
         )
     )
 

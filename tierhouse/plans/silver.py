@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tierhouse.functions.dates import is_temporal, load_day
-from tierhouse.functions.names import Names, any_null, column, quote, resolve
+from tierhouse.functions.names import Names, any_null, column, resolve
 from tierhouse.functions.schemas import only_adds_columns
 from tierhouse.operators.history import CloseAt, scd2_accumulate
 from tierhouse.operators.joins import hot_keys, task_count
@@ -97,6 +97,19 @@ class Written(NamedTuple):
     added: Draft | None
 
 
+class Shape(NamedTuple):
+    """How many versions come in, and whether all of them start on the same date."""
+
+    size: int
+    one_date: bool
+
+
+def _shape_figures(start: Column, taken: Column) -> list[Column]:
+    """The aggregates that give the :class:`Shape` of the ``taken`` rows."""
+    size, start = F.count_if(taken), F.when(taken, start)
+    return [size, (F.count(start) == size) & F.min(start).eqNullSafe(F.max(start))]
+
+
 def write_versions(
     silver: HistoryTable,
     versions: DataFrame,
@@ -104,11 +117,12 @@ def write_versions(
     rules: SilverRules,
     digest: Column | None = None,
     store_first: bool = False,
+    shape: Shape | None = None,
 ) -> Written:
     """Write what adding keyed ``versions``, hashed by ``digest`` if that is known, makes of the open rows.
 
     Versions of a single date go straight to their final place. Of several dates only the survivors are
-    written, unless the caller needs them all and asks to ``store_first``.
+    written, unless the caller needs them all and asks to ``store_first``. A known ``shape`` spares a scan.
     """
     delivered = versions.schema
     versions, stored = silver.table.make_room_for(versions), silver.open_rows()
@@ -116,10 +130,13 @@ def write_versions(
     digest = digest if only_adds_columns(delivered, versions.schema) else None
     added = silver.write_current(versions) if store_first else None
     versions = silver.table.read_draft(added) if added else versions
-    start = quote(rules.scd.valid_from)
-    shape = versions.selectExpr("count(*)", f"count({start}) = count(*) AND min({start}) <=> max({start})")
     both = versions if stored is None else union_with_drift(versions, stored)
-    ((count, one_date),), hot = run_together(versions.sparkSession, [shape.collect, partial(hot_keys, both, keys)])
+    if shape is None:
+        figures = versions.agg(*_shape_figures(column(rules.scd.valid_from), F.lit(True)))
+        (shape,), hot = run_together(versions.sparkSession, [figures.collect, partial(hot_keys, both, keys)])
+    else:
+        hot = hot_keys(both, keys)
+    count, one_date = shape
     if one_date and not added:
         added = silver.write_current(versions)
         versions = silver.table.read_draft(added)
@@ -162,20 +179,24 @@ def bronze_to_silver(
             bronze = bronze.where(~after_watermark(bronze, until, date_column).eqNullSafe(True))
             progress = silver.totals.get("sources", {})
         keys = resolve(bronze, keys)
-        is_new = after_watermark(bronze, silver.watermark, date_column) & ~rules.refuses(bronze, keys, date_column)
+        refused = rules.refuses(bronze, keys, date_column)
+        is_new = after_watermark(bronze, silver.watermark, date_column) & ~refused
+        # One pass over keys and dates tells what there is to load and to quarantine.
+        figures = bronze.agg(*_shape_figures(load_day(bronze, date_column), is_new), F.count_if(refused))
+        ((new_count, one_date, refused_count),) = figures.collect()
 
         def write() -> Written | None:
-            if silver.table.exists and bronze.where(is_new).isEmpty():
+            if silver.table.exists and not new_count:
                 return None
             versions = rules.versions(bronze.where(is_new), keys, date_column)
             if keys:
-                return write_versions(silver, versions, keys, rules, rules.digest(bronze, keys, date_column))
+                digest = rules.digest(bronze, keys, date_column)
+                return write_versions(silver, versions, keys, rules, digest, shape=Shape(new_count, one_date))
             appended = silver.write_current(silver.table.make_room_for(versions))
             return Written([appended], appended.row_count, appended)
 
         def set_aside() -> int:
-            rejected = rules.rejected(bronze, keys, date_column)
-            return 0 if rejected.isEmpty() else silver.table.set_aside(rejected)
+            return silver.table.set_aside(rules.rejected(bronze, keys, date_column)) if refused_count else 0
 
         written, run.reject_count = run_together(warehouse.spark, [write, set_aside])
         if written:
